@@ -1,0 +1,63 @@
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pairstats.session import broadcast_bytes, rows_per_slice
+
+# Bounds the broadcast list of sliced keys. A key that misses the list is joined in one piece, and
+# holds less than one ten-thousandth of the rows.
+MAX_SLICED_KEYS = 10_000
+
+BYTES_PER_FIELD = 16
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table of scalar columns and tell whether every executor may hold a copy."""
+    texts = [f"ifnull(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(table.columns)}L", *texts])
+    size = table.selectExpr(f"ifnull(sum({row_bytes}), 0)").first()[0]
+    return size <= broadcast_bytes(table.sparkSession)
+
+
+def sliced_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` of any size that has few rows per key, salting frequent keys.
+
+    The rows of a frequent key are dealt to as many slices as they need, and its table rows are
+    copied to each slice; other keys cost nothing extra. A row's slice follows from its values, so
+    a retried task deals the same way. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``. ``key_sizes`` (the keys and ``key_rows``) saves counting the rows again; it
+    affects only the balance, never the result.
+    """
+    keys = list(keys)
+    if key_sizes is None:
+        key_sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS key_rows"))
+    limit = rows_per_slice(rows.sparkSession)
+    frequent = F.broadcast(
+        key_sizes.where(f"key_rows > {limit}")
+        .orderBy(F.desc("key_rows"), *keys)
+        .limit(MAX_SLICED_KEYS)
+        .selectExpr(*keys, f"ceil(key_rows / {limit}) AS _slices")
+    )
+    dealt = rows.join(frequent, keys, "left").selectExpr(
+        *rows.columns, f"ifnull(pmod(xxhash64({', '.join(rows.columns)}), _slices), 0) AS _slice"
+    )
+    copied = table.join(frequent, keys, "left").selectExpr(
+        *table.columns, "explode(sequence(0L, ifnull(_slices, 1) - 1)) AS _slice"
+    )
+    return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by broadcast if ``table`` measures small enough, else by :func:`sliced_join`."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return sliced_join(rows, table, keys, how)
