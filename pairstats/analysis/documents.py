@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.text import letter_tokens
-from pairstats.operators.columns import with_fields
-from pairstats.operators.counts import BY_LANG, PAIR, aggregate
+from pairstats.operators.columns import aggregate, with_fields
+from pairstats.operators.counts import BY_LANG, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
 from pairstats.operators.scoring import score_pairs
 from pairstats.operators.stopwords import Stopwords

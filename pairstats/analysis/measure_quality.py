@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import comparable, pointwise_mutual_information
-from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR
 from pairstats.operators.evaluation import area_under_curve, count_verdicts
-from pairstats.operators.joins import sliced_join
 from pairstats.operators.ranking import with_running_total
-from pairstats.operators.scoring import score_pairs
+from pairstats.operators.skew import sliced_join
 from pairstats.sources.scratch import materialize
 
 _ONE_ROW_PER_MEASURE = "stack(3, 'count', double(c12), 'llr', llr, 'pmi', pmi) AS (measure, value)"
@@ -63,10 +63,9 @@ def correlate_rankings(scored: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_measures(pooled: DataFrame, labels: DataFrame) -> DataFrame:
+def evaluate_measures(pooled_scores: DataFrame, labels: DataFrame) -> DataFrame:
     """Per language and measure, how often a judged set phrase outranks a judged other pair."""
-    judged = pooled.join(count_verdicts(labels), [*BY_LANG, *PAIR])
-    measured = _comparable_measures(score_pairs(pooled, BY_LANG, wanted=judged))
+    measured = _comparable_measures(pooled_scores.join(count_verdicts(labels), [*BY_LANG, *PAIR]))
     cases = measured.selectExpr("lang", "positives", "negatives", _ONE_ROW_PER_MEASURE)
     return area_under_curve(cases, ["lang", "measure"], "value")
 
@@ -81,4 +80,4 @@ def measure_rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which association measure best separates judged set phrases from other pairs."""
     corpus = Corpus(spark, data_dir)
-    return evaluate_measures(corpus.pooled_counts(), corpus.table("pair_labels"))
+    return evaluate_measures(corpus.pooled_scores(), corpus.table("pair_labels"))

@@ -7,7 +7,8 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import comparable
 from pairstats.functions.text import normalized_word
-from pairstats.operators.counts import BY_DECADE, PAIR, aggregate, count_pairs
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
 from pairstats.operators.scoring import score_pairs, strong_pairs
 from pairstats.operators.stopwords import Stopwords
@@ -65,8 +66,8 @@ def rank_well_attested(
             "bit_count(bit_or(shiftleft(1, pub_year % 10))) AS years",
         )
     )
-    eligible = pairs.where(f"volumes >= {min_volumes} AND years >= {min_years}")
-    ranked = top_pairs(score_pairs(pairs, BY_DECADE, wanted=eligible), BY_DECADE, k)
+    is_eligible = f"volumes >= {min_volumes} AND years >= {min_years}"
+    ranked = top_pairs(score_pairs(pairs, BY_DECADE).where(is_eligible), BY_DECADE, k)
     return ranked.selectExpr(*BY_DECADE, "rank", *PAIR, "c12", "volumes", "years", "llr")
 
 

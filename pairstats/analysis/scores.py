@@ -9,7 +9,8 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import alternative_measures, attraction
 from pairstats.functions.statistics import is_significant
-from pairstats.operators.counts import BY_DECADE, PAIR, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs, with_running_total
 from pairstats.operators.scoring import score_pairs, with_totals
 from pairstats.sources.scratch import materialize, output_path

@@ -17,10 +17,11 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import log_likelihood
 from pairstats.functions.periods import in_decades
-from pairstats.operators.counts import BY_DECADE, PAIR, aggregate
-from pairstats.operators.joins import lookup
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.scoring import score_pairs
+from pairstats.operators.skew import lookup
 from pairstats.session import rows_per_slice
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import PAIR_COUNTS
@@ -28,6 +29,9 @@ from pairstats.sources.tables import PAIR_COUNTS
 # How far each of a pair's four cells is moved, all at once, to find its extreme scores.
 _DEVIATIONS = 3
 
+# The cells of a pair's 2x2 table, and whether more in each means more attraction.
+_CELLS = {"c12": 1, "c1 - c12": -1, "c2 - c12": -1, "n - c1 - c2 + c12": 1}
+
 _KEYS = [*BY_DECADE, *PAIR]
 
 
@@ -58,7 +62,7 @@ def _with_score_range(scored: DataFrame) -> DataFrame:
         # The square root of a Poisson count has a standard deviation of one half.
         both, first, second, neither = (
             f"pow(greatest(0, sqrt({cell}) + {sign * shift / 2}D), 2)"
-            for cell, sign in (("c12", 1), ("c1 - c12", -1), ("c2 - c12", -1), (_NEITHER, 1))
+            for cell, sign in _CELLS.items()
         )
         total = f"({both} + {first} + {second} + {neither})"
         score = log_likelihood(both, f"({both} + {first})", f"({both} + {second})", total)
@@ -75,9 +79,6 @@ def _with_score_range(scored: DataFrame) -> DataFrame:
     )
 
 
-_NEITHER = "n - c1 - c2 + c12"
-
-
 def _pool_outsiders(scored: DataFrame, listed: DataFrame) -> DataFrame:
     """Pair counts in which the words of pairs that cannot overtake a listed one are blank."""
     bars = aggregate(listed, BY_DECADE, "min(lowest) AS bar")

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.text import script_of
-from pairstats.operators.counts import BY_DECADE, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.scoring import score_pairs
 from pairstats.session import rows_per_slice

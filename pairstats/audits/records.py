@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.text import CONTROL_CHARACTER
-from pairstats.operators.counts import PAIR, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import PAIR
 from pairstats.operators.records import parse
 
 

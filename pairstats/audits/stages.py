@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.operators.counts import aggregate
+from pairstats.operators.columns import aggregate
 from pairstats.operators.stored_counts import (
     BY_RUN,
     match_decade_totals,

@@ -5,14 +5,8 @@ from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.operators.counts import (
-    BY_DECADE,
-    BY_LANG,
-    PAIR,
-    aggregate,
-    count_pairs,
-    group_totals,
-)
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, count_pairs, group_totals
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
 from pairstats.operators.records import parse
 from pairstats.operators.scoring import score_pairs

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.graph.network import WordGraph, both_ways
-from pairstats.operators.counts import BY_LANG, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_LANG
 from pairstats.sources.scratch import materialize
 
 _STEPS_PER_TABLE = 5

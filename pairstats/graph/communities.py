@@ -14,7 +14,8 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.graph.components import label_components
 from pairstats.graph.network import WordGraph, both_ways
-from pairstats.operators.counts import BY_LANG, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_LANG
 from pairstats.sources.scratch import materialize
 
 
@@ -53,10 +54,8 @@ def _regroup(graph: WordGraph, links: DataFrame, moves: DataFrame) -> DataFrame:
     """The links between the groups after the moves. Links inside a group stay, as loops."""
     for end in "ab":
         links = _relabel(graph, links, end, moves)
-    return materialize(aggregate(links, ["lang", "a", "b"], *_SUMMED))
-
-
-_SUMMED = ("sum(weight) AS weight", "max(twice_total) AS twice_total")
+    measures = ("sum(weight) AS weight", "max(twice_total) AS twice_total")
+    return materialize(aggregate(links, ["lang", "a", "b"], *measures))
 
 
 def _with_strengths(graph: WordGraph, links: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.graph.network import WordGraph, both_ways
-from pairstats.operators.counts import aggregate
-from pairstats.operators.joins import sliced_join
+from pairstats.operators.columns import aggregate
+from pairstats.operators.skew import sliced_join
 from pairstats.sources.scratch import materialize
 
 _STEPS_PER_TABLE = 3

@@ -8,7 +8,7 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import comparable
 from pairstats.graph.network import WordGraph, both_ways
-from pairstats.operators.counts import aggregate
+from pairstats.operators.columns import aggregate
 from pairstats.sources.scratch import materialize
 
 

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.operators.counts import BY_LANG, aggregate
-from pairstats.operators.joins import BYTES_PER_FIELD, sliced_join
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_LANG
 from pairstats.operators.scoring import strong_pairs
+from pairstats.operators.skew import BYTES_PER_FIELD, lookup, sliced_join
 from pairstats.session import broadcast_bytes
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.tables import store_table
@@ -76,10 +76,9 @@ class WordGraph:
 
     def attach(self, rows: DataFrame, end: str, values: DataFrame, how: str = "inner") -> DataFrame:
         """Join numeric ``values``, at most one row per word ``id``, to the rows' column ``end``."""
-        values = values.withColumnRenamed("id", end)
-        if self.size * BYTES_PER_FIELD * len(values.columns) <= broadcast_bytes(rows.sparkSession):
-            return rows.join(F.broadcast(values), end, how)
-        return sliced_join(rows, values, [end], how)
+        most_bytes = self.size * BYTES_PER_FIELD * len(values.columns)
+        is_small = most_bytes <= broadcast_bytes(rows.sparkSession)
+        return lookup(rows, values.withColumnRenamed("id", end), [end], how, is_small)
 
     def name_groups(self, labels: DataFrame) -> DataFrame:
         """For an ``id`` and ``label`` per word: the word, its group's first word and its size."""

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import attraction, comparable
-from pairstats.operators.counts import BY_DECADE, aggregate, group_totals, word_totals
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, group_totals, word_totals
 from pairstats.operators.ranking import top_k
 
 

@@ -1,6 +1,14 @@
-"""Projection helper for costly expressions."""
+"""Small helpers for computing columns."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Group by ``keys`` and compute the named SQL aggregates."""
+    return rows.groupBy(*keys).agg(*map(F.expr, measures))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pairstats.operators.columns import aggregate
 from pairstats.operators.records import IS_PARSED, with_record_fields
 from pairstats.operators.stopwords import HAS_STOPWORD, Stopwords
 
@@ -18,11 +18,6 @@ BY_DECADE = ("lang", "decade")
 PAIR = ("w1", "w2")
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """Group by ``keys`` and compute the named SQL aggregates."""
-    return rows.groupBy(*keys).agg(*map(F.expr, measures))
-
-
 def count_pairs(rows: DataFrame, group: Sequence[str], *measures: str) -> DataFrame:
     """One row per group and pair: its ``occurrences`` summed as ``c12``, and further measures."""
     return aggregate(rows, [*group, *PAIR], "sum(occurrences) AS c12", *measures)

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pairstats.operators.counts import BY_LANG, PAIR, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_LANG, PAIR
 from pairstats.operators.ranking import with_running_total
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairstats.functions.association import comparable
-from pairstats.operators.counts import PAIR, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import PAIR
 from pairstats.sources.scratch import materialize
 
 LIST_LENGTH = 100

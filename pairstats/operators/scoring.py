@@ -6,49 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.functions.association import is_strong, log_likelihood
-from pairstats.operators.counts import aggregate, group_totals
-from pairstats.operators.joins import BYTES_PER_FIELD, sliced_join
-from pairstats.session import broadcast_bytes, rows_per_slice
+from pairstats.operators.counts import group_totals
+from pairstats.operators.skew import BYTES_PER_FIELD, sliced_join, with_key_sums
+from pairstats.session import broadcast_bytes
 
 
-def with_totals(
-    pairs: DataFrame, group: Sequence[str], wanted: DataFrame | None = None
-) -> DataFrame:
+def with_totals(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
     """Append ``c1``, ``c2`` and ``n`` to pair counts that have one row per group and pair.
 
-    ``pairs`` is read several times, so it should be a stored table. With ``wanted``, only those
-    pairs are returned, while the totals still cover all of ``pairs``.
-
-    The groups are measured first. That decides whether their totals can be broadcast, and whether
-    any word can have enough pairs to need slicing.
+    ``pairs`` is read several times, so it should be a stored table; it is shuffled twice. The
+    groups are measured first. That decides whether their totals can be broadcast, and whether any
+    word can have enough pairs to need slicing.
     """
-    spark = pairs.sparkSession
-    totals = group_totals(pairs, group)
-    groups, largest = totals.selectExpr("count(*)", "ifnull(max(pairs), 0)").first()
+    sizes = group_totals(pairs, group).withColumnRenamed("pairs", "key_rows")
+    groups, largest = sizes.selectExpr("count(*)", "ifnull(max(key_rows), 0)").first()
 
-    joined = pairs if wanted is None else wanted
-    columns = joined.columns
+    rows = pairs
     for word, total in (("w1", "c1"), ("w2", "c2")):
-        keys = [*group, word]
-        words = aggregate(pairs, keys, f"sum(c12) AS {total}", "count(*) AS key_rows")
-        if largest <= rows_per_slice(spark):
-            joined = joined.join(words.drop("key_rows"), keys)
-        else:
-            joined = sliced_join(joined, words.drop("key_rows"), keys, key_sizes=words)
-
-    if groups * BYTES_PER_FIELD * len(totals.columns) <= broadcast_bytes(spark):
-        joined = joined.join(F.broadcast(totals.drop("pairs")), list(group))
-    else:
-        sizes = totals.withColumnRenamed("pairs", "key_rows")
-        joined = sliced_join(joined, totals.drop("pairs"), group, key_sizes=sizes)
-    return joined.selectExpr(*columns, "c1", "c2", "n")
-
-
-def score_pairs(
-    pairs: DataFrame, group: Sequence[str], wanted: DataFrame | None = None
-) -> DataFrame:
+        rows = with_key_sums(rows, [*group, word], {total: "c12"}, pairs, most_rows=largest)
+
+    totals = sizes.drop("key_rows")
+    if groups * BYTES_PER_FIELD * len(totals.columns) > broadcast_bytes(pairs.sparkSession):
+        return sliced_join(rows, totals, group, key_sizes=sizes)
+    return rows.join(F.broadcast(totals), list(group)).selectExpr(*rows.columns, "n")
+
+
+def score_pairs(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
     """:func:`with_totals`, followed by the score ``llr``."""
-    return with_totals(pairs, group, wanted).withColumn("llr", log_likelihood())
+    return with_totals(pairs, group).withColumn("llr", log_likelihood())
 
 
 def strong_pairs(scored: DataFrame) -> DataFrame:

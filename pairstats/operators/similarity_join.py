@@ -2,16 +2,16 @@
 
 This is prefix filtering (Bayardo, Ma and Srikant 2007). Features are ordered from rare to common.
 Two profiles cannot be similar on their common features alone, so they must meet on a feature in the
-rare part, the *prefix*, of both. Common features, whose groups are large, thus form no couples; they
-are used only to work out the exact overlap of the couples found. No similar couple is lost.
+rare part, the *prefix*, of both. Common features, whose groups are large, thus form no couples;
+they serve only to work out the exact overlap of the couples found. No similar couple is lost.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from pairstats.operators.counts import aggregate
-from pairstats.operators.joins import sliced_join
+from pairstats.operators.columns import aggregate
+from pairstats.operators.skew import sliced_join, with_key_sums
 from pairstats.sources.scratch import materialize
 
 # Keeps rounding errors in the bounds from losing a couple that lies exactly on the threshold.
@@ -74,9 +74,7 @@ def _prefixes(entries: DataFrame, threshold: Threshold, min_features: int) -> Da
     ``onward`` is the word's mass from this spread on, and ``tail`` its mass beyond ``last_spread``,
     where its prefix ends.
     """
-    spreads = aggregate(entries, ["lang", "feature"], "count(*) AS spread")
-    sizes = spreads.withColumnRenamed("spread", "key_rows")
-    graded = materialize(sliced_join(entries, spreads, ["lang", "feature"], key_sizes=sizes))
+    graded = materialize(with_key_sums(entries, ["lang", "feature"], {"spread": "1"}))
 
     level = ["lang", "word", "spread"]
     word = "PARTITION BY lang, word"
@@ -89,7 +87,8 @@ def _prefixes(entries: DataFrame, threshold: Threshold, min_features: int) -> Da
             f"sum(own) OVER ({word} ORDER BY spread DESC) AS onward",
         )
         .selectExpr("*", f"max(onward) OVER ({word}) AS mass")
-        .where(f"features >= {min_features} AND onward >= {threshold.least_shared * _SLACK}D * mass")
+        .where(f"features >= {min_features}")
+        .where(f"onward >= {threshold.least_shared * _SLACK}D * mass")
         .selectExpr(
             *level,
             "mass",

@@ -3,10 +3,9 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pairstats.functions.text import stripped_sql
-from pairstats.operators.joins import fits_broadcast, sliced_join
+from pairstats.operators.skew import fits_broadcast, lookup
 
 HAS_STOPWORD = "(w1_listed OR w2_listed)"
 
@@ -45,10 +44,11 @@ class Stopwords:
 
     def drop(self, pairs: DataFrame) -> DataFrame:
         """The rows in which neither ``w1`` nor ``w2`` is a stopword of the row's ``lang``."""
+        words = self.words if self.is_small else self.words.distinct()
         kept = pairs
         for side in ("w1", "w2"):
-            listed = self.words.withColumnRenamed("word", side)
-            kept = self._join(kept, listed, side, "left_anti", pairs)
+            listed = words.withColumnRenamed("word", side)
+            kept = lookup(kept, listed, ["lang", side], "left_anti", self.is_small, pairs)
         return kept.selectExpr(*pairs.columns)
 
     def flag(self, pairs: DataFrame) -> DataFrame:
@@ -56,16 +56,7 @@ class Stopwords:
         flagged = pairs
         for side in ("w1", "w2"):
             listed = self.words.distinct().selectExpr("lang", f"word AS {side}", f"1 AS {side}_hit")
-            flagged = self._join(flagged, listed, side, "left", pairs)
+            flagged = lookup(flagged, listed, ["lang", side], "left", self.is_small, pairs)
         return flagged.selectExpr(
             *pairs.columns, "w1_hit IS NOT NULL AS w1_listed", "w2_hit IS NOT NULL AS w2_listed"
         )
-
-    def _join(
-        self, rows: DataFrame, listed: DataFrame, side: str, how: str, unfiltered: DataFrame
-    ) -> DataFrame:
-        keys = ["lang", side]
-        if self.is_small:
-            return rows.join(F.broadcast(listed), keys, how)
-        sizes = unfiltered.groupBy(*keys).agg(F.expr("count(*) AS key_rows"))
-        return sliced_join(rows, listed.distinct(), keys, how, sizes)

@@ -7,8 +7,8 @@ or written twice. Runs never share totals.
 from pyspark.sql import DataFrame
 
 from pairstats.functions.association import log_likelihood
-from pairstats.operators.counts import aggregate
-from pairstats.operators.joins import lookup, sliced_join
+from pairstats.operators.columns import aggregate
+from pairstats.operators.skew import lookup, sliced_join
 from pairstats.sources.scratch import materialize
 
 BY_RUN = ("run_id", "lang", "decade")

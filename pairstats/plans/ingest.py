@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.operators.counts import BY_DECADE, PAIR, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.records import (
     IS_PARSED,
     PARSED_COLUMNS,

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.operators.counts import BY_DECADE, PAIR, aggregate, tagged_counts
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, PAIR, tagged_counts
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.scoring import score_pairs
 from pairstats.operators.stored_counts import BY_RUN, settle_totals, stored_pairs

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.operators.counts import BY_LANG, PAIR, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_LANG, PAIR
 from pairstats.sources.scratch import output_path
 from pairstats.sources.tables import store_table
 

@@ -10,7 +10,8 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import log_likelihood
 from pairstats.functions.periods import in_decades
-from pairstats.operators.counts import BY_DECADE, PAIR, aggregate, count_pairs
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
 from pairstats.operators.scoring import score_pairs
 from pairstats.sources.scratch import materialize
@@ -67,7 +68,7 @@ def preview_top_pairs(
 
 
 def _frequent_words(kept_rows: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """The ``count`` most frequent words per decade and side, and each decade's ``n`` and ``cap``."""
+    """The most frequent words per decade and side, and each decade's ``n`` and ``cap``."""
     sides = [*BY_DECADE, "side"]
     uses = kept_rows.selectExpr("*", "posexplode(array(w1, w2)) AS (side, word)")
     words = materialize(aggregate(uses, [*sides, "word"], "sum(occurrences) AS total"))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.operators.counts import BY_DECADE, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE
 from pairstats.sources.scratch import output_path
 from pairstats.sources.tables import store_table
 

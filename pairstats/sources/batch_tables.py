@@ -100,7 +100,8 @@ class CountTable(BatchTable):
             return
         table_bytes, *waiting = [self._files.size(c.folder) for c in self._current()] or [0]
         if waiting and (sum(waiting) >= table_bytes or len(waiting) >= self.MAX_WAITING):
-            self.replace(batch, self._combined(super().read().union(rows.selectExpr(*self.columns))))
+            everything = super().read().union(rows.selectExpr(*self.columns))
+            self.replace(batch, self._combined(everything))
         else:
             self.append(batch, self._combined(rows))
 

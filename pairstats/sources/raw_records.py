@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairstats.sources.filesystem import FileSystem
-from pairstats.sources.tables import read_table
+from pairstats.sources.tables import SCHEMAS, literal_table, read_table
 
 # The path of a table that has a ``lang`` column, or one path of files for each language.
 Source = str | Mapping[str, str]
@@ -50,15 +50,18 @@ def read_records(
         )
         for lang, path in _existing_paths(spark, source, languages, "input").items()
     ]
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.union, parts, literal_table(spark, [], SCHEMAS["ngram_records"]))
 
 
-def read_stopword_lines(spark: SparkSession, source: Source, languages: Sequence[str]) -> DataFrame:
-    """``lang`` and ``line_text`` of the given languages, from a table or from UTF-8 files."""
+def read_stopword_lines(
+    spark: SparkSession, source: Source, languages: Sequence[str] = ()
+) -> DataFrame:
+    """``lang`` and ``line_text`` of the given languages, or of all, from a table or UTF-8 files."""
     if isinstance(source, str):
         _require_files(spark, source, "stopword table")
-        lines = read_table(spark, source, "stopword_lines")
-        return lines.where(F.col("lang").isin(*languages)).select("lang", "line_text")
+        lines = read_table(spark, source, "stopword_lines").select("lang", "line_text")
+        return lines.where(F.col("lang").isin(*languages)) if languages else lines
+    languages = languages or list(source)
     parts = [
         spark.read.text(path).select(F.lit(lang).alias("lang"), F.expr("value AS line_text"))
         for lang, path in _existing_paths(spark, source, languages, "stopword file").items()

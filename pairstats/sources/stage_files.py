@@ -69,9 +69,7 @@ class Layout:
 
 
 def _in_order(**types: str) -> tuple[Field, ...]:
-    return tuple(
-        Field(name, kind, f"get(parts, {place})") for place, (name, kind) in enumerate(types.items())
-    )
+    return tuple(Field(name, types[name], f"get(parts, {at})") for at, name in enumerate(types))
 
 
 _PAIR = {"lang": "string", "decade": "bigint", "w1": "string", "w2": "string"}

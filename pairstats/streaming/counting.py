@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.periods import in_decades
-from pairstats.operators.counts import BY_DECADE, PAIR, aggregate, tally_records
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, PAIR, tally_records
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.records import reject, valid_rows
 from pairstats.operators.scoring import score_pairs

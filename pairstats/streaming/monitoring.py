@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.operators.counts import BY_DECADE, PAIR, aggregate, count_pairs
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
 from pairstats.operators.records import IS_VALID, parse, valid_rows
 from pairstats.operators.stopwords import HAS_STOPWORD, Stopwords
 from pairstats.sources.batch_tables import BatchTable, CountTable
@@ -51,7 +52,7 @@ class DailyIntake(FeedJob):
         cutoffs = self.deliveries.read().selectExpr(
             "batch_no", f"max(newest) OVER ({earlier}) - INTERVAL {self.late_hours} HOURS AS cutoff"
         )
-        reason = "CASE WHEN counted_at IS NULL THEN 'no_time' WHEN counted_at < cutoff THEN 'late' END"
+        reason = "if(counted_at IS NULL, 'no_time', if(counted_at < cutoff, 'late', NULL))"
         timed = rows.join(F.broadcast(cutoffs), "batch_no").selectExpr("*", f"{reason} AS reason")
         self.set_aside.append(batch_id, timed.where("reason IS NOT NULL"))
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import attraction, log_likelihood
-from pairstats.operators.counts import BY_DECADE, PAIR, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.records import parse
 from pairstats.plans.settings import LANGUAGES
@@ -19,7 +20,7 @@ AS_NOW_AND_BEFORE = (
 
 
 def consecutive_totals(pairs: DataFrame) -> DataFrame:
-    """The decades that follow one with data: their ``total_a`` and the earlier one's ``total_b``."""
+    """The decades that follow one with data: their ``total_a`` and that one's ``total_b``."""
     totals = aggregate(pairs, BY_DECADE, "sum(c12) AS total_a")
     earlier = totals.selectExpr("lang", "decade + 10 AS decade", "total_a AS total_b")
     return totals.join(earlier, list(BY_DECADE))

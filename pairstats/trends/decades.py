@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import comparable
-from pairstats.operators.counts import BY_DECADE, PAIR, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, with_position
 from pairstats.operators.scoring import score_pairs, strong_pairs
 from pairstats.sources.scratch import materialize

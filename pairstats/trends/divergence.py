@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.statistics import divergence_from, shared_information
-from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, aggregate, group_totals
-from pairstats.operators.joins import sliced_join
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, group_totals
+from pairstats.operators.skew import sliced_join
 from pairstats.sources.scratch import materialize
 
 

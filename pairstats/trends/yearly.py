@@ -10,7 +10,8 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import comparable, exact_product_sql, log_likelihood
 from pairstats.functions.periods import decade_of
-from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, aggregate
+from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
 from pairstats.operators.scoring import score_pairs
 from pairstats.sources.scratch import materialize
@@ -53,7 +54,8 @@ def trend_slopes(yearly: DataFrame, min_years: int = 5) -> DataFrame:
     With these weights a year in which the pair is absent adds nothing to the covariance, so no
     zero rows need to be made.
     """
-    centre = "sum(double(total) * pub_year) OVER (PARTITION BY lang) / sum(total) OVER (PARTITION BY lang)"
+    all_years = "OVER (PARTITION BY lang)"
+    centre = f"sum(double(total) * pub_year) {all_years} / sum(total) {all_years}"
     calendars = aggregate(
         year_totals(yearly).selectExpr("*", f"{centre} AS centre"),
         BY_LANG,
@@ -75,7 +77,7 @@ def burst_years(
 ) -> DataFrame:
     """The years in which a pair is ``min_lift`` times as frequent as in the ``span`` before.
 
-    The pair must have ``min_count`` occurrences in that year, and some in ``min_years`` of the span.
+    The pair needs ``min_count`` occurrences in that year, and some in ``min_years`` of the span.
     """
     before = f"RANGE BETWEEN {span} PRECEDING AND 1 PRECEDING"
     totals = year_totals(yearly).selectExpr(

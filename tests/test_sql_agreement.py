@@ -1,0 +1,31 @@
+"""Every query that has SQL beside it returns what that SQL states."""
+
+import pytest
+
+from pairstats.catalog import all_queries, has_sql, sql_for
+from tests.support import assert_matches_sql
+
+STATED = [name for name in all_queries() if has_sql(name)]
+
+# Between them, these reach every step that works differently on huge input.
+SIZE_DEPENDENT = [
+    "corpus_profile",
+    "llr_job",
+    "measure_rank_agreement",
+    "next_word_model",
+    "similar_words",
+    "stream_daily_intake",
+    "top_pairs_custom_stopwords",
+    "word_context_drift",
+    "word_graph_clustering",
+]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_agrees_with_its_sql(spark, odd_dir, name):
+    assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, sql_for(name))
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_result_is_the_same_without_broadcasts_and_in_slices(spark, odd_dir, tight_limits, name):
+    assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, sql_for(name))
