@@ -87,8 +87,9 @@ def alternative_measures() -> dict[str, Column]:
 def comparable(score: str) -> Column:
     """The score to six decimals, so that noise in the last bits never decides an order.
 
-    Spark's own rounding goes through text; it is needed only where a double cannot hold the score
-    in millionths.
+    Spark's own rounding goes through text, which is slow. It is needed only where the score in
+    millionths is so near a half, or so large, that the error of scaling it could matter.
     """
-    quick = f"signum({score}) * floor(abs({score}) * 1e6 + 0.5D) / 1e6 + 0D"
-    return F.expr(f"if(abs({score}) < 4e9, {quick}, round({score}, 6))")
+    scaled = f"(({score}) * 1e6)"
+    is_clear = f"abs({scaled} - rint({scaled})) < 0.5D - abs({scaled}) * 1e-15"
+    return F.expr(f"if({is_clear}, rint({scaled}) / 1e6 + 0D, round({score}, 6))")

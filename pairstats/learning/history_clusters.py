@@ -9,7 +9,7 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.periods import DECADES
 from pairstats.operators.columns import aggregate
-from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
+from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, count_pairs
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.tables import literal_table, write_table
 
@@ -35,14 +35,19 @@ def cluster_histories(histories: DataFrame, centres_path: str, clusters: int = 8
     spark = histories.sparkSession
     histories = materialize(histories).withColumn("features", array_to_vector("history"))
     clustered, centres = literal_table(spark, [], _CLUSTERED), []
-    for (lang,) in histories.select("lang").distinct().collect():
+    varies = "min(xxhash64(history)) < max(xxhash64(history))"
+    for lang, has_variety in aggregate(histories, BY_LANG, varies).collect():
         own = histories.where(F.col("lang") == lang)
-        model = KMeans(k=clusters, predictionCol="cluster", seed=1, maxIter=20, tol=0.005).fit(own)
-        clustered = clustered.union(model.transform(own).select(clustered.columns))
+        if has_variety:
+            model = KMeans(k=clusters, predictionCol="cluster", seed=1, tol=0.005).fit(own)
+            assigned, means = model.transform(own), model.clusterCenters()
+        else:
+            assigned, means = own.withColumn("cluster", F.lit(0)), [own.first().history]
+        clustered = clustered.union(assigned.select(clustered.columns))
         centres += [
             (lang, cluster, decade, float(share))
-            for cluster, centre in enumerate(model.clusterCenters())
-            for decade, share in zip(DECADES, centre)
+            for cluster, mean in enumerate(means)
+            for decade, share in zip(DECADES, mean)
         ]
     schema = "lang string, cluster int, decade bigint, share double"
     write_table(literal_table(spark, centres, schema), centres_path)

@@ -20,14 +20,14 @@ ODD_WORDS = [
     "Tea",
     "tea.",
     "café",
-    "café",
+    "cafe\u0301",
     "cafe\U0001f600",
-    "cafeＡ",
-    "בָית",
+    "cafe\uff21",
+    "ב\u05b8ית",
     "ביתa",
     "in\x00side",
     "in\x00sida",
-    "no break",
+    "no\u00a0break",
     "run" * 400,
     "run" * 400 + "s",
 ]
@@ -155,3 +155,19 @@ def write_odd_tables(sample_dir: str, folder: Path) -> str:
         odd = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], sample.schema)
         pq.write_table(odd, target / "odd.parquet")
     return str(folder)
+
+
+def random_rows(seed: int, count: int, vocabulary: int = 60) -> list[tuple]:
+    """Valid rows of language, two words, year and occurrences, with repeats and a lone pair."""
+    rng = random.Random(seed)
+    rows = [
+        (
+            rng.choice(["en", "en", "he"]),
+            zipf_word(rng, vocabulary),
+            zipf_word(rng, vocabulary),
+            rng.randint(1985, 2003),
+            int(rng.paretovariate(1.2)),
+        )
+        for _ in range(count)
+    ]
+    return [*rows, *rows[:20], ("en", "only", "pair", 1400, 3)]

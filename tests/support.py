@@ -2,12 +2,20 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pairstats.sources.tables import SCHEMAS, table_path
+from pairstats.operators.records import valid_rows
+from pairstats.operators.stopwords import Stopwords
+from pairstats.sources.tables import SCHEMAS, literal_table, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -49,3 +57,53 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types)), (actual.dtypes, types)
     assert_same_rows(actual, expected.fetchall())
+
+
+def kept_table(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """Kept rows from tuples of language, two words, year and occurrences."""
+    schema = "lang string, w1 string, w2 string, pub_year int, occurrences bigint"
+    return valid_rows(literal_table(spark, rows, schema))
+
+
+def stopwords_of(spark: SparkSession, **words: Sequence[str]) -> Stopwords:
+    """Stopword lists from keyword arguments of the form ``lang=[words]``."""
+    rows = [(lang, word) for lang in words for word in words[lang]]
+    return Stopwords(literal_table(spark, rows, "lang string, word string"))
+
+
+def write_parquet(path: Path, table: str, rows: Iterable[Sequence]) -> str:
+    """Write one Parquet file with the schema of the named input table."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+    return str(path)
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Write a UTF-8 text file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(path)
+
+
+def read_lines(folder: Path) -> list[str]:
+    """The lines of a folder's part files, in order."""
+    texts = (part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*")))
+    return [line for text in texts for line in text.split("\n")[:-1]]
+
+
+def read_report(path: Path) -> dict[str, float]:
+    """The counters of a report file."""
+    return {name: float(value) for name, value in map(str.split, path.read_text().splitlines())}
+
+
+def snapshot(folder: Path) -> dict[Path, int]:
+    """Every file under the folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
