@@ -10,6 +10,7 @@ from pairstats.operators.columns import aggregate, with_fields
 from pairstats.operators.counts import BY_LANG, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
 from pairstats.operators.scoring import score_pairs
+from pairstats.operators.skew import spread_out
 from pairstats.operators.stopwords import Stopwords
 from pairstats.sources.scratch import materialize
 
@@ -22,9 +23,8 @@ def tokenize(documents: DataFrame) -> DataFrame:
     Tokenizing costs far more than reading, so input in fewer files than cores is spread out first.
     """
     usable = documents.where("lang IS NOT NULL AND text IS NOT NULL")
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    if len(documents.inputFiles()) < cores:
-        usable = usable.repartition(cores, "doc_id")
+    if len(documents.inputFiles()) < documents.sparkSession.sparkContext.defaultParallelism:
+        usable = spread_out(usable, "doc_id")
     tokenized = with_fields(usable, F.struct(letter_tokens("text").alias("tokens")))
     return tokenized.select("doc_id", "lang", "tokens")
 

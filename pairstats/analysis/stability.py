@@ -21,7 +21,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.scoring import score_pairs
-from pairstats.operators.skew import lookup
+from pairstats.operators.skew import lookup, spread_out
 from pairstats.session import rows_per_slice
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import PAIR_COUNTS
@@ -118,7 +118,7 @@ def _resample_in_tasks(cells: DataFrame, k: int, resamples: int) -> DataFrame:
         return decade.select(_KEYS).append_column("stays", [stays]).filter(stays > 0)
 
     schema = "lang string, decade bigint, w1 string, w2 string, stays bigint"
-    return cells.groupBy(*BY_DECADE).applyInArrow(simulate, schema)
+    return spread_out(cells, *BY_DECADE).groupBy(*BY_DECADE).applyInArrow(simulate, schema)
 
 
 def _resample_as_tables(cells: DataFrame, most_cells: int, k: int, resamples: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.scoring import score_pairs
+from pairstats.operators.skew import spread_out
 from pairstats.session import rows_per_slice
 
 _DECADE = "PARTITION BY lang, decade"
@@ -55,12 +56,9 @@ def describe_decades(pairs: DataFrame) -> DataFrame:
 
 def _zipf_slopes(spectrum: DataFrame) -> DataFrame:
     """Fit log count to log rank. Ranks are generated in slices, so no pairs need to be sorted."""
-    spark = spectrum.sparkSession
-    step = rows_per_slice(spark)
-    slices = spectrum.selectExpr(
-        "*", f"explode(sequence(last_rank - tied + 1, last_rank, {step})) AS start"
-    ).repartition(spark.sparkContext.defaultParallelism, *BY_DECADE, "start")
-    ranks = slices.selectExpr(
+    step = rows_per_slice(spectrum.sparkSession)
+    starts = f"explode(sequence(last_rank - tied + 1, last_rank, {step})) AS start"
+    ranks = spread_out(spectrum.selectExpr("*", starts), *BY_DECADE, "start").selectExpr(
         *BY_DECADE, "c12", f"explode(sequence(start, least(start + {step - 1}, last_rank))) AS rank"
     )
     return aggregate(ranks, BY_DECADE, "regr_slope(ln(c12), ln(rank)) AS zipf_slope")

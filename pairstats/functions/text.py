@@ -21,6 +21,11 @@ def stripped_sql(text: str) -> str:
     return f"btrim({text}, string(X'{_UP_TO_SPACE}'))"
 
 
+def tab_field_sql(text: str, number: int) -> str:
+    """The tab-separated field of that number, from 1, or the last one if there are fewer."""
+    return rf"substring_index(substring_index({text}, '\t', {number}), '\t', -1)"
+
+
 def integer_sql(text: str) -> str:
     """The value of an optional sign and ASCII digits within 64 bits; otherwise null.
 
@@ -36,9 +41,15 @@ def finite_number_sql(text: str) -> str:
 
 
 def letter_tokens(text: str) -> Column:
-    """The maximal runs of Unicode letters in a text, lower-cased, as an array."""
-    spaced = rf"lower(regexp_replace({text}, r'\P{{L}}{{2,}}|[^\p{{L}} ]', ' '))"
-    return F.expr(f"array_remove(split({spaced}, ' '), '')")
+    """The maximal runs of Unicode letters in a text, lower-cased, as an array.
+
+    Lower-casing the whole text first is faster, and gives the same tokens unless it holds a dotted
+    capital I, whose small form has a mark, or a capital sigma, whose small form depends on context.
+    """
+    runs = r"regexp_extract_all({}, r'\p{{L}}++', 0)".format
+    one_by_one = f"split(lower(array_join({runs(text)}, ' ')), ' ')"
+    needs_care = f"contains({text}, 'İ') OR contains({text}, 'Σ')"
+    return F.expr(f"if({needs_care}, {one_by_one}, {runs(f'lower({text})')})")
 
 
 def script_of(text: str) -> Column:

@@ -92,18 +92,17 @@ def _merge_large(links: DataFrame, min_gain: float) -> DataFrame:
     def merge(large: pd.DataFrame) -> pd.DataFrame:
         ids, first_rows, a = np.unique(large["a"], return_index=True, return_inverse=True)
         strength = large["strength_a"].to_numpy()[first_rows]
-        weight = np.zeros((len(ids), len(ids)))
-        weight[a, np.searchsorted(ids, large["b"])] = large["weight"]
+        gain = -np.outer(strength, strength) / large["twice_total"].iloc[0]
+        gain[a, np.searchsorted(ids, large["b"])] += large["weight"].to_numpy()
+        np.fill_diagonal(gain, -np.inf)
         label = ids.copy()
         while True:
-            gain = np.triu(weight - np.outer(strength, strength) / large["twice_total"].iloc[0], 1)
             kept, gone = np.unravel_index(gain.argmax(), gain.shape)
             if gain[kept, gone] <= 0:
                 return pd.DataFrame({"id": ids, "label": label})
-            weight[kept] += weight[gone]
-            weight[:, kept] += weight[:, gone]
-            weight[gone] = weight[:, gone] = 0
-            strength[kept] += strength[gone]
+            # Merging with a merged group gains the sum of what merging with its parts would.
+            gain[kept] = gain[:, kept] = gain[kept] + gain[gone]
+            gain[gone] = gain[:, gone] = -np.inf
             label[label == ids[gone]] = ids[kept]
 
     large = links.where(f"least(strength_a, strength_b) >= {min_gain / 2}D * twice_total")

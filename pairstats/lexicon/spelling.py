@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.operators.columns import aggregate
-from pairstats.operators.skew import sliced_join
+from pairstats.operators.skew import sliced_join, spread_out
 from pairstats.sources.scratch import materialize
 
 _DIGEST_LENGTH = 32
@@ -47,14 +47,14 @@ def standard_spellings(words: DataFrame, ratio: int = 10, min_length: int = 4) -
     word of a deletion can be a standard, which keeps the join linear in the vocabulary.
     """
     words = materialize(words.where(f"length(word) >= {min_length}"))
-    deletions = _deletions(_without_lone_long_words(words))
+    deletions = _deletions(spread_out(_without_lone_long_words(words), "word"))
     leaders = aggregate(
         deletions.where(f"frequency >= {ratio}").withColumnRenamed("gap", "leader_gap"),
-        ["lang", "rest", "leader_gap"],
+        ["rest", "lang", "leader_gap"],
         "min(struct(-frequency AS rarity, word)) AS leader",
     )
-    neighbours = deletions.join(leaders, ["lang", "rest"]).where(
-        f"(gap = leader_gap OR gap = 0 OR leader_gap = 0) "
+    neighbours = deletions.join(leaders.hint("merge"), ["rest", "lang"]).where(
+        "(gap = leader_gap OR gap = 0 OR leader_gap = 0) "
         f"AND frequency <= -leader.rarity DIV {ratio}"
     )
     best = aggregate(neighbours, ["lang", "word", "frequency"], "min(leader) AS best")

@@ -39,7 +39,7 @@ def order_preferences(kept_rows: DataFrame) -> DataFrame:
         "sum(if(w1 < w2, occurrences, 0)) AS forward",
         "sum(if(w1 > w2, occurrences, 0)) AS backward",
     ).selectExpr("*", "if(forward = backward, NULL, forward > backward) AS leader")
-    history = f"PARTITION BY {', '.join(couple)} ORDER BY decade"
+    history = "PARTITION BY word_b, word_a, lang ORDER BY decade"
     compared = decades.selectExpr("*", f"lag(leader) IGNORE NULLS OVER ({history}) AS previous")
     totals = aggregate(
         compared,

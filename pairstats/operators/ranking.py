@@ -30,7 +30,7 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFr
         raise ValueError(f"k must be at least 1, not {k}")
 
     def cut(candidates: DataFrame, *keys: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        rank = F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order))
         return candidates.withColumn("rank", rank).where(f"rank <= {k}")
 
     conf = rows.sparkSession.conf

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.functions.periods import FIRST_YEAR, LAST_YEAR, decade_of
-from pairstats.functions.text import integer_sql, stripped_sql
+from pairstats.functions.text import integer_sql, stripped_sql, tab_field_sql
 from pairstats.operators.columns import with_fields
 
 IS_PARSED = "w2 IS NOT NULL AND occurrences IS NOT NULL"
@@ -21,18 +21,20 @@ IS_VALID = (
 PARSED_COLUMNS = ("record_id", "lang", "w1", "w2", "pub_year", "decade", "occurrences")
 
 _SURE_WORD = r"[0-9+-]*+[^\x00-\x20]++"
-_USUAL_LAYOUT = rf"\A{_SURE_WORD} {_SURE_WORD}\t(?:1[4-9]|20)\d\d\t[1-9]\d{{0,17}}(?:\t|\z)"
+_SURE_COUNT = r"[1-9]\d{0,17}"
+_YEAR = r"(?:1[4-9]|20)\d\d"
+_USUAL_LAYOUT = rf"\A{_SURE_WORD} {_SURE_WORD}\t{_YEAR}\t{_SURE_COUNT}(?:\t|\z)"
 
+# A row number that is no year changes nothing when it is read ahead of the value.
+KEY_IS_HARMLESS = rf"(rec_key IS NULL OR rec_key RLIKE r'\A(?!{_YEAR}\z){_SURE_COUNT}\z')"
 
-def _by_position_sql(text: str) -> str:
-    def field(number: int) -> str:
-        return rf"substring_index(substring_index({text}, '\t', {number}), '\t', -1)"
 
+def _by_position_sql(text: str) -> str:
     return f"""struct(
         substring_index({text}, ' ', 1) AS w1,
-        substring_index({field(1)}, ' ', -1) AS w2,
-        int({field(2)}) AS pub_year,
-        bigint({field(3)}) AS occurrences)"""
+        substring_index({tab_field_sql(text, 1)}, ' ', -1) AS w2,
+        int({tab_field_sql(text, 2)}) AS pub_year,
+        bigint({tab_field_sql(text, 3)}) AS occurrences)"""
 
 
 def _by_tokens_sql(text: str) -> str:
@@ -71,7 +73,8 @@ def with_record_fields(records: DataFrame, include_key: bool = False) -> DataFra
     """
     text = "rec_value"
     if include_key:
-        text = f"concat_ws(' ', {stripped_sql('rec_key')}, {stripped_sql('rec_value')})"
+        both = f"concat_ws(' ', {stripped_sql('rec_key')}, {stripped_sql('rec_value')})"
+        text = f"if({KEY_IS_HARMLESS}, rec_value, {both})"
     fields = with_fields(records.selectExpr("*", f"{text} AS _text"), record_fields("_text"))
     return fields.drop("_text").withColumn("decade", decade_of("pub_year"))
 

@@ -77,7 +77,7 @@ def _prefixes(entries: DataFrame, threshold: Threshold, min_features: int) -> Da
     graded = materialize(with_key_sums(entries, ["lang", "feature"], {"spread": "1"}))
 
     level = ["lang", "word", "spread"]
-    word = "PARTITION BY lang, word"
+    word = "PARTITION BY word, lang"
     levels = (
         aggregate(graded, level, "sum(weight * weight) AS own", "count(*) AS features")
         .selectExpr(

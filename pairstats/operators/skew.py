@@ -35,6 +35,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= broadcast_bytes(table.sparkSession)
 
 
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle few bytes that will cause much work, which Spark would leave to too few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def _row_hash_sql(rows: DataFrame) -> str:
     """A hash of the exact columns; a recomputed double might differ in its last bit."""
     exact = [name for name, kind in rows.dtypes if kind in ("string", "bigint", "int")]
@@ -81,8 +86,9 @@ def sliced_join(
     copied = table.join(frequent, keys, "left").selectExpr(
         *table.columns, "explode(sequence(0L, ifnull(_slices, 1) - 1)) AS _slice"
     )
-    # Sorting is fastest when the first key already tells most rows apart.
-    joined = _dealt(rows, frequent, keys).join(copied, [*reversed(keys), "_slice"], how)
+    # Compressed file sizes would tempt Spark to broadcast millions of rows, hence the hint. Sorting
+    # is fastest when the first key already tells most rows apart.
+    joined = _dealt(rows, frequent, keys).join(copied.hint("merge"), [*keys[::-1], "_slice"], how)
     added = [name for name in joined.columns if name not in (*rows.columns, "_slice")]
     return joined.selectExpr(*rows.columns, *added)
 

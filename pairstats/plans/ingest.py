@@ -9,6 +9,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.records import (
     IS_PARSED,
+    KEY_IS_HARMLESS,
     PARSED_COLUMNS,
     parse,
     record_fields,
@@ -61,7 +62,7 @@ def compare_key_parsing(records: DataFrame) -> DataFrame:
     """Parse records with their keys; ``changed`` marks those that read differently without."""
     with_key = with_record_fields(records, include_key=True).where(IS_PARSED)
     same = record_fields("rec_value").eqNullSafe(F.expr("struct(w1, w2, pub_year, occurrences)"))
-    return with_key.select(*PARSED_COLUMNS, (~same).alias("changed"))
+    return with_key.select(*PARSED_COLUMNS, (~(F.expr(KEY_IS_HARMLESS) | same)).alias("changed"))
 
 
 def count_entries(stopword_lines: DataFrame) -> DataFrame:

@@ -29,6 +29,10 @@ _SCHEMAS["top"] = f"{_SCHEMAS['scores']}, rank int"
 _FINISHED = "_SUCCESS"
 _EMPTY_NAME = "%"
 
+# Every task writes a file for each run that it has rows of. Beyond this many runs, it pays to
+# gather the rows of each run first.
+_FEW_RUNS = 4
+
 
 class Run(NamedTuple):
     """The part of a run that concerns one language."""
@@ -91,6 +95,8 @@ class RunStore:
         columns = StructType.fromDDL(_SCHEMAS[stage]).names
         with self._publishing(runs, stage) as draft:
             numbered = select_runs(rows, runs).selectExpr("run_number", *columns)
+            if len(runs) > _FEW_RUNS:
+                numbered = numbered.hint("rebalance", "run_number")
             numbered.write.partitionBy("run_number").parquet(draft)
 
     def write_results(self, runs: Sequence[Run], ranked: DataFrame) -> None:

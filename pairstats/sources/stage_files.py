@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairstats.functions.text import finite_number_sql, integer_sql
+from pairstats.functions.text import finite_number_sql, integer_sql, tab_field_sql
 from pairstats.operators.columns import with_fields
 from pairstats.sources.tables import literal_table
 
@@ -24,11 +24,21 @@ _READ_AS = {"string": str, "bigint": integer_sql, "double": finite_number_sql}
 
 @dataclass(frozen=True)
 class Field:
-    """A typed column, and the SQL that picks its text from the array ``parts`` of a line."""
+    """A typed column, and the SQL that picks its text from the array ``parts`` of a line.
+
+    An ``early`` field is picked from ``line_text`` instead, so that a filter on it discards lines
+    before they are split.
+    """
 
     name: str
     type: str
     text: str
+    early: bool = False
+
+    @property
+    def sql(self) -> str:
+        """The named, typed value."""
+        return f"{_READ_AS[self.type](self.text)} AS {self.name}"
 
 
 @dataclass(frozen=True)
@@ -50,10 +60,13 @@ class Layout:
 
     def parse_all(self, lines: DataFrame) -> DataFrame:
         """``line_id``, ``run_id``, the typed fields and ``well_formed`` for every line."""
-        values = ", ".join(f"{_READ_AS[f.type](f.text)} AS {f.name}" for f in self.fields)
+        values = ", ".join(field.sql for field in self.fields if not field.early)
         numbers = [f"{field.name} IS NOT NULL" for field in self.fields if field.type != "string"]
         split = lines.selectExpr(
-            "line_id", "run_id", r"split(trim(TRAILING '\t' FROM line_text), '\t') AS parts"
+            "line_id",
+            "run_id",
+            r"split(trim(TRAILING '\t' FROM line_text), '\t') AS parts",
+            *(field.sql for field in self.fields if field.early),
         )
         typed = with_fields(split, F.expr(f"struct({values}, {self.is_complete} AS complete)"))
         well_formed = " AND ".join(["complete IS TRUE", *numbers])
@@ -76,7 +89,8 @@ _PAIR = {"lang": "string", "decade": "bigint", "w1": "string", "w2": "string"}
 
 COUNT_LINES = Layout(
     (
-        *_in_order(lang="string", decade="bigint", tag="string"),
+        *_in_order(lang="string", decade="bigint"),
+        Field("tag", "string", tab_field_sql("line_text", 3), early=True),
         Field("p1", "string", "if(get(parts, 2) = 'N', NULL, get(parts, 3))"),
         Field("p2", "string", "if(get(parts, 2) = 'C12', get(parts, 4), NULL)"),
         Field("count", "bigint", "try_element_at(parts, -1)"),

@@ -124,7 +124,7 @@ class SupportAlerts(FeedJob):
         return valid_rows(arrivals).select(*BY_DECADE, *PAIR, "batch_no", "occurrences")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        keys = [*BY_DECADE, *PAIR]
+        keys = [*PAIR, *BY_DECADE]
         added = materialize(count_pairs(self.stopwords.drop(rows), [*BY_DECADE, "batch_no"]))
         before = self.counts.read().withColumnRenamed("c12", "before")
         since = f"sum(c12) OVER (PARTITION BY {', '.join(keys)} ORDER BY batch_no)"

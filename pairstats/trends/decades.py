@@ -37,7 +37,7 @@ def rank_changes(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 def strong_stretches(scored: DataFrame) -> DataFrame:
     """Each pair's unbroken stretches of decades in which it is strong, with their peaks."""
     # Within a stretch the decade and the row number rise in step, so their difference names it.
-    stretch = "decade - 10 * row_number() OVER (PARTITION BY lang, w1, w2 ORDER BY decade)"
+    stretch = "decade - 10 * row_number() OVER (PARTITION BY w2, w1, lang ORDER BY decade)"
     numbered = strong_pairs(scored).selectExpr("*", f"{stretch} AS stretch")
     stretches = aggregate(
         numbered.withColumn("score", comparable("llr")),

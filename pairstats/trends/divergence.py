@@ -24,9 +24,9 @@ def context_drift(pairs: DataFrame, min_count: int = 50) -> DataFrame:
     word = [*BY_DECADE, "w1"]
     totals = aggregate(pairs, word, "sum(c12) AS c1", "count(*) AS key_rows")
     compared = materialize(
-        _with_previous_decade(totals.where(f"c1 >= {min_count}"), "lang, w1", "c1")
+        _with_previous_decade(totals.where(f"c1 >= {min_count}"), "w1, lang", "c1")
     )
-    lasting = _with_previous_decade(pairs, "lang, w1, w2", "c12")
+    lasting = _with_previous_decade(pairs, "w2, w1, lang", "c12")
     terms = sliced_join(lasting, compared, word, key_sizes=compared).withColumn(
         "term", shared_information("(c12 / c1)", "(c12_before / c1_before)")
     )

@@ -18,7 +18,7 @@ from pairstats.sources.scratch import materialize
 
 _SERIES = ["lang", *PAIR]
 _YEAR = ["lang", "pub_year"]
-_PAIR_HISTORY = "PARTITION BY lang, w1, w2 ORDER BY pub_year"
+_PAIR_HISTORY = "PARTITION BY w2, w1, lang ORDER BY pub_year"
 _LANG_HISTORY = "PARTITION BY lang ORDER BY pub_year"
 
 

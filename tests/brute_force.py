@@ -52,3 +52,90 @@ def roc_area(cases: Iterable[tuple[float, bool]]) -> float:
     cases = list(cases)
     true, false = (np.array([s for s, label in cases if label == kind]) for kind in (True, False))
     return float((np.sign(true[:, None] - false).mean() + 1) / 2)
+
+
+def discoveries(scores: Mapping[tuple, float], rate: float) -> list[tuple]:
+    """The pairs that the Benjamini-Hochberg rule accepts."""
+    p = {pair: math.erfc(math.sqrt(max(score, 0) / 2)) for pair, score in scores.items()}
+    passing = [value for i, value in enumerate(sorted(p.values()), 1) if value <= rate * i / len(p)]
+    return [pair for pair in p if passing and p[pair] <= passing[-1]]
+
+
+# A network is a mapping from language and two words to a weight. A node is a language and a word.
+Edges = Mapping[tuple[str, str, str], float]
+
+
+def neighbours_in(edges: Edges) -> dict[tuple, dict[tuple, float]]:
+    """Each node's neighbours with the weights of the edges to them."""
+    neighbours = defaultdict(dict)
+    for (lang, a, b), weight in edges.items():
+        neighbours[lang, a][lang, b] = neighbours[lang, b][lang, a] = weight
+    return dict(neighbours)
+
+
+def components_of(edges: Edges) -> dict[tuple, str]:
+    """The first word of each node's component."""
+    neighbours, first = neighbours_in(edges), {}
+    for start in sorted(neighbours):
+        waiting = [start]
+        while waiting:
+            node = waiting.pop()
+            if node not in first:
+                first[node] = start[1]
+                waiting += neighbours[node]
+    return first
+
+
+def peel_cores(edges: Edges) -> list[tuple]:
+    """Each node with its degree and core number, by removing the least linked nodes first."""
+    neighbours = neighbours_in(edges)
+    left = {node: set(others) for node, others in neighbours.items()}
+    cores, level = [], 0
+    while left:
+        level = max(level, min(map(len, left.values())))
+        for node in [node for node, others in left.items() if len(others) <= level]:
+            cores.append((*node, len(neighbours[node]), level))
+            for other in left.pop(node):
+                left[other].remove(node)
+    return cores
+
+
+def match_one_by_one(edges: Edges) -> list[tuple]:
+    """The edges that a greedy matching takes, with their weights."""
+    chosen, taken = [], set()
+    for lang, a, b in sorted(edges, key=lambda edge: (-round(edges[edge], 6), edge)):
+        if taken.isdisjoint({(lang, a), (lang, b)}):
+            taken |= {(lang, a), (lang, b)}
+            chosen.append((lang, a, b, edges[lang, a, b]))
+    return chosen
+
+
+def heaviest_edges(edges: Edges) -> Edges:
+    """Each node's heaviest edge."""
+    return {
+        (*node, min(others, key=lambda other: (-others[other], other))[1]): 1
+        for node, others in neighbours_in(edges).items()
+    }
+
+
+def inner_edges(edges: Edges, groups: Mapping[tuple, str]) -> Edges:
+    """The edges that stay within a group."""
+    return {(lang, a, b): 1 for lang, a, b in edges if groups[lang, a] == groups[lang, b]}
+
+
+def modularity(edges: Edges, groups: Mapping[tuple, str], lang: str) -> tuple[float, float]:
+    """The modularity of a language's groups, and the most that merging two would add."""
+    between, strengths = Counter(), Counter()
+    for (own, a, b), weight in edges.items():
+        if own == lang:
+            between[tuple(sorted([groups[lang, a], groups[lang, b]]))] += weight
+            strengths[groups[lang, a]] += weight
+            strengths[groups[lang, b]] += weight
+    total = between.total()
+    reached = sum(between[g, g] / total - (s / 2 / total) ** 2 for g, s in strengths.items())
+    gains = [
+        weight / total - strengths[a] * strengths[b] / 2 / total**2
+        for (a, b), weight in between.items()
+        if a != b
+    ]
+    return reached, max(gains, default=0)

@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.shuffle.partitions", "3")
         # Small inputs stay in several partitions, so that mistakes at their borders show.

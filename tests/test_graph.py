@@ -1,7 +1,7 @@
 """Graph algorithms against one-by-one versions, on a network with hubs, cliques and a long path."""
 
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -12,6 +12,14 @@ from pairstats.graph.density import core_numbers
 from pairstats.graph.matching import greedy_matching
 from pairstats.graph.network import WordGraph
 from pairstats.sources.tables import literal_table
+from tests.brute_force import (
+    components_of,
+    heaviest_edges,
+    inner_edges,
+    match_one_by_one,
+    modularity,
+    peel_cores,
+)
 from tests.odd_data import zipf_word
 from tests.support import assert_same_rows
 
@@ -31,37 +39,6 @@ def build_edges():
 EDGES = build_edges()
 
 
-def neighbours_in(edges):
-    neighbours = defaultdict(dict)
-    for (lang, a, b), weight in edges.items():
-        neighbours[lang, a][lang, b] = neighbours[lang, b][lang, a] = weight
-    return dict(neighbours)
-
-
-def components_of(edges):
-    """The first word of each node's component."""
-    neighbours, first = neighbours_in(edges), {}
-    for start in sorted(neighbours):
-        waiting = [start]
-        while waiting:
-            node = waiting.pop()
-            if node not in first:
-                first[node] = start[1]
-                waiting += neighbours[node]
-    return first
-
-
-def modularity(groups, lang):
-    inside, strengths = 0, Counter()
-    for (own, a, b), weight in EDGES.items():
-        if own == lang:
-            inside += weight * (groups[lang, a] == groups[lang, b])
-            strengths[groups[lang, a]] += weight
-            strengths[groups[lang, b]] += weight
-    twice_total = strengths.total()
-    return 2 * inside / twice_total - sum((s / twice_total) ** 2 for s in strengths.values())
-
-
 def graph_of(spark, edges):
     rows = [(*key, weight) for key, weight in edges.items()]
     schema = "lang string, word_a string, word_b string, weight double"
@@ -87,40 +64,19 @@ def test_components(graph, any_size):
 
 
 def test_core_numbers(graph):
-    neighbours = neighbours_in(EDGES)
-    left = {node: set(others) for node, others in neighbours.items()}
-    expected, level = [], 0
-    while left:
-        node = min(left, key=lambda candidate: len(left[candidate]))
-        level = max(level, len(left[node]))
-        expected.append((*node, len(neighbours[node]), level))
-        for other in left.pop(node):
-            left[other].remove(node)
-    assert_same_rows(core_numbers(graph), expected)
+    assert_same_rows(core_numbers(graph), peel_cores(EDGES))
 
 
 def test_greedy_matching(graph, any_size):
-    expected, taken = [], set()
-    for lang, a, b in sorted(EDGES, key=lambda edge: (-round(EDGES[edge], 6), edge)):
-        if taken.isdisjoint({(lang, a), (lang, b)}):
-            taken |= {(lang, a), (lang, b)}
-            expected.append((lang, a, b, EDGES[lang, a, b]))
-    assert_same_rows(greedy_matching(graph), expected)
+    assert_same_rows(greedy_matching(graph), match_one_by_one(EDGES))
 
 
 def test_communities_are_connected_and_cannot_be_merged_with_gain(graph):
     rows = find_communities(graph).collect()
     groups = {(row.lang, row.word): row.community for row in rows}
     assert len(rows) == len(groups)
-    inner = {(lang, a, b): 1 for lang, a, b in EDGES if groups[lang, a] == groups[lang, b]}
-    assert groups == components_of(inner)
-
-    heaviest = {
-        (*node, min(others, key=lambda other: (-others[other], other))[1]): 1
-        for node, others in neighbours_in(EDGES).items()
-    }
-    reached = modularity(groups, "en")
-    assert reached > modularity(components_of(heaviest), "en")
-    for kept, gone in combinations({row.community for row in rows if row.lang == "en"}, 2):
-        merged = {node: kept if name == gone else name for node, name in groups.items()}
-        assert modularity(merged, "en") <= reached + 0.001
+    assert groups == components_of(inner_edges(EDGES, groups))
+    reached, best_gain = modularity(EDGES, groups, "en")
+    baseline, _ = modularity(EDGES, components_of(heaviest_edges(EDGES)), "en")
+    assert reached > baseline
+    assert best_gain <= 0.001
