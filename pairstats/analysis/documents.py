@@ -8,10 +8,10 @@ from pairstats.corpus import Corpus
 from pairstats.functions.text import letter_tokens
 from pairstats.operators.columns import aggregate, with_fields
 from pairstats.operators.counts import BY_LANG, PAIR
-from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
-from pairstats.operators.scoring import score_pairs
+from pairstats.operators.ranking import LIST_LENGTH, top_k
 from pairstats.operators.skew import spread_out
 from pairstats.operators.stopwords import Stopwords
+from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
 
 STOPWORDS_PER_LANGUAGE = 25
@@ -41,8 +41,8 @@ def token_pairs(tokenized: DataFrame, reach: int = 1) -> DataFrame:
     return (
         tokenized.selectExpr("*", "posexplode(tokens) AS (place, w1)")
         .selectExpr("*", f"explode(sequence(1, {reach})) AS distance")
-        .where("place + distance < size(tokens)")
-        .selectExpr("*", "tokens[place + distance] AS w2")
+        .selectExpr("*", "get(tokens, place + distance) AS w2")
+        .where("w2 IS NOT NULL")
     )
 
 
@@ -54,7 +54,7 @@ def rank_nearby_words(tokenized: DataFrame, reach: int = 1, k: int = LIST_LENGTH
             occurrences, [*BY_LANG, *PAIR], "count(*) AS c12", "avg(distance) AS mean_distance"
         )
     )
-    ranked = top_pairs(score_pairs(pairs, BY_LANG), BY_LANG, k)
+    ranked = rank_counts(pairs, BY_LANG, k)
     return ranked.selectExpr("lang", "rank", *PAIR, "c12", "mean_distance", "llr")
 
 

@@ -12,6 +12,7 @@ from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
 from pairstats.operators.scoring import score_pairs, strong_pairs
 from pairstats.operators.stopwords import Stopwords
+from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def rank_by_period(yearly: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         "*", "stack(2, 'century', pub_year - pub_year % 100, 'all', 0) AS (grain, period_start)"
     )
     pairs = years.union(materialize(aggregate(longer, [*group, *PAIR], "sum(c12) AS c12")))
-    ranked = top_pairs(score_pairs(pairs, group), group, k)
+    ranked = rank_counts(pairs, group, k)
     return ranked.selectExpr(*group, "rank", *PAIR, "c12", "llr")
 
 
@@ -33,7 +34,7 @@ def rank_over_windows(pairs: DataFrame, reach: int = 1, k: int = LIST_LENGTH) ->
     decades = F.broadcast(pairs.select(*BY_DECADE).distinct())
     spread = pairs.selectExpr("lang", middles, *PAIR, "c12 AS occurrences")
     windows = materialize(count_pairs(spread.join(decades, list(BY_DECADE)), BY_DECADE))
-    ranked = top_pairs(score_pairs(windows, BY_DECADE), BY_DECADE, k)
+    ranked = rank_counts(windows, BY_DECADE, k)
     return ranked.selectExpr(*BY_DECADE, "rank", *PAIR, "c12", "llr")
 
 
@@ -49,7 +50,7 @@ def rank_normalized(valid_rows: DataFrame, stopwords: Stopwords, k: int = LIST_L
     )
     merged = materialize(count_pairs(respelled, BY_DECADE, "count(*) AS spellings"))
     pairs = normal_stopwords.drop(merged.where("w1 != '' AND w2 != ''"))
-    ranked = top_pairs(score_pairs(pairs, BY_DECADE), BY_DECADE, k)
+    ranked = rank_counts(pairs, BY_DECADE, k)
     return ranked.selectExpr(*BY_DECADE, "rank", *PAIR, "c12", "spellings", "llr")
 
 

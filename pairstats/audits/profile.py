@@ -7,9 +7,9 @@ from pairstats.corpus import Corpus
 from pairstats.functions.text import script_of
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE
-from pairstats.operators.ranking import LIST_LENGTH, top_pairs
-from pairstats.operators.scoring import score_pairs
+from pairstats.operators.ranking import LIST_LENGTH
 from pairstats.operators.skew import spread_out
+from pairstats.operators.top_lists import rank_counts
 from pairstats.session import rows_per_slice
 
 _DECADE = "PARTITION BY lang, decade"
@@ -22,7 +22,7 @@ def measure_scripts(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     overall = aggregate(
         pairs.withColumn("script", script), keys, "count(*) AS pairs", "sum(c12) AS occurrences"
     ).selectExpr("*", f"occurrences / sum(occurrences) OVER ({_DECADE}) AS share")
-    ranked = top_pairs(score_pairs(pairs, BY_DECADE), BY_DECADE, k)
+    ranked = rank_counts(pairs, BY_DECADE, k)
     listed = aggregate(ranked.withColumn("script", script), keys, "count(*) AS listed")
     return overall.join(listed, keys, "left").fillna(0, "listed")
 

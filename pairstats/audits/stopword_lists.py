@@ -7,10 +7,10 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, count_pairs, group_totals
-from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
+from pairstats.operators.ranking import LIST_LENGTH, top_k
 from pairstats.operators.records import parse
-from pairstats.operators.scoring import score_pairs
 from pairstats.operators.stopwords import Stopwords
+from pairstats.operators.top_lists import rank_counts
 from pairstats.plans.settings import LANGUAGES
 from pairstats.sources.scratch import materialize
 
@@ -75,7 +75,7 @@ def compare_lists(
         .union(custom.drop(pairs).selectExpr("*", "'custom'"))
     )
     group = ["side", *BY_DECADE]
-    ranked = top_pairs(score_pairs(materialize(sides), group), group, k)
+    ranked = rank_counts(materialize(sides), group, k)
     columns = [
         f"max({value}) FILTER (WHERE side = '{side}') AS {side}_{value}"
         for side in ("standard", "custom")

@@ -152,7 +152,7 @@ def _import_counts(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Convert raw records into a typed table of yearly pair counts."""
-    records = read_records(spark, _source(args.input), args.language, args.format)
+    records = read_records(spark, _source(args.input), args.language, args.format, args.include_key)
     ingest_records(records, args.output, args.include_key)
 
 

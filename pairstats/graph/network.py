@@ -9,8 +9,7 @@ from pairstats.corpus import Corpus
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_LANG
 from pairstats.operators.scoring import strong_pairs
-from pairstats.operators.skew import BYTES_PER_FIELD, lookup, sliced_join
-from pairstats.session import broadcast_bytes
+from pairstats.operators.skew import fits_broadcast, lookup
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.tables import store_table
 
@@ -45,11 +44,12 @@ class WordGraph:
     ``words`` has ``id``, ``lang``, ``word``, ``degree`` and ``strength`` (summed edge weight).
     Within a language ids rise with the word, so they settle ties as the words would.
     ``edges`` has ``lang``, the ids ``a`` < ``b``, ``weight``, ``degree_a`` and ``degree_b``.
+    ``is_small`` tells whether ``words``, and so any narrower table of words, can be broadcast.
     """
 
     words: DataFrame
     edges: DataFrame
-    size: int
+    is_small: bool
 
     @classmethod
     def from_edges(cls, edges: DataFrame) -> "WordGraph":
@@ -62,12 +62,12 @@ class WordGraph:
             .sortWithinPartitions("lang", "word")
             .selectExpr("monotonically_increasing_id() AS id", "*")
         )
+        is_small = fits_broadcast(words)
+        numbered = edges
         for end in "ab":
-            keys = ["lang", f"word_{end}"]
-            named = words.selectExpr("*", f"word AS word_{end}", "degree AS key_rows")
-            ids = named.selectExpr(*keys, f"id AS {end}", f"degree AS degree_{end}")
-            edges = sliced_join(edges, ids, keys, key_sizes=named)
-        return cls(words, materialize(edges.drop("word_a", "word_b")), words.count())
+            ids = words.drop("strength").toDF(end, "lang", f"word_{end}", f"degree_{end}")
+            numbered = lookup(numbered, ids, ["lang", f"word_{end}"], "inner", is_small, edges)
+        return cls(words, materialize(numbered.drop("word_a", "word_b")), is_small)
 
     @classmethod
     def of_corpus(cls, corpus: Corpus) -> "WordGraph":
@@ -75,18 +75,15 @@ class WordGraph:
         return cls.from_edges(association_edges(corpus.pooled_scores()))
 
     def attach(self, rows: DataFrame, end: str, values: DataFrame, how: str = "inner") -> DataFrame:
-        """Join numeric ``values``, at most one row per word ``id``, to the rows' column ``end``."""
-        most_bytes = self.size * BYTES_PER_FIELD * len(values.columns)
-        is_small = most_bytes <= broadcast_bytes(rows.sparkSession)
-        return lookup(rows, values.withColumnRenamed("id", end), [end], how, is_small)
+        """Join a few numbers per word ``id`` to the rows that have the id in column ``end``."""
+        return lookup(rows, values.withColumnRenamed("id", end), [end], how, self.is_small)
 
     def name_groups(self, labels: DataFrame) -> DataFrame:
         """For an ``id`` and ``label`` per word: the word, its group's first word and its size."""
-        groups = aggregate(labels, ["label"], "min(id) AS first", "count(*) AS group_size")
-        firsts = self.words.selectExpr("id AS first", "word AS group_name")
-        named = groups.join(firsts, "first").drop("first")
-        sizes = groups.withColumnRenamed("group_size", "key_rows")
-        return sliced_join(self.words.join(labels, "id"), named, ["label"], key_sizes=sizes)
+        groups = aggregate(labels, ["label"], "min(id) AS id", "count(*) AS group_size")
+        named = groups.join(self.words.selectExpr("id", "word AS group_name"), "id").drop("id")
+        members = self.words.join(labels, "id")
+        return lookup(members, named, ["label"], is_small=self.is_small, stored=labels)
 
 
 @query

@@ -17,7 +17,7 @@ Order = Sequence[Column | str]
 
 def best_first() -> list[Column | str]:
     """The order of every published list: by score, with ties settled by the words."""
-    return [comparable("llr").desc(), *PAIR]
+    return [comparable("llr").desc(), *PAIR, "llr"]
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:

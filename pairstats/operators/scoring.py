@@ -1,39 +1,53 @@
 """Give pair counts their totals and their log-likelihood ratio."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pairstats.functions.association import is_strong, log_likelihood
-from pairstats.operators.counts import group_totals
-from pairstats.operators.skew import BYTES_PER_FIELD, sliced_join, with_key_sums
+from pairstats.operators.columns import aggregate
+from pairstats.operators.skew import BYTES_PER_FIELD, lookup, with_key_sums
 from pairstats.session import broadcast_bytes
 
 
-def with_totals(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
+@dataclass(frozen=True)
+class GroupSizes:
+    """Whether a row per group can be broadcast, and the number of pairs in the largest group."""
+
+    are_few: bool
+    largest: int
+
+    @classmethod
+    def measure(cls, pairs: DataFrame, group: Sequence[str]) -> "GroupSizes":
+        """Measure stored pair counts, which reads only their group columns."""
+        sizes = aggregate(pairs, group, "count(*) AS pairs")
+        groups, largest = sizes.selectExpr("count(*)", "ifnull(max(pairs), 0)").first()
+        row_bytes = BYTES_PER_FIELD * len(sizes.columns)
+        return cls(groups * row_bytes <= broadcast_bytes(pairs.sparkSession), largest)
+
+
+def with_totals(
+    pairs: DataFrame, group: Sequence[str], sizes: GroupSizes | None = None
+) -> DataFrame:
     """Append ``c1``, ``c2`` and ``n`` to pair counts that have one row per group and pair.
 
-    ``pairs`` is read several times, so it should be a stored table; it is shuffled twice. The
-    groups are measured first. That decides whether their totals can be broadcast, and whether any
-    word can have enough pairs to need slicing.
+    ``pairs`` is read several times, so it should be a stored table; it is shuffled twice.
     """
-    sizes = group_totals(pairs, group).withColumnRenamed("pairs", "key_rows")
-    groups, largest = sizes.selectExpr("count(*)", "ifnull(max(key_rows), 0)").first()
-
+    sizes = sizes or GroupSizes.measure(pairs, group)
     rows = pairs
     for word, total in (("w1", "c1"), ("w2", "c2")):
-        rows = with_key_sums(rows, [*group, word], {total: "c12"}, pairs, most_rows=largest)
-
-    totals = sizes.drop("key_rows")
-    if groups * BYTES_PER_FIELD * len(totals.columns) > broadcast_bytes(pairs.sparkSession):
-        return sliced_join(rows, totals, group, key_sizes=sizes)
-    return rows.join(F.broadcast(totals), list(group)).selectExpr(*rows.columns, "n")
+        rows = with_key_sums(rows, [*group, word], {total: "c12"}, pairs, most_rows=sizes.largest)
+    totals = aggregate(pairs, group, "sum(c12) AS n")
+    joined = lookup(rows, totals, group, is_small=sizes.are_few, stored=pairs)
+    return joined.selectExpr(*rows.columns, "n")
 
 
-def score_pairs(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
+def score_pairs(
+    pairs: DataFrame, group: Sequence[str], sizes: GroupSizes | None = None
+) -> DataFrame:
     """:func:`with_totals`, followed by the score ``llr``."""
-    return with_totals(pairs, group).withColumn("llr", log_likelihood())
+    return with_totals(pairs, group, sizes).withColumn("llr", log_likelihood())
 
 
 def strong_pairs(scored: DataFrame) -> DataFrame:

@@ -25,24 +25,27 @@ _MEETING_COST = 250
 class Threshold:
     """A similarity threshold in terms of *mass*, the sum of squared weights.
 
-    ``least_shared`` is the least share of a profile's mass that a similar profile has features in.
+    Of two similar profiles, both have at least the share ``both_keep`` of their mass in their
+    rarest shared feature and commoner ones, and one has the larger share ``one_keeps`` there.
     ``needed`` is SQL for the least overlap of two similar profiles of ``mass_a`` and ``mass_b``.
     ``at_most`` is an SQL template for the largest overlap of two parts of the given masses.
     """
 
-    least_shared: float
+    both_keep: float
+    one_keeps: float
     needed: str
     at_most: str
 
     @classmethod
     def jaccard(cls, minimum: float) -> "Threshold":
         """For sets, given as profiles whose weights are all 1."""
-        return cls(minimum, f"{minimum / (1 + minimum)}D * (mass_a + mass_b)", "least({}, {})")
+        part = minimum / (1 + minimum)
+        return cls(minimum, 2 * part, f"{part}D * (mass_a + mass_b)", "least({}, {})")
 
     @classmethod
     def cosine(cls, minimum: float) -> "Threshold":
         """For profiles of positive weights."""
-        return cls(minimum**2, f"{minimum}D * sqrt(mass_a * mass_b)", "sqrt({} * {})")
+        return cls(minimum**2, minimum, f"{minimum}D * sqrt(mass_a * mass_b)", "sqrt({} * {})")
 
 
 def similar_profiles(entries: DataFrame, threshold: Threshold, min_features: int = 1) -> DataFrame:
@@ -67,58 +70,71 @@ def similar_profiles(entries: DataFrame, threshold: Threshold, min_features: int
 
 
 def _prefixes(entries: DataFrame, threshold: Threshold, min_features: int) -> DataFrame:
-    """The entries in each word's prefix that another word could share.
+    """The entries in each word's long prefix that another word could share.
 
     Features of equal ``spread`` (number of words) go in or out together. So a word's window holds
     one row per spread instead of one per feature, and stays small for the commonest words too.
-    ``onward`` is the word's mass from this spread on, and ``tail`` its mass beyond ``last_spread``,
-    where its prefix ends.
+    ``onward`` is the word's mass from this spread on. ``short`` and ``long`` describe the prefixes
+    that the entry is in: the ``last_spread`` in each, and the mass of the ``tail`` beyond it.
     """
     graded = materialize(with_key_sums(entries, ["lang", "feature"], {"spread": "1"}))
-
-    level = ["lang", "word", "spread"]
+    level = ["lang", "spread", "word"]
     word = "PARTITION BY word, lang"
+
+    def prefix(share: float) -> str:
+        inside = f"onward >= {share * _SLACK}D * mass"
+        return f"""if({inside}, struct(
+            max(if({inside}, spread, 0)) OVER ({word}) AS last_spread,
+            max(if({inside}, 0, onward)) OVER ({word}) AS tail), NULL)"""
+
     levels = (
         aggregate(graded, level, "sum(weight * weight) AS own", "count(*) AS features")
         .selectExpr(
             *level,
-            "own",
             f"sum(features) OVER ({word}) AS features",
+            f"sum(own) OVER ({word}) AS mass",
             f"sum(own) OVER ({word} ORDER BY spread DESC) AS onward",
         )
-        .selectExpr("*", f"max(onward) OVER ({word}) AS mass")
         .where(f"features >= {min_features}")
-        .where(f"onward >= {threshold.least_shared * _SLACK}D * mass")
         .selectExpr(
             *level,
             "mass",
             "onward",
-            f"greatest(0, min(onward - own) OVER ({word})) AS tail",
-            f"max(spread) OVER ({word}) AS last_spread",
+            f"{prefix(threshold.one_keeps)} AS short",
+            f"{prefix(threshold.both_keep)} AS long",
         )
+        .where("long IS NOT NULL AND spread > 1")
     )
-    return materialize(sliced_join(graded.where("spread > 1"), levels, level).drop("spread"))
+    return materialize(sliced_join(graded.where("spread > 1"), materialize(levels), level))
 
 
 def _candidates(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
-    """The couples that meet in their prefixes, and that the rest could lift to the threshold."""
+    """The couples that meet in a short and a long prefix, and could still reach the threshold."""
     feature = ["lang", "feature"]
-    own_columns = [name for name in prefixes.columns if name not in feature]
-    side_a, side_b = (
-        prefixes.selectExpr(*feature, *(f"{name} AS {name}_{side}" for name in own_columns))
-        for side in "ab"
-    )
+
+    def side(prefix: str, suffix: str) -> DataFrame:
+        rows = prefixes.where(f"{prefix} IS NOT NULL").select("*", f"{prefix}.*")
+        own = ("word", "weight", "mass", "onward", "last_spread", "tail")
+        return rows.selectExpr(*feature, *(f"{name} AS {name}_{suffix}" for name in own))
+
     work = aggregate(prefixes, feature, f"{_MEETING_COST} * count(*) AS key_rows")
     needed = f"{_SLACK}D * {threshold.needed}"
     at_most = threshold.at_most.format
-    meetings = sliced_join(side_a, side_b, feature, key_sizes=work).where(
-        f"word_a < word_b AND {at_most('mass_a', 'mass_b')} >= {needed}"
+    meetings = sliced_join(side("long", "a"), side("short", "b"), feature, key_sizes=work).where(
+        f"word_a != word_b AND {at_most('mass_a', 'mass_b')} >= {needed}"
     )
-    # Shared features that the couple did not meet on lie in the tail of the shorter prefix.
+    # Shared features that the couple did not meet on lie beyond the prefix that ends first.
     unseen = (
-        f"if(last_spread_a <= last_spread_b, "
+        "if(last_spread_a <= last_spread_b, "
         f"{at_most('tail_a', 'onward_b')}, {at_most('onward_a', 'tail_b')})"
     )
     couple = ["lang", "word_a", "word_b", "mass_a", "mass_b"]
     bounded = aggregate(meetings, couple, f"sum(weight_a * weight_b) + min({unseen}) AS bound")
-    return bounded.where(f"bound >= {needed}").drop("bound")
+    ordered = bounded.where(f"bound >= {needed}").selectExpr(
+        "lang",
+        "least(word_a, word_b)",
+        "greatest(word_a, word_b)",
+        "if(word_a < word_b, mass_a, mass_b)",
+        "if(word_a < word_b, mass_b, mass_a)",
+    )
+    return ordered.toDF(*couple).distinct()

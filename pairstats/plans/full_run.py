@@ -14,9 +14,9 @@ from pairstats.operators.counts import (
     tagged_counts,
     tally_records,
 )
-from pairstats.operators.ranking import LIST_LENGTH, top_pairs
-from pairstats.operators.scoring import score_pairs
-from pairstats.plans.resume import finish_runs
+from pairstats.operators.ranking import LIST_LENGTH
+from pairstats.operators.top_lists import rank_counts
+from pairstats.plans.resume import RunFinisher
 from pairstats.plans.run_store import Run, RunStore
 from pairstats.plans.settings import CountSettings, RunSettings, select_languages
 from pairstats.sources.reports import REPORT_NAME, write_report
@@ -33,8 +33,7 @@ def tally(spark: SparkSession, settings: CountSettings) -> DataFrame:
 
 def rank_records(spark: SparkSession, settings: CountSettings, k: int = LIST_LENGTH) -> DataFrame:
     """The top lists of :func:`run_all_stages`, without storing the stages in between."""
-    scored = score_pairs(kept_pairs(tally(spark, settings)), BY_DECADE)
-    return top_pairs(scored, BY_DECADE, k).selectExpr(*LIST_COLUMNS)
+    return rank_counts(kept_pairs(tally(spark, settings)), BY_DECADE, k).selectExpr(*LIST_COLUMNS)
 
 
 def run_all_stages(spark: SparkSession, settings: RunSettings) -> DataFrame:
@@ -49,7 +48,7 @@ def run_all_stages(spark: SparkSession, settings: RunSettings) -> DataFrame:
     new_runs = [run for run in runs if run not in finished]
     if new_runs:
         _count(store, new_runs, settings.counting)
-    finish_runs(store, {run: finished.get(run, {"counts"}) for run in runs}, settings.k)
+    RunFinisher(store, {run: finished.get(run, {"counts"}) for run in runs}, settings.k).finish()
     return store.read(runs, "top").selectExpr(*LIST_COLUMNS)
 
 

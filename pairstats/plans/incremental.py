@@ -7,8 +7,8 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.periods import in_decades
 from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
-from pairstats.operators.ranking import LIST_LENGTH, top_pairs
-from pairstats.operators.scoring import score_pairs
+from pairstats.operators.ranking import LIST_LENGTH
+from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.batch_tables import CountTable, DecadeTable
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.tables import PAIR_COUNTS
@@ -50,7 +50,7 @@ class PublishedLists:
         else:
             changed = materialize(count_pairs(self._with_stored(kept_rows), BY_DECADE))
             self.counts.append(batch_no, changed)
-        self.lists.append(batch_no, top_pairs(score_pairs(changed, BY_DECADE), BY_DECADE, self.k))
+        self.lists.append(batch_no, rank_counts(changed, BY_DECADE, self.k))
 
     def changes(self, batch_no: int) -> DataFrame:
         """All list entries, with whether the delivery ``refreshed`` them and their ``old_rank``."""

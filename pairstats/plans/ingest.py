@@ -17,6 +17,7 @@ from pairstats.operators.records import (
     with_record_fields,
 )
 from pairstats.operators.stopwords import list_entries
+from pairstats.sources.raw_records import Source, read_stopword_lines
 from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.tables import store_table
@@ -65,9 +66,10 @@ def compare_key_parsing(records: DataFrame) -> DataFrame:
     return with_key.select(*PARSED_COLUMNS, (~(F.expr(KEY_IS_HARMLESS) | same)).alias("changed"))
 
 
-def count_entries(stopword_lines: DataFrame) -> DataFrame:
-    """The distinct stopwords of each language, with the number of lines that give them."""
-    return aggregate(list_entries(stopword_lines), ["lang", "word"], "count(*) AS entries")
+def load_stopword_sets(spark: SparkSession, source: Source) -> DataFrame:
+    """The stopwords in a table or in one file per language, and how many lines give each."""
+    entries = list_entries(read_stopword_lines(spark, source))
+    return aggregate(entries, ["lang", "word"], "count(*) AS entries")
 
 
 @query
@@ -92,7 +94,7 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def stopword_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's stopword file as a set of words."""
-    return count_entries(Corpus(spark, data_dir).table("stopword_lines"))
+    return load_stopword_sets(spark, Corpus(spark, data_dir).path("stopword_lines"))
 
 
 @query

@@ -1,9 +1,12 @@
 """Take runs from their last finished stage to the end, without the raw corpus."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import reduce
-from itertools import pairwise
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,55 +25,81 @@ from pairstats.plans.run_store import LAYOUTS, STAGES, Run, RunStore, select_run
 from pairstats.sources.scratch import output_path
 from pairstats.sources.tables import literal_table
 
+log = logging.getLogger(__name__)
 
-def finish_runs(
-    store: RunStore,
-    stored: Mapping[Run, set[str]],
-    k: int = LIST_LENGTH,
-    origins: Mapping[Run, str] | None = None,
-    left_rows: Mapping[str, DataFrame] | None = None,
-) -> None:
-    """Write the stages that the runs lack, each as one Spark job over all runs that need it.
+
+@dataclass
+class RunFinisher:
+    """Writes the stages that runs lack, each as one Spark job over all runs that need it.
 
     ``stored`` gives the stages that each run has in the store. A run may also start from stages
     kept elsewhere: ``left_rows`` has their rows, and ``origins`` the last such stage of each run.
-    An error ends the work before the next stage, and finished stages stay.
     """
-    origins, left_rows = origins or {}, left_rows or {}
-    in_store = {run: set(stored.get(run, ())) for run in {*stored, *origins}}
-    reached = {
-        run: max(map(STAGES.index, [*stages, origins.get(run, STAGES[0])]))
-        for run, stages in in_store.items()
-    }
 
-    def rows_of(stage: str, runs: Sequence[Run]) -> DataFrame:
-        rows = store.read([run for run in runs if stage in in_store[run]], stage)
-        elsewhere = [run for run in runs if stage not in in_store[run]]
-        if not elsewhere:
-            return rows
-        if stage not in left_rows:
-            raise FileNotFoundError(f"the stage {stage!r} is missing for {elsewhere}")
-        given = select_runs(left_rows[stage], elsewhere).drop("run_number")
-        return given.unionByName(rows.selectExpr("*", "0L AS line_id"))
+    store: RunStore
+    stored: dict[Run, set[str]]
+    k: int = LIST_LENGTH
+    origins: Mapping[Run, str] = field(default_factory=dict)
+    left_rows: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def finish(self) -> None:
+        """Take all runs to the end. A failed stage ends its run; its error is raised last."""
+        errors: dict[str, Exception] = {}
+        for place, stage in enumerate(STAGES):
+            waiting = [
+                run
+                for run in sorted({*self.stored, *self.origins})
+                if run.run_id not in errors and STAGES.index(self.last_stage(run)) < place
+            ]
+            if waiting:
+                errors |= self._write_or_isolate(stage, waiting)
+        if errors:
+            raise next(iter(errors.values()))
+
+    def last_stage(self, run: Run) -> str:
+        """The latest stage that the run has, in the store or elsewhere."""
+        return max([*self.stored.get(run, ()), self.origins.get(run, STAGES[0])], key=STAGES.index)
+
+    def _write_or_isolate(self, stage: str, runs: list[Run]) -> dict[str, Exception]:
+        """Write the stage for all runs at once or, if that fails, for each run id on its own."""
+        run_ids = sorted({run.run_id for run in runs})
+        try:
+            self._write(stage, runs)
+        except (OSError, Py4JError, PySparkException) as error:
+            if len(run_ids) == 1:
+                log.error("run %s failed in stage %s", run_ids[0], stage)
+                return {run_ids[0]: error}
+            errors = {}
+            for run_id in run_ids:
+                errors |= self._write_or_isolate(stage, [r for r in runs if r.run_id == run_id])
+            return errors
+        for run in runs:
+            self.stored[run] = self.stored.get(run, set()) | {stage}
+        return {}
 
-    for previous, stage in pairwise(STAGES):
-        runs = sorted(run for run in reached if reached[run] < STAGES.index(stage))
-        if not runs:
-            continue
-        rows = rows_of(previous, runs)
+    def _write(self, stage: str, runs: list[Run]) -> None:
+        rows = self._read(STAGES[STAGES.index(stage) - 1], runs)
         if stage == "join1":
-            store.write(runs, stage, join_first_word(rows))
+            self.store.write(runs, stage, join_first_word(rows))
         elif stage == "join2":
-            store.write(runs, stage, join_second_word(rows, rows_of("counts", runs)))
+            self.store.write(runs, stage, join_second_word(rows, self._read("counts", runs)))
         elif stage == "scores":
-            totals = stored_decade_totals(rows_of("counts", runs))
-            store.write(runs, stage, score_matched(match_decade_totals(rows, totals)))
+            totals = stored_decade_totals(self._read("counts", runs))
+            self.store.write(runs, stage, score_matched(match_decade_totals(rows, totals)))
         elif stage == "top":
-            store.write(runs, stage, top_pairs(rows, BY_RUN, k))
+            self.store.write(runs, stage, top_pairs(rows, BY_RUN, self.k))
         else:
-            store.write_results(runs, rows)
-        for run in runs:
-            in_store[run].add(stage)
+            self.store.write_results(runs, rows)
+
+    def _read(self, stage: str, runs: list[Run]) -> DataFrame:
+        elsewhere = {run for run in runs if stage not in self.stored.get(run, ())}
+        rows = self.store.read([run for run in runs if run not in elsewhere], stage)
+        if not elsewhere:
+            return rows
+        if stage not in self.left_rows:
+            raise FileNotFoundError(f"the stage {stage!r} is missing for {sorted(elsewhere)}")
+        given = select_runs(self.left_rows[stage], sorted(elsewhere)).drop("run_number")
+        return given.unionByName(rows.selectExpr("*", "0L AS line_id"))
 
 
 def find_origins(left_lines: Mapping[str, DataFrame]) -> dict[Run, str]:
@@ -104,12 +133,12 @@ def resume_runs(
     """
     left_lines = left_lines or {}
     store = RunStore(spark, base)
-    stored = store.finished_stages()
     origins = find_origins(left_lines)
     left_rows = {stage: LAYOUTS[stage].parse(lines) for stage, lines in left_lines.items()}
-    finish_runs(store, stored, k, origins, left_rows)
+    finisher = RunFinisher(store, store.finished_stages(), k, origins, left_rows)
+    starts = {run: finisher.last_stage(run) for run in finisher.stored} | origins
+    finisher.finish()
 
-    starts = {run: max(stages, key=STAGES.index) for run, stages in stored.items()} | origins
     resumed = literal_table(
         spark,
         [(*run, stage) for run, stage in starts.items()],

@@ -6,9 +6,9 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR, tagged_counts
-from pairstats.operators.ranking import LIST_LENGTH, top_pairs
-from pairstats.operators.scoring import score_pairs
+from pairstats.operators.ranking import LIST_LENGTH
 from pairstats.operators.stored_counts import BY_RUN, settle_totals, stored_pairs
+from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.filesystem import publishing
 from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.scratch import materialize, output_path
@@ -48,7 +48,7 @@ def merge_runs(spark: SparkSession, counts: str, output: str, k: int = LIST_LENG
             aggregate(pairs, [*BY_DECADE, *PAIR], "sum(c12) AS c12", "count(*) AS runs")
         )
         COUNT_LINES.format(tagged_counts(merged)).write.text(draft)
-    ranked = top_pairs(score_pairs(merged, BY_DECADE), BY_DECADE, k)
+    ranked = rank_counts(merged, BY_DECADE, k)
     return ranked.selectExpr(*BY_DECADE, "rank", *PAIR, "c12", "runs", "llr")
 
 

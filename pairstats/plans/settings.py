@@ -59,7 +59,7 @@ class CountSettings:
 
     def read_records(self, spark: SparkSession) -> DataFrame:
         """The raw records of the selected languages."""
-        return read_records(spark, self.inputs, self.languages, self.file_format)
+        return read_records(spark, self.inputs, self.languages, self.file_format, self.include_key)
 
     def read_stopwords(self, spark: SparkSession) -> Stopwords:
         """The list in force for each selected language; a missing file is an error."""

@@ -46,15 +46,17 @@ def summarize(kept_rows: DataFrame, counters: int) -> DataFrame:
         left = pairs.select(keys).append_column("weight", [weights - taken]).filter(weights > taken)
         return left, pairs.select(group).append_column("weight", [taken])
 
+    def stacked(*tables: pa.Table) -> pa.Table:
+        return pa.concat_tables(tables, promote_options="default")
+
     def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, lost = [], []
         while chunk := list(islice(batches, _BATCHES_PER_MERGE)):
-            left, taken = shrink(pa.concat_tables([*kept, pa.Table.from_batches(chunk)], **promote))
-            kept, lost = [left], [summed(pa.concat_tables([*lost, taken]), group)]
+            left, taken = shrink(stacked(*kept, pa.Table.from_batches(chunk)))
+            kept, lost = [left], [summed(stacked(*lost, taken), group)]
         if kept:
-            yield from pa.concat_tables([*kept, *lost], **promote).to_batches()
+            yield from stacked(*kept, *lost).to_batches()
 
-    promote = {"promote_options": "default"}
     rows = kept_rows.selectExpr(*keys, "occurrences AS weight")
     schema = "lang string, decade bigint, w1 string, w2 string, weight bigint"
     return rows.mapInArrow(summarize_task, schema)
@@ -69,15 +71,17 @@ def frequent_pairs(kept_rows: DataFrame, share: float = 0.001, error: float = 0.
         raise ValueError("the error must be positive and smaller than the share")
     counters = math.ceil(1 / error)
     keys = [*BY_DECADE, *PAIR]
-    merged = materialize(aggregate(summarize(kept_rows, counters), keys, "sum(weight) AS weight"))
+    # A summary depends on the order of its rows, so it is stored before a retry could redo it.
+    summaries = materialize(summarize(kept_rows, counters))
     decades = aggregate(
-        merged,
+        summaries,
         BY_DECADE,
         "sum(weight) AS n",
         f"sum(if(w1 IS NULL, weight, 0)) DIV {counters + 1} AS most_lost",
     )
     return (
-        merged.join(F.broadcast(decades), list(BY_DECADE))
+        aggregate(summaries, keys, "sum(weight) AS weight")
+        .join(F.broadcast(decades), list(BY_DECADE))
         .where(f"w1 IS NOT NULL AND weight + most_lost >= {share:.12f} * n")
         .selectExpr(*keys, "weight AS count_estimate", "n")
     )

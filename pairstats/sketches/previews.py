@@ -13,7 +13,7 @@ from pairstats.functions.periods import in_decades
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
-from pairstats.operators.scoring import score_pairs
+from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
 
 
@@ -62,8 +62,8 @@ def preview_top_pairs(
     unproven = checked.where("cap IS NOT NULL AND proven IS NOT TRUE").select(*BY_DECADE).collect()
     if unproven:
         redo = in_decades(unproven)
-        exact = score_pairs(materialize(count_pairs(kept_rows.where(redo), BY_DECADE)), BY_DECADE)
-        lists = lists.where(~redo).drop("cap").unionByName(top_pairs(exact, BY_DECADE, k))
+        all_pairs = materialize(count_pairs(kept_rows.where(redo), BY_DECADE))
+        lists = lists.where(~redo).drop("cap").unionByName(rank_counts(all_pairs, BY_DECADE, k))
     return lists.selectExpr(*BY_DECADE, *PAIR, "llr AS llr_estimate")
 
 

@@ -15,19 +15,33 @@ Source = str | Mapping[str, str]
 FILE_FORMATS = ("sequence", "text")
 
 
-def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
-    """``rec_key`` and ``rec_value`` of Hadoop SequenceFiles with numeric or text keys.
+def read_sequence_values(spark: SparkSession, path: str) -> DataFrame:
+    """``rec_key`` (null) and ``rec_value`` of Hadoop SequenceFiles with text values and any keys.
 
-    Spark reads this format only as an RDD, so the records pass through Python once. Convert a
-    corpus that is read often with :func:`pairstats.plans.ingest.ingest_records`.
+    Spark's Java API turns the values into rows without passing them through Python, which is many
+    times faster. A Hadoop text is a buffer of UTF-8 ``bytes`` and the ``length`` in use.
     """
+    jvm = spark._jvm
+    any_key, text = jvm.java.lang.Object().getClass(), jvm.org.apache.hadoop.io.Text().getClass()
+    records = spark._jsc.sequenceFile(path, any_key, text, spark.sparkContext.defaultParallelism)
+    encoder = jvm.org.apache.spark.sql.Encoders.bean(text)
+    values = spark._jsparkSession.createDataset(records.values().rdd(), encoder)
+    return DataFrame(values.toDF(), spark).selectExpr(
+        "string(NULL) AS rec_key", "string(substring(bytes, 1, length)) AS rec_value"
+    )
+
+
+def read_sequence_records(spark: SparkSession, path: str) -> DataFrame:
+    """``rec_key`` and ``rec_value`` of SequenceFiles whose keys and values are numbers or text."""
 
     def as_text(records: Iterable[tuple]) -> Iterable[tuple]:
         for key, value in records:
             yield None if key is None else str(key), None if value is None else str(value)
 
-    records = spark.sparkContext.sequenceFile(path).mapPartitions(as_text)
-    return spark.createDataFrame(records, "rec_key string, rec_value string", verifySchema=False)
+    context = spark.sparkContext
+    records = context.sequenceFile(path, minSplits=context.defaultParallelism)
+    schema = "rec_key string, rec_value string"
+    return spark.createDataFrame(records.mapPartitions(as_text), schema, verifySchema=False)
 
 
 def read_text_records(spark: SparkSession, path: str) -> DataFrame:
@@ -36,14 +50,21 @@ def read_text_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, source: Source, languages: Sequence[str], file_format: str = "sequence"
+    spark: SparkSession,
+    source: Source,
+    languages: Sequence[str],
+    file_format: str = "sequence",
+    with_keys: bool = False,
 ) -> DataFrame:
-    """The raw records of the given languages. Records from files have no ``record_id``."""
+    """The raw records of the given languages. Files give no ``record_id``, and keys on request."""
     if isinstance(source, str):
         return read_table(spark, source, "ngram_records").where(F.col("lang").isin(*languages))
-    if file_format not in FILE_FORMATS:
+    if file_format == "sequence":
+        read = read_sequence_records if with_keys else read_sequence_values
+    elif file_format == "text":
+        read = read_text_records
+    else:
         raise ValueError(f"unknown record format {file_format!r}; use one of {FILE_FORMATS}")
-    read = read_sequence_files if file_format == "sequence" else read_text_records
     parts = [
         read(spark, path).select(
             F.expr("bigint(NULL) AS record_id"), F.lit(lang).alias("lang"), "*"

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.sources.filesystem import FileSystem
 
 _working_folders: dict[str, str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,12 +31,28 @@ def output_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def working_path(spark: SparkSession) -> str:
-    """A fresh path in the shared folder that lasts until the application exits."""
+def _working_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _working_folders:
         _working_folders[shared] = FileSystem(spark, shared).session_folder(shared, "working")
-    return f"{_working_folders[shared]}/{uuid.uuid4().hex}"
+    return _working_folders[shared]
+
+
+def working_path(spark: SparkSession) -> str:
+    """A fresh path in the shared folder that lasts until the application or the scope ends."""
+    return f"{_scoped_folder.get() or _working_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables that the block makes when it ends, as long-lived jobs must."""
+    parent = _working_folder(spark)
+    with FileSystem(spark, parent).staging_folder(parent) as folder:
+        token = _scoped_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

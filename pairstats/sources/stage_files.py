@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pairstats.functions.text import finite_number_sql, integer_sql, tab_field_sql
 from pairstats.operators.columns import with_fields
+from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.tables import literal_table
 
 # The run of text files that lie in no ``run_id=...`` folder.
@@ -154,6 +155,8 @@ def write_run_lines(rows: DataFrame, layout: Layout, path: str) -> None:
 
 def read_run_lines(spark: SparkSession, layout: Layout, path: str) -> DataFrame:
     """The rows that :func:`write_run_lines` wrote."""
+    if not FileSystem(spark, path).glob(f"{path}/run_id=*"):
+        return literal_table(spark, [], f"run_id string, {layout.schema}")
     lines = spark.read.schema("line_text string, run_id string").text(path, lineSep="\n")
     return layout.parse(lines.selectExpr("*", "0L AS line_id")).drop("line_id")
 

@@ -8,10 +8,10 @@ from pairstats.corpus import Corpus
 from pairstats.functions.periods import in_decades
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR, tally_records
-from pairstats.operators.ranking import LIST_LENGTH, top_pairs
+from pairstats.operators.ranking import LIST_LENGTH
 from pairstats.operators.records import reject, valid_rows
-from pairstats.operators.scoring import score_pairs
 from pairstats.operators.stopwords import Stopwords
+from pairstats.operators.top_lists import rank_counts
 from pairstats.plans.settings import LANGUAGES
 from pairstats.sources.batch_tables import BatchTable, CountTable
 from pairstats.sources.scratch import materialize, output_path
@@ -78,8 +78,8 @@ class LiveTopLists(FeedJob):
         if self.lists.has(batch_id):
             return
         touched = in_decades(kept.select(*BY_DECADE).distinct().collect())
-        scored = score_pairs(materialize(self.counts.read().where(touched)), BY_DECADE)
-        redone = top_pairs(scored, BY_DECADE, self.k).selectExpr(*self.lists.columns)
+        pairs = materialize(self.counts.read().where(touched))
+        redone = rank_counts(pairs, BY_DECADE, self.k).selectExpr(*self.lists.columns)
         self.lists.replace(batch_id, redone.union(self.lists.read().where(~touched)))
 
     def result(self) -> DataFrame:

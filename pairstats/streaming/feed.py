@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pairstats.operators.stopwords import Stopwords
 from pairstats.sources.filesystem import FileSystem
-from pairstats.sources.scratch import working_path
+from pairstats.sources.scratch import working_path, working_scope
 from pairstats.sources.tables import SCHEMAS
 
 
@@ -54,12 +54,16 @@ class FeedJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(reader.parquet(inbox, recursiveFileLookup=True))
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(self._apply_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
+    def _apply_and_tidy(self, rows: DataFrame, batch_id: int) -> None:
+        with working_scope(self.spark):
+            self.apply(rows, batch_id)
+
     def catch_up(self, inbox: str) -> DataFrame:
         """Process the files that have arrived since the last time, and return the result."""
         self.start(inbox).awaitTermination()

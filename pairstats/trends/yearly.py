@@ -12,8 +12,8 @@ from pairstats.functions.association import comparable, exact_product_sql, log_l
 from pairstats.functions.periods import decade_of
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR
-from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
-from pairstats.operators.scoring import score_pairs
+from pairstats.operators.ranking import LIST_LENGTH, top_k
+from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
 
 _SERIES = ["lang", *PAIR]
@@ -31,7 +31,7 @@ def frequency_series(yearly: DataFrame, smoothing: int = 3, k: int = LIST_LENGTH
     """Gap-free frequencies per million of every pair that is on some decade's top list."""
     by_decade = yearly.withColumn("decade", decade_of("pub_year"))
     pairs = materialize(aggregate(by_decade, [*BY_DECADE, *PAIR], "sum(c12) AS c12"))
-    listed = top_pairs(score_pairs(pairs, BY_DECADE), BY_DECADE, k).select(*_SERIES)
+    listed = rank_counts(pairs, BY_DECADE, k).select(*_SERIES)
     histories = aggregate(
         yearly.join(F.broadcast(listed), _SERIES, "left_semi"),
         _SERIES,

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from pairstats.session import BROADCAST_BYTES, ROWS_PER_SLICE
 from tests.odd_data import write_odd_tables
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,16 +36,16 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def tight_limits(spark):
     """Make small inputs take the paths of huge ones: no broadcasts, and sliced keys."""
-    limits = {
-        BROADCAST_BYTES: "0",
-        ROWS_PER_SLICE: "10",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in limits.items():
-        spark.conf.set(name, value)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+    limits = {BROADCAST_BYTES: 0, ROWS_PER_SLICE: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, limits):
+        yield
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_size(request):
+    """Run a test with the usual limits, and again with the tight ones."""
+    if request.param == "huge":
+        request.getfixturevalue("tight_limits")
 
 
 @pytest.fixture(scope="session")

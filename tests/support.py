@@ -1,8 +1,8 @@
 """Helpers shared by the tests: building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
@@ -20,6 +20,22 @@ from pairstats.sources.tables import SCHEMAS, literal_table, table_path
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL with the data folder's tables as views."""
     connection = duckdb.connect()

@@ -1,6 +1,9 @@
 """Column expressions against values worked out by hand or by the standard library."""
 
 import math
+import random
+from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import product
 
 import pytest
 
@@ -43,10 +46,15 @@ def test_attraction_is_exact_where_doubles_are_not(spark):
     assert evaluate(spark, rows, COUNTS, attraction()) == [-1, 0, 1, 1]
 
 
-def test_comparable_scores_have_six_decimals_at_any_size(spark):
+def test_comparable_scores_are_the_printed_scores_to_six_decimals(spark):
+    rng = random.Random(0)
     scores = [1.0000004, 1.0000006, -1.0000006, -4e-7, 3999999999.1234567, 4e9 + 0.1234567, 1.5e308]
-    rounded = evaluate(spark, [[score] for score in scores], "llr double", comparable("llr"))
-    assert rounded == [round(score, 6) for score in scores]
+    for digits, ending in product(range(1, 12), ("5", "49999", "50001", "2") * 10):
+        whole = rng.randint(-(10**digits), 10**digits)
+        scores.append(float(f"{whole}.{rng.randrange(10**6):06}{ending}"))
+    wide = Context(prec=400, rounding=ROUND_HALF_UP)
+    expected = [float(wide.quantize(Decimal(repr(score)), Decimal("1e-6"))) for score in scores]
+    assert evaluate(spark, zip(scores), "llr double", comparable("llr")) == expected
 
 
 def test_chi_square_tail_and_its_shortcut(spark):

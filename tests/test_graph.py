@@ -50,12 +50,6 @@ def graph(spark):
     return graph_of(spark, EDGES)
 
 
-@pytest.fixture(params=["small", "huge"])
-def any_size(request):
-    if request.param == "huge":
-        request.getfixturevalue("tight_limits")
-
-
 def test_components(graph, any_size):
     first = components_of(EDGES)
     sizes = Counter((node[0], name) for node, name in first.items())

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from pairstats.corpus import Corpus
 from pairstats.operators.counts import BY_DECADE, count_pairs, tally_records
 from pairstats.operators.ranking import top_pairs
 from pairstats.plans.full_run import standard_settings
-from pairstats.sources.scratch import materialize, shared_folder
+from pairstats.sources.scratch import materialize, shared_folder, working_scope
 from tests.support import physical_plan
 
 
@@ -52,6 +53,17 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_its_own_working_tables_and_no_others(spark):
+    def file_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file:"))
+
+    outer = file_of(materialize(spark.range(3)))
+    with working_scope(spark):
+        inner = file_of(materialize(spark.range(3)))
+        assert inner.exists()
+    assert outer.exists() and not inner.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -30,7 +30,14 @@ from pairstats.sources.stage_files import DEFAULT_RUN_ID
 from pairstats.sources.tables import SCHEMAS, literal_table
 from tests.brute_force import decade_counts, g_squared, top_lists
 from tests.odd_data import random_rows
-from tests.support import assert_same_rows, read_lines, read_report, snapshot, write_lines
+from tests.support import (
+    assert_same_rows,
+    read_lines,
+    read_report,
+    session_settings,
+    snapshot,
+    write_lines,
+)
 
 STOPWORDS = {"en": "tea", "he": "null"}
 ROWS = random_rows(1, 400)
@@ -155,6 +162,23 @@ def test_resuming_writes_only_missing_stages_and_only_once(spark, tmp_path):
     assert snapshot(base) == written
 
 
+def test_a_damaged_run_does_not_hold_up_the_others(spark, tmp_path):
+    # A made-up stage that is marked as finished but holds no Parquet.
+    write_lines(tmp_path / "en" / "bad" / "scores" / "part-0.parquet", ["damaged"])
+    write_lines(tmp_path / "en" / "bad" / "scores" / "_SUCCESS", [])
+    scores = literal_table(spark, [(1, "good", "en\t1990\tx\ty\t2.5")], SCHEMAS["score_lines"])
+    with pytest.raises(Exception, match="part-0.parquet"):
+        resume_runs(spark, str(tmp_path), {"scores": scores})
+    assert [path.name for path in (tmp_path / "en" / "bad").iterdir()] == ["scores"]
+    assert (tmp_path / "en" / "good" / "result" / RESULT_FILE).read_text().endswith("y\t2.5\n")
+
+
+def test_a_join_without_matches_gives_an_empty_output(spark, tmp_path):
+    counts = write_lines(tmp_path / "counts.txt", ["en\t1990\tC12\ta\tb\t1"])
+    assert run_join_first_word(spark, counts, str(tmp_path / "join1")).isEmpty()
+    assert run_join_second_word(spark, f"{tmp_path}/join1", counts, f"{tmp_path}/join2").isEmpty()
+
+
 def test_the_five_text_stages_give_the_lists_of_a_run(spark, counting, tmp_path):
     counts, join1, join2, scores, top = (str(tmp_path / stage) for stage in STAGES[:5])
     run_counts(spark, counting, counts)
@@ -204,13 +228,7 @@ def test_a_stage_never_replaces_an_existing_output(spark, counting, tmp_path):
     assert snapshot(tmp_path) == before
 
 
-@pytest.mark.parametrize("large_list", [False, True])
-def test_a_sum_beyond_64_bits_fails_unless_its_pair_is_dropped(
-    spark, counting, tmp_path, request, large_list
-):
-    if large_list:
-        request.getfixturevalue("tight_limits")
-
+def test_a_sum_beyond_64_bits_fails_unless_its_pair_is_dropped(spark, counting, tmp_path, any_size):
     def count(pair):
         inputs = {"en": write_lines(tmp_path / "huge.txt", [f"{pair}\t1999\t{2**62}"] * 2)}
         settings = replace(counting, inputs=inputs, languages=("en",))
@@ -232,18 +250,16 @@ def test_the_total_read_last_wins_across_files_and_splits(spark, tmp_path):
     write_lines(tmp_path / "in" / "b c%.txt", [f"en\t1990\tN\t{n}" for n in range(3000, 0, -1)])
     write_lines(tmp_path / "in" / "a.txt", ["en\t1990\tN\t7", "en\t1990\tC1\tx\t7", "rows\t2"])
     write_lines(tmp_path / "in" / "run_id=r%2F2" / "a.txt", ["en\t1990\tN\t9"])
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
-    try:
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 9000}):
         table = import_counts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(DEFAULT_RUN_ID, "N", 1), (DEFAULT_RUN_ID, "C1", 7), ("r/2", "N", 9)]
     assert_same_rows(table.select("run_id", "tag", "count"), expected)
     report = read_report(tmp_path / "out" / REPORT_NAME)
     assert report == {"lines_read": 3004, "lines_skipped": 1, "totals_overridden": 3000}
 
 
-def test_sequence_files_with_numeric_and_text_keys_are_ingested(spark, tmp_path):
+@pytest.mark.parametrize("with_keys", [False, True])
+def test_sequence_files_with_numeric_and_text_keys_are_ingested(spark, tmp_path, with_keys):
     folders = {lang: str(tmp_path / lang) for lang in STOPWORDS}
     for lang, key in (("en", 2**40), ("he", "7")):
         records = spark.sparkContext.parallelize([(key, line) for line in record_lines(lang)], 2)
@@ -253,9 +269,10 @@ def test_sequence_files_with_numeric_and_text_keys_are_ingested(spark, tmp_path)
         sums[lang, year // 10 * 10, w1, w2, year] += count
         copies[lang, year // 10 * 10, w1, w2, year] += 1
 
-    records = read_records(spark, folders, ["en", "he"])
-    assert {row.rec_key for row in records.collect()} == {str(2**40), "7"}
-    table = ingest_records(records, str(tmp_path / "table"))
+    records = read_records(spark, folders, ["en", "he"], with_keys=with_keys)
+    keys = {row.rec_key for row in records.collect()}
+    assert keys == ({str(2**40), "7"} if with_keys else {None})
+    table = ingest_records(records, str(tmp_path / "table"), with_keys)
     assert_same_rows(table, [(*key, sums[key], copies[key]) for key in sums])
     assert (tmp_path / "table" / "lang=he" / "decade=1990").is_dir()
     assert read_report(tmp_path / "table" / REPORT_NAME)["rows_unparsed"] == 2

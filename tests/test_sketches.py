@@ -16,7 +16,7 @@ from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import literal_table
 from tests.brute_force import decade_counts, scores_of
 from tests.odd_data import random_rows
-from tests.support import kept_table
+from tests.support import kept_table, session_settings
 
 ROWS = [*random_rows(6, 6000, vocabulary=300), ("he", "big", "pair", 1985, 5 * 10**9)]
 DECADE_COUNTS = decade_counts(ROWS)
@@ -45,11 +45,8 @@ def test_distinct_counts_roll_up_from_decade_sketches(kept):
 
 def test_frequent_pairs_with_far_fewer_counters_than_pairs(spark, kept):
     share, error = 0.02, 0.01
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
-    try:
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
         found = {row[:4]: row[4:] for row in frequent_pairs(kept, share, error).collect()}
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     underestimates = 0
     for group, counts in DECADE_COUNTS.items():
         for pair, count in counts.items():

@@ -1,14 +1,22 @@
 """Operators that spread large groups over tasks: whole results, and an even load."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from pairstats.operators.counts import BY_DECADE, count_pairs
 from pairstats.operators.ranking import top_k, top_pairs, with_position, with_running_total
 from pairstats.operators.skew import estimate_key_sizes, fits_broadcast, sliced_join, with_key_sums
+from pairstats.operators.top_lists import rank_counts
+from pairstats.plans.full_run import LIST_COLUMNS
+from pairstats.session import ROWS_PER_SLICE
+from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import literal_table
-from tests.support import assert_same_rows
+from tests.brute_force import top_lists
+from tests.odd_data import random_rows
+from tests.support import assert_same_rows, kept_table, physical_plan, session_settings
 
 ROWS = [("hot" if number % 3 == 0 else f"key{number % 200}", number) for number in range(1500)]
 TABLE = [("hot", "x"), ("hot", "y"), *((f"key{number}", "z") for number in range(0, 400, 2))]
@@ -21,10 +29,8 @@ def rows(spark):
 
 @pytest.fixture
 def many_partitions(spark):
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "20")
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", before)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 20}):
+        yield
 
 
 def largest_task_share(rows):
@@ -80,6 +86,18 @@ def test_equal_scores_rank_by_code_point(spark):
     assert_same_rows(ranked.select("rank", "w1"), [(1, "x"), (2, "\uff21")])
 
 
+@pytest.mark.parametrize("k", [3, 100])
+def test_pruned_top_lists_are_exact_with_ties_and_repelled_pairs(spark, k):
+    tied = [("en", f"a{number}", f"b{number}", 1995, 40) for number in range(150)]
+    shunned = [("he", *pair, 1985, n) for pair, n in (("xy", 1), ("xz", 9000), ("zy", 9000))]
+    rows = random_rows(k, 3000, vocabulary=300) + tied + shunned
+    pairs = materialize(count_pairs(kept_table(spark, rows), BY_DECADE))
+    with session_settings(spark, {ROWS_PER_SLICE: 10}):
+        ranked = rank_counts(pairs, BY_DECADE, k)
+    assert len(re.findall(r"\) Exchange", physical_plan(ranked))) == 1
+    assert_same_rows(ranked.select(*LIST_COLUMNS), top_lists(rows, k))
+
+
 def test_positions_and_running_totals_cross_partitions(rows):
     grouped = rows.where("key IS NOT NULL").selectExpr("key = 'hot' AS g", "value")
     window = "OVER (PARTITION BY g ORDER BY value DESC)"

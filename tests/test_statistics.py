@@ -13,11 +13,12 @@ import pytest
 from pairstats.analysis.rankings import rank_chains, rank_normalized
 from pairstats.analysis.scores import control_false_discoveries
 from pairstats.analysis.stability import list_stability
+from pairstats.lexicon.similarity import similar_follower_sets
 from pairstats.operators.counts import BY_DECADE, count_pairs
 from pairstats.operators.similarity_join import Threshold, similar_profiles
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import PAIR_COUNTS, literal_table
-from tests.brute_force import best_pairs, decade_counts, scores_of, top_lists
+from tests.brute_force import best_pairs, decade_counts, discoveries, scores_of, top_lists
 from tests.odd_data import random_rows, zipf_word
 from tests.support import assert_same_rows, kept_table, stopwords_of
 
@@ -35,10 +36,8 @@ def test_benjamini_hochberg(pairs, rate):
     expected = []
     for group, counts in DECADE_COUNTS.items():
         scores = scores_of(counts)
-        p = {pair: math.erfc(math.sqrt(max(score, 0) / 2)) for pair, score in scores.items()}
-        passing = [v for i, v in enumerate(sorted(p.values()), 1) if v <= rate * i / len(p)]
-        cutoff = max(passing, default=-1)
-        expected += [(*group, *x, counts[x], scores[x], len(p)) for x in p if p[x] <= cutoff]
+        accepted = discoveries(scores, rate)
+        expected += [(*group, *pair, counts[pair], scores[pair], len(counts)) for pair in accepted]
     assert 0 < len(expected) < sum(map(len, DECADE_COUNTS.values()))
     assert_same_rows(control_false_discoveries(pairs, rate), expected)
 
@@ -103,6 +102,12 @@ def test_the_similarity_join_finds_every_couple(spark, measure, minimum):
     assert_same_rows(similar_profiles(entries, getattr(Threshold, measure)(minimum), 3), expected)
 
 
+def test_words_that_share_only_common_followers_are_never_coupled(spark):
+    followers = "explode(array(',', '.', 'and', 'x' || id, 'y' || id)) AS w2"
+    pooled = spark.range(60_000).selectExpr("'en' AS lang", "'w' || id AS w1", followers)
+    assert similar_follower_sets(materialize(pooled)).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def true_stay_shares():
     rng, stays, resamples = np.random.default_rng(0), Counter(), 1000
@@ -112,10 +117,7 @@ def true_stay_shares():
     return {entry: count / resamples for entry, count in stays.items()}
 
 
-@pytest.mark.parametrize("size", ["small", "huge"])
-def test_stay_probabilities_match_a_plain_bootstrap(pairs, true_stay_shares, request, size):
-    if size == "huge":
-        request.getfixturevalue("tight_limits")
+def test_stay_probabilities_match_a_plain_bootstrap(pairs, true_stay_shares, any_size):
     rows = list_stability(pairs, k=3).collect()
     assert_same_rows((row[:5] for row in rows), (entry[:5] for entry in top_lists(ROWS, 3)))
     assert any(0.2 < row.stay_probability < 0.8 for row in rows)
