@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import comparable
+from pairstats.functions.periods import distinct_years_sql
 from pairstats.functions.text import normalized_word
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
@@ -63,8 +64,7 @@ def rank_well_attested(
             kept_rows,
             BY_DECADE,
             "sum(greatest(volume_count, 0)) AS volumes",
-            # One bit per year of the decade, which saves the shuffle of a distinct count.
-            "bit_count(bit_or(shiftleft(1, pub_year % 10))) AS years",
+            f"{distinct_years_sql('pub_year % 10', 0, 9)} AS years",
         )
     )
     is_eligible = f"volumes >= {min_volumes} AND years >= {min_years}"

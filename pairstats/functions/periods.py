@@ -16,6 +16,15 @@ def decade_of(year: str) -> Column:
     return F.expr(f"bigint({year} - {year} % 10)")
 
 
+def distinct_years_sql(year: str, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> str:
+    """An aggregate that counts distinct years as bits, without the shuffle of a distinct count."""
+    masks = (
+        f"bit_or(if({year} >= {start} AND {year} < {start + 64}, shiftleft(1L, {year} % 64), 0))"
+        for start in range(first, last + 1, 64)
+    )
+    return " + ".join(f"bit_count({mask})" for mask in masks)
+
+
 def in_decades(wanted: Iterable[tuple[str, int]]) -> Column:
     """True for rows of the given ``(lang, decade)`` couples, as a filter that reaches the scan."""
     by_lang = defaultdict(list)

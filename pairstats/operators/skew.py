@@ -46,10 +46,16 @@ def _row_hash_sql(rows: DataFrame) -> str:
     return f"xxhash64({', '.join(exact)})"
 
 
-def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rough number of ``key_rows`` of each large key, at the cost of a scan and no more."""
+def estimate_key_sizes(
+    rows: DataFrame, keys: Sequence[str], row_id: str | None = None
+) -> DataFrame:
+    """The rough number of ``key_rows`` of each large key, at the cost of a scan and no more.
+
+    With a ``row_id`` column, the other columns are computed only for the rows that are probed.
+    """
     stride = max(1, rows_per_slice(rows.sparkSession) // _PROBES_PER_SLICE)
-    probes = rows.where(f"pmod({_row_hash_sql(rows)}, {stride}) = 0")
+    lot = f"xxhash64({row_id})" if row_id else _row_hash_sql(rows)
+    probes = rows.where(f"pmod({lot}, {stride}) = 0")
     return aggregate(probes, keys, f"{stride} * count(*) AS key_rows")
 
 

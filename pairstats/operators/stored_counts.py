@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from pairstats.functions.association import log_likelihood
 from pairstats.operators.columns import aggregate
-from pairstats.operators.skew import lookup, sliced_join
+from pairstats.operators.skew import estimate_key_sizes, lookup, sliced_join
 from pairstats.sources.scratch import materialize
 
 BY_RUN = ("run_id", "lang", "decade")
@@ -43,7 +43,9 @@ def match_word_totals(pairs: DataFrame, counts: DataFrame, position: int) -> Dat
     word, total = f"w{position}", f"c{position}"
     stored = settle_totals(counts.where(f"tag = 'C{position}'"))
     totals = stored.selectExpr(*BY_RUN, f"p1 AS {word}", f"count AS {total}")
-    return sliced_join(pairs, totals, [*BY_RUN, word], "left")
+    keys = [*BY_RUN, word]
+    sizes = estimate_key_sizes(pairs, keys, "line_id" if "line_id" in pairs.columns else None)
+    return sliced_join(pairs, totals, keys, "left", sizes)
 
 
 def match_decade_totals(pairs: DataFrame, decade_totals: DataFrame) -> DataFrame:

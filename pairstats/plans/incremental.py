@@ -10,7 +10,8 @@ from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
 from pairstats.operators.ranking import LIST_LENGTH
 from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.batch_tables import CountTable, DecadeTable
-from pairstats.sources.scratch import materialize, output_path
+from pairstats.sources.deliveries import split_deliveries
+from pairstats.sources.scratch import materialize, output_path, working_path
 from pairstats.sources.tables import PAIR_COUNTS
 
 _TOP_LISTS = "lang string, decade bigint, rank int, w1 string, w2 string, llr double"
@@ -79,13 +80,11 @@ def incremental_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The last delivery is offered twice, as a sender may do, and is applied once.
     """
-    corpus = Corpus(spark, data_dir)
-    delivered = corpus.table("pair_years").select("batch_no").distinct().collect()
-    batches = sorted(row.batch_no for row in delivered)
-    kept = corpus.kept_rows()
+    kept = Corpus(spark, data_dir).kept_rows().select(*BY_DECADE, *PAIR, "occurrences", "batch_no")
+    deliveries = list(split_deliveries(kept, working_path(spark)).items())
     counts = DeliveredCounts(spark, output_path(spark, "delivered-counts"))
-    for batch_no in batches + batches[-1:]:
-        counts.merge(batch_no, kept.where(f"batch_no = {batch_no}"))
+    for batch_no, path in deliveries + deliveries[-1:]:
+        counts.merge(batch_no, spark.read.schema(kept.schema).parquet(path))
     return counts.table.read()
 
 

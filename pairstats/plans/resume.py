@@ -92,14 +92,20 @@ class RunFinisher:
             self.store.write_results(runs, rows)
 
     def _read(self, stage: str, runs: list[Run]) -> DataFrame:
-        elsewhere = {run for run in runs if stage not in self.stored.get(run, ())}
-        rows = self.store.read([run for run in runs if run not in elsewhere], stage)
-        if not elsewhere:
-            return rows
-        if stage not in self.left_rows:
-            raise FileNotFoundError(f"the stage {stage!r} is missing for {sorted(elsewhere)}")
-        given = select_runs(self.left_rows[stage], sorted(elsewhere)).drop("run_number")
-        return given.unionByName(rows.selectExpr("*", "0L AS line_id"))
+        """The rows of a stage. Where they can repeat, a ``line_id`` tells the copies apart."""
+        here = [run for run in runs if stage in self.stored.get(run, ())]
+        elsewhere = sorted(set(runs).difference(here))
+        if elsewhere and stage not in self.left_rows:
+            raise FileNotFoundError(f"the stage {stage!r} is missing for {elsewhere}")
+        if stage == "counts" and not elsewhere:
+            return self.store.read(here, stage)
+        parts = []
+        if here:
+            numbered = ("*", "_metadata.row_index AS line_id")
+            parts.append(self.store.read(here, stage).selectExpr(*numbered))
+        if elsewhere:
+            parts.append(select_runs(self.left_rows[stage], elsewhere).drop("run_number"))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def find_origins(left_lines: Mapping[str, DataFrame]) -> dict[Run, str]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pairstats.operators.stopwords import Stopwords
+from pairstats.sources.deliveries import split_deliveries
 from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.scratch import working_path, working_scope
 from pairstats.sources.tables import SCHEMAS
@@ -73,12 +74,9 @@ class FeedJob(ABC):
         """Backfill a new job from a table of past deliveries, in ``batch_no`` order."""
         folder = working_path(self.spark)
         files = FileSystem(self.spark, folder)
-        by_delivery = history.selectExpr("*", "batch_no AS delivery").write.partitionBy("delivery")
-        by_delivery.parquet(f"{folder}/waiting")
-        waiting = files.glob(f"{folder}/waiting/delivery=*")
-        numbers = sorted(int(path.rsplit("=", 1)[1]) for path in waiting)
-        for start in range(0, len(numbers), deliveries_per_batch):
-            for number in numbers[start : start + deliveries_per_batch]:
-                files.move(f"{folder}/waiting/delivery={number}", f"{folder}/inbox/{number}")
+        waiting = list(split_deliveries(history, f"{folder}/waiting").items())
+        for start in range(0, len(waiting), deliveries_per_batch):
+            for batch_no, path in waiting[start : start + deliveries_per_batch]:
+                files.move(path, f"{folder}/inbox/{batch_no}")
             self.start(f"{folder}/inbox").awaitTermination()
         return self.result()

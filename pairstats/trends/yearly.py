@@ -1,7 +1,4 @@
-"""Yearly frequency curves of pairs, and their trends, bursts and turning points.
-
-Each function takes a stored table of ``c12`` per ``lang``, ``pub_year`` and pair.
-"""
+"""Yearly frequency curves of pairs, and their trends, bursts and turning points."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +6,9 @@ from pyspark.sql import functions as F
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import comparable, exact_product_sql, log_likelihood
-from pairstats.functions.periods import decade_of
+from pairstats.functions.periods import distinct_years_sql
 from pairstats.operators.columns import aggregate
-from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR
+from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, count_pairs
 from pairstats.operators.ranking import LIST_LENGTH, top_k
 from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
@@ -22,21 +19,25 @@ _PAIR_HISTORY = "PARTITION BY w2, w1, lang ORDER BY pub_year"
 _LANG_HISTORY = "PARTITION BY lang ORDER BY pub_year"
 
 
-def year_totals(yearly: DataFrame) -> DataFrame:
-    """The ``total`` of each language and year."""
-    return aggregate(yearly, _YEAR, "sum(c12) AS total")
+def year_totals(rows: DataFrame) -> DataFrame:
+    """The ``total`` of the occurrences of each language and year."""
+    return aggregate(rows, _YEAR, "sum(occurrences) AS total")
 
 
-def frequency_series(yearly: DataFrame, smoothing: int = 3, k: int = LIST_LENGTH) -> DataFrame:
+def frequency_series(kept_rows: DataFrame, smoothing: int = 3, k: int = LIST_LENGTH) -> DataFrame:
     """Gap-free frequencies per million of every pair that is on some decade's top list."""
-    by_decade = yearly.withColumn("decade", decade_of("pub_year"))
-    pairs = materialize(aggregate(by_decade, [*BY_DECADE, *PAIR], "sum(c12) AS c12"))
-    listed = rank_counts(pairs, BY_DECADE, k).select(*_SERIES)
+    ranked = rank_counts(materialize(count_pairs(kept_rows, BY_DECADE)), BY_DECADE, k)
+    listed = F.broadcast(ranked.selectExpr(*_SERIES, "true AS listed").distinct())
+    # The other pairs matter only for the totals, so they are summed without their words.
+    blanked = kept_rows.join(listed, _SERIES, "left").selectExpr(
+        *_YEAR, "occurrences", *(f"if(listed, {word}, NULL) AS {word}" for word in PAIR)
+    )
+    yearly = materialize(aggregate(blanked, [*_YEAR, *PAIR], "sum(occurrences) AS occurrences"))
     histories = aggregate(
-        yearly.join(F.broadcast(listed), _SERIES, "left_semi"),
+        yearly.where("w1 IS NOT NULL"),
         _SERIES,
         "sequence(min(pub_year), max(pub_year)) AS span",
-        "map_from_entries(collect_list(struct(pub_year, c12))) AS counts",
+        "map_from_entries(collect_list(struct(pub_year, occurrences))) AS counts",
     )
     nearby = f"{_PAIR_HISTORY} RANGE BETWEEN {smoothing} PRECEDING AND {smoothing} FOLLOWING"
     return (
@@ -48,39 +49,40 @@ def frequency_series(yearly: DataFrame, smoothing: int = 3, k: int = LIST_LENGTH
     )
 
 
-def trend_slopes(yearly: DataFrame, min_years: int = 5) -> DataFrame:
+def trend_slopes(kept_rows: DataFrame, min_years: int = 5) -> DataFrame:
     """The yearly change of each pair's frequency per million, weighting years by their totals.
 
-    With these weights a year in which the pair is absent adds nothing to the covariance, so no
-    zero rows need to be made.
+    With these weights the slope follows from how far the pair's mean year lies from the mean year
+    of its language. So a few sums per pair are enough, and no yearly series is built.
     """
     all_years = "OVER (PARTITION BY lang)"
     centre = f"sum(double(total) * pub_year) {all_years} / sum(total) {all_years}"
-    calendars = aggregate(
-        year_totals(yearly).selectExpr("*", f"{centre} AS centre"),
+    languages = aggregate(
+        year_totals(kept_rows).selectExpr("*", f"{centre} AS centre"),
         BY_LANG,
         "max(centre) AS centre",
         "sum(total * pow(pub_year - centre, 2)) AS variation",
     )
     fitted = aggregate(
-        yearly.join(F.broadcast(calendars), "lang"),
+        kept_rows.join(F.broadcast(languages), "lang"),
         _SERIES,
-        "int(count(*)) AS years",
-        "sum(c12) AS occurrences",
-        "try_divide(1e6 * sum(c12 * (pub_year - centre)), max(variation)) AS slope",
+        f"{distinct_years_sql('pub_year')} AS years",
+        "sum(occurrences) AS occurrences",
+        "try_divide(1e6 * sum(occurrences * (pub_year - centre)), max(variation)) AS slope",
     )
     return fitted.where(f"years >= {min_years}")
 
 
 def burst_years(
-    yearly: DataFrame, min_lift: int = 5, min_count: int = 20, min_years: int = 3, span: int = 10
+    kept_rows: DataFrame, min_lift: int = 5, min_count: int = 20, min_years: int = 3, span: int = 10
 ) -> DataFrame:
     """The years in which a pair is ``min_lift`` times as frequent as in the ``span`` before.
 
     The pair needs ``min_count`` occurrences in that year, and some in ``min_years`` of the span.
     """
+    yearly = count_pairs(kept_rows, _YEAR)
     before = f"RANGE BETWEEN {span} PRECEDING AND 1 PRECEDING"
-    totals = year_totals(yearly).selectExpr(
+    totals = year_totals(kept_rows).selectExpr(
         "*", f"sum(total) OVER ({_LANG_HISTORY} {before}) AS total_before"
     )
     established = yearly.selectExpr(
@@ -94,14 +96,15 @@ def burst_years(
     return bursts.selectExpr(*_SERIES, "pub_year", "c12 AS occurrences", "baseline", lift)
 
 
-def change_points(yearly: DataFrame, min_years: int = 10) -> DataFrame:
+def change_points(kept_rows: DataFrame, min_years: int = 10) -> DataFrame:
     """For each pair, the year that splits its span into the two most clearly different rates."""
-    totals = year_totals(yearly).selectExpr(
+    totals = year_totals(kept_rows).selectExpr(
         *_YEAR, "total", f"sum(total) OVER ({_LANG_HISTORY}) AS through"
     )
     whole = f"OVER ({_PAIR_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     splits = (
-        yearly.join(F.broadcast(totals), _YEAR)
+        count_pairs(kept_rows, _YEAR)
+        .join(F.broadcast(totals), _YEAR)
         .selectExpr(
             *_SERIES,
             "pub_year",
@@ -128,22 +131,22 @@ def change_points(yearly: DataFrame, min_years: int = 10) -> DataFrame:
 @query
 def pair_frequency_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free, smoothed yearly frequency curves of every pair that ever makes a top list."""
-    return frequency_series(Corpus(spark, data_dir).yearly_counts())
+    return frequency_series(Corpus(spark, data_dir).kept_rows())
 
 
 @query
 def pair_trend_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-term frequency trend of every pair with at least five years of history."""
-    return trend_slopes(Corpus(spark, data_dir).yearly_counts())
+    return trend_slopes(Corpus(spark, data_dir).kept_rows())
 
 
 @query
 def pair_burst_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years in which an established pair suddenly becomes far more frequent."""
-    return burst_years(Corpus(spark, data_dir).yearly_counts())
+    return burst_years(Corpus(spark, data_dir).kept_rows())
 
 
 @query
 def pair_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each long-lived pair, the year at which its frequency shifts most clearly."""
-    return change_points(Corpus(spark, data_dir).yearly_counts())
+    return change_points(Corpus(spark, data_dir).kept_rows())

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pairstats.session import BROADCAST_BYTES, ROWS_PER_SLICE
 from tests.odd_data import write_odd_tables
-from tests.support import session_settings
+from tests.support import TIGHT_LIMITS, session_settings
+
+# The tests run thousands of tiny jobs, for which the optimizing compiler is not worth its time.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.shuffle.partitions", "3")
         # Small inputs stay in several partitions, so that mistakes at their borders show.
@@ -36,8 +38,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def tight_limits(spark):
     """Make small inputs take the paths of huge ones: no broadcasts, and sliced keys."""
-    limits = {BROADCAST_BYTES: 0, ROWS_PER_SLICE: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with session_settings(spark, limits):
+    with session_settings(spark, TIGHT_LIMITS):
         yield
 
 

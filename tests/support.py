@@ -15,8 +15,11 @@ from pyspark.sql.types import StructType
 
 from pairstats.operators.records import valid_rows
 from pairstats.operators.stopwords import Stopwords
+from pairstats.session import BROADCAST_BYTES, ROWS_PER_SLICE
 from pairstats.sources.tables import SCHEMAS, literal_table, table_path
 
+TIGHT_LIMITS = {BROADCAST_BYTES: 0, ROWS_PER_SLICE: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 

@@ -1,9 +1,11 @@
 """Every query that has SQL beside it returns what that SQL states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pairstats.catalog import all_queries, has_sql, sql_for
-from tests.support import assert_matches_sql
+from tests.support import TIGHT_LIMITS, assert_matches_sql, session_settings
 
 STATED = [name for name in all_queries() if has_sql(name)]
 
@@ -13,6 +15,7 @@ SIZE_DEPENDENT = [
     "llr_job",
     "measure_rank_agreement",
     "next_word_model",
+    "resume_stopped_runs",
     "similar_words",
     "stream_daily_intake",
     "top_pairs_custom_stopwords",
@@ -21,11 +24,34 @@ SIZE_DEPENDENT = [
 ]
 
 
+def check(spark, data_dir, name):
+    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, sql_for(name))
+
+
+def check_side_by_side(request, spark, data_dir):
+    """Check the selected tests that use this fixture together, as each mostly waits for Spark."""
+    items = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = [item.callspec.params["name"] for item in items]
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def usual_checks(request, spark, odd_dir):
+    return check_side_by_side(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def tight_checks(request, spark, odd_dir):
+    with session_settings(spark, TIGHT_LIMITS):
+        return check_side_by_side(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, odd_dir, name):
-    assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, sql_for(name))
+def test_query_agrees_with_its_sql(usual_checks, name):
+    usual_checks[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_result_is_the_same_without_broadcasts_and_in_slices(spark, odd_dir, tight_limits, name):
-    assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, sql_for(name))
+def test_result_is_the_same_without_broadcasts_and_in_slices(tight_checks, name):
+    tight_checks[name].result()
