@@ -20,10 +20,10 @@ STOPWORDS_PER_LANGUAGE = 25
 def tokenize(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``lang`` and the lower-cased ``tokens`` of each document that has both.
 
-    Tokenizing costs far more than reading, so input in fewer files than cores is spread out first.
+    Tokenizing costs far more than reading, so input of few splits is spread out first.
     """
     usable = documents.where("lang IS NOT NULL AND text IS NOT NULL")
-    if len(documents.inputFiles()) < documents.sparkSession.sparkContext.defaultParallelism:
+    if documents.rdd.getNumPartitions() <= documents.sparkSession.sparkContext.defaultParallelism:
         usable = spread_out(usable, "doc_id")
     tokenized = with_fields(usable, F.struct(letter_tokens("text").alias("tokens")))
     return tokenized.select("doc_id", "lang", "tokens")
@@ -100,5 +100,5 @@ def document_window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def top_pair_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every use of the documents' top pairs in its context, so that a reader can judge them."""
+    """Every use of the documents' top pairs in its context, so that a reader can check them."""
     return concordance(tokenize(Corpus(spark, data_dir).table("documents")))

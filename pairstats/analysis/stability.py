@@ -10,7 +10,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairstats.catalog import query
@@ -30,8 +30,14 @@ from pairstats.sources.tables import PAIR_COUNTS
 _DEVIATIONS = 3
 
 # The cells of a pair's 2x2 table, and whether more in each means more attraction.
-_CELLS = {"c12": 1, "c1 - c12": -1, "c2 - c12": -1, "n - c1 - c2 + c12": 1}
-
+_CELLS = {
+    "n11": ("c12", 1),
+    "n12": ("c1 - c12", -1),
+    "n21": ("c2 - c12", -1),
+    "n22": ("n - c1 - c2 + c12", 1),
+}
+
+_DRAWS_PER_PART = 1_000_000
 _KEYS = [*BY_DECADE, *PAIR]
 
 
@@ -57,18 +63,16 @@ def list_stability(pairs: DataFrame, k: int = LIST_LENGTH, resamples: int = 200)
 
 def _with_score_range(scored: DataFrame) -> DataFrame:
     """Append the ``lowest`` and the ``highest`` score that noise could plausibly give a pair."""
-
-    def signed_score(shift: float) -> Column:
+    ends = scored
+    for end, shift in (("down", -_DEVIATIONS / 2), ("up", _DEVIATIONS / 2)):
         # The square root of a Poisson count has a standard deviation of one half.
-        both, first, second, neither = (
-            f"pow(greatest(0, sqrt({cell}) + {sign * shift / 2}D), 2)"
-            for cell, sign in _CELLS.items()
-        )
-        total = f"({both} + {first} + {second} + {neither})"
-        score = log_likelihood(both, f"({both} + {first})", f"({both} + {second})", total)
-        return score * F.expr(f"signum({both} * {neither} - {first} * {second})")
-
-    ends = scored.withColumns({"down": signed_score(-_DEVIATIONS), "up": signed_score(_DEVIATIONS)})
+        cells = {
+            name: F.expr(f"pow(greatest(0, sqrt({count}) + {sign * shift}D), 2)")
+            for name, (count, sign) in _CELLS.items()
+        }
+        score = log_likelihood("n11", "n11 + n12", "n11 + n21", "n11 + n12 + n21 + n22")
+        direction = F.expr("signum(n11 * n22 - n12 * n21)")
+        ends = ends.withColumns(cells).withColumn(end, score * direction)
     may_vanish = f"c12 <= {(_DEVIATIONS / 2 + 1) ** 2}D"
     return ends.selectExpr(
         *_KEYS,
@@ -87,7 +91,7 @@ def _pool_outsiders(scored: DataFrame, listed: DataFrame) -> DataFrame:
     rows = scored.select(*_KEYS, "c12")
     for word in PAIR:
         words = contenders.selectExpr(*BY_DECADE, word, f"true AS {word}_contends").distinct()
-        rows = lookup(rows, words, [*BY_DECADE, word], "left")
+        rows = lookup(rows, words, [*BY_DECADE, word], "left", stored=scored)
     blanked = (f"if({word}_contends, {word}, '') AS {word}" for word in PAIR)
     return aggregate(rows.selectExpr(*BY_DECADE, *blanked, "c12"), _KEYS, "sum(c12) AS c12")
 
@@ -132,7 +136,7 @@ def _resample_as_tables(cells: DataFrame, most_cells: int, k: int, resamples: in
         present = part.select(_KEYS).take(row).append_column("c12", [drawn[resample, row]])
         return present.append_column("resample", [resample])
 
-    parts = 1 + most_cells * resamples // max(rows_per_slice(cells.sparkSession), 100 * resamples)
+    parts = 1 + most_cells * resamples // _DRAWS_PER_PART
     parted = cells.selectExpr("*", f"pmod(xxhash64(w1, w2), {parts}) AS part")
     drawn = parted.groupBy(*BY_DECADE, "part").applyInArrow(draw, f"{PAIR_COUNTS}, resample bigint")
     group = [*BY_DECADE, "resample"]

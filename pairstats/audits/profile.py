@@ -1,4 +1,4 @@
-"""Describe each decade of the corpus, to judge how far its top list can be trusted."""
+"""Describe each decade of the corpus, to show how far its top list can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""Judge a stopword list: what it removes, what it lacks and what another list would change."""
+"""Assess a stopword list: what it removes, what it lacks and what another list would change."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pairstats.operators.columns import aggregate
 from pairstats.operators.records import IS_PARSED, with_record_fields
 from pairstats.operators.stopwords import HAS_STOPWORD, Stopwords
+from pairstats.sources.scratch import materialize
 
 BY_LANG = ("lang",)
 BY_DECADE = ("lang", "decade")
@@ -78,7 +79,7 @@ def tally_records(records: DataFrame, stopwords: Stopwords, include_key: bool =
         # Shrink the rows before they are shuffled to meet the list. The sum is wide, because it
         # may pass 64 bits harmlessly for a pair that is then dropped.
         wide_sum = "sum(cast(occurrences AS decimal(28, 0))) AS occurrences"
-        rows = aggregate(rows, [*BY_DECADE, *PAIR], wide_sum, "count(*) AS records")
+        rows = materialize(aggregate(rows, [*BY_DECADE, *PAIR], wide_sum, "count(*) AS records"))
     outcome = f"CASE WHEN w1 IS NULL THEN 'unparsed' WHEN {HAS_STOPWORD} THEN 'stopword' END"
     judged = stopwords.flag(rows).selectExpr("*", f"ifnull({outcome}, 'kept') AS outcome")
     blanked = judged.selectExpr(

@@ -112,7 +112,9 @@ def lookup(
     The table is measured unless ``is_small`` gives the outcome of an earlier measurement. Frequent
     keys are looked for in ``stored``, a cheaper source of the rows' keys, if there is one.
     """
-    if fits_broadcast(table) if is_small is None else is_small:
+    if is_small is None:
+        is_small = fits_broadcast(table)
+    if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
     return sliced_join(rows, table, keys, how, estimate_key_sizes(stored or rows, keys))
 
@@ -134,7 +136,8 @@ def with_key_sums(
     keys = list(keys)
     window = f"PARTITION BY {', '.join(reversed(keys))}"
     if most_rows is not None and most_rows <= rows_per_slice(rows.sparkSession):
-        return rows.selectExpr("*", *(f"sum({x}) OVER ({window}) AS {n}" for n, x in sums.items()))
+        totals = (f"sum({summand}) OVER ({window}) AS {name}" for name, summand in sums.items())
+        return rows.selectExpr("*", *totals)
 
     stored = stored or rows
     frequent = aggregate(
@@ -142,5 +145,8 @@ def with_key_sums(
         [*keys, "_slices"],
         *(f"sum({summand}) AS _{name}" for name, summand in sums.items()),
     )
-    totals = (f"ifnull(_{n}, sum({x}) OVER ({window}, _slice)) AS {n}" for n, x in sums.items())
+    totals = (
+        f"ifnull(_{name}, sum({summand}) OVER ({window}, _slice)) AS {name}"
+        for name, summand in sums.items()
+    )
     return _dealt(rows, F.broadcast(frequent), keys).selectExpr(*rows.columns, *totals)

@@ -38,10 +38,12 @@ def import_counts(spark: SparkSession, counts: str, output: str) -> DataFrame:
 def merge_runs(spark: SparkSession, counts: str, output: str, k: int = LIST_LENGTH) -> DataFrame:
     """Add up the pair counts of several runs, store them with new totals, and rank the union.
 
-    Stored totals are ignored. A pair that one run wrote twice counts as it was last written.
+    Each folder of text files is a run of its own. Stored totals are ignored, and a pair that one
+    run wrote twice counts as it was last written.
     """
     with publishing(spark, output) as draft:
-        pairs = stored_pairs(read_stage(spark, counts, COUNT_LINES)).where("c12 > 0")
+        stored = read_stage(spark, counts, COUNT_LINES, run_per_folder=True)
+        pairs = stored_pairs(stored).where("c12 > 0")
         if "line_id" in pairs.columns:
             pairs = aggregate(pairs, [*BY_RUN, *PAIR], "max_by(c12, line_id) AS c12")
         merged = materialize(

@@ -13,9 +13,13 @@ from pairstats.functions.periods import in_decades
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
+from pairstats.operators.scoring import GroupSizes
 from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
 
+# The upper end bounds what a preview broadcasts.
+_WORDS_PER_SIDE = (900, 5000)
+
 
 def score_quantiles(
     scored: DataFrame, per_mille: Sequence[int] = (500, 900, 990, 999), accuracy: int = 10_000
@@ -36,7 +40,7 @@ def score_quantiles(
 def preview_top_pairs(
     kept_rows: DataFrame,
     k: int = LIST_LENGTH,
-    words_per_side: int = 900,
+    words_per_side: int | None = None,
     assured_share: float = 0.9,
     tolerance: float = 0.05,
 ) -> DataFrame:
@@ -67,11 +71,17 @@ def preview_top_pairs(
     return lists.selectExpr(*BY_DECADE, *PAIR, "llr AS llr_estimate")
 
 
-def _frequent_words(kept_rows: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
-    """The most frequent words per decade and side, and each decade's ``n`` and ``cap``."""
+def _frequent_words(kept_rows: DataFrame, count: int | None) -> tuple[DataFrame, DataFrame]:
+    """The most frequent words per decade and side, and each decade's ``n`` and ``cap``.
+
+    By default they are a tenth of the largest vocabulary, within ``_WORDS_PER_SIDE``.
+    """
     sides = [*BY_DECADE, "side"]
     uses = kept_rows.selectExpr("*", "posexplode(array(w1, w2)) AS (side, word)")
     words = materialize(aggregate(uses, [*sides, "word"], "sum(occurrences) AS total"))
+    if count is None:
+        fewest, most = _WORDS_PER_SIDE
+        count = min(most, max(fewest, GroupSizes.measure(words, sides).largest // 10))
     ranked = materialize(top_k(words, sides, [F.desc("total"), "word"], count + 1))
     totals = aggregate(words.where("side = 0"), BY_DECADE, "sum(total) AS n")
     left_out = aggregate(ranked.where(f"rank > {count}"), BY_DECADE, "max(total) AS next")

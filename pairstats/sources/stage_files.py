@@ -104,18 +104,20 @@ JOIN2_LINES = Layout(_in_order(**_PAIR, c12="bigint", c1="bigint", c2="bigint"),
 SCORE_LINES = Layout(_in_order(**_PAIR, llr="double"), "size(parts) = 5")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, run_per_folder: bool = False) -> DataFrame:
     """The lines of a text file, folder or path pattern, read in the order of the file names.
 
     ``line_id`` is the file's number followed by a place in the file: the byte offset of the line's
     split plus the number of lines that the task read before it. That keeps the reading order
     without a pass to count lines. The file list is the one that Spark holds to plan the scan.
+
+    Files outside ``run_id=...`` folders form one run, or with ``run_per_folder`` one per folder.
     """
     listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     paths = sorted(row[0] for row in listing.select("_metadata.file_path").collect())
     files = literal_table(
         spark,
-        [(file, number, _run_of(file)) for number, file in enumerate(paths)],
+        [(file, number, _run_of(file, run_per_folder)) for number, file in enumerate(paths)],
         "file_path string, file_number bigint, run_id string",
     )
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
@@ -128,23 +130,27 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _run_of(file_url: str) -> str:
-    """The run that a ``run_id=...`` folder names; it is escaped as a partition and as a URL."""
-    folders = re.findall(r"/run_id=([^/]*)/", file_url)
-    return unquote(unquote(folders[-1])) if folders else DEFAULT_RUN_ID
+def _run_of(file_url: str, run_per_folder: bool) -> str:
+    named = re.findall(r"/run_id=([^/]*)(?=/)", file_url)
+    if named:
+        # The name is escaped twice: as a partition value and as part of a URL.
+        return unquote(unquote(named[-1]))
+    return file_url.rpartition("/")[0] if run_per_folder else DEFAULT_RUN_ID
 
 
-def read_stage_input(spark: SparkSession, path: str) -> DataFrame:
+def read_stage_input(spark: SparkSession, path: str, run_per_folder: bool = False) -> DataFrame:
     """What is stored at the path: lines from text files or a table, or a typed Parquet stage."""
     files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    if any(file.endswith(".parquet") for file in files):
+    if any(name.endswith(".parquet") for name in [path, *files]):
         return spark.read.parquet(path)
-    return read_text_lines(spark, path)
+    return read_text_lines(spark, path, run_per_folder)
 
 
-def read_stage(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def read_stage(
+    spark: SparkSession, path: str, layout: Layout, run_per_folder: bool = False
+) -> DataFrame:
     """The typed rows of a stage, in whichever form :func:`read_stage_input` finds it."""
-    stored = read_stage_input(spark, path)
+    stored = read_stage_input(spark, path, run_per_folder)
     return layout.parse(stored) if "line_text" in stored.columns else stored
 
 

@@ -49,7 +49,9 @@ class FeedJob(ABC):
         self, inbox: str, interval: str | None = None, max_files: int = 10_000
     ) -> StreamingQuery:
         """Follow the inbox at the given interval, or without one until it is caught up."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
+        # By default Spark would overlook a file that arrives a week after it was written.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        reader = reader.schema(SCHEMAS[self.input_table])
         if not self.needs_whole_deliveries:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

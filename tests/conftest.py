@@ -9,9 +9,6 @@ from pyspark.sql import SparkSession
 from tests.odd_data import write_odd_tables
 from tests.support import TIGHT_LIMITS, session_settings
 
-# The tests run thousands of tiny jobs, for which the optimizing compiler is not worth its time.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +18,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.shuffle.partitions", "3")
         # Small inputs stay in several partitions, so that mistakes at their borders show.

@@ -1,5 +1,6 @@
 """Tables that take batches exactly once, and the jobs that are stopped and restarted on them."""
 
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -78,9 +79,11 @@ def test_a_refresh_rewrites_only_touched_decades_and_survives_a_stop(spark, tmp_
 
 
 def run_with_a_stop(make_job, deliveries, inbox, stop_before, table):
-    """Feed the deliveries one by one, with a stop before ``table`` takes the second."""
+    """Feed ever older files one by one, with a stop before ``table`` takes the second."""
     for number, rows in enumerate(deliveries):
-        write_parquet(inbox / f"{number}.parquet", make_job().input_table, rows)
+        path = write_parquet(inbox / f"{number}.parquet", make_job().input_table, rows)
+        written = datetime(2024 - number, 1, 1).timestamp()
+        os.utime(path, (written, written))
         if number == 1:
             stop_before(table)
             with pytest.raises(StreamingQueryException, match="stopped by the test"):

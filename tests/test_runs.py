@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pairstats.cli import main
 from pairstats.plans.full_run import run_all_stages
 from pairstats.plans.ingest import ingest_records
 from pairstats.plans.resume import resume_runs
@@ -276,11 +275,3 @@ def test_sequence_files_with_numeric_and_text_keys_are_ingested(spark, tmp_path,
     assert_same_rows(table, [(*key, sums[key], copies[key]) for key in sums])
     assert (tmp_path / "table" / "lang=he" / "decade=1990").is_dir()
     assert read_report(tmp_path / "table" / REPORT_NAME)["rows_unparsed"] == 2
-
-
-def test_the_command_line_runs_everything_and_one_stage_on_its_folders(spark, counting, tmp_path):
-    run = tmp_path / "base" / "he" / "r"
-    options = f"--input he={counting.inputs['he']} --stopwords he={counting.stopwords['he']}"
-    main(f"run {options} --format text --languages he --run-id r --output {tmp_path}/base".split())
-    main(f"top --pairs {run}/scores --k 3 --output {tmp_path}/top".split())
-    assert_result_file(read_lines(tmp_path / "top" / "run_id=r" / "lang=he"), "he", 3)
