@@ -59,7 +59,7 @@ def rank_nearby_words(tokenized: DataFrame, reach: int = 1, k: int = LIST_LENGTH
 
 
 def _uses_of(listed: DataFrame, tokenized: DataFrame) -> DataFrame:
-    """The places at which the pairs of a top list stand side by side."""
+    """The places at which the listed pairs, at most k per language, stand side by side."""
     return token_pairs(tokenized).join(F.broadcast(listed), [*BY_LANG, *PAIR])
 
 

@@ -1,7 +1,6 @@
 """Variants of the top list: other periods, merged spellings, wide support and longer chains."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
@@ -12,6 +11,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
 from pairstats.operators.scoring import score_pairs, strong_pairs
+from pairstats.operators.skew import join_summary
 from pairstats.operators.stopwords import Stopwords
 from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
@@ -32,9 +32,9 @@ def rank_by_period(yearly: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
 def rank_over_windows(pairs: DataFrame, reach: int = 1, k: int = LIST_LENGTH) -> DataFrame:
     """For each decade with data, the top list over it and ``reach`` decades on either side."""
     middles = f"explode(sequence(decade - {10 * reach}, decade + {10 * reach}, 10)) AS decade"
-    decades = F.broadcast(pairs.select(*BY_DECADE).distinct())
+    decades = pairs.select(*BY_DECADE).distinct()
     spread = pairs.selectExpr("lang", middles, *PAIR, "c12 AS occurrences")
-    windows = materialize(count_pairs(spread.join(decades, list(BY_DECADE)), BY_DECADE))
+    windows = materialize(count_pairs(join_summary(spread, decades, BY_DECADE), BY_DECADE))
     ranked = rank_counts(windows, BY_DECADE, k)
     return ranked.selectExpr(*BY_DECADE, "rank", *PAIR, "c12", "llr")
 

@@ -13,6 +13,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs, with_running_total
 from pairstats.operators.scoring import score_pairs, with_totals
+from pairstats.operators.skew import join_summary
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.tables import store_table
 
@@ -41,18 +42,18 @@ def control_false_discoveries(pairs: DataFrame, rate: float = 0.01) -> DataFrame
     The p-value falls as the score rises, so the rule comes down to one cut-off score per decade.
     Only pairs that are significant on their own can reach it, and equal scores are ranked as one.
     """
-    tested = F.broadcast(aggregate(pairs, BY_DECADE, "count(*) AS tested"))
+    tested = aggregate(pairs, BY_DECADE, "count(*) AS tested")
     scored = score_pairs(pairs, BY_DECADE).selectExpr(*BY_DECADE, *PAIR, "c12", "llr")
     scored = materialize(scored)
     levels = aggregate(
         scored.where(is_significant("llr", f"{rate}D")), [*BY_DECADE, "llr"], "count(*) AS tied"
     )
     placed = with_running_total(levels, BY_DECADE, [F.desc("llr")], "tied")
-    passing = placed.join(tested, list(BY_DECADE)).where(
+    passing = join_summary(placed, tested, BY_DECADE).where(
         is_significant("llr", f"{rate}D * (ahead + tied) / tested")
     )
     cutoffs = aggregate(passing, [*BY_DECADE, "tested"], "min(llr) AS cutoff")
-    return scored.join(F.broadcast(cutoffs), list(BY_DECADE)).where("llr >= cutoff").drop("cutoff")
+    return join_summary(scored, cutoffs, BY_DECADE).where("llr >= cutoff").drop("cutoff")
 
 
 @query

@@ -21,7 +21,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.scoring import score_pairs
-from pairstats.operators.skew import lookup, spread_out
+from pairstats.operators.skew import join_summary, lookup, spread_out
 from pairstats.session import rows_per_slice
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import PAIR_COUNTS
@@ -86,7 +86,7 @@ def _with_score_range(scored: DataFrame) -> DataFrame:
 def _pool_outsiders(scored: DataFrame, listed: DataFrame) -> DataFrame:
     """Pair counts in which the words of pairs that cannot overtake a listed one are blank."""
     bars = aggregate(listed, BY_DECADE, "min(lowest) AS bar")
-    contenders = scored.join(F.broadcast(bars), list(BY_DECADE)).where("highest >= bar")
+    contenders = join_summary(scored, bars, BY_DECADE).where("highest >= bar")
     contenders = materialize(contenders.select(*_KEYS))
     rows = scored.select(*_KEYS, "c12")
     for word in PAIR:

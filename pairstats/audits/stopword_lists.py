@@ -9,6 +9,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, count_pairs, group_totals
 from pairstats.operators.ranking import LIST_LENGTH, top_k
 from pairstats.operators.records import parse
+from pairstats.operators.skew import join_summary
 from pairstats.operators.stopwords import Stopwords
 from pairstats.operators.top_lists import rank_counts
 from pairstats.plans.settings import LANGUAGES
@@ -32,7 +33,7 @@ def measure_impact(valid_rows: DataFrame, stopwords: Stopwords) -> DataFrame:
         "sum(c12) AS occurrences",
         "sum(if(w1 IS NULL OR w2 IS NULL, c12, 0)) AS regained",
     )
-    shares = words.join(F.broadcast(group_totals(summed, BY_LANG)), "lang").selectExpr(
+    shares = join_summary(words, group_totals(summed, BY_LANG), BY_LANG).selectExpr(
         *words.columns, "occurrences / n AS share"
     )
     return stopwords.words.distinct().join(shares, ["lang", "word"], "left").fillna(0)
@@ -59,7 +60,7 @@ def suggest_stopwords(kept_rows: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         "bit_count(bit_or(even_decades)) + bit_count(bit_or(odd_decades)) AS decades",
     )
     ranked = top_k(words, BY_LANG, [F.expr("followers + leaders").desc(), "word"], k)
-    return ranked.join(F.broadcast(group_totals(pairs, BY_LANG)), "lang").selectExpr(
+    return join_summary(ranked, group_totals(pairs, BY_LANG), BY_LANG).selectExpr(
         "lang", "rank", "word", "followers", "leaders", "frequency / n / 2 AS share", "decades"
     )
 

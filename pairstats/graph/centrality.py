@@ -1,13 +1,13 @@
 """Weighted PageRank."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.graph.network import WordGraph, both_ways
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_LANG
+from pairstats.operators.skew import join_summary
 from pairstats.sources.scratch import materialize
 
 _STEPS_PER_TABLE = 5
@@ -16,7 +16,7 @@ _STEPS_PER_TABLE = 5
 def page_rank(graph: WordGraph, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each word's ``centrality`` after a fixed number of steps; it sums to 1 per language."""
     sizes = aggregate(graph.words, BY_LANG, "1 / count(*) AS uniform")
-    words = graph.words.join(F.broadcast(sizes), "lang")
+    words = join_summary(graph.words, sizes, BY_LANG)
     arcs = both_ways(graph.edges.select("a", "b", "weight"))
     flows = materialize(
         graph.attach(arcs, "a", words.select("id", "strength", "uniform")).selectExpr(

@@ -16,6 +16,7 @@ from pairstats.graph.components import label_components
 from pairstats.graph.network import WordGraph, both_ways
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_LANG
+from pairstats.operators.skew import join_summary
 from pairstats.sources.scratch import materialize
 
 
@@ -26,9 +27,9 @@ def find_communities(graph: WordGraph, passes: int = 3, min_gain: float = 0.001)
     a neighbouring group at once. Last the large groups merge, until no merge of any two groups
     would gain more than ``min_gain``.
     """
-    totals = F.broadcast(aggregate(graph.words, BY_LANG, "sum(strength) AS twice_total"))
+    totals = aggregate(graph.words, BY_LANG, "sum(strength) AS twice_total")
     moves = labels = label_components(graph, _heaviest_edges(graph))
-    links = both_ways(graph.edges.select("lang", "a", "b", "weight")).join(totals, "lang")
+    links = join_summary(both_ways(graph.edges.select("lang", "a", "b", "weight")), totals, BY_LANG)
     for remaining in range(passes, -1, -1):
         links = _regroup(graph, links, moves)
         weighed = _with_strengths(graph, links).where("a != b")

@@ -62,7 +62,7 @@ def mutual_information(table: np.ndarray) -> float:
 def _class_contexts(
     pooled: DataFrame, assignment: DataFrame, classes: int, is_small: bool
 ) -> DataFrame:
-    """Each word's class and ``context``: its counts before each class, after each, and doubled."""
+    """Each word's class and ``context``: its counts before and after each class, and itself."""
     sides = pooled.selectExpr(
         "lang", "c12", f"stack(2, w1, w2, 0, w2, w1, {classes}) AS (word, partner, offset)"
     )

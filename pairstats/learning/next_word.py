@@ -3,13 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_LANG, PAIR, group_totals
-from pairstats.operators.skew import sliced_join, with_key_sums
+from pairstats.operators.skew import join_summary, sliced_join, with_key_sums
 from pairstats.sources.filesystem import publishing
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.tables import store_table
@@ -28,7 +27,7 @@ class NextWordModel:
         counted = with_key_sums(pooled, ["lang", "w1"], {"c1": "c12", "followers": "1"})
         counted = with_key_sums(counted, ["lang", "w2"], {"leaders": "1"}, stored=pooled)
         backoff, continuation = f"{discount}D * followers / c1", "leaders / pairs"
-        pairs = counted.join(F.broadcast(group_totals(pooled, BY_LANG)), "lang").selectExpr(
+        pairs = join_summary(counted, group_totals(pooled, BY_LANG), BY_LANG).selectExpr(
             "lang",
             *PAIR,
             "c12",

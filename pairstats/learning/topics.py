@@ -7,7 +7,6 @@ with one row per word: its ``mass`` in each topic. So it is spread over the clus
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
@@ -17,7 +16,7 @@ from pairstats.lexicon.spelling import word_frequencies
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR
 from pairstats.operators.ranking import top_k
-from pairstats.operators.skew import fits_broadcast, lookup
+from pairstats.operators.skew import fits_broadcast, join_summary, lookup
 from pairstats.sources.scratch import materialize
 
 # The mass that every word has in every topic, so that no topic rules a pair out.
@@ -56,7 +55,7 @@ class TopicModel:
             rows = lookup(rows, masses, ["lang", word], is_small=self.is_small, stored=pairs)
         odds = "w1_mass[{i}] * w2_mass[{i}] / total[{i}]"
         return (
-            rows.join(F.broadcast(totals), "lang")
+            join_summary(rows, totals, BY_LANG)
             .selectExpr("*", f"{summed_sql(odds, self.topics)} AS all_odds")
             .selectExpr(*pairs.columns, f"{self._each(odds + ' / all_odds')} AS shares")
         )

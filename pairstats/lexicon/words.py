@@ -1,7 +1,6 @@
 """Word totals, characteristic partners and preferred word order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
@@ -9,12 +8,13 @@ from pairstats.functions.association import attraction, comparable
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, group_totals, word_totals
 from pairstats.operators.ranking import top_k
+from pairstats.operators.skew import join_summary
 
 
 def frequency_lexicon(pairs: DataFrame) -> DataFrame:
     """Each word's totals and numbers of partners per decade, beside the decade's total."""
     totals = group_totals(pairs, BY_DECADE).drop("pairs")
-    return word_totals(pairs, BY_DECADE).join(F.broadcast(totals), list(BY_DECADE))
+    return join_summary(word_totals(pairs, BY_DECADE), totals, BY_DECADE)
 
 
 def partner_profiles(pooled_scores: DataFrame, k: int = 10) -> DataFrame:

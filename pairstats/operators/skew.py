@@ -119,6 +119,18 @@ def lookup(
     return sliced_join(rows, table, keys, how, estimate_key_sizes(stored or rows, keys))
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a ``summary`` that has one row per language, or per language and year or decade.
+
+    That is at most 700 rows per language for a corpus of any size, so it is broadcast unmeasured.
+    """
+    if not set(keys) <= {"lang", "decade", "pub_year"}:
+        raise ValueError(f"the calendar does not bound a table with the keys {keys}")
+    return rows.join(F.broadcast(summary), list(keys), how)
+
+
 def with_key_sums(
     rows: DataFrame,
     keys: Sequence[str],

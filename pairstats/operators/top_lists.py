@@ -34,7 +34,7 @@ def rank_counts(pairs: DataFrame, group: Sequence[str], k: int = LIST_LENGTH) ->
 
 
 def _contenders(pairs: DataFrame, group: list[str], k: int) -> DataFrame:
-    """The scored pairs that reach the bar of their group."""
+    """The scored pairs that reach their group's bar, for groups that were measured to be few."""
     words = materialize(word_totals(pairs, group).select(*group, "word", "c1", "c2"))
     floors = F.broadcast(materialize(_frequency_floors(pairs, group, k)))
     seeds = _scored(

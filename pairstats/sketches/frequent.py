@@ -11,12 +11,12 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR
+from pairstats.operators.skew import join_summary
 from pairstats.sources.scratch import materialize
 
 _BATCHES_PER_MERGE = 50
@@ -81,7 +81,7 @@ def frequent_pairs(kept_rows: DataFrame, share: float = 0.001, error: float = 0.
     )
     return (
         aggregate(summaries, keys, "sum(weight) AS weight")
-        .join(F.broadcast(decades), list(BY_DECADE))
+        .transform(join_summary, decades, BY_DECADE)
         .where(f"w1 IS NOT NULL AND weight + most_lost >= {share:.12f} * n")
         .selectExpr(*keys, "weight AS count_estimate", "n")
     )

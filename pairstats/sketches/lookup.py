@@ -6,12 +6,12 @@ of the language's total is at most (e * WIDTH) ** -DEPTH: under 0.1% for e = 0.0
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_LANG, PAIR
+from pairstats.operators.skew import join_summary
 from pairstats.sources.scratch import output_path
 from pairstats.sources.tables import store_table
 
@@ -41,7 +41,7 @@ def estimate_counts(sketch: DataFrame, asked: DataFrame) -> DataFrame:
     found = _with_counters(asked.select(*keys).distinct()).join(sketch, ["lang", "counter"], "left")
     estimates = aggregate(found, keys, "min(ifnull(weight, 0)) AS count_estimate")
     totals = aggregate(sketch.where(f"counter < {WIDTH}"), BY_LANG, "sum(weight) AS n")
-    return estimates.join(F.broadcast(totals), "lang", "left").fillna(0, "n")
+    return join_summary(estimates, totals, BY_LANG, "left").fillna(0, "n")
 
 
 @query

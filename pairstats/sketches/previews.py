@@ -14,6 +14,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
 from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
 from pairstats.operators.scoring import GroupSizes
+from pairstats.operators.skew import join_summary
 from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
 
@@ -54,10 +55,11 @@ def preview_top_pairs(
     frequent, decades = _frequent_words(kept_rows, words_per_side)
     rows = kept_rows
     for side, (word, total) in enumerate((("w1", "c1"), ("w2", "c2"))):
+        # At most words_per_side words per language and decade.
         words = frequent.where(f"side = {side}").select(*BY_DECADE, "word", "total")
         rows = rows.join(F.broadcast(words.toDF(*BY_DECADE, word, total)), [*BY_DECADE, word])
     pairs = count_pairs(rows, BY_DECADE, "max(c1) AS c1", "max(c2) AS c2")
-    scored = pairs.join(F.broadcast(decades), list(BY_DECADE)).withColumn("llr", log_likelihood())
+    scored = join_summary(pairs, decades, BY_DECADE).withColumn("llr", log_likelihood())
     lists = materialize(top_pairs(scored, BY_DECADE, k))
 
     assured = f"count_if(llr >= {1 - tolerance}D * cap) >= {math.ceil(assured_share * k)}"

@@ -2,9 +2,9 @@
 
 Their state never expires and grows with the vocabulary, so it is kept in the batch tables that
 they publish anyway, not a second time in a state store. Spark offers a micro-batch again after a
-stop, with the same id and files, and each table skips an id that it has. A job therefore writes
-the table that it reads its state from last: a repeated micro-batch then finds the same state and
-completes whatever is missing.
+stop, with the same id and files, and each table skips an id that it has. A job that needs a
+table as it was before the micro-batch writes that table last: a repeated micro-batch then finds the
+same state and completes whatever is missing.
 """
 
 from abc import ABC, abstractmethod

@@ -10,6 +10,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.records import parse
+from pairstats.operators.skew import join_summary
 from pairstats.plans.settings import LANGUAGES
 from pairstats.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ def rank_contrasts(counts: DataFrame, totals: DataFrame, k: int = LIST_LENGTH) -
     """
     table = ("count_a", "total_a", "(count_a + count_b)", "(total_a + total_b)")
     scored = (
-        counts.join(F.broadcast(totals), list(BY_DECADE))
+        join_summary(counts, totals, BY_DECADE)
         .withColumns({"llr": log_likelihood(*table), "sign": attraction(*table)})
         .where("sign != 0")
         .selectExpr(*counts.columns, "llr", "sign > 0 AS favours_a")

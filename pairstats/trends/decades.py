@@ -10,6 +10,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, with_position
 from pairstats.operators.scoring import score_pairs, strong_pairs
+from pairstats.operators.skew import join_summary
 from pairstats.sources.scratch import materialize
 from pairstats.trends.contrasts import AS_NOW_AND_BEFORE, consecutive_totals
 
@@ -21,9 +22,10 @@ def rank_changes(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
         score_pairs(pairs, BY_DECADE).select(*keys, comparable("llr").alias("score"))
     )
     placed = with_position(scored, BY_DECADE, [F.desc("score"), *PAIR])
-    compared = F.broadcast(consecutive_totals(pairs).select(*BY_DECADE))
+    compared = consecutive_totals(pairs).select(*BY_DECADE)
     roles = placed.selectExpr("lang", *PAIR, "position", AS_NOW_AND_BEFORE)
-    listed = roles.where(f"position <= {k}").join(compared, list(BY_DECADE)).select(*keys)
+    # At most 2k pairs per language and decade.
+    listed = join_summary(roles.where(f"position <= {k}"), compared, BY_DECADE).select(*keys)
     ranks = aggregate(
         roles.join(F.broadcast(listed), keys, "left_semi"),
         keys,

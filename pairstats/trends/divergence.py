@@ -1,14 +1,13 @@
 """Jensen-Shannon divergence between decades, for single words and for whole languages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.statistics import divergence_from, shared_information
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, group_totals
-from pairstats.operators.skew import sliced_join
+from pairstats.operators.skew import join_summary, sliced_join
 from pairstats.sources.scratch import materialize
 
 
@@ -57,7 +56,7 @@ def compare_decades(pairs: DataFrame) -> DataFrame:
     """For every two decades of a language: the pairs they share, and how far their use differs."""
     keys = ["lang", "decade_a", "decade_b"]
     totals = group_totals(pairs, BY_DECADE)
-    shares = pairs.join(F.broadcast(totals), list(BY_DECADE)).selectExpr("*", "c12 / n AS share")
+    shares = join_summary(pairs, totals, BY_DECADE).selectExpr("*", "c12 / n AS share")
     terms = _decade_couples(shares, [*BY_LANG, *PAIR], "share").withColumn(
         "term", shared_information("a.share", "b.share")
     )

@@ -10,6 +10,7 @@ from pairstats.functions.periods import distinct_years_sql
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, count_pairs
 from pairstats.operators.ranking import LIST_LENGTH, top_k
+from pairstats.operators.skew import join_summary
 from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
 
@@ -27,6 +28,7 @@ def year_totals(rows: DataFrame) -> DataFrame:
 def frequency_series(kept_rows: DataFrame, smoothing: int = 3, k: int = LIST_LENGTH) -> DataFrame:
     """Gap-free frequencies per million of every pair that is on some decade's top list."""
     ranked = rank_counts(materialize(count_pairs(kept_rows, BY_DECADE)), BY_DECADE, k)
+    # At most k pairs per language and decade.
     listed = F.broadcast(ranked.selectExpr(*_SERIES, "true AS listed").distinct())
     # The other pairs matter only for the totals, so they are summed without their words.
     blanked = kept_rows.join(listed, _SERIES, "left").selectExpr(
@@ -43,7 +45,7 @@ def frequency_series(kept_rows: DataFrame, smoothing: int = 3, k: int = LIST_LEN
     return (
         histories.selectExpr(*_SERIES, "counts", "explode(span) AS pub_year")
         .selectExpr(*_SERIES, "pub_year", "ifnull(counts[pub_year], 0) AS occurrences")
-        .join(F.broadcast(year_totals(yearly)), _YEAR)
+        .transform(join_summary, year_totals(yearly), _YEAR)
         .selectExpr(*_SERIES, "pub_year", "occurrences", "1e6 * occurrences / total AS per_million")
         .selectExpr("*", f"avg(per_million) OVER ({nearby}) AS smoothed")
     )
@@ -64,7 +66,7 @@ def trend_slopes(kept_rows: DataFrame, min_years: int = 5) -> DataFrame:
         "sum(total * pow(pub_year - centre, 2)) AS variation",
     )
     fitted = aggregate(
-        kept_rows.join(F.broadcast(languages), "lang"),
+        join_summary(kept_rows, languages, BY_LANG),
         _SERIES,
         f"{distinct_years_sql('pub_year')} AS years",
         "sum(occurrences) AS occurrences",
@@ -91,7 +93,7 @@ def burst_years(
         f"count(*) OVER ({_PAIR_HISTORY} {before}) AS years",
     ).where(f"c12 >= {min_count} AND years >= {min_years}")
     now, earlier = exact_product_sql("c12", "total_before"), exact_product_sql("baseline", "total")
-    bursts = established.join(F.broadcast(totals), _YEAR).where(f"{now} >= {min_lift} * {earlier}")
+    bursts = join_summary(established, totals, _YEAR).where(f"{now} >= {min_lift} * {earlier}")
     lift = "(c12 / total) / (baseline / total_before) AS lift"
     return bursts.selectExpr(*_SERIES, "pub_year", "c12 AS occurrences", "baseline", lift)
 
@@ -103,8 +105,7 @@ def change_points(kept_rows: DataFrame, min_years: int = 10) -> DataFrame:
     )
     whole = f"OVER ({_PAIR_HISTORY} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     splits = (
-        count_pairs(kept_rows, _YEAR)
-        .join(F.broadcast(totals), _YEAR)
+        join_summary(count_pairs(kept_rows, _YEAR), totals, _YEAR)
         .selectExpr(
             *_SERIES,
             "pub_year",

@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -107,6 +108,9 @@ def _yearly_rows(rng: random.Random) -> list[tuple]:
     rows.append((-1, "xx", "big", "pair", 1995, 6 * 10**9, 1, 1, 3, None))
     rows.append((-2, "xx", "big", "deal", 1995, 5 * 10**9, 1, 1, 3, None))
     rows.append((-3, "lone", "only", "pair", 1995, 7, 1, 1, 3, None))
+    for number, (word, year) in enumerate(product(range(40), [1985, 1995] * 4), 1):
+        pair = f"dense{word}", f"dense{rng.randrange(40)}"
+        rows.append((10**8 + number, "dense", *pair, year, 2, 1, 1, 5, None))
     return [row for row in rows if row[0]]
 
 

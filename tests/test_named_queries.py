@@ -1,13 +1,15 @@
-"""Every query that has SQL beside it returns what that SQL states."""
+"""Every named query copes with odd rows, and returns what the SQL beside it states."""
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pytest
 
 from pairstats.catalog import all_queries, has_sql, sql_for
 from tests.support import TIGHT_LIMITS, assert_matches_sql, session_settings
 
 STATED = [name for name in all_queries() if has_sql(name)]
+UNSTATED = [name for name in all_queries() if not has_sql(name)]
 
 # Between them, these reach every step that works differently on huge input.
 SIZE_DEPENDENT = [
@@ -25,7 +27,14 @@ SIZE_DEPENDENT = [
 
 
 def check(spark, data_dir, name):
-    assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, sql_for(name))
+    result = all_queries()[name](spark, data_dir)
+    if has_sql(name):
+        assert_matches_sql(result, data_dir, sql_for(name))
+        return
+    rows = result.collect()
+    assert len(set(map(repr, rows))) == len(rows) > 0
+    numbers = [value for row in rows for value in row if not isinstance(value, str)]
+    assert all(value is not None and np.isfinite(value).all() for value in numbers)
 
 
 def check_side_by_side(request, spark, data_dir):
@@ -52,6 +61,11 @@ def test_query_agrees_with_its_sql(usual_checks, name):
     usual_checks[name].result()
 
 
+@pytest.mark.parametrize("name", UNSTATED)
+def test_query_without_sql_gives_distinct_rows_without_gaps(usual_checks, name):
+    usual_checks[name].result()
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_result_is_the_same_without_broadcasts_and_in_slices(tight_checks, name):
     tight_checks[name].result()
