@@ -12,6 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE_FOLDER = Path(__file__).parent
+_JOB_PACKAGES = (
+    "analysis",
+    "audits",
+    "graph",
+    "learning",
+    "lexicon",
+    "plans",
+    "sketches",
+    "streaming",
+    "trends",
+)
 _queries: dict[str, Query] = {}
 
 
@@ -22,9 +33,10 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Return every named query of the library."""
-    for module in pkgutil.walk_packages([str(_PACKAGE_FOLDER)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Return every named query on word pairs."""
+    for package in _JOB_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE_FOLDER / package)]):
+            importlib.import_module(f"{__package__}.{package}.{module.name}")
     return dict(sorted(_queries.items()))
 
 

@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame
 
 from pairstats.functions.association import is_strong, log_likelihood
 from pairstats.operators.columns import aggregate
-from pairstats.operators.skew import BYTES_PER_FIELD, lookup, with_key_sums
-from pairstats.session import broadcast_bytes
+from pairstats.operators.skew import (
+    BYTES_PER_FIELD,
+    estimate_key_sizes,
+    lookup,
+    with_key_sums,
+    with_window_sums,
+)
+from pairstats.session import broadcast_bytes, rows_per_slice
+
+_SIDES = {"w1": "c1", "w2": "c2"}
 
 
 @dataclass(frozen=True)
@@ -36,8 +44,15 @@ def with_totals(
     """
     sizes = sizes or GroupSizes.measure(pairs, group)
     rows = pairs
-    for word, total in (("w1", "c1"), ("w2", "c2")):
-        rows = with_key_sums(rows, [*group, word], {total: "c12"}, pairs, most_rows=sizes.largest)
+    if sizes.largest <= rows_per_slice(pairs.sparkSession):
+        for word, total in _SIDES.items():
+            rows = with_window_sums(rows, [*group, word], {total: "c12"})
+    else:
+        uses = pairs.selectExpr(*group, *_SIDES, "stack(2, 'w1', w1, 'w2', w2) AS (side, word)")
+        frequent = estimate_key_sizes(uses, [*group, "side", "word"], row_id="concat(w1, ' ', w2)")
+        for word, total in _SIDES.items():
+            of_side = frequent.where(f"side = '{word}'").withColumnRenamed("word", word)
+            rows = with_key_sums(rows, [*group, word], {total: "c12"}, pairs, of_side)
     totals = aggregate(pairs, group, "sum(c12) AS n")
     joined = lookup(rows, totals, group, is_small=sizes.are_few, stored=pairs)
     return joined.selectExpr(*rows.columns, "n")

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from pairstats.operators.columns import aggregate
 from pairstats.session import broadcast_bytes, rows_per_slice
+from pairstats.sources.scratch import materialize
 
-# Bounds the broadcast list of sliced keys. A key that misses the list is handled in one piece, and
-# holds less than one ten-thousandth of the rows.
-MAX_SLICED_KEYS = 10_000
+# A slice holds at least this share of the frequent keys' rows. Only keys that overfill a slice are
+# broadcast, so they are fewer than its inverse.
+_LEAST_SLICE_SHARE = 1e-5
 
 BYTES_PER_FIELD = 16
 
@@ -49,25 +50,27 @@ def _row_hash_sql(rows: DataFrame) -> str:
 def estimate_key_sizes(
     rows: DataFrame, keys: Sequence[str], row_id: str | None = None
 ) -> DataFrame:
-    """The rough number of ``key_rows`` of each large key, at the cost of a scan and no more.
+    """A stored table of the rough ``key_rows`` of each frequent key, at the cost of one scan.
 
-    With a ``row_id`` column, the other columns are computed only for the rows that are probed.
+    With SQL for a ``row_id``, the other columns are computed only for the rows that are probed.
     """
-    stride = max(1, rows_per_slice(rows.sparkSession) // _PROBES_PER_SLICE)
+    limit = rows_per_slice(rows.sparkSession)
+    stride = max(1, limit // _PROBES_PER_SLICE)
     lot = f"xxhash64({row_id})" if row_id else _row_hash_sql(rows)
     probes = rows.where(f"pmod({lot}, {stride}) = 0")
-    return aggregate(probes, keys, f"{stride} * count(*) AS key_rows")
+    sizes = aggregate(probes, keys, f"{stride} * count(*) AS key_rows")
+    return materialize(sizes.where(f"key_rows > {limit}"))
 
 
-def _frequent_keys(key_sizes: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that need more than one slice, with their number of ``_slices``."""
+def _frequent_keys(key_sizes: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys that need more than one slice, with their number of ``_slices``; else None."""
     limit = rows_per_slice(key_sizes.sparkSession)
-    return F.broadcast(
-        key_sizes.where(f"key_rows > {limit}")
-        .orderBy(F.desc("key_rows"), *keys)
-        .limit(MAX_SLICED_KEYS)
-        .selectExpr(*keys, f"ceil(key_rows / {limit}) AS _slices")
-    )
+    total = key_sizes.where(f"key_rows > {limit}").selectExpr("sum(double(key_rows))").first()[0]
+    if total is None:
+        return None
+    limit = max(limit, int(total * _LEAST_SLICE_SHARE))
+    frequent = key_sizes.where(f"key_rows > {limit}")
+    return F.broadcast(frequent.selectExpr(*keys, f"ceil(key_rows / {limit}) AS _slices"))
 
 
 def _dealt(rows: DataFrame, frequent: DataFrame, keys: list[str]) -> DataFrame:
@@ -88,13 +91,15 @@ def sliced_join(
     ``left_anti``. ``key_sizes`` (the keys and ``key_rows``) saves a pass over the rows.
     """
     keys = list(keys)
-    frequent = _frequent_keys(key_sizes or estimate_key_sizes(rows, keys), keys)
-    copied = table.join(frequent, keys, "left").selectExpr(
-        *table.columns, "explode(sequence(0L, ifnull(_slices, 1) - 1)) AS _slice"
-    )
+    dealt, on = rows, keys[::-1]
+    if frequent := _frequent_keys(key_sizes or estimate_key_sizes(rows, keys), keys):
+        dealt, on = _dealt(rows, frequent, keys), [*on, "_slice"]
+        table = table.join(frequent, keys, "left").selectExpr(
+            *table.columns, "explode(sequence(0L, ifnull(_slices, 1) - 1)) AS _slice"
+        )
     # Compressed file sizes would tempt Spark to broadcast millions of rows, hence the hint. Sorting
     # is fastest when the first key already tells most rows apart.
-    joined = _dealt(rows, frequent, keys).join(copied.hint("merge"), [*keys[::-1], "_slice"], how)
+    joined = dealt.join(table.hint("merge"), on, how)
     added = [name for name in joined.columns if name not in (*rows.columns, "_slice")]
     return joined.selectExpr(*rows.columns, *added)
 
@@ -136,29 +141,30 @@ def with_key_sums(
     keys: Sequence[str],
     sums: dict[str, str],
     stored: DataFrame | None = None,
-    most_rows: int | None = None,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Append sums over the rows of the same key, given as column name and SQL summand.
 
     A window gives them with one shuffle. A frequent key would overfill it, so its sums are
     aggregated beforehand and broadcast, and its rows pass through the window in slices. That is
-    done on ``stored``, a cheaper source of the same keys and summands, if there is one, and skipped
-    if ``most_rows`` of any key is known to fit a slice.
+    done on ``stored``, a cheaper source of the same keys and summands, if there is one.
     """
-    keys = list(keys)
-    window = f"PARTITION BY {', '.join(reversed(keys))}"
-    if most_rows is not None and most_rows <= rows_per_slice(rows.sparkSession):
-        totals = (f"sum({summand}) OVER ({window}) AS {name}" for name, summand in sums.items())
-        return rows.selectExpr("*", *totals)
-
-    stored = stored or rows
-    frequent = aggregate(
-        stored.join(_frequent_keys(estimate_key_sizes(stored, keys), keys), keys),
+    keys, stored = list(keys), stored or rows
+    frequent = _frequent_keys(key_sizes or estimate_key_sizes(stored, keys), keys)
+    if frequent is None:
+        return with_window_sums(rows, keys, sums)
+    frequent_sums = aggregate(
+        stored.join(frequent, keys),
         [*keys, "_slices"],
         *(f"sum({summand}) AS _{name}" for name, summand in sums.items()),
     )
-    totals = (
-        f"ifnull(_{name}, sum({summand}) OVER ({window}, _slice)) AS {name}"
-        for name, summand in sums.items()
+    dealt = _dealt(rows, F.broadcast(frequent_sums), keys)
+    return with_window_sums(dealt, ["_slice", *keys], sums).selectExpr(
+        *rows.columns, *(f"ifnull(_{name}, {name}) AS {name}" for name in sums)
     )
-    return _dealt(rows, F.broadcast(frequent), keys).selectExpr(*rows.columns, *totals)
+
+
+def with_window_sums(rows: DataFrame, keys: Sequence[str], sums: dict[str, str]) -> DataFrame:
+    """:func:`with_key_sums` for keys whose rows are known to fit a slice."""
+    window = f"OVER (PARTITION BY {', '.join(reversed(keys))})"
+    return rows.selectExpr("*", *(f"sum({term}) {window} AS {name}" for name, term in sums.items()))

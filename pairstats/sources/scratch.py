@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,12 +55,22 @@ def working_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(token)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return them as a stored table.
 
     Unlike a cache, the table survives lost executors, ends the lineage, lets later steps read only
     the columns they need, and tells the optimizer its real size.
     """
-    path = working_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, working_path(rows.sparkSession))
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` the result of a computation, and remove the tables that led to it."""
+    path = working_path(spark)
+    with working_scope(spark):
+        return _store(compute(), path)

@@ -51,11 +51,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_out(spark, rows, tight_limits,
     assert largest_task_share(with_key_sums(rows, ["key"], {"total": "value"})) < 0.12
 
 
-@pytest.mark.parametrize("most_sliced_keys", [0, 10_000])
-def test_key_sums_are_exact_whichever_keys_are_sliced(
-    rows, tight_limits, monkeypatch, most_sliced_keys
+@pytest.mark.parametrize("slice_share", [1e-5, 0.3, 1.0])
+def test_key_sums_are_exact_whatever_the_size_of_a_slice(
+    rows, tight_limits, monkeypatch, slice_share
 ):
-    monkeypatch.setattr("pairstats.operators.skew.MAX_SLICED_KEYS", most_sliced_keys)
+    monkeypatch.setattr("pairstats.operators.skew._LEAST_SLICE_SHARE", slice_share)
     summed = with_key_sums(rows, ["key"], {"total": "value", "size": "1"})
     window = "OVER (PARTITION BY key)"
     plain = rows.selectExpr("*", f"sum(value) {window}", f"count(*) {window}")
