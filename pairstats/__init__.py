@@ -1,3 +1,10 @@
 """Word-pair association mining on Spark: count, score and rank adjacent words over time."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -111,17 +111,19 @@ def lookup(
     how: str = "inner",
     is_small: bool | None = None,
     stored: DataFrame | None = None,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Join by broadcast if ``table`` is small enough, else by :func:`sliced_join`.
 
-    The table is measured unless ``is_small`` gives the outcome of an earlier measurement. Frequent
-    keys are looked for in ``stored``, a cheaper source of the rows' keys, if there is one.
+    The table is measured unless ``is_small`` gives the outcome of an earlier measurement. Without
+    ``key_sizes``, frequent keys are looked for in the rows or in ``stored``, a cheaper source.
     """
     if is_small is None:
         is_small = fits_broadcast(table)
     if is_small:
         return rows.join(F.broadcast(table), list(keys), how)
-    return sliced_join(rows, table, keys, how, estimate_key_sizes(stored or rows, keys))
+    key_sizes = key_sizes or estimate_key_sizes(stored or rows, keys)
+    return sliced_join(rows, table, keys, how, key_sizes)
 
 
 def join_summary(

@@ -1,7 +1,7 @@
 """Folder operations through Hadoop's file system API, so that they work wherever Spark writes."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -39,6 +39,14 @@ class FileSystem:
         finally:
             stream.close()
 
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
     def require_absent(self, path: str) -> None:
         """Raise ``FileExistsError`` if the path is taken."""
         if self.exists(path):
@@ -58,14 +66,31 @@ class FileSystem:
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    def removable_folder(self, parent: str) -> tuple[str, Callable[[], object]]:
+        """Make a new folder that Spark's readers overlook, and a function that removes it."""
+        folder = self._new_folder(parent, "_staging")
+        return folder, lambda: self._fs.delete(self._path(folder), True)
+
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
-        """Make a new folder that Spark's readers overlook, and remove it after the block."""
-        folder = self._new_folder(parent, "_staging")
+        """A :meth:`removable_folder` for the length of the block."""
+        folder, remove = self.removable_folder(parent)
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            remove()
+
+    def fill_new_folder(self, folder: str, write: Callable[[str], None]) -> Callable[[], None]:
+        """Let ``write`` make a folder, and return a function that removes what it put there."""
+        self.require_absent(folder)
+        write(folder)
+        written = [status.getPath() for status in self._fs.listStatus(self._path(folder))]
+
+        def remove() -> None:
+            for path in written:
+                self._fs.delete(path, True)
+
+        return remove
 
     def _new_folder(self, parent: str, prefix: str) -> str:
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,12 @@ _working_folders: dict[str, str] = {}
 _scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="pairstats-", ignore_cleanup_errors=True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -22,8 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pairstats-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
 
 
 def output_path(spark: SparkSession, label: str) -> str:
@@ -74,3 +80,20 @@ def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     path = working_path(spark)
     with working_scope(spark):
         return _store(compute(), path)
+
+
+class LoopState:
+    """The table that a loop carries from step to step. Only its latest version takes up room."""
+
+    def __init__(self) -> None:
+        self._remove_latest: Callable[[], object] = lambda: None
+
+    def update(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the next version. The one before it can no longer be read."""
+        spark = rows.sparkSession
+        parent = _scoped_folder.get() or _working_folder(spark)
+        folder, remove = FileSystem(spark, parent).removable_folder(parent)
+        stored = _store(rows, f"{folder}/rows")
+        self._remove_latest()
+        self._remove_latest = remove
+        return stored

@@ -49,6 +49,8 @@ def any_size(request):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the given data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 

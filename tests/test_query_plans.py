@@ -11,7 +11,7 @@ from pairstats.corpus import Corpus
 from pairstats.operators.counts import BY_DECADE, count_pairs, tally_records
 from pairstats.operators.ranking import top_pairs
 from pairstats.plans.full_run import standard_settings
-from pairstats.sources.scratch import materialize, shared_folder, working_scope
+from pairstats.sources.scratch import LoopState, materialize, shared_folder, working_scope
 from tests.support import physical_plan
 
 
@@ -53,10 +53,11 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
-def test_a_scope_removes_its_own_working_tables_and_no_others(spark):
-    def file_of(table):
-        return Path(table.inputFiles()[0].removeprefix("file:"))
+def file_of(table):
+    return Path(table.inputFiles()[0].removeprefix("file:"))
+
 
+def test_a_scope_removes_its_own_working_tables_and_no_others(spark):
     outer = file_of(materialize(spark.range(3)))
     with working_scope(spark):
         inner = file_of(materialize(spark.range(3)))
@@ -64,6 +65,14 @@ def test_a_scope_removes_its_own_working_tables_and_no_others(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    state = LoopState()
+    first = state.update(spark.range(3))
+    second = state.update(first.selectExpr("id + 1 AS id"))
+    assert not file_of(first).exists()
+    assert sorted(second.collect()) == [(1,), (2,), (3,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
