@@ -51,14 +51,16 @@ def tagged_counts(pairs: DataFrame, group: Sequence[str] = BY_DECADE) -> DataFra
             *group, f"'{tag}' AS tag", f"{p1} AS p1", f"{p2} AS p2", "c12 AS count"
         )
 
-    def summed(*words: str) -> DataFrame:
-        return aggregate(pairs, [*group, *words], "sum(c12) AS c12")
+    def summed(counts: DataFrame, *words: str) -> DataFrame:
+        return aggregate(counts, [*group, *words], "sum(c12) AS c12")
 
+    # Spark reuses the shuffle of the first words for the totals, which saves a scan.
+    first_words = summed(pairs, "w1")
     parts = [
         tagged("C12", pairs, "w1", "w2"),
-        tagged("C1", summed("w1"), "w1"),
-        tagged("C2", summed("w2"), "w2"),
-        tagged("N", summed()),
+        tagged("C1", first_words, "w1"),
+        tagged("C2", summed(pairs, "w2"), "w2"),
+        tagged("N", summed(first_words)),
     ]
     return reduce(DataFrame.union, parts)
 

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from pairstats.functions.text import stripped_sql
+from pairstats.operators.columns import aggregate
 from pairstats.operators.skew import fits_broadcast, lookup
 
 HAS_STOPWORD = "(w1_listed OR w2_listed)"
@@ -42,6 +43,10 @@ class Stopwords:
         """True if applying the lists needs no shuffle."""
         return fits_broadcast(self.words)
 
+    def digests(self) -> dict[str, int]:
+        """A hash of each language's set of words, by which a changed list can be told."""
+        return dict(aggregate(self.words.distinct(), ["lang"], "bit_xor(xxhash64(word))").collect())
+
     def drop(self, pairs: DataFrame) -> DataFrame:
         """The rows in which neither ``w1`` nor ``w2`` is a stopword of the row's ``lang``."""
         words = self.words if self.is_small else self.words.distinct()

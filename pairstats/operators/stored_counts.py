@@ -63,6 +63,18 @@ def join_second_word(pairs: DataFrame, counts: DataFrame) -> DataFrame:
     return match_word_totals(pairs, counts, 2).where("c2 >= 0")
 
 
+def scoring_counters(pairs: DataFrame, decade_totals: DataFrame) -> DataFrame:
+    """Per run and language: its decade totals, and its pairs with and without a usable one."""
+    sizes = aggregate(pairs, BY_RUN, "count(*) AS pairs")
+    return aggregate(
+        sizes.join(decade_totals, list(BY_RUN), "full").fillna(0, "pairs"),
+        ["run_id", "lang"],
+        "count(n) AS n_loaded",
+        "sum(if(n > 0, pairs, 0)) AS pairs_with_n",
+        "sum(if(n > 0, 0, pairs)) AS pairs_missing_n",
+    )
+
+
 def score_matched(matched: DataFrame) -> DataFrame:
     """The rows of :func:`match_decade_totals` that have a usable total, with their ``llr``."""
     return matched.where("n > 0").withColumn("llr", log_likelihood())

@@ -15,19 +15,21 @@ from pairstats.operators.counts import (
     tally_records,
 )
 from pairstats.operators.ranking import LIST_LENGTH
+from pairstats.operators.stopwords import Stopwords
 from pairstats.operators.top_lists import rank_counts
 from pairstats.plans.resume import RunFinisher
 from pairstats.plans.run_store import Run, RunStore
 from pairstats.plans.settings import CountSettings, RunSettings, select_languages
-from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.scratch import materialize, output_path
 
 LIST_COLUMNS = ("lang", "decade", "rank", "w1", "w2", "llr")
 
 
-def tally(spark: SparkSession, settings: CountSettings) -> DataFrame:
+def tally(
+    spark: SparkSession, settings: CountSettings, stopwords: Stopwords | None = None
+) -> DataFrame:
     """Read the raw records once, and store their pair counts and counters."""
-    stopwords = settings.read_stopwords(spark)
+    stopwords = stopwords or settings.read_stopwords(spark)
     return materialize(tally_records(settings.read_records(spark), stopwords, settings.include_key))
 
 
@@ -40,28 +42,30 @@ def run_all_stages(spark: SparkSession, settings: RunSettings) -> DataFrame:
     """Count, join, score and rank under ``base/lang/run id/stage``, and return the top lists.
 
     The selected languages go through each stage together. Stages that an earlier attempt with the
-    same run id finished are reused, and nothing else under the base is touched.
+    same run id finished are reused, unless its settings or stopwords were different, which is an
+    error. Nothing else under the base is touched.
     """
     store = RunStore(spark, settings.output_base)
-    runs = [Run(settings.run_id, lang) for lang in settings.counting.languages]
+    stopwords = settings.counting.read_stopwords(spark)
+    runs = {
+        Run(settings.run_id, lang): described
+        for lang, described in settings.describe(stopwords).items()
+    }
     finished = store.finished_stages(settings.run_id)
-    new_runs = [run for run in runs if run not in finished]
-    if new_runs:
-        _count(store, new_runs, settings.counting)
+    for run in runs.keys() & finished.keys():
+        store.require_settings(run, runs[run])
+    if new_runs := {run: described for run, described in runs.items() if run not in finished}:
+        counting = replace(settings.counting, languages=tuple(run.lang for run in new_runs))
+        tallied, run_id = tally(spark, counting, stopwords), F.lit(settings.run_id)
+        store.write(
+            list(new_runs),
+            "counts",
+            tagged_counts(kept_pairs(tallied)).withColumn("run_id", run_id),
+            counters=lambda counts: run_counters(tallied, counts).withColumn("run_id", run_id),
+            settings=new_runs,
+        )
     RunFinisher(store, {run: finished.get(run, {"counts"}) for run in runs}, settings.k).finish()
-    return store.read(runs, "top").selectExpr(*LIST_COLUMNS)
-
-
-def _count(store: RunStore, runs: list[Run], settings: CountSettings) -> None:
-    tallied = tally(store.spark, replace(settings, languages=tuple(run.lang for run in runs)))
-    counts = tagged_counts(kept_pairs(tallied)).withColumn("run_id", F.lit(runs[0].run_id))
-    store.write(runs, "counts", counts)
-    counters = run_counters(tallied, store.read(runs, "counts"))
-    reports = {row.lang: row.asDict() for row in counters.collect()}
-    for run in runs:
-        report = reports.get(run.lang) or dict.fromkeys(counters.columns, 0)
-        del report["lang"]
-        write_report(store.spark, f"{store.folder(run, 'counts')}/{REPORT_NAME}", report)
+    return store.read(list(runs), "top").selectExpr(*LIST_COLUMNS)
 
 
 def standard_settings(corpus: Corpus, **changes: object) -> CountSettings:

@@ -19,6 +19,7 @@ from pairstats.operators.stored_counts import (
     join_second_word,
     match_decade_totals,
     score_matched,
+    scoring_counters,
     stored_decade_totals,
 )
 from pairstats.plans.run_store import LAYOUTS, STAGES, Run, RunStore, select_runs
@@ -85,7 +86,8 @@ class RunFinisher:
             self.store.write(runs, stage, join_second_word(rows, self._read("counts", runs)))
         elif stage == "scores":
             totals = stored_decade_totals(self._read("counts", runs))
-            self.store.write(runs, stage, score_matched(match_decade_totals(rows, totals)))
+            scored = score_matched(match_decade_totals(rows, totals))
+            self.store.write(runs, stage, scored, lambda _: scoring_counters(rows, totals))
         elif stage == "top":
             self.store.write(runs, stage, top_pairs(rows, BY_RUN, self.k))
         else:
@@ -135,13 +137,18 @@ def resume_runs(
     """Finish all runs under ``base``, and those whose text lines are given by stage name.
 
     Only missing stages are written, the given lines are only read, and a second call changes
-    nothing. Returns the top lists with the stage that each run was ``resumed_from``.
+    nothing. A run that was started with another ``k`` is refused.
+
+    Returns the top lists with the stage that each run was ``resumed_from``.
     """
     left_lines = left_lines or {}
     store = RunStore(spark, base)
     origins = find_origins(left_lines)
     left_rows = {stage: LAYOUTS[stage].parse(lines) for stage, lines in left_lines.items()}
     finisher = RunFinisher(store, store.finished_stages(), k, origins, left_rows)
+    for run, stages in finisher.stored.items():
+        if "top" not in stages:
+            store.require_settings(run, {"k": k})
     starts = {run: finisher.last_stage(run) for run in finisher.stored} | origins
     finisher.finish()
 

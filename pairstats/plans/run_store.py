@@ -1,6 +1,8 @@
 """The stored stages of runs: one folder ``base/lang/run id/stage`` for each."""
 
-from collections.abc import Iterator, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairstats.sources.filesystem import FileSystem
+from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.stage_files import (
     COUNT_LINES,
     JOIN1_LINES,
@@ -27,6 +30,7 @@ RESULT_FILE = "top_pairs.tsv"
 _SCHEMAS = {stage: f"run_id string, {layout.schema}" for stage, layout in LAYOUTS.items()}
 _SCHEMAS["top"] = f"{_SCHEMAS['scores']}, rank int"
 _FINISHED = "_SUCCESS"
+_SETTINGS = "_settings.json"
 _EMPTY_NAME = "%"
 
 # Every task writes a file for each run that it has rows of. Beyond this many runs, it pays to
@@ -90,14 +94,45 @@ class RunStore:
         folders = [self.folder(run, stage) for run in runs]
         return self.spark.read.schema(_SCHEMAS[stage]).parquet(*folders)
 
-    def write(self, runs: Sequence[Run], stage: str, rows: DataFrame) -> None:
-        """Store a table stage. A run without rows gets an empty, finished stage."""
+    def require_settings(self, run: Run, settings: Mapping[str, object]) -> None:
+        """Raise ``ValueError`` if the run was started with other values of these settings."""
+        path = f"{self.folder(run, STAGES[0])}/{_SETTINGS}"
+        stored = json.loads(self._files.read_text(path)) if self._files.exists(path) else settings
+        if changed := [name for name, value in settings.items() if stored.get(name) != value]:
+            raise ValueError(f"{run} was started with other settings: {', '.join(changed)}")
+
+    def write(
+        self,
+        runs: Sequence[Run],
+        stage: str,
+        rows: DataFrame,
+        counters: Callable[[DataFrame], DataFrame] | None = None,
+        settings: Mapping[Run, Mapping[str, object]] | None = None,
+    ) -> None:
+        """Store a table stage. A run without rows gets an empty, finished stage.
+
+        ``counters`` turns the written rows into a row of counters per run. Those and each run's
+        ``settings`` become part of the stage, so it is never finished without them.
+        """
         columns = StructType.fromDDL(_SCHEMAS[stage]).names
         with self._publishing(runs, stage) as draft:
             numbered = select_runs(rows, runs).selectExpr("run_number", *columns)
             if len(runs) > _FEW_RUNS:
                 numbered = numbered.hint("rebalance", "run_number")
             numbered.write.partitionBy("run_number").parquet(draft)
+            parts = {run: f"{draft}/run_number={number}" for number, run in enumerate(runs)}
+            if counters:
+                written = self.spark.read.schema(_SCHEMAS[stage]).parquet(draft)
+                self._write_reports(counters(written), parts)
+            for run, values in (settings or {}).items():
+                self._files.write_text(f"{parts[run]}/{_SETTINGS}", json.dumps(values))
+
+    def _write_reports(self, counters: DataFrame, folders: Mapping[Run, str]) -> None:
+        names = [name for name in counters.columns if name not in Run._fields]
+        rows = {Run(row.run_id, row.lang): row for row in counters.collect()}
+        for run, folder in folders.items():
+            report = {name: rows[run][name] if run in rows else 0 for name in names}
+            write_report(self.spark, f"{folder}/{REPORT_NAME}", report)
 
     def write_results(self, runs: Sequence[Run], ranked: DataFrame) -> None:
         """Store the top lists of each run as one ordered text file."""
@@ -113,13 +148,21 @@ class RunStore:
 
     @contextmanager
     def _publishing(self, runs: Sequence[Run], stage: str) -> Iterator[str]:
-        """Yield a path to write to by ``run_number``; afterwards move each part to its run."""
+        """Yield a path to write to by ``run_number``; afterwards move each part to its run.
+
+        An object store moves a folder file by file, so the marker is written last, at the
+        destination. What an interrupted move left there is set aside, not removed.
+        """
         for run in runs:
-            self._files.require_absent(self.folder(run, stage))
+            self._files.require_absent(f"{self.folder(run, stage)}/{_FINISHED}")
         with self._files.staging_folder(self.base) as staging:
             draft = f"{staging}/output"
             yield draft
             for number, run in enumerate(runs):
-                part = f"{draft}/run_number={number}"
-                self._files.write_text(f"{part}/{_FINISHED}", "")
-                self._files.move(part, self.folder(run, stage))
+                part, folder = f"{draft}/run_number={number}", self.folder(run, stage)
+                if self._files.exists(folder):
+                    aside = self.folder(run, f"_unfinished-{stage}-{uuid.uuid4().hex}")
+                    self._files.move(folder, aside)
+                if self._files.exists(part):
+                    self._files.move(part, folder)
+                self._files.write_text(f"{folder}/{_FINISHED}", "")

@@ -85,3 +85,17 @@ class RunSettings:
         self.run_id = clean_setting("run_id", self.run_id)
         if self.k < 1:
             raise ValueError(f"k must be at least 1, not {self.k}")
+
+    def describe(self, stopwords: Stopwords) -> dict[str, dict[str, object]]:
+        """Per language, all that decides its results, with a digest in place of its stopwords."""
+        counting, inputs, digests = self.counting, self.counting.inputs, stopwords.digests()
+        return {
+            lang: {
+                "inputs": inputs if isinstance(inputs, str) else inputs.get(lang),
+                "file_format": counting.file_format,
+                "include_key": counting.include_key,
+                "stopwords": digests.get(lang),
+                "k": self.k,
+            }
+            for lang in counting.languages
+        }

@@ -1,8 +1,10 @@
 """Read the raw corpus and its stopword lists, from tables or from files per language."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from contextlib import closing
+from functools import partial, reduce
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,34 +16,47 @@ Source = str | Mapping[str, str]
 
 FILE_FORMATS = ("sequence", "text")
 
+# In place of a stopword file, this prefix names one of Spark's own lists, as in "spark:english".
+SPARK_LIST = "spark:"
 
-def read_sequence_values(spark: SparkSession, path: str) -> DataFrame:
-    """``rec_key`` (null) and ``rec_value`` of Hadoop SequenceFiles with text values and any keys.
 
-    Spark's Java API turns the values into rows without passing them through Python, which is many
-    times faster. A Hadoop text is a buffer of UTF-8 ``bytes`` and the ``length`` in use.
-    """
-    jvm = spark._jvm
-    any_key, text = jvm.java.lang.Object().getClass(), jvm.org.apache.hadoop.io.Text().getClass()
-    records = spark._jsc.sequenceFile(path, any_key, text, spark.sparkContext.defaultParallelism)
-    encoder = jvm.org.apache.spark.sql.Encoders.bean(text)
-    values = spark._jsparkSession.createDataset(records.values().rdd(), encoder)
-    return DataFrame(values.toDF(), spark).selectExpr(
-        "string(NULL) AS rec_key", "string(substring(bytes, 1, length)) AS rec_value"
-    )
+def _writable_names(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The classes of keys and values, from the header of the first SequenceFile at the path."""
+    hadoop = spark._jvm.org.apache.hadoop
+    job = hadoop.mapred.JobConf(spark._jsc.hadoopConfiguration())
+    hadoop.mapred.FileInputFormat.setInputPaths(job, path)
+    splits = hadoop.mapred.SequenceFileInputFormat().getSplits(job, 1)
+    if not splits:
+        return "Text", "Text"
+    file = splits[0].getPath()
+    with closing(hadoop.io.SequenceFile.Reader(file.getFileSystem(job), file, job)) as reader:
+        return reader.getKeyClass().getSimpleName(), reader.getValueClass().getSimpleName()
+
 
+def _text_sql(field: str, writable: str) -> str:
+    """A printed Hadoop value, which is a buffer of UTF-8 ``bytes`` and the ``length`` in use."""
+    text = f"string(substring({field}.bytes, 1, {field}.length))"
+    if writable == "BytesWritable":
+        return f"make_valid_utf8(string(unhex(replace({text}, ' ', ''))))"
+    return "string(NULL)" if writable == "NullWritable" else text
 
-def read_sequence_records(spark: SparkSession, path: str) -> DataFrame:
-    """``rec_key`` and ``rec_value`` of SequenceFiles whose keys and values are numbers or text."""
 
-    def as_text(records: Iterable[tuple]) -> Iterable[tuple]:
-        for key, value in records:
-            yield None if key is None else str(key), None if value is None else str(value)
+def read_sequence_records(spark: SparkSession, path: str, with_keys: bool = True) -> DataFrame:
+    """``rec_key`` and ``rec_value`` of SequenceFiles that all have the same two types, as text.
 
-    context = spark.sparkContext
-    records = context.sequenceFile(path, minSplits=context.defaultParallelism)
-    schema = "rec_key string, rec_value string"
-    return spark.createDataFrame(records.mapPartitions(as_text), schema, verifySchema=False)
+    Raw bytes are read as UTF-8, and any other type as it prints. Spark's Java API turns the records
+    into rows without passing them through Python, which is many times faster.
+    """
+    apache = spark._jvm.org.apache
+    text = apache.hadoop.io.Text().getClass()
+    as_text = apache.hadoop.mapred.SequenceFileAsTextInputFormat().getClass()
+    splits = spark.sparkContext.defaultParallelism
+    records = spark._jsc.hadoopFile(path, as_text, text, text, splits)
+    encoders = apache.spark.sql.Encoders
+    encoder = encoders.tuple(encoders.bean(text), encoders.bean(text))
+    rows = DataFrame(spark._jsparkSession.createDataset(records.rdd(), encoder).toDF(), spark)
+    key, value = map(_text_sql, rows.columns, _writable_names(spark, path))
+    return rows.selectExpr(f"if({with_keys}, {key}, NULL) AS rec_key", f"{value} AS rec_value")
 
 
 def read_text_records(spark: SparkSession, path: str) -> DataFrame:
@@ -60,16 +75,16 @@ def read_records(
     if isinstance(source, str):
         return read_table(spark, source, "ngram_records").where(F.col("lang").isin(*languages))
     if file_format == "sequence":
-        read = read_sequence_records if with_keys else read_sequence_values
+        read = partial(read_sequence_records, with_keys=with_keys)
     elif file_format == "text":
         read = read_text_records
     else:
         raise ValueError(f"unknown record format {file_format!r}; use one of {FILE_FORMATS}")
     parts = [
-        read(spark, path).select(
+        read(spark, _existing(spark, path, "input")).select(
             F.expr("bigint(NULL) AS record_id"), F.lit(lang).alias("lang"), "*"
         )
-        for lang, path in _existing_paths(spark, source, languages, "input").items()
+        for lang, path in _paths_of(source, languages, "input").items()
     ]
     return reduce(DataFrame.union, parts, literal_table(spark, [], SCHEMAS["ngram_records"]))
 
@@ -79,27 +94,31 @@ def read_stopword_lines(
 ) -> DataFrame:
     """``lang`` and ``line_text`` of the given languages, or of all, from a table or UTF-8 files."""
     if isinstance(source, str):
-        _require_files(spark, source, "stopword table")
-        lines = read_table(spark, source, "stopword_lines").select("lang", "line_text")
+        table = read_table(spark, _existing(spark, source, "stopword table"), "stopword_lines")
+        lines = table.select("lang", "line_text")
         return lines.where(F.col("lang").isin(*languages)) if languages else lines
-    languages = languages or list(source)
     parts = [
-        spark.read.text(path).select(F.lit(lang).alias("lang"), F.expr("value AS line_text"))
-        for lang, path in _existing_paths(spark, source, languages, "stopword file").items()
+        _stopword_file(spark, path).select(F.lit(lang).alias("lang"), F.expr("value AS line_text"))
+        for lang, path in _paths_of(source, languages or list(source), "stopword file").items()
     ]
     return reduce(DataFrame.union, parts)
 
 
-def _existing_paths(
-    spark: SparkSession, paths: Mapping[str, str], languages: Sequence[str], kind: str
-) -> dict[str, str]:
+def _stopword_file(spark: SparkSession, path: str) -> DataFrame:
+    if path.startswith(SPARK_LIST):
+        words = StopWordsRemover.loadDefaultStopWords(path.removeprefix(SPARK_LIST))
+        return literal_table(spark, zip(words), "value string")
+    return spark.read.text(_existing(spark, path, "stopword file"))
+
+
+def _paths_of(paths: Mapping[str, str], languages: Sequence[str], kind: str) -> dict[str, str]:
     for lang in languages:
         if not paths.get(lang):
             raise ValueError(f"no {kind} is set for language {lang!r}")
-        _require_files(spark, paths[lang], kind)
     return {lang: paths[lang] for lang in languages}
 
 
-def _require_files(spark: SparkSession, path: str, kind: str) -> None:
+def _existing(spark: SparkSession, path: str, kind: str) -> str:
     if not FileSystem(spark, path).glob(path):
         raise FileNotFoundError(f"{kind} not found: {path}")
+    return path

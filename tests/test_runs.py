@@ -1,6 +1,7 @@
 """Whole runs and single stages: their files, their failures and their restarts."""
 
 import re
+import shutil
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -23,7 +24,8 @@ from pairstats.plans.stage_jobs import (
     run_scores,
     run_top_pairs,
 )
-from pairstats.sources.raw_records import read_records
+from pairstats.sources.filesystem import FileSystem
+from pairstats.sources.raw_records import read_records, read_sequence_records, read_stopword_lines
 from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.stage_files import DEFAULT_RUN_ID
 from pairstats.sources.tables import SCHEMAS, literal_table
@@ -121,6 +123,48 @@ def test_a_failed_run_goes_on_from_its_finished_stages(spark, counting, tmp_path
         assert report["rows_kept"] == sum(row[0] == lang for row in KEPT)
 
 
+def test_a_stop_before_the_report_or_during_a_move_loses_nothing(
+    spark, counting, tmp_path, monkeypatch
+):
+    base = tmp_path / "base"
+    settings = RunSettings(replace(counting, languages=("en",)), str(base), "run1")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr("pairstats.plans.full_run.run_counters", fail)
+        run_all_stages(spark, settings)
+    assert not list(base.rglob("_SUCCESS"))
+
+    def move_in_part(files, source, target):
+        shutil.copytree(source, target, ignore=shutil.ignore_patterns("*.parquet"))
+        fail()
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(FileSystem, "move", move_in_part)
+        run_all_stages(spark, settings)
+    assert not list(base.rglob("_SUCCESS"))
+
+    english = [entry for entry in top_lists(KEPT) if entry[0] == "en"]
+    assert_same_rows(run_all_stages(spark, settings), english)
+    assert read_report(base / "en" / "run1" / "counts" / REPORT_NAME)["rows_unparsed"] == 1
+    assert len(list(base.glob("en/run1/_unfinished-counts-*"))) == 1
+
+
+def test_a_restart_with_other_settings_is_refused(spark, counting, tmp_path, monkeypatch):
+    settings = RunSettings(counting, str(tmp_path / "base"), "run1")
+    monkeypatch.setattr("pairstats.plans.resume.join_first_word", fail)
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            run_all_stages(spark, settings)
+    with pytest.raises(ValueError, match="other settings: k"):
+        run_all_stages(spark, replace(settings, k=5))
+    with pytest.raises(ValueError, match="other settings: k"):
+        resume_runs(spark, settings.output_base, k=5)
+    with pytest.raises(ValueError, match="other settings: include_key"):
+        run_all_stages(spark, replace(settings, counting=replace(counting, include_key=True)))
+    write_lines(Path(counting.stopwords["en"]), ["coffee"])
+    with pytest.raises(ValueError, match="other settings: stopwords"):
+        run_all_stages(spark, settings)
+
+
 def test_one_language_leaves_the_others_alone_and_can_be_resumed(
     spark, counting, tmp_path, monkeypatch
 ):
@@ -145,7 +189,7 @@ def test_resuming_writes_only_missing_stages_and_only_once(spark, tmp_path):
 
     left = {
         "counts": lines(("a", "en\t1990\tN\t100"), ("../b", "en\t1990\tC12\tx\ty\t1")),
-        "join2": lines(("a", "en\t1990\tx\ty\t5\t10\t10")),
+        "join2": lines(("a", "en\t1990\tx\ty\t5\t10\t10"), ("a", "en\t1980\tx\ty\t1\t1\t1")),
         "scores": lines(("../b", "\t1990\tx\ty\t2.5"), ("c", "cut short")),
     }
     expected = [
@@ -156,6 +200,8 @@ def test_resuming_writes_only_missing_stages_and_only_once(spark, tmp_path):
     assert_same_rows(resume_runs(spark, str(base), left), expected)
     assert {path.name for path in (base / "en" / "a").iterdir()} == {"scores", "top", "result"}
     assert list(tmp_path.iterdir()) == [base]
+    report = read_report(base / "en" / "a" / "scores" / REPORT_NAME)
+    assert report == {"n_loaded": 1, "pairs_with_n": 1, "pairs_missing_n": 1}
     written = snapshot(base)
     assert_same_rows(resume_runs(spark, str(base), left), expected)
     assert snapshot(base) == written
@@ -275,3 +321,17 @@ def test_sequence_files_with_numeric_and_text_keys_are_ingested(spark, tmp_path,
     assert_same_rows(table, [(*key, sums[key], copies[key]) for key in sums])
     assert (tmp_path / "table" / "lang=he" / "decade=1990").is_dir()
     assert read_report(tmp_path / "table" / REPORT_NAME)["rows_unparsed"] == 2
+
+
+@pytest.mark.parametrize(
+    ("record", "expected"),
+    [((None, "é b\t1999".encode()), (None, "é b\t1999")), ((b"a b", 1999), ("a b", "1999"))],
+)
+def test_sequence_files_of_bytes_and_numbers_are_read_as_text(spark, tmp_path, record, expected):
+    spark.sparkContext.parallelize([record], 1).saveAsSequenceFile(str(tmp_path / "in"))
+    records = read_sequence_records(spark, str(tmp_path / "in"))
+    assert records.collect() == [expected]
+
+
+def test_sparks_own_stopword_list_can_be_named(spark):
+    assert ("en", "the") in read_stopword_lines(spark, {"en": "spark:english"}).collect()
