@@ -29,12 +29,12 @@ def rank_counts(pairs: DataFrame, group: Sequence[str], k: int = LIST_LENGTH) ->
     sizes = GroupSizes.measure(pairs, group)
     is_large = sizes.largest > _SLICES_WORTH_PRUNING * rows_per_slice(pairs.sparkSession)
     if is_large and sizes.are_few:
-        return top_pairs(_contenders(pairs, list(group), k), group, k)
+        return top_pairs(contenders(pairs, list(group), k), group, k)
     return top_pairs(score_pairs(pairs, group, sizes), group, k)
 
 
-def _contenders(pairs: DataFrame, group: list[str], k: int) -> DataFrame:
-    """The scored pairs that reach their group's bar, for groups that were measured to be few."""
+def contenders(pairs: DataFrame, group: list[str], k: int) -> DataFrame:
+    """The scored pairs that reach their group's bar, for groups that are known to be few."""
     words = materialize(word_totals(pairs, group).select(*group, "word", "c1", "c2"))
     floors = F.broadcast(materialize(_frequency_floors(pairs, group, k)))
     seeds = _scored(

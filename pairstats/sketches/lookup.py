@@ -1,8 +1,8 @@
 """How often any pair occurs, from a Count-Min sketch (Cormode and Muthukrishnan 2005).
 
-The sketch is a table of at most ``DEPTH`` x ``WIDTH`` counters per language; counters that are zero
-are left out. An estimate is never too low. The chance that it is too high by more than the share e
-of the language's total is at most (e * WIDTH) ** -DEPTH: under 0.1% for e = 0.00001.
+The sketch has ``DEPTH`` x ``WIDTH`` counters for every language and any corpus, stored in blocks of
+equal length. An estimate is never too low. The chance that it is too high by more than the share
+e of the language's total is at most (e * WIDTH) ** -DEPTH: under 0.1% for e = 0.00001.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from pairstats.sources.tables import store_table
 DEPTH = 3
 WIDTH_BITS = 20
 WIDTH = 1 << WIDTH_BITS
+BLOCK = 256
 
 
 def _with_counters(pairs: DataFrame) -> DataFrame:
@@ -27,20 +28,35 @@ def _with_counters(pairs: DataFrame) -> DataFrame:
         for line in range(DEPTH)
     )
     hashed = pairs.selectExpr("*", "xxhash64(w1, w2) AS digest")
-    return hashed.selectExpr(*pairs.columns, f"explode(array({counters})) AS counter")
+    return hashed.selectExpr("*", f"explode(array({counters})) AS counter").selectExpr(
+        *pairs.columns, f"int(counter DIV {BLOCK}) AS block", f"counter % {BLOCK} AS place"
+    )
 
 
 def build_sketch(kept_rows: DataFrame) -> DataFrame:
-    """``lang``, ``counter`` and ``weight``. Sketches of several corpora combine by adding."""
-    return aggregate(_with_counters(kept_rows), ["lang", "counter"], "sum(occurrences) AS weight")
+    """``lang``, ``block`` and its ``weights``. Sketches of several corpora combine by adding."""
+    # A zero at the end of every block makes each of them exist, at its full length.
+    block_ends = aggregate(kept_rows, BY_LANG, "0L AS occurrences").selectExpr(
+        "*", f"explode(sequence(0, {DEPTH * WIDTH // BLOCK - 1})) AS block", f"{BLOCK - 1} AS place"
+    )
+    added = block_ends.union(_with_counters(kept_rows).select(block_ends.columns))
+    counters = aggregate(added, ["lang", "block", "place"], "sum(occurrences) AS weight")
+    used = "sort_array(collect_list(struct(place, weight))) AS used"
+    zeros = "array_repeat(0L, counter.place - ifnull(get(used, i - 1).place + 1, 0))"
+    weights = f"flatten(transform(used, (counter, i) -> concat({zeros}, array(counter.weight))))"
+    blocks = aggregate(counters, ["lang", "block"], used)
+    return blocks.selectExpr("lang", "block", f"{weights} AS weights")
 
 
 def estimate_counts(sketch: DataFrame, asked: DataFrame) -> DataFrame:
     """For each distinct pair asked for, its ``count_estimate`` and its language's exact ``n``."""
     keys = [*BY_LANG, *PAIR]
-    found = _with_counters(asked.select(*keys).distinct()).join(sketch, ["lang", "counter"], "left")
-    estimates = aggregate(found, keys, "min(ifnull(weight, 0)) AS count_estimate")
-    totals = aggregate(sketch.where(f"counter < {WIDTH}"), BY_LANG, "sum(weight) AS n")
+    wanted = _with_counters(asked.select(*keys).distinct())
+    # Zeros compress so well that Spark would take the sketch for small enough to broadcast.
+    found = wanted.join(sketch.hint("merge"), ["lang", "block"], "left")
+    estimates = aggregate(found, keys, "min(ifnull(weights[place], 0)) AS count_estimate")
+    total = "sum(aggregate(weights, 0L, (sum, weight) -> sum + weight)) AS n"
+    totals = aggregate(sketch.where(f"block < {WIDTH // BLOCK}"), BY_LANG, total)
     return join_summary(estimates, totals, BY_LANG, "left").fillna(0, "n")
 
 

@@ -1,26 +1,17 @@
-"""Quick looks at the scores: their distribution, and the top lists at a stated accuracy."""
+"""Quick looks at the scores: their distribution, and the top lists without scoring every pair."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.functions.association import log_likelihood
-from pairstats.functions.periods import in_decades
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
-from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
-from pairstats.operators.scoring import GroupSizes
-from pairstats.operators.skew import join_summary
-from pairstats.operators.top_lists import rank_counts
+from pairstats.operators.ranking import LIST_LENGTH, top_pairs
+from pairstats.operators.top_lists import contenders
 from pairstats.sources.scratch import materialize
 
-# The upper end bounds what a preview broadcasts.
-_WORDS_PER_SIDE = (900, 5000)
-
 
 def score_quantiles(
     scored: DataFrame, per_mille: Sequence[int] = (500, 900, 990, 999), accuracy: int = 10_000
@@ -38,60 +29,17 @@ def score_quantiles(
     return exploded.selectExpr(*BY_DECADE, f"{levels}[place] AS per_mille", "pairs", "llr_estimate")
 
 
-def preview_top_pairs(
-    kept_rows: DataFrame,
-    k: int = LIST_LENGTH,
-    words_per_side: int | None = None,
-    assured_share: float = 0.9,
-    tolerance: float = 0.05,
-) -> DataFrame:
-    """Top lists of which ``assured_share`` scores within ``tolerance`` of the true k-th, or above.
+def preview_top_pairs(kept_rows: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """The top lists from one count of the rows, scoring only pairs that a bound cannot rule out.
 
-    Only the pairs of each decade's most frequent words are counted, so neither the long tail of
-    pairs nor the joins with word totals are shuffled. Scores are exact. A pair scores highest when
-    its words occur only together, so the most frequent word left out caps the score of every pair
-    left out. A decade for which this cap does not prove the accuracy is scored in full.
+    Unlike the full job, it neither shuffles the pairs again nor stores their scores. The bound is
+    exact, so the lists and their scores are too.
     """
-    frequent, decades = _frequent_words(kept_rows, words_per_side)
-    rows = kept_rows
-    for side, (word, total) in enumerate((("w1", "c1"), ("w2", "c2"))):
-        # At most words_per_side words per language and decade.
-        words = frequent.where(f"side = {side}").select(*BY_DECADE, "word", "total")
-        rows = rows.join(F.broadcast(words.toDF(*BY_DECADE, word, total)), [*BY_DECADE, word])
-    pairs = count_pairs(rows, BY_DECADE, "max(c1) AS c1", "max(c2) AS c2")
-    scored = join_summary(pairs, decades, BY_DECADE).withColumn("llr", log_likelihood())
-    lists = materialize(top_pairs(scored, BY_DECADE, k))
-
-    assured = f"count_if(llr >= {1 - tolerance}D * cap) >= {math.ceil(assured_share * k)}"
-    proofs = aggregate(lists, BY_DECADE, f"count(*) = {k} AND {assured} AS proven")
-    checked = decades.join(proofs, list(BY_DECADE), "left")
-    unproven = checked.where("cap IS NOT NULL AND proven IS NOT TRUE").select(*BY_DECADE).collect()
-    if unproven:
-        redo = in_decades(unproven)
-        all_pairs = materialize(count_pairs(kept_rows.where(redo), BY_DECADE))
-        lists = lists.where(~redo).drop("cap").unionByName(rank_counts(all_pairs, BY_DECADE, k))
+    pairs = materialize(count_pairs(kept_rows, BY_DECADE))
+    lists = top_pairs(contenders(pairs, list(BY_DECADE), k), BY_DECADE, k)
     return lists.selectExpr(*BY_DECADE, *PAIR, "llr AS llr_estimate")
 
 
-def _frequent_words(kept_rows: DataFrame, count: int | None) -> tuple[DataFrame, DataFrame]:
-    """The most frequent words per decade and side, and each decade's ``n`` and ``cap``.
-
-    By default they are a tenth of the largest vocabulary, within ``_WORDS_PER_SIDE``.
-    """
-    sides = [*BY_DECADE, "side"]
-    uses = kept_rows.selectExpr("*", "posexplode(array(w1, w2)) AS (side, word)")
-    words = materialize(aggregate(uses, [*sides, "word"], "sum(occurrences) AS total"))
-    if count is None:
-        fewest, most = _WORDS_PER_SIDE
-        count = min(most, max(fewest, GroupSizes.measure(words, sides).largest // 10))
-    ranked = materialize(top_k(words, sides, [F.desc("total"), "word"], count + 1))
-    totals = aggregate(words.where("side = 0"), BY_DECADE, "sum(total) AS n")
-    left_out = aggregate(ranked.where(f"rank > {count}"), BY_DECADE, "max(total) AS next")
-    cap = F.when(F.col("next").isNotNull(), log_likelihood("next", "next", "next"))
-    decades = totals.join(left_out, list(BY_DECADE), "left").withColumn("cap", cap).drop("next")
-    return ranked.where(f"rank <= {count}"), decades
-
-
 @query
 def approx_llr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distribution of each decade's scores, to choose a cut-off."""
@@ -100,5 +48,5 @@ def approx_llr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def approx_top_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the top lists that shuffles less than the full job, with a proven accuracy."""
+    """A preview of the top lists that scores only the pairs that could be listed."""
     return preview_top_pairs(Corpus(spark, data_dir).kept_rows())

@@ -1,6 +1,7 @@
 """Every estimate keeps its stated error."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,14 +10,14 @@ import pytest
 from pairstats.operators.counts import BY_DECADE, count_pairs
 from pairstats.operators.scoring import score_pairs
 from pairstats.sketches.frequent import frequent_pairs
-from pairstats.sketches.lookup import build_sketch, estimate_counts
+from pairstats.sketches.lookup import DEPTH, WIDTH, build_sketch, estimate_counts
 from pairstats.sketches.previews import preview_top_pairs, score_quantiles
 from pairstats.sketches.vocabulary import estimate_sizes, sketch_decades
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import literal_table
-from tests.brute_force import decade_counts, scores_of
+from tests.brute_force import decade_counts, scores_of, top_lists
 from tests.odd_data import random_rows
-from tests.support import kept_table, session_settings
+from tests.support import assert_same_rows, kept_table, physical_plan, session_settings
 
 ROWS = [*random_rows(6, 6000, vocabulary=300), ("he", "big", "pair", 1985, 5 * 10**9)]
 DECADE_COUNTS = decade_counts(ROWS)
@@ -73,6 +74,12 @@ def test_pair_lookup_is_never_low_and_rarely_high(spark, kept):
     assert np.mean([row[3] - counts[row[:3]] <= 1e-5 * row.n for row in answers]) >= 0.99
 
 
+def test_the_sketch_has_the_same_size_for_any_corpus(spark, kept):
+    for rows in (kept, kept_table(spark, ROWS[:1])):
+        sizes = build_sketch(rows).selectExpr("lang", "size(weights) AS n").groupBy("lang").sum("n")
+        assert {size for _, size in sizes.collect()} == {DEPTH * WIDTH}
+
+
 def test_score_quantiles_lie_at_their_ranks(kept):
     rows = score_quantiles(score_pairs(count_pairs(kept, BY_DECADE), BY_DECADE)).collect()
     assert len(rows) == 4 * len(DECADE_COUNTS)
@@ -84,14 +91,7 @@ def test_score_quantiles_lie_at_their_ranks(kept):
         assert scores[low - 1] - 1e-5 <= estimate <= scores[high - 1] + 1e-5
 
 
-@pytest.mark.parametrize("words_per_side", [2, 60])
-def test_the_preview_keeps_its_accuracy_however_few_words_it_takes(kept, words_per_side):
-    rows = preview_top_pairs(kept, k=10, words_per_side=words_per_side).collect()
-    for group, counts in DECADE_COUNTS.items():
-        scores = scores_of(counts)
-        listed = {row[2:4]: row.llr_estimate for row in rows if row[:2] == group}
-        assert len(listed) == min(10, len(scores))
-        assert listed == pytest.approx({pair: scores[pair] for pair in listed}, abs=1e-4)
-        if len(scores) > 10:
-            bar = 0.95 * sorted(scores.values())[-10]
-            assert sum(scores[pair] >= bar for pair in listed) >= 9
+def test_the_preview_is_exact_and_shuffles_no_pair_but_the_listed(kept):
+    preview = preview_top_pairs(kept, k=10)
+    assert len(re.findall(r"\) Exchange", physical_plan(preview))) == 1
+    assert_same_rows(preview, [(*entry[:2], *entry[3:]) for entry in top_lists(ROWS, 10)])
