@@ -1,20 +1,21 @@
 """Parquet tables that take one batch at a time, exactly once.
 
-Each batch adds one new folder, which appears only when it is complete and is never changed. The
+Each batch adds one new folder, which appears only when it is complete and is not added to. The
 folder names are the record of applied batches, so data and record cannot disagree: a stopped write
 leaves the previous state readable, and a batch that is offered again is skipped. A table has one
-writer at a time.
+writer at a time, which empties the folders that it wrote once two complete ones supersede them.
 """
 
 import re
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairstats.operators.screening import screen
 from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.tables import literal_table, write_table
 
@@ -27,6 +28,14 @@ class Commit(NamedTuple):
     folder: str
 
 
+def _current_start(commits: list[Commit]) -> int:
+    return max((place for place, commit in enumerate(commits) if commit.is_complete), default=0)
+
+
+def _current_folders(commits: list[Commit]) -> list[str]:
+    return [commit.folder for commit in commits[_current_start(commits) :]]
+
+
 class BatchTable:
     """A table to which each batch appends rows, or whose rows it replaces."""
 
@@ -38,6 +47,7 @@ class BatchTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self._files = FileSystem(spark, path)
+        self._own_commits: dict[int, Callable[[], None]] = {}
 
     def commits(self) -> list[Commit]:
         """The applied batches, oldest first."""
@@ -51,30 +61,34 @@ class BatchTable:
 
     def append(self, batch: int, rows: DataFrame) -> None:
         """Add the rows, unless the batch has been applied."""
-        self._commit(batch, rows, "")
+        self._commit(self.commits(), batch, rows, is_complete=False)
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Make the rows the whole table, unless the batch has been applied."""
-        self._commit(batch, rows, "-complete")
+        self._commit(self.commits(), batch, rows, is_complete=True)
 
     def read(self) -> DataFrame:
-        """The table as it is now. Later batches do not change the returned DataFrame."""
-        return self._read([commit.folder for commit in self._current()])
-
-    def _commit(self, batch: int, rows: DataFrame, suffix: str) -> None:
-        commits = self.commits()
-        if all(commit.batch != batch for commit in commits):
-            folder = f"{self.path}/{len(commits):09d}-batch{batch}{suffix}"
-            write_table(rows.selectExpr(*self.columns), folder, self.partition_by)
+        """The table as it is now. It can be read until two more complete commits have been made."""
+        return self._read(_current_folders(self.commits()))
 
-    def _current(self) -> list[Commit]:
-        commits = self.commits()
-        start = max((place for place, c in enumerate(commits) if c.is_complete), default=0)
-        return commits[start:]
+    def _commit(
+        self, commits: list[Commit], batch: int, rows: DataFrame, is_complete: bool
+    ) -> None:
+        if any(commit.batch == batch for commit in commits):
+            return
+        folder = f"{self.path}/{len(commits):09d}-batch{batch}{'-complete' * is_complete}"
+        write = partial(write_table, rows.selectExpr(*self.columns), partition_by=self.partition_by)
+        self._own_commits[len(commits)] = self._files.fill_new_folder(folder, write)
+        if is_complete:
+            for place in [place for place in self._own_commits if place < _current_start(commits)]:
+                self._own_commits.pop(place)()
 
     def _read(self, folders: list[str], **options: str) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], self.schema)
+        if self.partition_by and not options:
+            parts = (self._read([folder], basePath=folder) for folder in folders)
+            return reduce(DataFrame.union, parts)
         reader = self.spark.read.schema(self.schema).options(**options)
         return reader.parquet(*folders).selectExpr(*self.columns)
 
@@ -90,31 +104,46 @@ class CountTable(BatchTable):
 
     MAX_WAITING = 30
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Mapping[str, str],
+        partition_by: Sequence[str] = (),
+    ):
         super().__init__(spark, path, schema)
         self.combine = combine
+        self.partition_by = partition_by
+        self.keys = [name for name in self.columns if name not in combine]
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         """Insert new keys and combine known ones, unless the batch has been applied."""
-        if self.has(batch):
-            return
-        table_bytes, *waiting = [self._files.size(c.folder) for c in self._current()] or [0]
-        if waiting and (sum(waiting) >= table_bytes or len(waiting) >= self.MAX_WAITING):
-            everything = super().read().union(rows.selectExpr(*self.columns))
-            self.replace(batch, self._combined(everything))
-        else:
-            self.append(batch, self._combined(rows))
-
-    def read(self) -> DataFrame:
-        """The table as it is now, with one row per key."""
-        folders = [commit.folder for commit in self._current()]
+        commits = self.commits()
+        folders = _current_folders(commits)
+        table_bytes, *waiting = list(map(self._files.size, folders)) or [0]
+        is_due = bool(waiting) and (sum(waiting) >= table_bytes or len(waiting) >= self.MAX_WAITING)
+        if is_due:
+            rows = self._read(folders).union(rows.selectExpr(*self.columns))
+        self._commit(commits, batch, self._combined(rows), is_due)
+
+    def read(self, where: Column | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, with one row per key.
+
+        ``where`` is a condition on keys; on those that partition the table, it saves opening files.
+        With ``near``, most rows whose keys that table lacks are dropped before any shuffle.
+        """
+        folders = _current_folders(self.commits())
         stored = self._read(folders)
+        if where is not None:
+            stored = stored.where(where)
+        if near:
+            _, stored = screen(stored, near, self.keys)
         return self._combined(stored) if len(folders) > 1 else stored
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        keys = [name for name in self.columns if name not in self.combine]
         values = [F.expr(f"{how}({name}) AS {name}") for name, how in self.combine.items()]
-        return rows.groupBy(*keys).agg(*values).selectExpr(*self.columns)
+        return rows.groupBy(*self.keys).agg(*values).selectExpr(*self.columns)
 
 
 class DecadeTable(BatchTable):

@@ -62,7 +62,7 @@ class LiveTopLists(FeedJob):
     ):
         super().__init__(spark, folder, stopwords)
         self.k = k
-        self.counts = CountTable(spark, f"{folder}/counts", PAIR_COUNTS, {"c12": "sum"})
+        self.counts = CountTable(spark, f"{folder}/counts", PAIR_COUNTS, {"c12": "sum"}, BY_DECADE)
         self.lists = BatchTable(
             spark,
             f"{folder}/lists",
@@ -78,7 +78,7 @@ class LiveTopLists(FeedJob):
         if self.lists.has(batch_id):
             return
         touched = in_decades(kept.select(*BY_DECADE).distinct().collect())
-        pairs = materialize(self.counts.read().where(touched))
+        pairs = materialize(self.counts.read(touched))
         redone = rank_counts(pairs, BY_DECADE, self.k).selectExpr(*self.lists.columns)
         self.lists.replace(batch_id, redone.union(self.lists.read().where(~touched)))
 
@@ -89,7 +89,8 @@ class LiveTopLists(FeedJob):
 class DeduplicatedCounts(FeedJob):
     """Counts only the first copy of each ``row_id``, however late the others come.
 
-    Seen ids are kept as one bit each, in blocks of 64, so consecutive ids take little room.
+    Seen ids are kept as one bit each, in blocks of 64, so consecutive ids take little room. Ranges
+    of 67 million ids take turns in 256 partitions, of which a batch opens only those it touches.
     """
 
     needs_whole_deliveries = True
@@ -102,26 +103,27 @@ class DeduplicatedCounts(FeedJob):
             f"{PAIR_COUNTS}, rows_counted bigint",
             {"c12": "sum", "rows_counted": "sum"},
         )
-        self.seen = CountTable(
-            spark, f"{folder}/seen", "block bigint, bits bigint", {"bits": "bit_or"}
-        )
+        seen = "part int, block bigint, bits bigint"
+        self.seen = CountTable(spark, f"{folder}/seen", seen, {"bits": "bit_or"}, ["part"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         content = "struct(lang, w1, w2, pub_year, occurrences) AS content"
-        return arrivals.selectExpr("row_id", "batch_no", content)
+        part = "int(shiftright(row_id, 26) & 255) AS part"
+        block = "shiftright(row_id, 6) AS block"
+        return arrivals.selectExpr(part, block, "row_id", "batch_no", content)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        first_copies = aggregate(rows, ["row_id"], "min_by(content, batch_no) AS content")
-        located = first_copies.selectExpr(
-            "content.*", "shiftright(row_id, 6) AS block", "shiftleft(1L, int(row_id & 63)) AS bit"
-        )
-        new_rows = materialize(
-            located.join(self.seen.read(), "block", "left").where("(ifnull(bits, 0) & bit) = 0")
-        )
+        keys = self.seen.keys
+        parts = [row.part for row in rows.select("part").distinct().collect()]
+        seen = self.seen.read(F.col("part").isin(parts), near=rows)
+        first_copies = aggregate(rows, ["row_id", *keys], "min_by(content, batch_no) AS content")
+        bit = "shiftleft(1L, int(row_id & 63)) AS bit"
+        located = first_copies.selectExpr("content.*", *keys, bit)
+        new_rows = materialize(located.join(seen, keys, "left").where("ifnull(bits, 0) & bit = 0"))
         kept = self.stopwords.drop(valid_rows(new_rows))
         counted = kept.selectExpr("*", "occurrences AS c12", "1L AS rows_counted")
         self.counts.merge(batch_id, counted)
-        self.seen.merge(batch_id, new_rows.selectExpr("block", "bit AS bits"))
+        self.seen.merge(batch_id, new_rows.selectExpr(*keys, "bit AS bits"))
 
     def result(self) -> DataFrame:
         return self.counts.read()

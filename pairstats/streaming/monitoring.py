@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
+from pairstats.functions.periods import in_decades
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
 from pairstats.operators.records import IS_VALID, parse, valid_rows
+from pairstats.operators.screening import screen
+from pairstats.operators.skew import lookup
 from pairstats.operators.stopwords import HAS_STOPWORD, Stopwords
 from pairstats.sources.batch_tables import BatchTable, CountTable
+from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.scratch import materialize, output_path
-from pairstats.sources.tables import PAIR_COUNTS, SCHEMAS
+from pairstats.sources.tables import PAIR_COUNTS, SCHEMAS, write_table
 from pairstats.streaming.feed import FeedJob
 
 
@@ -47,13 +51,18 @@ class DailyIntake(FeedJob):
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self.deliveries.merge(batch_id, rows.selectExpr("batch_no", "counted_at AS newest"))
+        first, last = rows.selectExpr("min(batch_no) AS a", "max(batch_no) AS b").fillna(0).first()
+        # All deliveries before those of this micro-batch count as one, so the window stays short.
+        recent = self.deliveries.read(F.col("batch_no") <= last).selectExpr(
+            f"int(greatest(batch_no, {first - 1})) AS batch_no", "newest"
+        )
         earlier = "ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        # One row per delivery, so it can be ordered in one task and broadcast.
-        cutoffs = self.deliveries.read().selectExpr(
+        cutoffs = aggregate(recent, ["batch_no"], "max(newest) AS newest").selectExpr(
             "batch_no", f"max(newest) OVER ({earlier}) - INTERVAL {self.late_hours} HOURS AS cutoff"
         )
         reason = "if(counted_at IS NULL, 'no_time', if(counted_at < cutoff, 'late', NULL))"
-        timed = rows.join(F.broadcast(cutoffs), "batch_no").selectExpr("*", f"{reason} AS reason")
+        timed = lookup(rows, materialize(cutoffs), ["batch_no"])
+        timed = timed.withColumn("reason", F.expr(reason))
         self.set_aside.append(batch_id, timed.where("reason IS NOT NULL"))
 
         row_class = f"""CASE
@@ -73,11 +82,17 @@ class DailyIntake(FeedJob):
 
 
 class NewPairs(FeedJob):
-    """Collects the pairs of the feed that are not among the ``known`` rows of an older corpus."""
+    """Collects the pairs of the feed that are not among the ``known`` rows of an older corpus.
+
+    The known pairs are stored with the job when it first starts, and later starts use that table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, stopwords: Stopwords, known: DataFrame):
         super().__init__(spark, folder, stopwords)
-        self.known = materialize(known.select("lang", *PAIR).distinct())
+        known, path = known.select("lang", *PAIR), f"{folder}/known"
+        if not FileSystem(spark, path).exists(path):
+            write_table(known.distinct(), path)
+        self.known = spark.read.schema(known.schema).parquet(path)
         self.pairs = CountTable(
             spark,
             f"{folder}/new_pairs",
@@ -98,7 +113,8 @@ class NewPairs(FeedJob):
             "min(pub_year) AS first_year",
             "sum(occurrences) AS occurrences",
         )
-        self.pairs.merge(batch_id, arrived.join(self.known, keys, "left_anti"))
+        _, known = screen(self.known, rows, keys)
+        self.pairs.merge(batch_id, arrived.join(known, keys, "left_anti"))
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -112,7 +128,7 @@ class SupportAlerts(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, stopwords: Stopwords, support: int = 100):
         super().__init__(spark, folder, stopwords)
         self.support = support
-        self.counts = CountTable(spark, f"{folder}/counts", PAIR_COUNTS, {"c12": "sum"})
+        self.counts = CountTable(spark, f"{folder}/counts", PAIR_COUNTS, {"c12": "sum"}, BY_DECADE)
         self.alerts = BatchTable(
             spark,
             f"{folder}/alerts",
@@ -126,7 +142,8 @@ class SupportAlerts(FeedJob):
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         keys = [*PAIR, *BY_DECADE]
         added = materialize(count_pairs(self.stopwords.drop(rows), [*BY_DECADE, "batch_no"]))
-        before = self.counts.read().withColumnRenamed("c12", "before")
+        touched = in_decades(added.select(*BY_DECADE).distinct().collect())
+        before = self.counts.read(touched, near=added).withColumnRenamed("c12", "before")
         since = f"sum(c12) OVER (PARTITION BY {', '.join(keys)} ORDER BY batch_no)"
         running = added.join(before, keys, "left").selectExpr(
             *keys, "c12", "batch_no AS alert_batch", f"ifnull(before, 0) + {since} AS c12_at_alert"

@@ -9,13 +9,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pairstats.plans.incremental import PublishedLists
-from pairstats.sources.batch_tables import CountTable
+from pairstats.sources.batch_tables import BatchTable, CountTable
 from pairstats.sources.filesystem import FileSystem
 from pairstats.streaming.counting import DeduplicatedCounts, LiveTopLists, RecordIntake
 from pairstats.streaming.monitoring import DailyIntake, NewPairs, SupportAlerts
 from tests.brute_force import decade_counts, top_lists
 from tests.odd_data import random_rows
-from tests.support import assert_same_rows, kept_table, snapshot, stopwords_of, write_parquet
+from tests.support import (
+    assert_same_rows,
+    kept_table,
+    shuffled_rows,
+    snapshot,
+    stopwords_of,
+    write_parquet,
+)
 
 ROWS = random_rows(2, 240, vocabulary=5)
 
@@ -58,6 +65,16 @@ def test_count_table_merges_each_batch_once_and_compacts(spark, tmp_path, stop_b
     assert any(commit.is_complete for commit in open_table().commits())
 
 
+def test_a_writer_frees_its_own_superseded_commits_but_remembers_their_batches(spark, tmp_path):
+    BatchTable(spark, str(tmp_path), "id bigint").append(0, spark.range(1))
+    table = BatchTable(spark, str(tmp_path), "id bigint")
+    for batch in (1, 2, 3, 4, 1):
+        table.replace(batch, spark.range(batch))
+    filled = [any(folder.glob("*.parquet")) for folder in sorted(tmp_path.iterdir())]
+    assert filled == [True, False, False, True, True]
+    assert table.read().count() == 4
+
+
 def test_a_refresh_rewrites_only_touched_decades_and_survives_a_stop(spark, tmp_path, stop_before):
     published = PublishedLists(spark, str(tmp_path), k=5)
     published.refresh(1, kept_table(spark, ROWS))
@@ -156,6 +173,22 @@ def test_new_pairs_are_inserted_and_updated(spark, stream):
     assert_same_rows(job.result(), [("en", "a", "b", 2, 1995, 6)])
 
 
+@pytest.mark.parametrize("job_class", [SupportAlerts, DeduplicatedCounts, NewPairs, LiveTopLists])
+def test_a_small_batch_does_not_shuffle_the_history(spark, tmp_path, job_class):
+    history = [(64 * n, "en", f"w{n}", "b", 1985, 1, 1, 1, 1, None) for n in range(5000)]
+    known = [kept_table(spark, [row[1:6] for row in history])] if job_class is NewPairs else []
+    year = 1995 if job_class is LiveTopLists else 1985
+
+    def deliver(number, rows):
+        write_parquet(tmp_path / "in" / f"{number}.parquet", "pair_years", rows)
+        make_job = partial(job_class, spark, str(tmp_path / "job"), stopwords_of(spark), *known)
+        return shuffled_rows(spark, lambda: make_job().catch_up(str(tmp_path / "in")))
+
+    assert deliver(1, history) >= len(history)
+    for number in (2, 3):
+        assert deliver(number, [(number, "en", "w7", "b", year, 1, 1, 1, number, None)]) < 100
+
+
 def test_each_alert_is_stored_exactly_once(stream):
     deliveries = [
         [feed_row(1, 1, count=99), feed_row(2, 1, "c", 100), feed_row(3, 1, "the", 500)],
