@@ -9,7 +9,8 @@ from pairstats.functions.text import letter_tokens
 from pairstats.operators.columns import aggregate, with_fields
 from pairstats.operators.counts import BY_LANG, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_k
-from pairstats.operators.skew import spread_out
+from pairstats.operators.scoring import score_pairs, strong_pairs
+from pairstats.operators.skew import lookup, spread_out
 from pairstats.operators.stopwords import Stopwords
 from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
@@ -58,24 +59,66 @@ def rank_nearby_words(tokenized: DataFrame, reach: int = 1, k: int = LIST_LENGTH
     return ranked.selectExpr("lang", "rank", *PAIR, "c12", "mean_distance", "llr")
 
 
-def _uses_of(listed: DataFrame, tokenized: DataFrame) -> DataFrame:
-    """The places at which the listed pairs, at most k per language, stand side by side."""
-    return token_pairs(tokenized).join(F.broadcast(listed), [*BY_LANG, *PAIR])
+def count_adjacent_words(tokenized: DataFrame) -> DataFrame:
+    """A stored table of each adjacent pair without a stopword, with its ``c12`` and ``docs``.
+
+    Sorting a document's pairs shows the first use of each, so no shuffle has to keep them apart.
+    """
+    pairs = "arrays_zip(tokens, slice(tokens, 2, size(tokens)))"
+    named = f"CAST({pairs} AS array<struct<w1: string, w2: string>>)"
+    uses = (
+        with_fields(tokenized, F.expr(f"struct(sort_array({named}) AS pairs)"))
+        .selectExpr("lang", "pairs", "posexplode(pairs) AS (at, pair)")
+        .selectExpr("lang", "pair.*", "NOT pair <=> get(pairs, at - 1) AS is_first")
+    )
+    kept = commonest_words(tokenized).drop(uses.where("w2 IS NOT NULL"))
+    measures = ("count(*) AS c12", "count_if(is_first) AS docs")
+    return materialize(aggregate(kept, [*BY_LANG, *PAIR], *measures))
 
 
 def rank_adjacent_words(tokenized: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each language's best adjacent pairs. Documents are counted only for the listed pairs."""
-    uses = _uses_of(rank_nearby_words(tokenized, k=k), tokenized)
-    entry = ["lang", "rank", *PAIR, "c12"]
-    counted = aggregate(uses, [*entry, "llr"], "count(DISTINCT doc_id) AS docs")
-    return counted.selectExpr(*entry, "docs", "llr")
+    """Each language's best adjacent pairs, with the number of documents that hold them."""
+    ranked = rank_counts(count_adjacent_words(tokenized), BY_LANG, k)
+    return ranked.selectExpr("lang", "rank", *PAIR, "c12", "docs", "llr")
+
+
+def mark_phrases(tokenized: DataFrame, min_count: int = 5) -> DataFrame:
+    """Each document's tokens as ``marked_text``, with ``_`` between the two words of a phrase.
+
+    A phrase is a strong pair of the document's language that occurs ``min_count`` times. Joins are
+    made from the left, and no token is in two: of overlapping phrases, every other one is joined.
+    """
+    keys = [*BY_LANG, *PAIR]
+    scored = score_pairs(count_adjacent_words(tokenized), BY_LANG)
+    phrases = materialize(strong_pairs(scored).where(f"c12 >= {min_count}").select(keys))
+    uses = lookup(token_pairs(tokenized).select("doc_id", "place", *keys), phrases, keys)
+    # Within a run of overlapping phrases the place and the row number rise in step.
+    run = "place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS run"
+    into_run = "place - min(place) OVER (PARTITION BY doc_id, run) AS into_run"
+    joins = aggregate(
+        uses.selectExpr("doc_id", "place", run).selectExpr("*", into_run).where("into_run % 2 = 0"),
+        ["doc_id"],
+        "sort_array(collect_list(place)) AS joins",
+    )
+    blanks = "array_repeat(' ', place - ifnull(get(joins, i - 1) + 1, 0))"
+    gaps = f"ifnull(flatten(transform(joins, (place, i) -> array_append({blanks}, '_'))), array())"
+    pieces = f"zip_with(tokens, {gaps}, (token, gap) -> token || ifnull(gap, ' '))"
+    return tokenized.join(joins, "doc_id", "left").selectExpr(
+        "doc_id",
+        "lang",
+        "size(tokens) AS tokens",
+        "ifnull(array_size(joins), 0) AS phrases",
+        f"rtrim(array_join({pieces}, '')) AS marked_text",
+    )
 
 
 def concordance(tokenized: DataFrame, width: int = 5, k: int = LIST_LENGTH) -> DataFrame:
     """Every use of the best adjacent pairs, with up to ``width`` tokens on either side."""
     before = f"slice(tokens, greatest(place - {width}, 0) + 1, least(place, {width}))"
     after = f"slice(tokens, place + 3, {width})"
-    return _uses_of(rank_nearby_words(tokenized, k=k), tokenized).selectExpr(
+    # At most k pairs per language.
+    listed = F.broadcast(rank_nearby_words(tokenized, k=k))
+    return token_pairs(tokenized).join(listed, [*BY_LANG, *PAIR]).selectExpr(
         "doc_id",
         "place + 1 AS token_index",
         "lang",
@@ -98,6 +141,12 @@ def document_window_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_nearby_words(tokenize(Corpus(spark, data_dir).table("documents")), reach=4)
 
 
+@query
+def document_phrase_marking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with their strongly associated pairs joined into single terms, for indexing."""
+    return mark_phrases(tokenize(Corpus(spark, data_dir).table("documents")))
+
+
 @query
 def top_pair_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every use of the documents' top pairs in its context, so that a reader can check them."""

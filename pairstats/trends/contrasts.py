@@ -54,8 +54,18 @@ def _side_by_side(rows: DataFrame, is_a: str, count: str) -> DataFrame:
 
 def rank_movers(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The pairs that rose and fell most significantly since the decade before."""
-    roles = pairs.selectExpr("lang", *PAIR, "c12", AS_NOW_AND_BEFORE)
-    ranked = rank_contrasts(_side_by_side(roles, "is_now", "c12"), consecutive_totals(pairs), k)
+    history = "OVER (PARTITION BY w2, w1, lang ORDER BY decade)"
+    placed = pairs.selectExpr(
+        "*",
+        f"if(lag(decade) {history} = decade - 10, lag(c12) {history}, 0) AS before",
+        f"lead(decade) {history} <=> decade + 10 AS lasts",
+    )
+    # A pair that does not last is also filed under the next decade, with a count of 0.
+    now = "struct(decade, c12 AS count_a, before AS count_b)"
+    gone = "struct(decade + 10 AS decade, 0L AS count_a, c12 AS count_b)"
+    filed = f"inline(slice(array({now}, {gone}), 1, if(lasts, 1, 2)))"
+    counts = placed.selectExpr("lang", *PAIR, filed)
+    ranked = rank_contrasts(counts, consecutive_totals(pairs), k)
     return ranked.selectExpr(
         *BY_DECADE,
         "if(favours_a, 'rising', 'falling') AS direction",
