@@ -7,10 +7,3 @@ They take a DataFrame of documents with ``doc_id`` and ``text``, and share these
 * Texts are processed whole, so a task needs memory in proportion to its longest text.
 * An empty table gives an empty result with the usual columns.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,32 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.llm.documents import packed, text_key, unpacked
+from pairstats.operators.screening import screen
 from pairstats.operators.skew import sliced_join
 
-# The broadcast bitmap has at most this many 64-bit words, however many keys there are.
-_BITMAP_WORDS = 1 << 19
-
 
 def keyed(docs: DataFrame) -> DataFrame:
     """The documents as ``row``, with their text's ``key`` and a ``lot`` that tells copies apart."""
     return docs.select(packed(docs), text_key(), F.xxhash64("doc_id").alias("lot"))
 
 
-def screen(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` is surely not in ``findings``, and the rest, parted by a bitmap."""
-    word = F.pmod(F.xxhash64("key"), F.lit(_BITMAP_WORDS))
-    bit = F.expr("shiftleft(1L, pmod(hash(key), 64))")
-    bitmap = findings.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    screened = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-    alarm = F.ifnull("bits", F.lit(0)).bitwiseAND(bit) != 0
-    return screened.where(~alarm).select(rows.columns), screened.where(alarm).select(rows.columns)
-
-
 def split_by_key(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """:func:`screen` the rows, and add the columns of ``findings`` to the second part.
+    """The rows that surely have no findings, and the others with the columns of ``findings``.
 
     ``findings`` is a stored table with one row per ``key``, and the number of its ``copies`` among
-    the rows. The added columns are null where the bitmap raised a false alarm.
+    the rows. The added columns are null where the screening raised a false alarm.
     """
     clear, suspects = screen(rows, findings)
     sizes = findings.selectExpr("key", "copies AS key_rows")

@@ -19,10 +19,11 @@ from pairstats.llm.arrays import run_offsets, to_list, whole_groups
 from pairstats.llm.chosen_paths import ChosenPaths
 from pairstats.llm.components import connected_components, precedence
 from pairstats.llm.documents import map_texts, read_input, text_key, whole_text
-from pairstats.llm.screening import keyed, screen, split_by_key, with_findings
+from pairstats.llm.findings import keyed, split_by_key, with_findings
 from pairstats.llm.shingles import TOKENS, embed, overlaps, shingle_hashes
 from pairstats.operators.columns import aggregate
 from pairstats.operators.ranking import top_k
+from pairstats.operators.screening import screen
 from pairstats.operators.skew import sliced_join
 from pairstats.sources.scratch import distill, materialize
 

@@ -21,7 +21,7 @@ from pairstats.llm.documents import (
     unpacked,
     whole_text,
 )
-from pairstats.llm.screening import with_findings
+from pairstats.llm.findings import with_findings
 from pairstats.llm.spans import matches, redacted
 from pairstats.operators.columns import aggregate
 from pairstats.operators.skew import lookup

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import offsets_of, portions, run_offsets, to_list, whole_groups
 from pairstats.llm.documents import limit_batches, read_input, text_key, whole_text, with_result
+from pairstats.llm.findings import split_by_key, with_findings
 from pairstats.llm.minimizers import Minimizers
 from pairstats.llm.run_length_index import RunLengthIndex
-from pairstats.llm.screening import split_by_key, with_findings
 from pairstats.operators.columns import aggregate
 from pairstats.operators.skew import sliced_join
 from pairstats.sources.scratch import distill, materialize
