@@ -19,7 +19,7 @@ def split_by_key(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataF
     ``findings`` is a stored table with one row per ``key``, and the number of its ``copies`` among
     the rows. The added columns are null where the screening raised a false alarm.
     """
-    clear, suspects = screen(rows, findings)
+    clear, suspects = screen(rows, findings, ["key"])
     sizes = findings.selectExpr("key", "copies AS key_rows")
     return clear, sliced_join(suspects, findings, ["key"], "left", sizes)
 

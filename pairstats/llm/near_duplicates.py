@@ -128,7 +128,7 @@ def _tile_results(docs: DataFrame, sets: DataFrame, width: int, paths: ChosenPat
     places = aggregate(rows, ["id"], "collect_list(struct(tile, side, earlier)) AS places")
     wanted = materialize(places.join(sets.select("id", "key", "copies"), "id"))
 
-    _, texts = screen(docs.select(text_key(), whole_text().alias("text")), wanted)
+    _, texts = screen(docs.select(text_key(), whole_text().alias("text")), wanted, ["key"])
     filled = texts.dropDuplicates(["key"]).join(wanted, "key")
     filled = filled.select("id", "copies", "text", F.inline("places"))
     compare = partial(_compare, width=width, threshold=paths.threshold)
