@@ -15,29 +15,47 @@ from pairstats.corpus import Corpus
 from pairstats.graph.components import label_components
 from pairstats.graph.network import WordGraph, both_ways
 from pairstats.operators.columns import aggregate
+from pairstats.operators.convergence import Convergence
 from pairstats.operators.counts import BY_LANG
 from pairstats.operators.skew import join_summary
-from pairstats.sources.scratch import materialize
+from pairstats.sources.scratch import LoopState, output_path
 
+MIN_GAIN = 0.001
 
-def find_communities(graph: WordGraph, passes: int = 3, min_gain: float = 0.001) -> DataFrame:
+
+def modularity_gain() -> Convergence:
+    """Stop when a pass adds no more to the modularity than a single merge may leave unused."""
+    return Convergence("modularity", MIN_GAIN)
+
+
+def find_communities(graph: WordGraph, progress: Convergence | None = None) -> DataFrame:
     """Each word with the first word of its ``community``.
 
-    Words first join along their heaviest edges. Then, for some ``passes``, all small groups join
-    a neighbouring group at once. Last the large groups merge, until no merge of any two groups
-    would gain more than ``min_gain``.
+    Words first join along their heaviest edges. Then, pass after pass until the modularity settles,
+    all groups that can join a stronger neighbour do so at once. Last the large groups merge, until
+    no merge of any two groups would gain more than :data:`MIN_GAIN`.
     """
+    progress = progress or modularity_gain()
+    link_state, label_state, offer_state, move_state = (LoopState() for _ in range(4))
     totals = aggregate(graph.words, BY_LANG, "sum(strength) AS twice_total")
     moves = labels = label_components(graph, _heaviest_edges(graph))
     links = join_summary(both_ways(graph.edges.select("lang", "a", "b", "weight")), totals, BY_LANG)
-    for remaining in range(passes, -1, -1):
-        links = _regroup(graph, links, moves)
+    settled = False
+    while not settled:
+        links = link_state.update(_regroup(graph, links, moves))
         weighed = _with_strengths(graph, links).where("a != b")
-        moves = _join_neighbours(graph, weighed) if remaining else _merge_large(weighed, min_gain)
-        moves = materialize(moves)
-        labels = _relabel(graph, labels, "label", moves)
-    named = graph.name_groups(materialize(labels))
-    return named.selectExpr("lang", "word", "group_name AS community")
+        if settled := progress.has_settled(_modularities(links)):
+            moves = move_state.update(_merge_large(weighed, MIN_GAIN))
+        else:
+            moves = move_state.update(_accepted(graph, offer_state.update(_applications(weighed))))
+        labels = label_state.update(_relabel(graph, labels, "label", moves))
+    return graph.name_groups(labels).selectExpr("lang", "word", "group_name AS community")
+
+
+def _modularities(links: DataFrame) -> dict[str, float]:
+    inside, whole = "sum(if(a = b, weight, 0) / twice_total)", "sum(weight / twice_total)"
+    groups = aggregate(links, ["lang", "a"], f"{inside} - pow({whole}, 2) AS part")
+    return dict(aggregate(groups, BY_LANG, "sum(part)").collect())
 
 
 def _heaviest_edges(graph: WordGraph) -> DataFrame:
@@ -47,7 +65,7 @@ def _heaviest_edges(graph: WordGraph) -> DataFrame:
 
 
 def _relabel(graph: WordGraph, rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = graph.attach(rows, column, moves.toDF("id", "moved_to"), "left")
+    moved = graph.attach_to_groups(rows, column, moves.toDF("id", "moved_to"), "left")
     return moved.withColumn(column, F.expr(f"ifnull(moved_to, {column})")).select(rows.columns)
 
 
@@ -56,31 +74,36 @@ def _regroup(graph: WordGraph, links: DataFrame, moves: DataFrame) -> DataFrame:
     for end in "ab":
         links = _relabel(graph, links, end, moves)
     measures = ("sum(weight) AS weight", "max(twice_total) AS twice_total")
-    return materialize(aggregate(links, ["lang", "a", "b"], *measures))
+    return aggregate(links, ["lang", "a", "b"], *measures)
 
 
 def _with_strengths(graph: WordGraph, links: DataFrame) -> DataFrame:
     strengths = aggregate(links, ["a"], "sum(weight) AS strength")
     for end in "ab":
-        links = graph.attach(links, end, strengths.toDF("id", f"strength_{end}"))
+        links = graph.attach_to_groups(links, end, strengths.toDF("id", f"strength_{end}"))
     return links
 
 
-def _join_neighbours(graph: WordGraph, links: DataFrame) -> DataFrame:
-    """Moves that can all be made at once: each group applies to its best stronger neighbour.
-
-    A group with applicants stays where it is. An applicant moves only if that gains even when
-    all the other applicants have come before it.
-    """
+def _applications(links: DataFrame) -> DataFrame:
+    """Each group's best stronger neighbour, and the ``room`` by which that may still grow."""
     offers = links.selectExpr("*", "weight - strength_a * strength_b / twice_total AS gain").where(
         "gain > 0 AND (strength_a < strength_b OR strength_a = strength_b AND a < b)"
     )
     room = "weight * twice_total / strength_a - strength_b AS room"
     best = aggregate(offers, ["a"], f"max(struct(gain, b, strength_a, {room})) AS best")
-    applications = materialize(best.select("a", "best.*"))
+    return best.select("a", "best.*")
+
+
+def _accepted(graph: WordGraph, applications: DataFrame) -> DataFrame:
+    """The applications that can all be granted at once.
+
+    A group with applicants stays where it is. An applicant moves only if that gains even when
+    all the other applicants have come before it.
+    """
     queues = aggregate(applications, ["b"], "sum(strength_a) AS queue").toDF("id", "queue")
-    free = graph.attach(applications, "a", queues, "left_anti")
-    return graph.attach(free, "b", queues).where("queue - strength_a < room").select("a", "b")
+    free = graph.attach_to_groups(applications, "a", queues, "left_anti")
+    queued = graph.attach_to_groups(free, "b", queues)
+    return queued.where("queue - strength_a < room").select("a", "b")
 
 
 def _merge_large(links: DataFrame, min_gain: float) -> DataFrame:
@@ -113,4 +136,7 @@ def _merge_large(links: DataFrame, min_gain: float) -> DataFrame:
 @query
 def word_graph_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The association network grouped into topical word families."""
-    return find_communities(WordGraph.of_corpus(Corpus(spark, data_dir)))
+    progress = modularity_gain()
+    communities = find_communities(WordGraph.of_corpus(Corpus(spark, data_dir)), progress)
+    progress.report(spark, output_path(spark, "communities"))
+    return communities

@@ -8,7 +8,7 @@ from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.graph.network import WordGraph, both_ways
 from pairstats.operators.columns import aggregate
-from pairstats.sources.scratch import materialize
+from pairstats.sources.scratch import LoopState, distill, materialize
 
 
 def label_components(graph: WordGraph, edges: DataFrame) -> DataFrame:
@@ -19,8 +19,12 @@ def label_components(graph: WordGraph, edges: DataFrame) -> DataFrame:
     random fraction, which shortens any path by a constant factor. So the steps grow with the
     logarithm of a component's size, not with its diameter, and each has fewer edges than the last.
     """
+    return distill(edges.sparkSession, lambda: _labels(graph, edges))
+
+
+def _labels(graph: WordGraph, edges: DataFrame) -> DataFrame:
     edges = edges.select("a", "b", "degree_a", "degree_b")
-    renamings = []
+    state, renamings = LoopState(), []
     for step in count():
         eminence_a, eminence_b = (
             f"(floor(log2(degree_{end})) + xxhash64({end}, {step}) / pow(2, 64))" for end in "ab"
@@ -33,22 +37,23 @@ def label_components(graph: WordGraph, edges: DataFrame) -> DataFrame:
         )
         chosen = (f"max_by({name}, eminence) AS {name}" for name in ("label", "degree"))
         renamings.append(materialize(aggregate(choices, ["id"], *chosen)))
-        edges = materialize(_contract(graph, edges, renamings[-1]))
+        edges = state.update(_contract(graph, edges, renamings[-1]))
         if edges.isEmpty():
             break
 
     labels = renamings.pop().select("id", "label")
     for renaming in reversed(renamings):
-        onward = graph.attach(renaming, "label", labels.toDF("id", "final"), "left")
+        onward = graph.attach_to_groups(renaming, "label", labels.toDF("id", "final"), "left")
         labels = onward.selectExpr("id", "ifnull(final, label) AS label")
-    return materialize(labels)
+    return labels
 
 
 def _contract(graph: WordGraph, edges: DataFrame, renaming: DataFrame) -> DataFrame:
     """The distinct edges between different names."""
     renamed = edges.selectExpr("a AS old_a", "b AS old_b")
     for end in "ab":
-        renamed = graph.attach(renamed, f"old_{end}", renaming.toDF("id", end, f"degree_{end}"))
+        names = renaming.toDF("id", end, f"degree_{end}")
+        renamed = graph.attach_to_groups(renamed, f"old_{end}", names)
     return both_ways(renamed.select(edges.columns)).where("a < b").distinct()
 
 

@@ -1,15 +1,20 @@
 """How densely the network is linked around each word: core numbers and triangles."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
+from pairstats.graph.components import label_components
 from pairstats.graph.network import WordGraph, both_ways
 from pairstats.operators.columns import aggregate
+from pairstats.operators.screening import screen
 from pairstats.operators.skew import sliced_join
-from pairstats.sources.scratch import materialize
+from pairstats.sources.scratch import LoopState, materialize
 
-_STEPS_PER_TABLE = 3
+# Settling chains costs as much as several steps, so it is tried only once in this many.
+_STEPS_PER_CHAIN_SEARCH = 10
 
 
 def core_numbers(graph: WordGraph) -> DataFrame:
@@ -21,28 +26,63 @@ def core_numbers(graph: WordGraph) -> DataFrame:
     """
     inner = graph.edges.where("degree_a > 1 AND degree_b > 1")
     arcs = both_ways(inner.select("a", "b", "degree_a", "degree_b"))
-    estimates = _supported_level(arcs.selectExpr("*", "degree_b AS core"))
-    previous_sum = -1
-    while True:
-        for _ in range(_STEPS_PER_TABLE):
-            estimates = _supported_level(graph.attach(arcs, "b", estimates))
-        estimates = materialize(estimates)
-        current_sum = estimates.selectExpr("sum(core)").first()[0]
-        if current_sum == previous_sum:
+    state = LoopState()
+    degrees = aggregate(arcs, ["a"], "count(*) AS core", "true AS fell")
+    estimates = state.update(degrees.withColumnRenamed("a", "id"))
+    for step in count(1):
+        estimates = state.update(_lowered(graph, arcs, estimates))
+        if estimates.where("fell").isEmpty():
             break
-        previous_sum = current_sum
+        if step % _STEPS_PER_CHAIN_SEARCH == 0:
+            estimates = state.update(_lowered_along_chains(graph, arcs, estimates))
     return graph.words.join(estimates, "id", "left").selectExpr(
         "lang", "word", "degree", "int(ifnull(core, 1)) AS core_number"
     )
 
 
-def _supported_level(arcs: DataFrame) -> DataFrame:
-    """The h-index of each word's neighbours' ``core``, from a histogram, so hubs stay small."""
-    levels = arcs.selectExpr("a AS id", "least(core, degree_a) AS level")
-    histogram = aggregate(levels, ["id", "level"], "count(*) AS neighbours")
+def _lowered(graph: WordGraph, arcs: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Each estimate lowered to the h-index of its neighbours', from a histogram of them.
+
+    Where the arcs have to be shuffled, only those of the words beside one that ``fell`` are.
+    """
+    if not graph.is_small:
+        fallen = estimates.where("fell").selectExpr("id AS b")
+        _, arcs = screen(arcs, screen(arcs, fallen, ["b"])[1], ["a"])
+    levels = graph.attach(arcs, "b", estimates.drop("fell")).selectExpr(
+        "a AS id", "least(core, degree_a) AS level", "1 AS neighbours", "bigint(NULL) AS before"
+    )
+    histogram = aggregate(
+        levels.union(estimates.selectExpr("id", "core", "0", "core")),
+        ["id", "level"],
+        "sum(neighbours) AS neighbours",
+        "max(before) AS before",
+    )
     support = "sum(neighbours) OVER (PARTITION BY id ORDER BY level DESC)"
-    reached = histogram.selectExpr("id", f"least(level, {support}) AS core")
-    return aggregate(reached, ["id"], "max(core) AS core")
+    reached = histogram.selectExpr("id", "before", f"nullif(least(level, {support}), 0) AS level")
+    core = "least(max(level), max(before))"
+    return aggregate(reached, ["id"], f"{core} AS core", f"{core} < max(before) AS fell")
+
+
+def _lowered_along_chains(graph: WordGraph, arcs: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The estimates after every chain of words that would fall one by one has fallen.
+
+    A word with the estimate k needs k neighbours of at least k. Linked words of the same estimate
+    that have none to spare hold each other up, so all of them fall if one has too few.
+    """
+    for end in "ab":
+        arcs = graph.attach(arcs, end, estimates.selectExpr("id", f"core AS core_{end}"))
+    spare = "count_if(core_b >= core_a) - max(core_a) AS spare"
+    tight = aggregate(arcs.where("core_a > 1"), ["a"], spare).where("spare <= 0")
+    tight = materialize(tight.toDF("id", "spare"))
+    links = arcs.where("a < b AND core_a = core_b")
+    for end in "ab":
+        links = graph.attach(links, end, tight, "left_semi")
+    chains = label_components(graph, links)
+    broken = chains.join(tight.where("spare < 0"), "id").selectExpr("label AS id").distinct()
+    falling = graph.attach_to_groups(chains, "label", broken, "left_semi")
+    return estimates.join(falling, "id", "left").selectExpr(
+        "id", "if(label IS NULL, core, core - 1) AS core", "fell OR label IS NOT NULL AS fell"
+    )
 
 
 def clustering_coefficients(graph: WordGraph) -> DataFrame:

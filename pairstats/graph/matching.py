@@ -1,38 +1,37 @@
 """Greedy matching: each word gets at most one partner, strongest links first."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import comparable
 from pairstats.graph.network import WordGraph, both_ways
 from pairstats.operators.columns import aggregate
-from pairstats.sources.scratch import materialize
+from pairstats.operators.ranking import top_k
+from pairstats.sources.scratch import LoopState, distill, materialize
 
 
 def greedy_matching(graph: WordGraph) -> DataFrame:
     """The edges that going through all edges from the heaviest, one by one, would choose.
 
     An edge that is the best one left at both its ends is chosen whatever happens elsewhere. So each
-    step takes all of those at once and drops the edges that they touch.
+    step takes all of those at once and drops the edges that they touch. After a step that has not
+    halved the open edges, the next one follows chains of edges as well.
     """
     open_edges = graph.edges.select("a", "b", comparable("weight").alias("score"))
-    chosen = []
-    while True:
-        favourites = aggregate(both_ways(open_edges), ["a"], "-max(struct(score, -b AS b)).b AS b")
-        wishes = favourites.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        mutual = aggregate(wishes, ["a", "b"], "count(*) AS ends").where("ends = 2").drop("ends")
-        taken = mutual.selectExpr("explode(array(a, b)) AS id")
+    state, chosen = LoopState(), [open_edges.select("a", "b").limit(0)]
+    remaining, choose = open_edges.count(), _best_at_both_ends
+    while remaining:
+        chosen.append(distill(open_edges.sparkSession, partial(choose, graph, open_edges)))
+        taken = chosen[-1].selectExpr("explode(array(a, b)) AS id")
         for end in "ab":
             open_edges = graph.attach(open_edges, end, taken, "left_anti")
-        # One table holds both outcomes of the step; the chosen edges have no score in it.
-        step = materialize(open_edges.unionByName(mutual, allowMissingColumns=True))
-        chosen.append(step.where("score IS NULL").select("a", "b"))
-        open_edges = step.where("score IS NOT NULL")
-        if open_edges.isEmpty():
-            break
+        open_edges = state.update(open_edges)
+        before, remaining = remaining, open_edges.count()
+        choose = _chosen_along_chains if 2 * remaining > before else _best_at_both_ends
 
     matched = graph.edges.join(reduce(DataFrame.union, chosen), ["a", "b"])
     for end in "ab":
@@ -40,6 +39,36 @@ def greedy_matching(graph: WordGraph) -> DataFrame:
     return matched.select("lang", "word_a", "word_b", "weight")
 
 
+def _best_at_both_ends(graph: WordGraph, edges: DataFrame) -> DataFrame:
+    favourites = aggregate(both_ways(edges), ["a"], "-max(struct(score, -b AS b)).b AS b")
+    answered = graph.attach(favourites.where("a < b"), "b", favourites.toDF("id", "first"))
+    return answered.where("a = first").select("a", "b")
+
+
+def _chosen_along_chains(graph: WordGraph, edges: DataFrame) -> DataFrame:
+    """The edges that are best at both ends, and all that follow from them along a chain.
+
+    A word's best edge that is second best at its other end is chosen exactly if the best one there
+    is not. Each such edge notes an edge ``ahead`` of it, and whether it ``agrees`` with that one's
+    outcome. Jumping to what lies ahead of that doubles the reach, until the chain's head is passed.
+    """
+    two_best = top_k(both_ways(edges), ["a"], [F.desc("score"), "b"], 2)
+    wishes = materialize(
+        aggregate(two_best, ["a"], "min_by(b, rank) AS b", "max(if(rank = 2, b, NULL)) AS second")
+    )
+    state = LoopState()
+    links = state.update(
+        graph.attach(wishes.drop("second"), "b", wishes.toDF("id", "first", "second"))
+        .where("a IN (first, second)")
+        .selectExpr("a", "b", "if(a = first, NULL, b) AS ahead", "a = first AS agrees")
+    )
+    while not links.where("ahead IS NOT NULL").isEmpty():
+        onward = links.drop("b").toDF("ahead", "further", "it_agrees")
+        jumped = links.join(onward, "ahead").selectExpr("a", "b", "further", "agrees = it_agrees")
+        links = state.update(links.where("ahead IS NULL").union(jumped))
+    return links.where("agrees").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
 @query
 def exclusive_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One partner at most for each word: a varied list that no frequent word dominates."""

@@ -75,7 +75,15 @@ class WordGraph:
         return cls.from_edges(association_edges(corpus.pooled_scores()))
 
     def attach(self, rows: DataFrame, end: str, values: DataFrame, how: str = "inner") -> DataFrame:
-        """Join a few numbers per word ``id`` to the rows that have the id in column ``end``."""
+        """Join a few numbers per word ``id`` to edges that have the id in column ``end``."""
+        sizes = self.words.selectExpr(f"id AS {end}", "degree AS key_rows")
+        table = values.withColumnRenamed("id", end)
+        return lookup(rows, table, [end], how, self.is_small, key_sizes=sizes)
+
+    def attach_to_groups(
+        self, rows: DataFrame, end: str, values: DataFrame, how: str = "inner"
+    ) -> DataFrame:
+        """:meth:`attach` where an id names a group, whose rows its word's degree does not bound."""
         return lookup(rows, values.withColumnRenamed("id", end), [end], how, self.is_small)
 
     def name_groups(self, labels: DataFrame) -> DataFrame:

@@ -2,15 +2,18 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
 
-from pairstats.graph.communities import find_communities
+from pairstats.graph.communities import find_communities, modularity_gain
 from pairstats.graph.components import connected_groups
 from pairstats.graph.density import core_numbers
 from pairstats.graph.matching import greedy_matching
 from pairstats.graph.network import WordGraph
+from pairstats.operators.skew import fits_broadcast
+from pairstats.sources.scratch import LoopState
 from pairstats.sources.tables import literal_table
 from tests.brute_force import (
     components_of,
@@ -21,7 +24,7 @@ from tests.brute_force import (
     peel_cores,
 )
 from tests.odd_data import zipf_word
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def build_edges():
@@ -46,31 +49,63 @@ def graph_of(spark, edges):
 
 
 @pytest.fixture(scope="module")
-def graph(spark):
+def small_graph(spark):
     return graph_of(spark, EDGES)
 
 
-def test_components(graph, any_size):
+@pytest.fixture
+def graph(spark, small_graph):
+    """The network, measured against the limits that are in force."""
+    return replace(small_graph, is_small=fits_broadcast(small_graph.words))
+
+
+@pytest.fixture
+def loop_tables(monkeypatch):
+    """The plans of all tables that loops store."""
+    plans, update = [], LoopState.update
+
+    def noted(state, rows):
+        plans.append(physical_plan(rows))
+        return update(state, rows)
+
+    monkeypatch.setattr(LoopState, "update", noted)
+    return plans
+
+
+def test_components(any_size, graph):
     first = components_of(EDGES)
     sizes = Counter((node[0], name) for node, name in first.items())
     expected = [(*node, name, sizes[node[0], name]) for node, name in first.items()]
     assert_same_rows(connected_groups(graph), expected)
 
 
-def test_core_numbers(graph):
+def test_core_numbers(any_size, graph):
     assert_same_rows(core_numbers(graph), peel_cores(EDGES))
 
 
-def test_greedy_matching(graph, any_size):
+def test_greedy_matching(any_size, graph):
     assert_same_rows(greedy_matching(graph), match_one_by_one(EDGES))
 
 
-def test_communities_are_connected_and_cannot_be_merged_with_gain(graph):
-    rows = find_communities(graph).collect()
+@pytest.mark.parametrize(
+    ("job", "one_by_one"), [(core_numbers, peel_cores), (greedy_matching, match_one_by_one)]
+)
+def test_a_path_of_a_thousand_words_is_settled_in_few_steps(spark, loop_tables, job, one_by_one):
+    edges = {("en", f"w{n:04}", f"w{n + 1:04}"): 11.0 + n for n in range(999)}
+    edges["en", "w0000", "w0100"] = 11.0
+    assert_same_rows(job(graph_of(spark, edges)), one_by_one(edges))
+    assert len(loop_tables) < 30
+
+
+def test_communities_are_connected_and_cannot_be_merged_with_gain(any_size, graph, loop_tables):
+    progress = modularity_gain()
+    rows = find_communities(graph, progress).collect()
+    assert loop_tables[-1].count(") Scan parquet") <= 4
     groups = {(row.lang, row.word): row.community for row in rows}
     assert len(rows) == len(groups)
     assert groups == components_of(inner_edges(EDGES, groups))
     reached, best_gain = modularity(EDGES, groups, "en")
     baseline, _ = modularity(EDGES, components_of(heaviest_edges(EDGES)), "en")
-    assert reached > baseline
+    assert progress.history["en"][0] == pytest.approx(baseline)
+    assert reached >= progress.history["en"][-1] - 1e-9 > baseline
     assert best_gain <= 0.001
