@@ -1,147 +1,140 @@
 """How likely each listed pair is to stay on its list under sampling noise: a Poisson bootstrap.
 
-A resample replaces every pair's count by a Poisson draw with that mean, and ranks again. Most pairs
-are far too weak ever to be listed, and matter only through the totals. A sum of Poisson draws is a
-Poisson draw, so the words of such pairs are pooled into one blank word without changing the
-distribution of any contender's score. What is left of a decade is usually a few thousand cells.
+A resample replaces every pair's count by a Poisson draw with that mean, and ranks all pairs again.
+A pair's draws follow from its key, so they are made where they are needed and never stored. Only
+the totals travel, as one short row of all resamples per word.
 """
 
-import zlib
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pairstats.analysis.poisson import pack_counts, poisson_draws, unpack_counts
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.functions.association import log_likelihood
-from pairstats.functions.periods import in_decades
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
-from pairstats.operators.scoring import score_pairs
-from pairstats.operators.skew import join_summary, lookup, spread_out
+from pairstats.operators.skew import join_summary, sliced_join
+from pairstats.operators.top_lists import rank_counts
 from pairstats.session import rows_per_slice
 from pairstats.sources.scratch import materialize
-from pairstats.sources.tables import PAIR_COUNTS
 
-# How far each of a pair's four cells is moved, all at once, to find its extreme scores.
-_DEVIATIONS = 3
+_KEYS = [*BY_DECADE, *PAIR]
+_TOTAL_KEYS = [*BY_DECADE, "side", "word"]
+_TOTALS = "lang string, decade bigint, side string, word string, totals binary"
+_LEADERS = "lang string, decade bigint, w1 string, w2 string, resample bigint, llr double"
+_ROWS_AT_A_TIME = 2000
 
-# The cells of a pair's 2x2 table, and whether more in each means more attraction.
-_CELLS = {
-    "n11": ("c12", 1),
-    "n12": ("c1 - c12", -1),
-    "n21": ("c2 - c12", -1),
-    "n22": ("n - c1 - c2 + c12", 1),
-}
+# A pair with all its resamples weighs as much as this many ordinary rows.
+_ROW_COST = 10
 
-_DRAWS_PER_PART = 1_000_000
-_KEYS = [*BY_DECADE, *PAIR]
+Batches = Iterator[pa.RecordBatch]
 
 
 def list_stability(pairs: DataFrame, k: int = LIST_LENGTH, resamples: int = 200) -> DataFrame:
     """Each listed pair's ``stay_probability``, with a standard error under 0.5/sqrt(resamples).
 
-    Draws are seeded by the data, so repeated runs agree.
+    The result depends on the stored counts alone, not on how they are partitioned.
     """
-    scored = materialize(_with_score_range(score_pairs(pairs, BY_DECADE)))
-    listed = materialize(top_pairs(scored, BY_DECADE, k))
-    cells = materialize(_pool_outsiders(scored, listed))
-
-    sizes = aggregate(cells, BY_DECADE, "count(*) AS cells")
-    large = sizes.where(f"cells > {rows_per_slice(pairs.sparkSession)}").collect()
-    is_large = in_decades((row.lang, row.decade) for row in large)
-    stays = _resample_in_tasks(cells.where(~is_large), k, resamples)
-    if large:
-        most_cells = max(row.cells for row in large)
-        stays = stays.union(_resample_as_tables(cells.where(is_large), most_cells, k, resamples))
+    rows = pairs.selectExpr(*_KEYS, "c12", f"xxhash64({', '.join(_KEYS)}) AS seed")
+    totals = materialize(_drawn_totals(rows, resamples))
+    for word, total in (("w1", "c1"), ("w2", "c2")):
+        of_side = totals.where(f"side = '{word}'").drop("side").toDF(*BY_DECADE, word, total)
+        rows = sliced_join(rows, of_side, [*BY_DECADE, word])
+
+    parts = f"ceil({_ROW_COST} * count(*) / {rows_per_slice(pairs.sparkSession)}) AS parts"
+    decades = totals.where("side = 'all'").selectExpr(*BY_DECADE, "totals AS n")
+    decades = decades.join(aggregate(pairs, BY_DECADE, parts), list(BY_DECADE))
+    rows = join_summary(rows, decades, BY_DECADE).selectExpr("*", "pmod(seed, parts) AS part")
+    ordered = _spread(rows, [*BY_DECADE, "part"]).sortWithinPartitions(*_KEYS)
+    leaders = ordered.mapInArrow(partial(_leaders, k=k, resamples=resamples), _LEADERS)
+    stays = aggregate(top_pairs(leaders, [*BY_DECADE, "resample"], k), _KEYS, "count(*) AS stays")
     probability = f"ifnull(stays, 0) / {resamples} AS stay_probability"
-    return listed.join(stays, _KEYS, "left").selectExpr(*BY_DECADE, "rank", *PAIR, probability)
-
-
-def _with_score_range(scored: DataFrame) -> DataFrame:
-    """Append the ``lowest`` and the ``highest`` score that noise could plausibly give a pair."""
-    ends = scored
-    for end, shift in (("down", -_DEVIATIONS / 2), ("up", _DEVIATIONS / 2)):
-        # The square root of a Poisson count has a standard deviation of one half.
-        cells = {
-            name: F.expr(f"pow(greatest(0, sqrt({count}) + {sign * shift}D), 2)")
-            for name, (count, sign) in _CELLS.items()
-        }
-        score = log_likelihood("n11", "n11 + n12", "n11 + n21", "n11 + n12 + n21 + n22")
-        direction = F.expr("signum(n11 * n22 - n12 * n21)")
-        ends = ends.withColumns(cells).withColumn(end, score * direction)
-    may_vanish = f"c12 <= {(_DEVIATIONS / 2 + 1) ** 2}D"
-    return ends.selectExpr(
-        *_KEYS,
-        "c12",
-        "llr",
-        f"if({may_vanish} OR down * up <= 0, 0, least(abs(down), abs(up), llr)) AS lowest",
-        "greatest(abs(down), abs(up), llr) AS highest",
-    )
-
-
-def _pool_outsiders(scored: DataFrame, listed: DataFrame) -> DataFrame:
-    """Pair counts in which the words of pairs that cannot overtake a listed one are blank."""
-    bars = aggregate(listed, BY_DECADE, "min(lowest) AS bar")
-    contenders = join_summary(scored, bars, BY_DECADE).where("highest >= bar")
-    contenders = materialize(contenders.select(*_KEYS))
-    rows = scored.select(*_KEYS, "c12")
-    for word in PAIR:
-        words = contenders.selectExpr(*BY_DECADE, word, f"true AS {word}_contends").distinct()
-        rows = lookup(rows, words, [*BY_DECADE, word], "left", stored=scored)
-    blanked = (f"if({word}_contends, {word}, '') AS {word}" for word in PAIR)
-    return aggregate(rows.selectExpr(*BY_DECADE, *blanked, "c12"), _KEYS, "sum(c12) AS c12")
-
-
-def _resample_in_tasks(cells: DataFrame, k: int, resamples: int) -> DataFrame:
-    """How often each pair is listed, for decades whose cells were counted and fit one task."""
-
-    def scores_of(c12: np.ndarray, c1: np.ndarray, c2: np.ndarray, n: float) -> np.ndarray:
-        observed = np.stack([c12, c1 - c12, c2 - c12, n - c1 - c2 + c12])
-        expected = np.stack([c1 * c2, c1 * (n - c2), (n - c1) * c2, (n - c1) * (n - c2)]) / n
-        ratio = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
-        return np.round(2 * (observed * np.log(ratio)).sum(axis=0), 6)
-
-    def simulate(key: tuple, decade: pa.Table) -> pa.Table:
-        decade = decade.sort_by([(word, "ascending") for word in PAIR])
-        words = [decade[word].combine_chunks() for word in PAIR]
-        first, second = (column.dictionary_encode().indices.to_numpy() for column in words)
-        is_pair = np.all([column.to_numpy(zero_copy_only=False) != "" for column in words], axis=0)
-        means = decade["c12"].to_numpy()
-        random = np.random.default_rng(zlib.crc32(repr([part.as_py() for part in key]).encode()))
-        stays = np.zeros(len(decade), dtype=np.int64)
-        for _ in range(resamples):
-            drawn = random.poisson(means).astype(float)
-            present = np.flatnonzero(is_pair & (drawn > 0))
-            c1, c2 = (np.bincount(side, drawn)[side[present]] for side in (first, second))
-            scores = scores_of(drawn[present], c1, c2, max(drawn.sum(), 1.0))
-            stays[present[np.argsort(-scores, kind="stable")[:k]]] += 1
-        return decade.select(_KEYS).append_column("stays", [stays]).filter(stays > 0)
-
-    schema = "lang string, decade bigint, w1 string, w2 string, stays bigint"
-    return spread_out(cells, *BY_DECADE).groupBy(*BY_DECADE).applyInArrow(simulate, schema)
-
-
-def _resample_as_tables(cells: DataFrame, most_cells: int, k: int, resamples: int) -> DataFrame:
-    """How often each pair is listed, for decades of any size: each resample is one more group."""
-
-    def draw(key: tuple, part: pa.Table) -> pa.Table:
-        part = part.sort_by([(word, "ascending") for word in PAIR])
-        random = np.random.default_rng(zlib.crc32(repr([value.as_py() for value in key]).encode()))
-        drawn = random.poisson(part["c12"].to_numpy(), (resamples, len(part)))
-        resample, row = np.nonzero(drawn)
-        present = part.select(_KEYS).take(row).append_column("c12", [drawn[resample, row]])
-        return present.append_column("resample", [resample])
-
-    parts = 1 + most_cells * resamples // _DRAWS_PER_PART
-    parted = cells.selectExpr("*", f"pmod(xxhash64(w1, w2), {parts}) AS part")
-    drawn = parted.groupBy(*BY_DECADE, "part").applyInArrow(draw, f"{PAIR_COUNTS}, resample bigint")
-    group = [*BY_DECADE, "resample"]
-    scored = score_pairs(materialize(drawn), group).where("w1 != '' AND w2 != ''")
-    return aggregate(top_pairs(scored, group, k), _KEYS, "count(*) AS stays")
+    listed = rank_counts(pairs, BY_DECADE, k).join(stays, _KEYS, "left")
+    return listed.selectExpr(*BY_DECADE, "rank", *PAIR, probability)
+
+
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle to a fixed number of tasks, since few bytes mean much work here."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *keys)
+
+
+def _portions(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Small batches of sorted rows, each with the rows at which a key starts."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_A_TIME):
+            rows = batch.slice(start, _ROWS_AT_A_TIME)
+            changes = [np.asarray(pc.not_equal(rows[key][1:], rows[key][:-1])) for key in keys]
+            yield rows, np.flatnonzero(np.append(True, np.any(changes, axis=0)))
+
+
+def _drawn(rows: pa.RecordBatch, resamples: int) -> np.ndarray:
+    return poisson_draws(rows["seed"].to_numpy(), rows["c12"].to_numpy(), resamples)
+
+
+def _drawn_totals(pairs: DataFrame, resamples: int) -> DataFrame:
+    """The ``totals`` in all resamples of each word on each side, and of each decade."""
+
+    def summed(batches: Batches) -> Batches:
+        open_key = open_sums = None
+        for rows, starts in _portions(batches, _TOTAL_KEYS):
+            if "totals" in rows.schema.names:
+                counts = unpack_counts(rows["totals"], resamples)
+            else:
+                counts = _drawn(rows, resamples)
+            keys, sums = rows.select(_TOTAL_KEYS).take(starts), np.add.reduceat(counts, starts)
+            if open_key is not None and open_key.equals(keys[:1]):
+                sums[:1] += open_sums
+            elif open_key is not None:
+                keys, sums = pa.concat_batches([open_key, keys]), np.vstack([open_sums, sums])
+            open_key, open_sums = keys[-1:], sums[-1:]
+            yield keys.append_column("totals", pack_counts(sums))[:-1]
+        if open_key is not None:
+            yield open_key.append_column("totals", pack_counts(open_sums))
+
+    # Each task first sums its own pairs, so a frequent word sends only one row per task.
+    sides = "stack(3, 'w1', w1, 'w2', w2, 'all', '') AS (side, word)"
+    uses = _spread(pairs, ["seed"]).selectExpr(*BY_DECADE, sides, "seed", "c12")
+    partial_sums = uses.sortWithinPartitions(*_TOTAL_KEYS).mapInArrow(summed, _TOTALS)
+    gathered = _spread(partial_sums, _TOTAL_KEYS)
+    return gathered.sortWithinPartitions(*_TOTAL_KEYS).mapInArrow(summed, _TOTALS)
+
+
+def _scores(c12: np.ndarray, c1: np.ndarray, c2: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of each draw to six decimals; minus infinity where it is 0."""
+    half = np.zeros(c12.shape)
+    for in_row, with_second in ((c1, c12), (n - c1, c2 - c12)):
+        for observed, in_column in ((with_second, c2), (in_row - with_second, n - c2)):
+            expected = in_row / np.maximum(n, 1) * in_column
+            ratio = np.divide(observed, expected, out=np.ones(c12.shape), where=observed > 0)
+            half += observed * np.log(ratio)
+    return np.where(c12 > 0, np.round(2 * half, 6), -np.inf)
+
+
+def _leaders(batches: Batches, k: int, resamples: int) -> Batches:
+    """The draws that are among the ``k`` best of their resample so far; ties go to earlier rows."""
+    decade = best = None
+    for portion, starts in _portions(batches, BY_DECADE):
+        for start, end in pairwise([*starts, len(portion)]):
+            rows = portion[start:end]
+            if (own_decade := [rows[key][0] for key in BY_DECADE]) != decade:
+                decade, best = own_decade, np.full((k, resamples), -np.inf)
+            packed = rows["c1"], rows["c2"], rows["n"][:1]
+            totals = (unpack_counts(column, resamples) for column in packed)
+            scores = np.vstack([best, _scores(_drawn(rows, resamples), *totals)])
+            best = np.partition(scores, -k, axis=0)[-k:]
+            above, tied = scores > best[0], scores == best[0]
+            leads = above | tied & (np.cumsum(tied, axis=0) + above.sum(axis=0) <= k)
+            row, resample = np.nonzero((leads & np.isfinite(scores))[k:])
+            found = rows.select(_KEYS).take(row).append_column("resample", pa.array(resample))
+            yield found.append_column("llr", pa.array(scores[row + k, resample]))
 
 
 @query

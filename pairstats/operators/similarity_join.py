@@ -4,6 +4,9 @@ This is prefix filtering (Bayardo, Ma and Srikant 2007). Features are ordered fr
 Two profiles cannot be similar on their common features alone, so they must meet on a feature in the
 rare part, the *prefix*, of both. Common features, whose groups are large, thus form no couples;
 they serve only to work out the exact overlap of the couples found. No similar couple is lost.
+
+Two short profiles may have no rare feature at all. They are coupled by longer signatures instead,
+in :mod:`pairstats.operators.signatures`.
 """
 
 from dataclasses import dataclass
@@ -11,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pairstats.operators.columns import aggregate
+from pairstats.operators.signatures import signature_buckets
 from pairstats.operators.skew import sliced_join, with_key_sums
 from pairstats.sources.scratch import materialize
 
@@ -20,6 +24,11 @@ _SLACK = 1 - 1e-9
 # Meeting on a feature is quadratic work, so its rows are sliced as if they were this many more.
 _MEETING_COST = 250
 
+# A profile of more features is *wide*, and is never gathered into one row.
+_WIDE = 128
+
+_COUPLE = ["lang", "word_a", "word_b", "mass_a", "mass_b"]
+
 
 @dataclass(frozen=True)
 class Threshold:
@@ -55,21 +64,34 @@ def similar_profiles(entries: DataFrame, threshold: Threshold, min_features: int
     ``weight``. Returns ``lang``, ``word_a`` before ``word_b``, ``mass_a``, ``mass_b`` and
     ``overlap``, the dot product of the two profiles.
     """
-    candidates = _candidates(_prefixes(entries, threshold, min_features), threshold)
+    graded = with_key_sums(entries, ["lang", "feature"], {"spread": "1"})
+    sums = {"features": "1", "mass": "weight * weight"}
+    graded = with_key_sums(graded, ["lang", "word"], sums, stored=entries)
+    graded = materialize(graded.where(f"features >= {min_features}"))
+    couples = _wide_candidates(_prefixes(graded, threshold), threshold).union(
+        _narrow_candidates(graded.where(f"features <= {_WIDE}"), threshold)
+    )
+    ordered = couples.selectExpr(
+        "lang",
+        "least(word_a, word_b)",
+        "greatest(word_a, word_b)",
+        "if(word_a < word_b, mass_a, mass_b)",
+        "if(word_a < word_b, mass_b, mass_a)",
+    )
+    candidates = materialize(ordered.toDF(*_COUPLE).distinct())
     lighter_first = candidates.selectExpr(
         "*",
         "if(mass_a <= mass_b, word_a, word_b) AS word",
         "if(mass_a <= mass_b, word_b, word_a) AS other",
     )
     others = entries.selectExpr("lang", "word AS other", "feature", "weight AS other_weight")
-    shared = sliced_join(entries, lighter_first, ["lang", "word"]).join(
-        others, ["lang", "other", "feature"]
-    )
+    probes = materialize(sliced_join(entries, lighter_first, ["lang", "word"]))
+    shared = sliced_join(probes, others, ["lang", "other", "feature"])
     couples = aggregate(shared, candidates.columns, "sum(weight * other_weight) AS overlap")
     return couples.where(f"overlap >= {_SLACK}D * {threshold.needed}")
 
 
-def _prefixes(entries: DataFrame, threshold: Threshold, min_features: int) -> DataFrame:
+def _prefixes(graded: DataFrame, threshold: Threshold) -> DataFrame:
     """The entries in each word's long prefix that another word could share.
 
     Features of equal ``spread`` (number of words) go in or out together. So a word's window holds
@@ -77,7 +99,6 @@ def _prefixes(entries: DataFrame, threshold: Threshold, min_features: int) -> Da
     ``onward`` is the word's mass from this spread on. ``short`` and ``long`` describe the prefixes
     that the entry is in: the ``last_spread`` in each, and the mass of the ``tail`` beyond it.
     """
-    graded = materialize(with_key_sums(entries, ["lang", "feature"], {"spread": "1"}))
     level = ["lang", "spread", "word"]
     word = "PARTITION BY word, lang"
 
@@ -88,17 +109,14 @@ def _prefixes(entries: DataFrame, threshold: Threshold, min_features: int) -> Da
             max(if({inside}, 0, onward)) OVER ({word}) AS tail), NULL)"""
 
     levels = (
-        aggregate(graded, level, "sum(weight * weight) AS own", "count(*) AS features")
+        aggregate(graded, level, "sum(weight * weight) AS own", "max(mass) AS mass")
         .selectExpr(
             *level,
-            f"sum(features) OVER ({word}) AS features",
-            f"sum(own) OVER ({word}) AS mass",
+            "mass",
             f"sum(own) OVER ({word} ORDER BY spread DESC) AS onward",
         )
-        .where(f"features >= {min_features}")
         .selectExpr(
             *level,
-            "mass",
             "onward",
             f"{prefix(threshold.one_keeps)} AS short",
             f"{prefix(threshold.both_keep)} AS long",
@@ -108,19 +126,22 @@ def _prefixes(entries: DataFrame, threshold: Threshold, min_features: int) -> Da
     return materialize(sliced_join(graded.where("spread > 1"), materialize(levels), level))
 
 
-def _candidates(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
-    """The couples that meet in a short and a long prefix, and could still reach the threshold."""
-    feature = ["lang", "feature"]
+def _wide_candidates(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
+    """The couples with a wide word that meet in a short and a long prefix, and could be similar."""
+    feature = ["lang", "feature", "b_is_wide"]
+    is_wide = f"features > {_WIDE}"
 
-    def side(prefix: str, suffix: str) -> DataFrame:
+    def side(prefix: str, suffix: str, b_is_wide: str) -> DataFrame:
         rows = prefixes.where(f"{prefix} IS NOT NULL").select("*", f"{prefix}.*")
         own = ("word", "weight", "mass", "onward", "last_spread", "tail")
-        return rows.selectExpr(*feature, *(f"{name} AS {name}_{suffix}" for name in own))
+        named = (f"{name} AS {name}_{suffix}" for name in own)
+        return rows.selectExpr("lang", "feature", f"{b_is_wide} AS b_is_wide", *named)
 
-    work = aggregate(prefixes, feature, f"{_MEETING_COST} * count(*) AS key_rows")
+    long = side("long", "a", f"explode(if({is_wide}, array(true, false), array(true)))")
+    work = aggregate(long, feature, f"{_MEETING_COST} * count(*) AS key_rows")
     needed = f"{_SLACK}D * {threshold.needed}"
     at_most = threshold.at_most.format
-    meetings = sliced_join(side("long", "a"), side("short", "b"), feature, key_sizes=work).where(
+    meetings = sliced_join(long, side("short", "b", is_wide), feature, key_sizes=work).where(
         f"word_a != word_b AND {at_most('mass_a', 'mass_b')} >= {needed}"
     )
     # Shared features that the couple did not meet on lie beyond the prefix that ends first.
@@ -128,13 +149,22 @@ def _candidates(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
         "if(last_spread_a <= last_spread_b, "
         f"{at_most('tail_a', 'onward_b')}, {at_most('onward_a', 'tail_b')})"
     )
-    couple = ["lang", "word_a", "word_b", "mass_a", "mass_b"]
-    bounded = aggregate(meetings, couple, f"sum(weight_a * weight_b) + min({unseen}) AS bound")
-    ordered = bounded.where(f"bound >= {needed}").selectExpr(
-        "lang",
-        "least(word_a, word_b)",
-        "greatest(word_a, word_b)",
-        "if(word_a < word_b, mass_a, mass_b)",
-        "if(word_a < word_b, mass_b, mass_a)",
+    bounded = aggregate(meetings, _COUPLE, f"sum(weight_a * weight_b) + min({unseen}) AS bound")
+    return bounded.where(f"bound >= {needed}").drop("bound")
+
+
+def _narrow_candidates(graded: DataFrame, threshold: Threshold) -> DataFrame:
+    """The couples of other words that share a signature, and could be similar."""
+    members = signature_buckets(graded, threshold.both_keep * _SLACK, threshold.one_keeps * _SLACK)
+    bucket = ["lang", "bucket"]
+    long, short = (
+        rows.drop("is_short").toDF(*bucket, f"word_{end}", f"mass_{end}", f"reach_{end}")
+        for rows, end in ((members, "a"), (members.where("is_short"), "b"))
+    )
+    work = aggregate(members, bucket, f"{_MEETING_COST} * count(*) AS key_rows")
+    bound = threshold.at_most.format("reach_a", "reach_b")
+    return (
+        sliced_join(long, short, bucket, key_sizes=work)
+        .where(f"word_a != word_b AND {bound} >= {_SLACK}D * {threshold.needed}")
+        .select(_COUPLE)
     )
-    return ordered.toDF(*couple).distinct()

@@ -10,17 +10,20 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from pairstats.analysis.poisson import pack_counts, poisson_draws, unpack_counts
 from pairstats.analysis.rankings import rank_chains, rank_normalized
 from pairstats.analysis.scores import control_false_discoveries
 from pairstats.analysis.stability import list_stability
 from pairstats.lexicon.similarity import similar_follower_sets
+from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, count_pairs
+from pairstats.operators.signatures import signature_buckets
 from pairstats.operators.similarity_join import Threshold, similar_profiles
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import PAIR_COUNTS, literal_table
 from tests.brute_force import best_pairs, decade_counts, discoveries, scores_of, top_lists
 from tests.odd_data import random_rows, zipf_word
-from tests.support import assert_same_rows, kept_table, stopwords_of
+from tests.support import TIGHT_LIMITS, assert_same_rows, kept_table, session_settings, stopwords_of
 
 ROWS = random_rows(4, 1500)
 DECADE_COUNTS = decade_counts(ROWS)
@@ -82,7 +85,10 @@ def test_chains_through_a_hub_with_tied_links_lose_nothing(spark, k):
 
 
 @pytest.mark.parametrize("measure, minimum", [("jaccard", 0.25), ("jaccard", 0.5), ("cosine", 0.6)])
-def test_the_similarity_join_finds_every_couple(spark, measure, minimum):
+def test_the_similarity_join_finds_every_couple(spark, monkeypatch, measure, minimum):
+    # Some profiles count as wide, and buckets are split wherever that saves anything.
+    monkeypatch.setattr("pairstats.operators.similarity_join._WIDE", 7)
+    monkeypatch.setattr("pairstats.operators.signatures._MEMBER_COST", 0)
     rng = random.Random(5)
     weights = [1.0] if measure == "jaccard" else [0.3, 1.0, 2.7]
     profiles = {
@@ -108,6 +114,19 @@ def test_words_that_share_only_common_followers_are_never_coupled(spark):
     assert similar_follower_sets(materialize(pooled)).isEmpty()
 
 
+def test_signatures_keep_the_meetings_of_words_with_only_common_followers_in_check(spark):
+    rng = random.Random(6)
+    sets = [rng.sample(range(40), 4) for _ in range(5000)]
+    spreads = Counter(feature for own in sets for feature in own)
+    rows = [(str(word), str(f), spreads[f]) for word, own in enumerate(sets) for f in own]
+    entries = literal_table(spark, rows, "word string, feature string, spread bigint")
+    graded = entries.selectExpr("*", "'en' AS lang", "1L AS weight", "4L AS mass")
+    members = signature_buckets(graded, both_keep=0.5, one_keeps=2 / 3)
+    buckets = aggregate(members, ["bucket"], "count(*) * count_if(is_short) AS meetings")
+    on_single_features = sum(spread**2 for spread in spreads.values())
+    assert buckets.selectExpr("sum(meetings)").first()[0] < on_single_features / 50
+
+
 @pytest.fixture(scope="module")
 def true_stay_shares():
     rng, stays, resamples = np.random.default_rng(0), Counter(), 1000
@@ -117,10 +136,23 @@ def true_stay_shares():
     return {entry: count / resamples for entry, count in stays.items()}
 
 
-def test_stay_probabilities_match_a_plain_bootstrap(pairs, true_stay_shares, any_size):
+def test_stay_probabilities_match_a_plain_bootstrap(spark, pairs, true_stay_shares, monkeypatch):
     rows = list_stability(pairs, k=3).collect()
     assert_same_rows((row[:5] for row in rows), (entry[:5] for entry in top_lists(ROWS, 3)))
     assert any(0.2 < row.stay_probability < 0.8 for row in rows)
     for lang, decade, _, w1, w2, probability in rows:
         assert probability == pytest.approx(true_stay_shares[lang, decade, w1, w2], abs=0.15)
-    assert_same_rows(list_stability(pairs.repartition(2), k=3), rows)
+
+    monkeypatch.setattr("pairstats.analysis.stability._ROWS_AT_A_TIME", 5)
+    with session_settings(spark, TIGHT_LIMITS | {"spark.sql.shuffle.partitions": 5}):
+        assert sorted(list_stability(pairs.repartition(2), k=3).collect()) == sorted(rows)
+
+
+@pytest.mark.parametrize("mean", [1, 100, 101, 5 * 10**9])
+def test_draws_have_the_mean_and_variance_of_a_poisson_count_and_pack_exactly(mean):
+    seeds = np.random.default_rng(1).integers(2**63, size=300)
+    draws = poisson_draws(seeds, np.full(300, mean), 200)
+    assert draws.mean() == pytest.approx(mean, abs=0.02 * mean**0.5)
+    assert draws.var() == pytest.approx(mean, rel=0.03)
+    assert draws.sum(axis=0).var() == pytest.approx(300 * mean, rel=0.35)
+    assert (unpack_counts(pack_counts(draws), 200) == draws).all()
