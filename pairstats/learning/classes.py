@@ -5,8 +5,7 @@ share of the words moves at once, each to the class that would be best if it mov
 moved at once, they would chase each other (Uszkoreit and Brants 2008).
 """
 
-from collections import defaultdict
-from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -18,38 +17,42 @@ from pairstats.corpus import Corpus
 from pairstats.functions.vectors import elementwise_sql
 from pairstats.lexicon.spelling import word_frequencies
 from pairstats.operators.columns import aggregate
+from pairstats.operators.convergence import Convergence
 from pairstats.operators.counts import BY_LANG
 from pairstats.operators.ranking import with_position
 from pairstats.operators.skew import fits_broadcast, lookup
-from pairstats.sources.scratch import materialize
+from pairstats.sources.scratch import LoopState, output_path
 
 
-def learn_classes(pooled: DataFrame, classes: int = 16, sweeps: int = 5) -> DataFrame:
+def class_information() -> Convergence:
+    """Stop when three sweeps have added less than 1% to the mutual information."""
+    return Convergence("mutual_information", 0.01, relative=True, patience=3)
+
+
+def learn_classes(
+    pooled: DataFrame, classes: int = 16, progress: Convergence | None = None
+) -> DataFrame:
     """Each word's ``frequency`` and ``word_class``, from the best sweep of its language."""
     words = word_frequencies(pooled.withColumnRenamed("c12", "occurrences"))
     assignment = with_position(words, BY_LANG, [F.desc("frequency"), "word"]).selectExpr(
         "lang", "word", f"int((position - 1) % {classes}) AS word_class"
     )
     is_small = fits_broadcast(assignment)
-    history: list[DataFrame] = []
-    qualities: dict[str, list[float]] = defaultdict(list)
-    for sweep in range(sweeps + 1):
-        contexts = materialize(_class_contexts(pooled, assignment, classes, is_small))
-        history.append(contexts)
+    progress = progress or class_information()
+    qualities, state, best_state, best = progress.history, LoopState(), LoopState(), None
+    for sweep in count():
+        contexts = state.update(_class_contexts(pooled, assignment, classes, is_small))
         tables = _class_tables(contexts, classes)
-        for lang, table in tables.items():
-            qualities[lang].append(mutual_information(table))
+        settled = progress.has_settled({lang: mutual_information(tables[lang]) for lang in tables})
+        worse = F.col("lang").isin([lang for lang, own in qualities.items() if own[-1] < max(own)])
+        improved = contexts.drop("context").where(~worse)
+        best = best_state.update(improved.union(best.where(worse)) if best else improved)
+        if settled:
+            return best
         # Words take turns in two halves, and in twice as many parts after every setback.
         parts = {lang: 2 << sum(np.diff(values) < 0) for lang, values in qualities.items()}
         assignment = _exchange(contexts, tables, parts, sweep)
 
-    best = {lang: np.argmax(values) for lang, values in qualities.items()}
-    results = (
-        contexts.where(F.col("lang").isin([lang for lang in best if best[lang] == sweep]))
-        for sweep, contexts in enumerate(history)
-    )
-    return reduce(DataFrame.union, results).select("lang", "word", "frequency", "word_class")
-
 
 def mutual_information(table: np.ndarray) -> float:
     """The mutual information between the rows and the columns of a table of counts, in nats."""
@@ -135,4 +138,7 @@ def _exchange(
 @query
 def word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen learned classes of words that combine alike, to generalize from single pairs."""
-    return learn_classes(Corpus(spark, data_dir).pooled_counts())
+    progress = class_information()
+    learned = learn_classes(Corpus(spark, data_dir).pooled_counts(), progress=progress)
+    progress.report(spark, output_path(spark, "word-classes"))
+    return learned

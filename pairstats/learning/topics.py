@@ -5,6 +5,7 @@ with one row per word: its ``mass`` in each topic. So it is spread over the clus
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,15 +15,21 @@ from pairstats.functions.association import comparable
 from pairstats.functions.vectors import elementwise_sql, summed_sql
 from pairstats.lexicon.spelling import word_frequencies
 from pairstats.operators.columns import aggregate
+from pairstats.operators.convergence import Convergence
 from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR
 from pairstats.operators.ranking import top_k
 from pairstats.operators.skew import fits_broadcast, join_summary, lookup
-from pairstats.sources.scratch import materialize
+from pairstats.sources.scratch import LoopState, materialize, output_path
 
 # The mass that every word has in every topic, so that no topic rules a pair out.
 _SMOOTHING = 0.001
 
 
+def pair_likelihood() -> Convergence:
+    """Stop when two steps have made the average pair less than 0.2% more probable."""
+    return Convergence("log_likelihood", 0.002, patience=2)
+
+
 @dataclass(frozen=True)
 class TopicModel:
     """The topics of each language. ``words`` is a stored table of ``lang``, ``word``, ``mass``."""
@@ -32,32 +39,39 @@ class TopicModel:
     is_small: bool
 
     @classmethod
-    def fit(cls, pooled: DataFrame, topics: int = 8, iterations: int = 10) -> "TopicModel":
+    def fit(cls, pooled: DataFrame, topics: int = 8, progress: Convergence | None = None) -> Self:
         """Learn from stored pair counts. They are damped, so that no single pair takes a topic."""
+        progress, state = progress or pair_likelihood(), LoopState()
         pairs = pooled.selectExpr("lang", *PAIR, "log1p(c12) AS occurrences")
         lot = "pow(pmod(xxhash64(word, {i}), 1000) / 1000, 4)"
         start = elementwise_sql(f"frequency * {lot} + {_SMOOTHING}D", topics)
-        words = materialize(word_frequencies(pairs).selectExpr("lang", "word", f"{start} AS mass"))
+        words = state.update(word_frequencies(pairs).selectExpr("lang", "word", f"{start} AS mass"))
         model = cls(words, topics, fits_broadcast(words))
         mass = elementwise_sql(f"sum(occurrences * shares[{{i}}]) + {_SMOOTHING}D", topics)
-        for _ in range(iterations):
+        fit = "sum(occurrences * ln(probability)) AS fit"
+        while True:
             uses = model.assign(pairs).selectExpr("*", "explode(array(w1, w2)) AS word")
-            words = materialize(aggregate(uses, ["lang", "word"], f"{mass} AS mass"))
-            model = cls(words, topics, model.is_small)
-        return model
+            words = state.update(
+                aggregate(uses, ["lang", "word"], f"{mass} AS mass", fit, "sum(occurrences) AS n")
+            )
+            model = cls(words.select("lang", "word", "mass"), topics, model.is_small)
+            if progress.has_settled(dict(aggregate(words, BY_LANG, "sum(fit) / sum(n)").collect())):
+                return model
 
     def assign(self, pairs: DataFrame) -> DataFrame:
-        """Append to the pairs of known words their ``shares`` in the topics, which sum to 1."""
+        """Append to the pairs of known words their ``probability`` and ``shares`` in the topics."""
         totals = aggregate(self.words, BY_LANG, f"{self._each('sum(mass[{i}])')} AS total")
         rows = pairs
         for word in PAIR:
             masses = self.words.toDF("lang", word, f"{word}_mass")
             rows = lookup(rows, masses, ["lang", word], is_small=self.is_small, stored=pairs)
         odds = "w1_mass[{i}] * w2_mass[{i}] / total[{i}]"
+        probability = f"all_odds / {summed_sql('total[{i}]', self.topics)} AS probability"
+        shares = f"{self._each(odds + ' / all_odds')} AS shares"
         return (
             join_summary(rows, totals, BY_LANG)
             .selectExpr("*", f"{summed_sql(odds, self.topics)} AS all_odds")
-            .selectExpr(*pairs.columns, f"{self._each(odds + ' / all_odds')} AS shares")
+            .selectExpr(*pairs.columns, probability, shares)
         )
 
     def describe(self, count: int = 10) -> DataFrame:
@@ -92,4 +106,7 @@ def period_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight topics per language, and each topic's weight through the decades."""
     pairs = Corpus(spark, data_dir).decade_counts()
     pooled = materialize(aggregate(pairs, [*BY_LANG, *PAIR], "sum(c12) AS c12"))
-    return TopicModel.fit(pooled).weights_by_decade(pairs)
+    progress = pair_likelihood()
+    model = TopicModel.fit(pooled, progress=progress)
+    progress.report(spark, output_path(spark, "topics"))
+    return model.weights_by_decade(pairs)

@@ -14,18 +14,22 @@ from pairstats.learning.next_word import NextWordModel
 from pairstats.learning.phrases import PHRASE_FEATURES, phrase_statistics, train_phrase_classifier
 from pairstats.learning.suggestions import suggest_partners
 from pairstats.learning.survival import forecast_survival
-from pairstats.learning.topics import TopicModel
+from pairstats.learning.topics import TopicModel, pair_likelihood
 from pairstats.learning.vectors import learn_vectors, vector_drift
+from pairstats.operators.convergence import Convergence
 from pairstats.operators.counts import BY_DECADE, BY_LANG, count_pairs
 from pairstats.sources.reports import REPORT_NAME
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import SCHEMAS, literal_table
 from tests.brute_force import decade_counts, roc_area
 from tests.odd_data import random_rows
-from tests.support import assert_same_rows, kept_table, read_report
+from tests.support import assert_same_rows, kept_table, read_report, session_settings
 
 NOISE = random_rows(8, 150)
 
+# Sums come out in another order, which moves fitted probabilities by about 1e-9.
+OTHER_PARTITIONING = {"spark.sql.shuffle.partitions": 7}
+
 
 def family_of(word):
     return word.split(".")[0]
@@ -55,7 +59,20 @@ def test_next_word_probabilities_sum_to_one_over_seen_and_unseen_pairs(spark, tm
     assert_same_rows(sums, [(*first, 1.0) for first in firsts])
 
 
-def test_phrases_are_learned_without_the_held_out_verdicts(spark, tmp_path):
+@pytest.fixture
+def training_rows(monkeypatch):
+    """For each fit of a classifier, all that it is given: the pairs, verdicts and features."""
+    given, fit = [], Classifier.fit
+
+    def noted(features, cases):
+        given.append(cases.selectExpr("lang", "w1", "w2", "positives", "negatives", *features))
+        return fit(features, cases)
+
+    monkeypatch.setattr(Classifier, "fit", noted)
+    return given
+
+
+def test_phrases_are_learned_without_the_held_out_verdicts(spark, tmp_path, training_rows):
     rng = random.Random(9)
     phrases = [("en", f"a{n}", f"b{n % 90}", 1990, rng.randint(2, 60)) for n in range(200)]
     others = random_rows(9, 900)
@@ -80,7 +97,9 @@ def test_phrases_are_learned_without_the_held_out_verdicts(spark, tmp_path):
     assert area > 0.85
     assert read_report(tmp_path / "model" / REPORT_NAME)["auc"] == pytest.approx(area)
     flipped = [(*label[:4], not label[4], True) if label[5] else label for label in labels]
-    assert probabilities(flipped, "flipped") == pytest.approx(learned, abs=1e-9)
+    with session_settings(spark, OTHER_PARTITIONING):
+        assert probabilities(flipped, "flipped") == pytest.approx(learned, abs=1e-6)
+    assert_same_rows(training_rows[0], training_rows[1].collect())
 
 
 @pytest.mark.parametrize("cases", [[], [(1.0, 5, 0)], [(1.0, 5, 0), (-1.0, 0, 5)]])
@@ -91,7 +110,7 @@ def test_a_classifier_exists_for_no_cases_one_class_and_separable_ones(spark, ca
     assert 0.9 < probability <= 1 if cases else probability == pytest.approx(0.5)
 
 
-def test_survival_is_forecast_without_a_look_ahead(spark, tmp_path):
+def test_survival_is_forecast_without_a_look_ahead(spark, tmp_path, training_rows):
     rng, rows = random.Random(10), []
     for number in range(500):
         count, start = rng.randint(3, 60), rng.randint(1950, 1999)
@@ -107,12 +126,14 @@ def test_survival_is_forecast_without_a_look_ahead(spark, tmp_path):
     planted = {row[:3] for row in rows if 1990 <= row[3] < 2000}
     assert roc_area((learned[pair], pair in lasting) for pair in planted) > 0.8
     past = [row for row in rows + NOISE if row[3] < 2000]
-    assert forecast(past, "past") == pytest.approx(learned, abs=1e-9)
+    with session_settings(spark, OTHER_PARTITIONING):
+        assert forecast(past, "past") == pytest.approx(learned, abs=1e-6)
+    assert_same_rows(training_rows[0], training_rows[1].collect())
 
 
 def test_vectors_of_one_family_lie_close_together(spark):
     rows = family_rows(11) + NOISE + [("xx", "alone", f"w{n}", 1995, 1) for n in range(5)]
-    learned = learn_vectors(counts_of(spark, rows), BY_LANG).collect()
+    learned = learn_vectors(counts_of(spark, rows)).collect()
     followers = Counter(pair[:2] for pair in {row[:3] for row in rows})
     assert {row[:2]: row.followers for row in learned} == {
         word: count for word, count in followers.items() if count >= 5
@@ -130,11 +151,39 @@ def test_the_word_that_changes_family_drifts_most(spark):
     later += [("en", "mover", f"f3.{member}", 1995, 5) for member in range(10)]
     sparse = [row for row in NOISE if row[0] == "he"]
     drifts = vector_drift(counts_of(spark, earlier + later + sparse, BY_DECADE), size=8, k=3)
-    first, second, _ = sorted(drifts.collect())
+    first, second, _ = sorted(drifts.where("lang = 'en'").collect())
     assert first[:4] == ("en", 1990, 1, "mover")
     assert first.drift > 2 * second.drift
 
 
+def test_movers_outrank_sparse_stable_words_whatever_the_words_are_called(spark):
+    rng, rows = random.Random(20), []
+    for year, number in product((1985, 1995), range(600)):
+        is_mover = number < 10
+        own = number % 24 if year == 1985 or not is_mover else (number + 12) % 24
+        for _ in range(25 if is_mover else rng.randint(2, 6)):
+            family = own if rng.random() < 0.8 else rng.randrange(24)
+            rows.append(("en", f"w{number}", f"w{family + 24 * rng.randrange(1, 25)}", year, 1))
+
+    def listed(suffix):
+        renamed = [(lang, w1 + suffix, w2 + suffix, *rest) for lang, w1, w2, *rest in rows]
+        drifts = sorted(vector_drift(counts_of(spark, renamed, BY_DECADE)).collect())
+        return [row.word.removesuffix(suffix) for row in drifts]
+
+    words = listed("")
+    assert len({f"w{number}" for number in range(10)}.intersection(words[:15])) >= 9
+    assert len(set(words).intersection(listed("_"))) >= 80
+
+
+def test_a_fit_settles_when_no_language_gains_any_more(spark, tmp_path):
+    progress = Convergence("fit", 0.1, patience=2)
+    courses = [(1, 5), (2, 5), (1.5, 5), (2.05, 6), (2, 6), (2, 6.05)]
+    verdicts = [progress.has_settled({"en": en, "he": he}) for en, he in courses]
+    assert verdicts == [False] * 5 + [True]
+    progress.report(spark, str(tmp_path))
+    assert read_report(tmp_path / REPORT_NAME)["fit.he.5"] == 6.05
+
+
 @pytest.mark.parametrize("giant", [[], [("en", "big", "pair", 1995, 4 * 10**9)]])
 def test_word_classes_beat_dealing_by_frequency(spark, giant):
     rows = family_rows(14, families=range(10), members=30) + NOISE + giant
@@ -191,6 +240,31 @@ def test_topics_find_the_families_and_follow_them_through_time(spark):
     assert by_family["f0", 2000] == pytest.approx(0.5, abs=0.1)
 
 
+def test_overlapping_topics_are_recovered_with_their_weights(spark):
+    # Four topics in a ring: each has twelve words of its own, and shares six with either neighbour.
+    planted = {1980: [0.5, 0.3, 0.15, 0.05], 1990: [0.1, 0.2, 0.3, 0.4]}
+    topics = [
+        [f"own{topic}.{n}" for n in range(12)]
+        + [f"shared{(topic + side) % 4}.{n}" for side in (0, 1) for n in range(6)]
+        for topic in range(4)
+    ]
+    rng = random.Random(21)
+    rows = [
+        ("en", *rng.choices(words, k=2), decade, 1)
+        for decade, weights in planted.items()
+        for words in rng.choices(topics, weights, k=4000)
+    ]
+    progress = pair_likelihood()
+    model = TopicModel.fit(counts_of(spark, rows), topics=4, progress=progress)
+    found = {}
+    for row in model.weights_by_decade(counts_of(spark, rows, BY_DECADE)).collect():
+        (family,) = set(map(family_of, row.top_words.split()))
+        found[row.decade, family] = row.weight
+    expected = {(d, f"own{topic}"): planted[d][topic] for d in planted for topic in range(4)}
+    assert found == pytest.approx(expected, abs=0.04)
+    assert np.diff(progress.history["en"]).min() > -1e-6
+
+
 def test_suggestions_recover_pairs_that_were_held_out(spark):
     rows = family_rows(19, members=20, links=14)
     held_out = set(rows[::15])
