@@ -44,7 +44,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by labels, and bring ``n_chars`` up to date. All rows stay."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_personal_data(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,16 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairstats.llm.documents import (
-    SPANS,
-    packed,
-    read_input,
-    span_report,
-    text_key,
-    unpacked,
-    whole_text,
-)
-from pairstats.llm.findings import with_findings
+from pairstats.llm.documents import SPANS, read_input, span_report, text_key, whole_text
+from pairstats.llm.findings import keyed, split_by_key, with_findings
 from pairstats.llm.spans import matches, redacted
 from pairstats.operators.columns import aggregate
 from pairstats.operators.skew import lookup
@@ -199,10 +191,17 @@ def find_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping())
 def redact_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping()) -> DataFrame:
     """The documents with labels such as ``<EMAIL>`` in place of their personal data.
 
-    All rows and columns stay, and so does every text without a finding, null ones included.
+    All rows and columns stay, and rows without a finding stay as they are, null texts included. In
+    the others a column ``n_chars``, if there is one, is brought up to date.
     """
-    marked = find_personal_data(docs.select(packed(docs), "doc_id", "text"), rules)
-    return unpacked(marked.withColumn("text", redacted(F.col("text"), F.col("spans"))), "text")
+    findings = distill(docs.sparkSession, lambda: _findings(docs, rules))
+    clear, marked = split_by_key(keyed(docs), findings)
+    rewritten = marked.withColumn("text", redacted(F.col("row.text"), F.col("spans")))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text"))
+    changed = rewritten.select(F.nvl2("spans", row, "row").alias("row"))
+    return clear.select("row").union(changed).select("row.*")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
