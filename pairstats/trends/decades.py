@@ -8,7 +8,7 @@ from pairstats.corpus import Corpus
 from pairstats.functions.association import comparable
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR
-from pairstats.operators.ranking import LIST_LENGTH, with_position
+from pairstats.operators.ranking import LIST_LENGTH, top_k
 from pairstats.operators.scoring import score_pairs, strong_pairs
 from pairstats.operators.skew import join_summary
 from pairstats.sources.scratch import materialize
@@ -18,24 +18,42 @@ from pairstats.trends.contrasts import AS_NOW_AND_BEFORE, consecutive_totals
 def rank_changes(pairs: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """The pairs listed in a decade or the one before, with their exact ranks in both."""
     keys = [*BY_DECADE, *PAIR]
-    scored = materialize(
-        score_pairs(pairs, BY_DECADE).select(*keys, comparable("llr").alias("score"))
+    order = F.struct((0 - comparable("llr")).alias("negated_score"), *PAIR).alias("place")
+    scored = materialize(score_pairs(pairs, BY_DECADE).select(*BY_DECADE, order))
+    # At most 3k pairs per language and decade.
+    wanted = top_k(scored, BY_DECADE, ["place"], k).selectExpr(
+        "lang", "explode(array(decade - 10, decade, decade + 10)) AS decade", "place.w1", "place.w2"
     )
-    placed = with_position(scored, BY_DECADE, [F.desc("score"), *PAIR])
-    compared = consecutive_totals(pairs).select(*BY_DECADE)
+    marked = scored.select("*", "place.w1", "place.w2").join(F.broadcast(wanted), keys, "left_semi")
+    placed = _positions(scored, marked, 3 * k)
     roles = placed.selectExpr("lang", *PAIR, "position", AS_NOW_AND_BEFORE)
-    # At most 2k pairs per language and decade.
-    listed = join_summary(roles.where(f"position <= {k}"), compared, BY_DECADE).select(*keys)
     ranks = aggregate(
-        roles.join(F.broadcast(listed), keys, "left_semi"),
+        join_summary(roles, consecutive_totals(pairs), BY_DECADE),
         keys,
         "max(position) FILTER (WHERE is_now) AS rank",
         "max(position) FILTER (WHERE NOT is_now) AS previous_rank",
-    )
+    ).where(f"least(rank, previous_rank) <= {k}")
     status = f"if(rank <= {k}, if(previous_rank <= {k}, 'stayed', 'entered'), 'left') AS status"
     return ranks.selectExpr("*", status)
 
 
+def _positions(scored: DataFrame, marked: DataFrame, most: int) -> DataFrame:
+    """The ``position`` by ``place`` of a few marked pairs per decade, without sorting the others.
+
+    Every pair finds by binary search how many marks it has ``passed``, and those are counted.
+    """
+    marks = materialize(aggregate(marked, BY_DECADE, "sort_array(collect_list(place)) AS marks"))
+    rows = join_summary(scored, marks, BY_DECADE).selectExpr("*", "0 AS passed")
+    for step in (1 << bit for bit in reversed(range(most.bit_length()))):
+        further = f"if(get(marks, passed + {step - 1}) < place, passed + {step}, passed)"
+        rows = rows.withColumn("passed", F.expr(further))
+    gaps = aggregate(rows, [*BY_DECADE, "passed"], "count(*) AS pairs")
+    position = "sum(pairs) OVER (PARTITION BY lang, decade ORDER BY passed) AS position"
+    words = (f"marks[passed].{word} AS {word}" for word in PAIR)
+    ending_in_marks = join_summary(gaps, marks, BY_DECADE).where("passed < size(marks)")
+    return ending_in_marks.selectExpr(*BY_DECADE, *words, position)
+
+
 def strong_stretches(scored: DataFrame) -> DataFrame:
     """Each pair's unbroken stretches of decades in which it is strong, with their peaks."""
     # Within a stretch the decade and the row number rise in step, so their difference names it.
