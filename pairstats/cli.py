@@ -46,7 +46,11 @@ _PER_LANGUAGE = {"action": "append", "metavar": "[LANG=]PATH"}
 # Every option once, by name; commands pick from these.
 _OPTIONS = {
     "--input": {**_PER_LANGUAGE, "required": True, "help": "record table, or files per language"},
-    "--stopwords": {**_PER_LANGUAGE, "required": True, "help": "line table, or file per language"},
+    "--stopwords": {
+        **_PER_LANGUAGE,
+        "required": True,
+        "help": "line table, or per language a file or one of Spark's lists, as in spark:english",
+    },
     "--custom-stopwords": {**_PER_LANGUAGE, "help": "lists that replace the standard ones"},
     "--format": {"choices": FILE_FORMATS, "default": "sequence", "help": "of input files"},
     "--include-key": {"action": "store_true", "help": "parse record keys too"},
