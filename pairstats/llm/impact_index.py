@@ -17,6 +17,8 @@ _PROOFS = 8
 # Covers the rounding of the bounds, which are summed as doubles.
 _SLACK = 1e-9
 
+_LONG = np.iinfo(np.int64)
+
 
 class ImpactIndex:
     """The postings of a matrix of vectors. Of equal scores, the earlier row wins."""
@@ -49,7 +51,13 @@ class ImpactIndex:
         most, impacts = ends.max(axis=0), np.abs(ends).max(axis=0)
         queue = np.argsort(-impacts)[: np.count_nonzero(impacts)]
         ahead = offsets_of(self.sizes[queue])
-        slack = _SLACK * impacts.sum()
+        slack, may_overflow = _SLACK * impacts.sum(), impacts.sum() > _LONG.max / 2
+
+        def exact_scores(rows: np.ndarray) -> np.ndarray:
+            if not may_overflow:
+                return self.vectors[rows] @ query
+            unbounded = self.vectors[rows].astype(object) @ query.astype(object)
+            return unbounded.clip(_LONG.min, _LONG.max).astype(np.int64)
 
         bounds = np.where(excluded, -np.inf, 0.0)
         possible, read = np.flatnonzero(~excluded), 0
@@ -62,9 +70,10 @@ class ImpactIndex:
             bounds += np.bincount(rows, np.repeat(most[segments], sizes), len(bounds))
             still_open = np.zeros(len(query))
             np.maximum.at(still_open, self.dimensions[unread], most[unread])
-            floor = (self.vectors[np.argpartition(bounds, -k)[-k:]] @ query).min()
-            possible = np.flatnonzero(bounds + (still_open.sum() + slack) >= floor)
+            floor = exact_scores(np.argpartition(bounds, -k)[-k:]).min()
+            if floor > _LONG.min:
+                possible = np.flatnonzero(bounds + (still_open.sum() + slack) >= floor)
 
-        scores = self.vectors[possible] @ query
+        scores = exact_scores(possible)
         best = np.argsort(-scores, kind="stable")[:k]
         return possible[best], scores[best], read

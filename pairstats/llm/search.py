@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from pairstats.llm.documents import read_input
 from pairstats.llm.impact_index import ImpactIndex
+from pairstats.operators.columns import aggregate
 from pairstats.operators.ranking import top_k
 from pairstats.sources.scratch import materialize
 
 BLOCK_ROWS = 4096
 
+# The largest double that fits 64 bits.
+_LARGEST = 2**63 - 1024
+
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
@@ -33,17 +37,15 @@ FROM scores QUALIFY rank <= 10
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of each ``embedding``: ``floor(scale * x)`` for each x.
 
-    Left out are rows with a null id or vector, with a null or non-finite component, or so long that
-    their scores need not fit 64 bits. Of several rows with one id, the greatest vector stands.
+    Left out are rows with a null id or vector, or with a null or non-finite component. Components
+    beyond 64 bits are clamped. Of several rows with one id, the greatest vector stands.
     """
-    usable = f"""vec_id IS NOT NULL AND
-        aggregate(embedding, 0D, (sum, x) -> sum + pow(abs({scale} * x) + 1, 2)) < 9.2E18"""
-    return (
-        embeddings.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)")
-        .where(usable)
-        .groupBy("vec_id")
-        .agg(F.max(F.transform("embedding", lambda x: F.floor(scale * x))).alias("vector"))
+    finite = "forall(embedding, x -> abs(x) < double('inf'))"
+    component = f"floor(least(greatest({scale} * x, -{_LARGEST}D), {_LARGEST}D))"
+    usable = embeddings.selectExpr("bigint(vec_id)", "CAST(embedding AS array<double>)").where(
+        f"vec_id IS NOT NULL AND {finite}"
     )
+    return aggregate(usable, ["vec_id"], f"max(transform(embedding, x -> {component})) AS vector")
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -75,7 +77,7 @@ def search(
 
     Both tables are as :func:`quantize` gives them. A query never finds the vector of its own id,
     ties go to the smaller id, and a shorter vector counts as filled up with zeros. With fewer than
-    ``k`` candidates all are listed, and with an empty table none.
+    ``k`` candidates all are listed, and with an empty table none. Scores are clamped to 64 bits.
 
     Both sides are dealt into blocks of about ``block_rows``, and a task searches one block of
     vectors for one block of queries. So neither side needs to fit a broadcast.

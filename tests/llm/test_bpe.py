@@ -39,7 +39,8 @@ def assert_agrees(library, vocabulary):
 
 def test_white_space_contractions_and_special_tokens(assert_agrees):
     rng = random.Random(1)
-    pieces = [*"   '''\n\t\r\x1c\x85\xa0\0stmdSe1²!é中\U0001f600", "re", "ve", "ll", "<|endoftext|>", "<|"]
+    pieces = [*"   '''\n\t\r\x1c\x85\xa0\0stmdSe1²!é中\U0001f600", "re", "ve", "ll"]
+    pieces += ["<|endoftext|>", "<|"]
     assert_agrees(["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(20_000)])
     assert_agrees([""])
 
@@ -72,7 +73,8 @@ def test_documents_make_an_exact_round_trip(spark, vocabulary):
 def test_decoding_broken_characters_and_unknown_ids(spark, library, vocabulary):
     rng = random.Random(4)
     lists = [rng.choices([*range(256), 50256, 60000], k=rng.randint(0, 8)) for _ in range(500)]
-    rows = literal_table(spark, enumerate([*lists, [None, -1, 64], None]), "doc_id int, ids array<int>")
+    numbered = enumerate([*lists, [None, -1, 64], None])
+    rows = literal_table(spark, numbered, "doc_id int, ids array<int>")
     texts = in_order(rows.withColumn("text", decoded(F.col("ids"), vocabulary)), "text")
     assert texts == [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "a", None]
 

@@ -58,8 +58,9 @@ def test_a_hand_worked_model(spark):
 
 def test_ties_go_to_the_first_language_and_no_labels_to_none(spark):
     docs = table_of(spark, [(0, "same", "y", None), (1, "same", "x", None)])
-    assert LanguageModel.train(docs).predict(["same"]).to_pylist() == [{"lang_pred": "x", "score": 0.5}]
-    assert in_order(identify_languages(docs, LanguageModel.train(docs.limit(0))), "lang_pred") == ["und"] * 2
+    tied, empty = LanguageModel.train(docs), LanguageModel.train(docs.limit(0))
+    assert tied.predict(["same"]).to_pylist() == [{"lang_pred": "x", "score": 0.5}]
+    assert in_order(identify_languages(docs, empty), "lang_pred") == ["und"] * 2
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
@@ -73,5 +74,5 @@ def test_the_query_does_not_learn_from_held_out_documents(spark, tmp_path):
     spark.range(40).selectExpr(
         "id AS doc_id", "if(crc32(string(id)) % 5 = 0, 'hidden', 'shown') AS lang", "lang AS text"
     ).write.parquet(str(tmp_path / "documents.parquet"))
-    found = predicted_languages(spark, str(tmp_path))
-    assert set(found.select("held_out", "lang_pred").collect()) == {(True, "shown"), (False, "shown")}
+    found = predicted_languages(spark, str(tmp_path)).select("held_out", "lang_pred")
+    assert set(found.collect()) == {(True, "shown"), (False, "shown")}

@@ -21,10 +21,14 @@ from tests.llm.support import documents, prose, stored_rows, table_of, words
 from tests.support import assert_same_rows
 
 
+def plain_shingles(text):
+    own = (text or "").lower().split()
+    return {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))}
+
+
 def plain_join(texts):
     """Id, class and number of links of each text."""
-    split = [(text or "").lower().split() for text in texts]
-    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for own in split]
+    sets = list(map(plain_shingles, texts))
     classes, links = list(range(len(texts))), [0] * len(texts)
     for a, b in combinations(range(len(texts)), 2):
         shared = len(sets[a] & sets[b])
@@ -51,7 +55,7 @@ def assert_exact(spark, texts, **options):
 
 def test_overlaps_count_distinct_shared_elements():
     rng = random.Random(1)
-    sets = [[int(rng.paretovariate(0.4)) % 9999 for _ in range(rng.randrange(60))] for _ in range(40)]
+    sets = [[int(rng.paretovariate(0.4)) % 9999 for _ in range(size)] for size in range(60)]
     found = overlaps(np.array([e for own in sets for e in own]), offsets_of(list(map(len, sets))))
     assert found.tolist() == [[len(set(a) & set(b)) for b in sets] for a in sets]
 

@@ -20,7 +20,7 @@ from pairstats.llm.sharding import assign_shards, even_tree
 from pairstats.sources.scratch import materialize
 from tests.llm.support import prose, table_of
 
-WORKING_NAMES = "row key lot id copies word bits data count number stream features _result a.b".split()
+WORKING_NAMES = "row key lot id copies _word data count number stream features _result a.b".split()
 RESULT_NAMES = "score lang_pred SPANS kept ids shard slot position class_id n_links n_words".split()
 
 
@@ -42,7 +42,8 @@ OPERATORS = {
     "links": link_near_duplicates,
 }
 STEPS = OPERATORS | {
-    name: lambda docs, stage=stage: stage(docs.sparkSession, docs, "unused") for name, stage in STAGES
+    name: lambda docs, stage=stage: stage(docs.sparkSession, docs, "unused")
+    for name, stage in STAGES
 }
 
 # The address is made up for the test.

@@ -45,8 +45,8 @@ def spans_of(spark, texts):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     rng = random.Random(1)
-    pieces = [*"..  --+@()_aé\0\n\U0001f600", "1", "07", "255", "256", "a@b.c", "10.0.0.1", "+49 30 1234"]
-    pieces += ["4111 1111 1111 1111", "4111111111111112", "00000000000001", "٣"]
+    pieces = [*"..  --+@()_aé\0\n\U0001f600", "1", "07", "255", "256", "a@b.c", "10.0.0.1"]
+    pieces += ["+49 30 1234", "4111 1111 1111 1111", "4111111111111112", "00000000000001", "٣"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 30))) for _ in range(1500)]
     texts += [None, "a@b.c_d@e.f", "999.1.2.3.4", "1.2.3.4.5.6.7.8", "99999999999.1.1.1"]
     found = spans_of(spark, texts)
@@ -88,6 +88,7 @@ def test_mixed_contexts_and_copies_vouch_for_nothing(spark):
 
 
 def test_redaction_labels_overlaps_once_and_leaves_clean_texts_alone(spark):
+    before, after = "\U0001f600" * 1020, "é" * 2000
     cases = {
         None: None,
         "": "",
@@ -95,7 +96,7 @@ def test_redaction_labels_overlaps_once_and_leaves_clean_texts_alone(spark):
         "\U0001f600 a@b.co,\n1.2.3.4": "\U0001f600 <EMAIL>,\n<IP>",
         "to 10.0.0.1@host.org now": "to <EMAIL> now",
         "+1 (555) 010-9999 or 4111-1111-1111-1111!": "<PHONE> or <CARD>!",
-        "\U0001f600" * 1020 + " a@b.co " + "é" * 2000: "\U0001f600" * 1020 + " <EMAIL> " + "é" * 2000,
+        f"{before} a@b.co {after}": f"{before} <EMAIL> {after}",
     }
     assert in_order(redact_personal_data(documents(spark, cases)), "text") == [*cases.values()]
 

@@ -69,8 +69,8 @@ def test_copies_add_next_to_no_runs():
 @settings(max_examples=300, deadline=None)
 @given(few_letters(8), st.integers(1, 8))
 def test_every_repeated_window_has_a_shared_or_recurring_anchor(strings, anchor_length):
-    places = []
-    for run, (owner, start, end, *rest) in enumerate(zip(*Minimizers(8, anchor_length).runs(strings))):
+    found, places = Minimizers(8, anchor_length).runs(strings), []
+    for run, (owner, start, end, *rest) in enumerate(zip(*found)):
         places += [(strings[owner][at : at + 8], run, *rest) for at in range(start, end)]
     assert len(places) == sum(len(string) - 7 for string in strings)
     for _, equal in groupby(sorted(places), key=lambda place: place[0]):
@@ -83,7 +83,8 @@ def test_the_edge_of_the_least_length_and_odd_texts(spark):
     rng = random.Random(2)
     just, short, own, halves, copy = (prose(rng, 200)[:size] for size in (400, 399, 450, 400, 500))
     texts = [None, "", "x" * 400, "y" * 401, copy, copy, f"<{own}|{own}>", "abc" * 5000]
-    texts += [f"1{just}2", f"3{just}4", f"5{short}6", f"7{short}8", halves, halves[:200], halves[200:]]
+    texts += [f"1{just}2", f"3{just}4", f"5{short}6", f"7{short}8"]
+    texts += [halves, halves[:200], halves[200:]]
     texts += [f"é{copy[:430]}é", f"ũ{copy[:430]}è", prose(rng, 30_000, "cc") + just]
     assert_exact(spark, texts, 400)
 
@@ -92,7 +93,8 @@ def test_the_edge_of_the_least_length_and_odd_texts(spark):
 def test_a_passage_of_many_documents_and_near_copies(spark, crowd):
     rng = random.Random(3)
     passage, original = prose(rng, 20), prose(rng, 80)
-    texts = [f"{prose(rng, 9)} {passage[: rng.randint(15, 120)]} {prose(rng, 9)}" for _ in range(200)]
+    quotes = [passage[: rng.randint(15, 120)] for _ in range(200)]
+    texts = [f"{prose(rng, 9)} {quote} {prose(rng, 9)}" for quote in quotes]
     texts += [f"{original[:cut]}!{original[cut:]}" for cut in range(0, 400, 7)]
     texts += ["".join(rng.choices("ab", [30, 1], k=150)) for _ in range(20)]
     assert_exact(spark, texts, 40, crowd=crowd)

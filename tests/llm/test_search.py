@@ -6,13 +6,14 @@ import pytest
 
 from pairstats.llm.impact_index import ImpactIndex
 from pairstats.llm.search import NEAREST_VECTORS_SQL, nearest_vectors, quantize, search
+from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import literal_table, table_path
 from tests.support import assert_same_rows
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
 
-@pytest.mark.parametrize("magnitude", [2, 1000, 10**8])
+@pytest.mark.parametrize("magnitude", [2, 1000, 10**8, 2 * 10**9])
 @pytest.mark.parametrize("density", [0.1, 1.0])
 def test_the_index_agrees_with_scoring_every_row(magnitude, density):
     rng = np.random.default_rng(magnitude)
@@ -21,7 +22,8 @@ def test_the_index_agrees_with_scoring_every_row(magnitude, density):
     index = ImpactIndex(vectors)
     for own in range(40):
         rows, scores, _ = index.search(vectors[own], 10, np.arange(600) == own)
-        expected = sorted((-int(s), row) for row, s in enumerate(vectors @ vectors[own]) if row != own)
+        plain = (vectors.astype(object) @ vectors[own].astype(object)).clip(-(2**63), 2**63 - 1)
+        expected = sorted((-score, row) for row, score in enumerate(plain) if row != own)
         assert list(zip(-scores, rows)) == expected[:10]
 
 
@@ -40,7 +42,8 @@ def test_blocks_do_not_change_the_result(spark):
     table = literal_table(spark, enumerate(vectors.tolist()), "vec_id bigint, vector array<bigint>")
     expected = []
     for query in range(0, 90, 3):
-        scores = sorted((-int(s), row) for row, s in enumerate(vectors @ vectors[query]) if row != query)
+        plain = (vectors @ vectors[query]).tolist()
+        scores = sorted((-score, row) for row, score in enumerate(plain) if row != query)
         expected += [(query, rank, row, -s) for rank, (s, row) in enumerate(scores[:4], 1)]
     assert_same_rows(search(table, table.where("vec_id % 3 = 0"), k=4, block_rows=13), expected)
 
@@ -59,9 +62,11 @@ def test_odd_vectors(spark):
         (8, [1e30, 1.0]),
         (None, [1.0, 1.0]),
     ]
-    vectors = quantize(literal_table(spark, rows, EMBEDDINGS).selectExpr("*", "1 AS vector", "2 AS score"))
+    table = literal_table(spark, rows, EMBEDDINGS)
+    vectors = materialize(quantize(table.selectExpr("*", "1 AS vector", "2 AS score", "3 AS x")))
     found = search(vectors, vectors.where("vec_id IN (0, 4)"), block_rows=1)
-    assert_same_rows(found, [(0, 1, 1, 1024 * 512), (0, 2, 3, 1024 * 512), (0, 3, 2, 0)])
+    best = [(8, 2**63 - 1), (1, 1024 * 512), (3, 1024 * 512), (2, 0)]
+    assert_same_rows(found, [(0, rank, *hit) for rank, hit in enumerate(best, 1)])
     assert search(vectors.limit(0), vectors).isEmpty()
     assert search(vectors, vectors.limit(0)).isEmpty()
 

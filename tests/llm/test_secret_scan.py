@@ -26,7 +26,8 @@ def literals(text):
 
 def test_base_spans_are_those_of_the_plain_patterns():
     rng = random.Random(1)
-    pieces = [*"  ==:\"'\n+$<>\\é\U0001f600", "Token", "api_key", "ſecret", "AKIA", "QRS45678", "0123456789ab"]
+    pieces = [*"  ==:\"'\n+$<>\\é\U0001f600", "Token", "api_key", "ſecret"]
+    pieces += ["AKIA", "QRS45678", "0123456789ab"]
     for _ in range(5000):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 25)))
         assert [span for span in secrets_in(text) if span[0] != "literal"] == plain_spans(text)
@@ -90,7 +91,8 @@ def test_long_chains_and_long_lines():
 
 def test_positions_count_code_points(spark):
     texts = [None, "", "\U0001f600é pwd='Zq87xK'"]
-    assert in_order(find_secrets(documents(spark, texts)), "spans") == [[], [], [("literal", 8, 14)]]
+    found = find_secrets(documents(spark, texts))
+    assert in_order(found, "spans") == [[], [], [("literal", 8, 14)]]
 
 
 def test_the_query_reports_the_base_spans(spark, sample_dir):

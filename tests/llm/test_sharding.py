@@ -19,7 +19,8 @@ KEYS = 60_000
 def moves(spark, before, after):
     """How many keys go from each shard of one tree to each shard of the other."""
     ends = (shard_of(F.col("id"), tree).alias(name) for name, tree in (("a", before), ("b", after)))
-    return {(a, b): n for a, b, n in spark.range(KEYS).select(*ends).groupBy("a", "b").count().collect()}
+    counted = spark.range(KEYS).select(*ends).groupBy("a", "b").count()
+    return {(a, b): n for a, b, n in counted.collect()}
 
 
 def assert_gapless(rows):
