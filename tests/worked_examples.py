@@ -12,7 +12,7 @@ from tests.brute_force import g_squared as llr
 
 @dataclass
 class Example:
-    """The ``expected`` rows of a query, or of those of its rows that meet the condition ``where``."""
+    """The ``expected`` rows of a query on the ``tables``, among those that meet ``where``."""
 
     expected: list[tuple]
     tables: dict[str, list[tuple]] = field(default_factory=dict)
@@ -295,7 +295,9 @@ SCORES = {
         ),
     ),
     "measure_rank_agreement": Example(
-        english((1970, 3, 1.0, -1.0, -1.0), (1980, 1, None, None, None), (1990, 4, None, None, 1.0)),
+        english(
+            (1970, 3, 1.0, -1.0, -1.0), (1980, 1, None, None, None), (1990, 4, None, None, 1.0)
+        ),
         feed(*SQUARE, "a b 1980 1", "a b 1970 2", "c d 1970 3", "e f 1970 4"),
     ),
     "measure_evaluation": Example(
@@ -341,7 +343,7 @@ DOCUMENTS = {
     ),
 }
 
-# In a star of three words, the centre gets 0.05 + 0.85 * (1 - its last value) in each round.
+# In a star of three words, the centre gets 0.05 + 0.85 * (1 - its last value) in each step.
 _CENTRE = 0.9 / 1.85 + (1 / 3 - 0.9 / 1.85) * 0.85**20
 _SPOKE = llr(50, 50, 50, 100)
 
