@@ -5,16 +5,17 @@ hold cut lines and reports. A table of *lines* has the columns ``line_id`` (read
 ``run_id`` and ``line_text``.
 """
 
-import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairstats.functions.text import finite_number_sql, integer_sql, tab_field_sql
 from pairstats.operators.columns import with_fields
+from pairstats.operators.ranking import with_position
+from pairstats.operators.skew import lookup
 from pairstats.sources.filesystem import FileSystem
+from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import literal_table
 
 # The run of text files that lie in no ``run_id=...`` folder.
@@ -109,39 +110,42 @@ def read_text_lines(spark: SparkSession, path: str, run_per_folder: bool = False
 
     ``line_id`` is the file's number followed by a place in the file: the byte offset of the line's
     split plus the number of lines that the task read before it. That keeps the reading order
-    without a pass to count lines. The file list is the one that Spark holds to plan the scan.
+    without a pass to count lines.
 
     Files outside ``run_id=...`` folders form one run, or with ``run_per_folder`` one per folder.
     """
-    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    paths = sorted(row[0] for row in listing.select("_metadata.file_path").collect())
-    files = literal_table(
-        spark,
-        [(file, number, _run_of(file, run_per_folder)) for number, file in enumerate(paths)],
-        "file_path string, file_number bigint, run_id string",
+    listing = _listing(spark, path).selectExpr("file_path", "0 AS everything")
+    files = with_position(listing, ["everything"], ["file_path"]).selectExpr(
+        "file_path", "position AS file_number", f"{_run_sql(run_per_folder)} AS run_id"
     )
     lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path",
         f"_metadata.file_block_start + monotonically_increasing_id() % {1 << 33} AS place",
         "value AS line_text",
     )
-    return lines.join(F.broadcast(files), "file_path").selectExpr(
+    return lookup(lines, materialize(files), ["file_path"]).selectExpr(
         "shiftleft(file_number, 40) + place AS line_id", "run_id", "line_text"
     )
 
 
-def _run_of(file_url: str, run_per_folder: bool) -> str:
-    named = re.findall(r"/run_id=([^/]*)(?=/)", file_url)
-    if named:
-        # The name is escaped twice: as a partition value and as part of a URL.
-        return unquote(unquote(named[-1]))
-    return file_url.rpartition("/")[0] if run_per_folder else DEFAULT_RUN_ID
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select("_metadata.file_path")
+
+
+def _run_sql(run_per_folder: bool) -> str:
+    name = "try_element_at(regexp_extract_all(file_path, '/run_id=([^/]*)(?=/)'), -1)"
+    # The name is escaped twice: as a partition value and as part of a URL.
+    for _ in range(2):
+        name = f"url_decode(replace({name}, '+', '%2B'))"
+    folder = "regexp_replace(file_path, '/[^/]*$', '')"
+    return f"ifnull({name}, {folder if run_per_folder else repr(DEFAULT_RUN_ID)})"
 
 
 def read_stage_input(spark: SparkSession, path: str, run_per_folder: bool = False) -> DataFrame:
     """What is stored at the path: lines from text files or a table, or a typed Parquet stage."""
-    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    if any(name.endswith(".parquet") for name in [path, *files]):
+    is_parquet = "file_path LIKE '%.parquet'"
+    if path.endswith(".parquet") or not _listing(spark, path).where(is_parquet).isEmpty():
         return spark.read.parquet(path)
     return read_text_lines(spark, path, run_per_folder)
 
