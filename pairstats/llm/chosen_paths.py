@@ -24,13 +24,35 @@ _MAX_SPLITS = 8
 _MAX_RUNS = 1000
 _SAMPLED_PAIRS = 4
 
-_MEASURES = ("count(*) AS size", "sum(weight) AS total_weight", "bit_xor(xxhash64(id)) AS leaf")
+_LEAF = "struct(count(*) AS size, bit_xor(xxhash64(id)) AS name, sum(weight) AS weight) AS leaf"
 
 
 def _token(tokens: str, position: str) -> str:
     return f"substring({tokens}, 2 * {position} + 1, 2)"
 
 
+def _united(dense: DataFrame) -> DataFrame:
+    """The members of dense leaves, with overlapping leaves united where that leaves fewer pairs.
+
+    Every branch of every run finds most of a large group of near copies again. Leaves count as
+    overlapping if the largest leaf that they share a member with is the same.
+    """
+    largest = "max(leaf) OVER (PARTITION BY id) AS largest"
+    dense = materialize(dense.selectExpr("*", "leaf.name", largest))
+    parts = materialize(
+        aggregate(dense, ["name"], "max(largest).name AS whole", "max(leaf.size) AS key_rows")
+    )
+    members = sliced_join(dense, parts, ["name"], key_sizes=parts).select("whole", "id", "weight")
+    unions = (
+        aggregate(members.distinct(), ["whole"], _LEAF)
+        .join(aggregate(parts, ["whole"], "sum(pow(key_rows, 2)) AS pairs"), "whole")
+        .where("pow(leaf.size, 2) < pairs")
+    )
+    renamed = parts.join(unions, "whole").selectExpr("name", "leaf AS united")
+    joined = sliced_join(dense, renamed, ["name"], "left", key_sizes=parts)
+    return joined.selectExpr("id", "ifnull(united, leaf) AS leaf")
+
+
 @dataclass(frozen=True)
 class ChosenPaths:
     """Sets whose similarity reaches ``threshold`` are found with probability ``recall`` or more.
@@ -81,33 +103,35 @@ class ChosenPaths:
         raise ValueError(f"a recall of {self.recall} is out of reach at {self.threshold}")
 
     def leaves(self, sets: DataFrame) -> DataFrame:
-        """The ``id`` of each member of a ``leaf``, with the leaf's ``size`` and ``total_weight``.
+        """The ``id`` of each member of a ``leaf``, which has a ``size``, ``name`` and ``weight``.
 
         ``sets`` is a stored table of ``id``, ``tokens`` and ``weight``. A leaf is named by a hash
         of its members, so that equal leaves of different paths are one. Lone sets make no leaf.
         """
         members = sets.selectExpr("*", f"explode(sequence(1L, {self.runs})) AS path")
-        is_large = f"size > {self.bucket_size}"
+        is_large = f"leaf.size > {self.bucket_size}"
         leaves = []
         for splits_left in reversed(range(_MAX_SPLITS)):
             children = self._split(members)
-            buckets = materialize(aggregate(children, ["path"], *_MEASURES).where("size > 1"))
-            sizes = buckets.selectExpr("path", "size AS key_rows")
+            buckets = materialize(aggregate(children, ["path"], _LEAF).where("leaf.size > 1"))
+            sizes = buckets.selectExpr("path", "leaf.size AS key_rows")
             placed = materialize(
                 sliced_join(children.drop("weight"), buckets, ["path"], key_sizes=sizes)
             )
             if not splits_left or buckets.where(is_large).isEmpty():
                 leaves.append(placed)
                 break
+            leaves.append(placed.where(f"NOT {is_large}"))
             large = materialize(placed.where(is_large).join(sets, "id"))
             verdicts = materialize(self._density(large))
             judged = sliced_join(large, verdicts, ["path"], key_sizes=sizes)
-            leaves += [placed.where(f"NOT {is_large}"), judged.where("is_dense")]
-            if verdicts.where("NOT is_dense").isEmpty():
+            any_dense, all_dense = verdicts.selectExpr("any(is_dense)", "every(is_dense)").first()
+            if any_dense:
+                leaves.append(_united(judged.where("is_dense").select("id", "weight", "leaf")))
+            if all_dense:
                 break
             members = judged.where("NOT is_dense")
-        parts = (part.select("id", "leaf", "size", "total_weight") for part in leaves)
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.union, (part.select("id", "leaf") for part in leaves))
 
     def _split(self, members: DataFrame) -> DataFrame:
         """Each member once per branch, with its path extended by the branch's sampled tokens."""

@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from pairstats.operators.columns import aggregate
-from pairstats.sources.scratch import materialize
+from pairstats.operators.skew import sliced_join
+from pairstats.sources.scratch import LoopState, materialize
 
 _STEPS_PER_ORDER = 3
 
@@ -21,23 +22,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node takes the name of the first node around it, and nodes of one name merge.
     The order is redrawn now and then, so the steps grow with the logarithm of a component's size.
     """
-    renamings = []
+    state, renamings = LoopState(), []
     for step in count():
         choices = edges.selectExpr(
             "explode(array(a, b)) AS id",
             f"if({precedence('a', step)} < {precedence('b', step)}, a, b) AS name",
         )
         first = f"min_by(name, {precedence('name', step)}) AS component"
-        renamings.append(materialize(aggregate(choices, ["id"], first)))
+        nodes = materialize(aggregate(choices, ["id"], first, "count(*) AS key_rows"))
+        renamings.append(nodes.drop("key_rows"))
         for end in "ab":
-            edges = edges.join(renamings[-1].toDF(end, f"new_{end}"), end)
+            names = nodes.toDF(end, f"new_{end}", "key_rows")
+            edges = sliced_join(edges, names.drop("key_rows"), [end], key_sizes=names)
         renamed = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges = materialize(renamed.where("a < b").distinct())
+        edges = state.update(renamed.where("a < b").distinct())
         if edges.isEmpty():
             break
 
     labels = renamings.pop()
     for renaming in reversed(renamings):
-        onward = renaming.join(labels.toDF("component", "final"), "component", "left")
+        sizes = aggregate(renaming, ["component"], "count(*) AS key_rows")
+        finals = labels.toDF("component", "final")
+        onward = sliced_join(renaming, finals, ["component"], "left", sizes)
         labels = onward.selectExpr("id", "ifnull(final, component) AS component")
     return labels

@@ -41,19 +41,19 @@ def _tiles(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
     Larger leaves come first, which leaves little to the others. In a tile of one block the side is
     0, and in a tile of two it is 1 or -1.
     """
-    blocks = f"greatest(size / {paths.bucket_size}, least(total_weight / {_BLOCK_SHINGLES}, size))"
-    leaf = f"struct(-size AS order, leaf, ceil({blocks}) AS blocks)"
+    by_weight = f"least(own.weight / {_BLOCK_SHINGLES}, own.size)"
+    blocks = f"ceil(greatest(own.size / {paths.bucket_size}, {by_weight}))"
     return (
-        aggregate(paths.leaves(sets), ["id"], f"sort_array(collect_set({leaf})) AS leaves")
+        aggregate(paths.leaves(sets), ["id"], "sort_array(collect_set(leaf), false) AS leaves")
         .join(sets, "id")
-        .selectExpr("id", "tokens", "leaves.leaf AS names", "posexplode(leaves) AS (place, own)")
+        .selectExpr("id", "tokens", "leaves.name AS names", "posexplode(leaves) AS (place, own)")
         .selectExpr(
             "*",
-            "pmod(xxhash64(id, own.leaf), own.blocks) AS block",
-            "explode(sequence(0L, own.blocks - 1)) AS other",
+            f"pmod(xxhash64(id, own.name), {blocks}) AS block",
+            f"explode(sequence(0L, {blocks} - 1)) AS other",
         )
         .selectExpr(
-            "xxhash64(own.leaf, least(block, other), greatest(block, other)) AS tile",
+            "xxhash64(own.name, least(block, other), greatest(block, other)) AS tile",
             "int(sign(block - other)) AS side",
             "id",
             "slice(names, 1, place) AS earlier",
