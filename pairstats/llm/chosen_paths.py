@@ -50,7 +50,7 @@ def _united(dense: DataFrame) -> DataFrame:
     )
     renamed = parts.join(unions, "whole").selectExpr("name", "leaf AS united")
     joined = sliced_join(dense, renamed, ["name"], "left", key_sizes=parts)
-    return joined.selectExpr("id", "ifnull(united, leaf) AS leaf")
+    return materialize(joined.selectExpr("id", "ifnull(united, leaf) AS leaf"))
 
 
 @dataclass(frozen=True)

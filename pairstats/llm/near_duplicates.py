@@ -4,6 +4,7 @@ Copies count as one set, and the sets are split into leaves by :mod:`pairstats.l
 Each leaf is compared by brute force, a large one in tiles of two blocks: first on the tokens, and
 then exactly on the texts that still matter. A pair belongs to the first leaf that holds it, so it
 is counted once. Pairs never become rows: a tile reports only a count and a group for each set.
+Huge leaves are shrunk beforehand by :mod:`pairstats.llm.twins`.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +22,7 @@ from pairstats.llm.components import connected_components, precedence
 from pairstats.llm.documents import map_texts, read_input, text_key, whole_text
 from pairstats.llm.findings import keyed, split_by_key, with_findings
 from pairstats.llm.shingles import TOKENS, embed, overlaps, shingle_hashes
+from pairstats.llm.twins import Twins
 from pairstats.operators.columns import aggregate
 from pairstats.operators.ranking import top_k
 from pairstats.operators.screening import screen
@@ -32,33 +34,41 @@ SHINGLE_WORDS = 5
 # A block of a leaf has about this many shingles at most, which bounds a task's memory.
 _BLOCK_SHINGLES = 500_000
 
-_TILE_ROW = "tile bigint, side int, id bigint, earlier array<bigint>"
+# Looking for twins pays for a leaf of more blocks than this. It never changes the result.
+_BLOCKS_WORTH_SHRINKING = 6
 
+_TILE_ROW = "tile bigint, side int, name bigint, id bigint, copies bigint, earlier array<bigint>"
 
-def _tiles(sets: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Each set once per tile that holds it, with its ``side`` there and its ``earlier`` leaves.
 
-    Larger leaves come first, which leaves little to the others. In a tile of one block the side is
-    0, and in a tile of two it is 1 or -1.
+def _members(sets: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Each set once per ``leaf``, with the names of its ``earlier`` ones.
+
+    Larger leaves come first, which leaves little to the others.
     """
-    by_weight = f"least(own.weight / {_BLOCK_SHINGLES}, own.size)"
-    blocks = f"ceil(greatest(own.size / {paths.bucket_size}, {by_weight}))"
     return (
-        aggregate(paths.leaves(sets), ["id"], "sort_array(collect_set(leaf), false) AS leaves")
+        aggregate(leaves, ["id"], "sort_array(collect_set(leaf), false) AS leaves")
         .join(sets, "id")
-        .selectExpr("id", "tokens", "leaves.name AS names", "posexplode(leaves) AS (place, own)")
-        .selectExpr(
-            "*",
-            f"pmod(xxhash64(id, own.name), {blocks}) AS block",
-            f"explode(sequence(0L, {blocks} - 1)) AS other",
-        )
-        .selectExpr(
-            "xxhash64(own.name, least(block, other), greatest(block, other)) AS tile",
-            "int(sign(block - other)) AS side",
-            "id",
-            "slice(names, 1, place) AS earlier",
-            "tokens",
-        )
+        .selectExpr("*", "leaves.name AS names", "posexplode(leaves) AS (place, leaf)")
+        .selectExpr("id", "key", "copies", "tokens", "leaf", "slice(names, 1, place) AS earlier")
+    )
+
+
+def _tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Each member once per tile that holds it. Its ``side`` is 1 or -1, or 0 in a single block."""
+    by_weight = f"least(leaf.weight / {_BLOCK_SHINGLES}, leaf.size)"
+    blocks = f"ceil(greatest(leaf.size / {block_size}, {by_weight}))"
+    return members.selectExpr(
+        "*",
+        f"pmod(xxhash64(id, leaf.name), {blocks}) AS block",
+        f"explode(sequence(0L, {blocks} - 1)) AS other",
+    ).selectExpr(
+        "xxhash64(leaf.name, least(block, other), greatest(block, other)) AS tile",
+        "int(sign(block - other)) AS side",
+        "leaf.name",
+        "id",
+        "copies",
+        "earlier",
+        "tokens",
     )
 
 
@@ -118,21 +128,38 @@ def _compare(batch: pa.RecordBatch, width: int, threshold: float) -> pa.RecordBa
         linked = own & (shared / (sizes[:, None] + sizes - shared) >= threshold)
         links[start:end] = linked @ copies[start:end]
         firsts[start:end] = ids[start + _first_of_group(linked)]
-    return pa.record_batch({"id": ids, "links": links, "first": firsts}).filter(links > 0)
+    results = {"name": batch["name"], "id": ids, "links": links, "first": firsts}
+    return pa.record_batch(results).filter(links > 0)
 
 
-def _tile_results(docs: DataFrame, sets: DataFrame, width: int, paths: ChosenPaths) -> DataFrame:
-    shortlist = partial(_shortlist, least_equal_tokens=paths.least_equal_tokens)
-    worded = sets.where("weight > 0").select("id", "tokens", "weight")
-    rows = _per_tile(_tiles(worded, paths), shortlist, _TILE_ROW)
-    places = aggregate(rows, ["id"], "collect_list(struct(tile, side, earlier)) AS places")
-    wanted = materialize(places.join(sets.select("id", "key", "copies"), "id"))
-
+def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     _, texts = screen(docs.select(text_key(), whole_text().alias("text")), wanted, ["key"])
-    filled = texts.dropDuplicates(["key"]).join(wanted, "key")
-    filled = filled.select("id", "copies", "text", F.inline("places"))
-    compare = partial(_compare, width=width, threshold=paths.threshold)
-    return _per_tile(filled, compare, "id bigint, links bigint, first bigint")
+    return texts.dropDuplicates(["key"]).join(wanted, "key")
+
+
+def _links(docs: DataFrame, sets: DataFrame, width: int, paths: ChosenPaths) -> DataFrame:
+    """Rows that each give a set's ``id``, some of its ``links``, and a set that it is joined to."""
+    leaves = paths.leaves(sets.where("weight > 0").select("id", "tokens", "weight"))
+    members, twins = _members(sets, leaves), None
+    is_huge = F.col("leaf.size") > _BLOCKS_WORTH_SHRINKING * paths.bucket_size
+    if not leaves.where(is_huge).isEmpty():
+        crowd = materialize(members.where(is_huge))
+        twins = Twins(_with_texts(crowd, docs), width, paths.threshold)
+        members = members.where(~is_huge).unionByName(twins.stand_ins(crowd))
+
+    shortlist = partial(_shortlist, least_equal_tokens=paths.least_equal_tokens)
+    rows = _per_tile(_tiles(members, paths.bucket_size), shortlist, _TILE_ROW)
+    places = "collect_list(struct(tile, side, name, copies, earlier)) AS places"
+    wanted = materialize(aggregate(rows, ["id"], places).join(sets.select("id", "key"), "id"))
+    results = _per_tile(
+        _with_texts(wanted, docs).select("id", "text", F.inline("places")),
+        partial(_compare, width=width, threshold=paths.threshold),
+        "name bigint, id bigint, links bigint, first bigint",
+    )
+    if twins is None:
+        return results.drop("name")
+    results = materialize(results)
+    return results.drop("name").union(twins.further_links(results))
 
 
 def _linked_texts(docs: DataFrame, width: int, paths: ChosenPaths) -> DataFrame:
@@ -146,7 +173,7 @@ def _linked_texts(docs: DataFrame, width: int, paths: ChosenPaths) -> DataFrame:
         embedded, ["key", "tokens", "weight"], "count(*) AS copies", "min(doc_id) AS doc_id"
     )
     sets = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
-    results = distill(docs.sparkSession, lambda: _tile_results(docs, sets, width, paths))
+    results = distill(docs.sparkSession, lambda: _links(docs, sets, width, paths))
 
     components = connected_components(results.selectExpr("id AS a", "first AS b").where("a != b"))
     linked = materialize(

@@ -16,6 +16,7 @@ from pairstats.llm.near_duplicates import (
     near_duplicate_classes,
 )
 from pairstats.llm.shingles import embed, overlaps
+from pairstats.llm.twins import Twins
 from pairstats.sources.tables import literal_table
 from tests.llm.support import documents, prose, stored_rows, table_of, words
 from tests.support import assert_same_rows
@@ -95,6 +96,26 @@ def test_large_groups_are_split_and_tiled_without_losing_a_link(spark):
     assert_exact(spark, texts, paths=ChosenPaths(bucket_size=40))
 
 
+def test_twins_in_huge_leaves_are_compared_once_and_keep_all_their_links(spark, monkeypatch):
+    shares, stand_ins = [], Twins.stand_ins
+
+    def noted(twins, members):
+        chosen = stand_ins(twins, members)
+        shares.append(chosen.count() / members.count())
+        return chosen
+
+    monkeypatch.setattr(Twins, "stand_ins", noted)
+    rng = random.Random(5)
+    template = words(rng, 100)
+    fillings = [
+        " ".join(f"own{number}-{at}" for at in range(rng.choice([0, 1, 12, 13, 24, 25])))
+        for number in range(400)
+    ]
+    texts = [f"{edited(rng, template, int(rng.random() < 0.1))} {own}" for own in fillings]
+    assert_exact(spark, texts + texts[:20], paths=ChosenPaths(bucket_size=30))
+    assert 0 < shares[0] < 0.3
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 400)]
     found = connected_components(literal_table(spark, edges, "a bigint, b bigint")).collect()
