@@ -1,8 +1,9 @@
 """A tolerant lexer for the assignments of source code and configuration files.
 
 It knows what most syntaxes share: ``name = value``, ``:=``, ``+=``, ``=>`` and ``name: value`` with
-plain, quoted, subscripted or annotated names, command-line flags, and ``<name>value</name>``. A
-value is a row of literals and names, side by side or joined by ``+``, ``.`` or ``||``.
+plain, quoted, subscripted or annotated names, command-line flags, ``#define`` and ``ENV`` lines, and
+``<name>value</name>``. A value is a row of literals and names, side by side or joined by ``+``,
+``.`` or ``||``.
 """
 
 import re
@@ -12,6 +13,7 @@ from typing import NamedTuple
 _HEAD = re.compile(
     r"""
       <(?P<tag>[A-Za-z_][\w.-]*+)>(?P<content>[^<\n]++)</(?P=tag)>
+    | (?<![^\n])(?:\#define|ENV)[ \t]++(?P<declared>[A-Za-z_]\w*+)[ \t]++
     | (?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)["']?\]?
       (?:[ \t]*+:[ \t]*+&?[A-Za-z][A-Za-z_.\[\]]*+(?=[ \t]++=))?
       [ \t]*+(?P<operator>:=|=>|\+=|=(?!=)|:(?!//|:))[ \t]*+(?:\(\s*+)?
@@ -20,8 +22,8 @@ _HEAD = re.compile(
 )
 _TERM = re.compile(
     r"""
-      (?P<prefix>[bfru]{0,2})(?P<quote>"{3}|'{3}|["'`])
-      (?P<body>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
+      (?P<prefix>[bfru]{0,2})(?P<quote>(?P<long>"{3}|'{3})|["'`])
+      (?P<body>(?:\\.|(?!(?P=quote))(?(long)[^\\]|[^\\\n]))*+)(?P=quote)
     | \$\{?(?P<variable>[A-Za-z_]\w*+)\}?
     | (?P<word>[^\s"'`,;()\[\]{}<>&$\#][^\s"'`,;()\[\]{}<>&]*+)(?P<call>[(\[])?
     """,
@@ -86,4 +88,4 @@ def assignments(text: str) -> Iterator[Assignment]:
         terms, position = _value(text, head.end())
         if head["operator"] == "+=":
             terms.insert(0, Term(REFERENCE, *head.span("name")))
-        yield Assignment(head["name"], terms)
+        yield Assignment(head["name"] or head["declared"], terms)

@@ -180,6 +180,8 @@ def remove_repeats(
     the same document or another. All occurrences go, the first too, and a cut may part a character.
     Null, empty and shorter texts are kept whole. Repeated rows are copies of each other, whatever
     their ids. ``crowd`` bounds the stretches of one anchor in a shard and does not affect results.
+    Texts of any length count whole, an empty table stays empty, and columns named like a result are
+    replaced.
     """
     if min_length < 2:
         raise ValueError(f"min_length must be at least 2, not {min_length}")

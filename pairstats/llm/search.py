@@ -38,7 +38,8 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of each ``embedding``: ``floor(scale * x)`` for each x.
 
     Left out are rows with a null id or vector, or with a null or non-finite component. Components
-    beyond 64 bits are clamped. Of several rows with one id, the greatest vector stands.
+    beyond 64 bits are clamped. Of several rows with one id, the greatest vector stands. Other
+    columns are ignored.
     """
     finite = "forall(embedding, x -> abs(x) < double('inf'))"
     component = f"floor(least(greatest({scale} * x, -{_LARGEST}D), {_LARGEST}D))"

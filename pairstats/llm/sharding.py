@@ -92,6 +92,8 @@ def assign_shards(docs: DataFrame, shards: Sequence[Shard], lot: Column | None =
 
     Slots run from 0 without gaps, in the order of the 64-bit hash ``lot``, by default one of id and
     text. Null ids are one key like any other. Repeated rows share a shard and take adjacent slots.
+    Null, empty and long texts are placed alike, an empty table stays empty, and columns named like
+    a result are replaced.
     """
     placed = docs.select(
         packed(docs),
