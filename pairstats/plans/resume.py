@@ -8,7 +8,6 @@ from functools import reduce
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
@@ -157,7 +156,7 @@ def resume_runs(
         [(*run, stage) for run, stage in starts.items()],
         "run_id string, lang string, resumed_from string",
     )
-    ranked = store.read(sorted(starts), "top").join(F.broadcast(resumed), list(Run._fields))
+    ranked = store.read(sorted(starts), "top").join(resumed, list(Run._fields))
     return ranked.selectExpr("run_id", "resumed_from", "lang", "decade", "rank", "w1", "w2", "llr")
 
 

@@ -8,9 +8,10 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pairstats.operators.skew import BYTES_PER_FIELD, lookup
+from pairstats.session import broadcast_bytes
 from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.stage_files import (
@@ -62,7 +63,8 @@ def select_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
         [(*run, number) for number, run in enumerate(runs)],
         "run_id string, lang string, run_number int",
     )
-    return rows.join(F.broadcast(numbered), list(Run._fields))
+    size = sum(len(value.encode()) + BYTES_PER_FIELD for run in runs for value in run)
+    return lookup(rows, numbered, Run._fields, is_small=size <= broadcast_bytes(rows.sparkSession))
 
 
 class RunStore:
