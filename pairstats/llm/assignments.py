@@ -77,6 +77,11 @@ def _value(text: str, position: int) -> tuple[list[Term], int]:
     return terms, end
 
 
+def may_assign(text: str) -> bool:
+    """A quick test that spares plain prose the lexer."""
+    return any(sign in text for sign in ("=", ":", "</", "#define", "ENV"))
+
+
 def assignments(text: str) -> Iterator[Assignment]:
     """Every assignment in the text, in order. ``a += b`` is read as ``a = a + b``."""
     position = 0

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.llm.arrays import to_list
-from pairstats.llm.assignments import QUOTED, REFERENCE, assignments
+from pairstats.llm.assignments import QUOTED, REFERENCE, assignments, may_assign
 from pairstats.llm.documents import SPANS, map_texts, read_input, span_report
 
 # The forms that are secrets anywhere. Each needs its last group to have the stated length.
@@ -108,7 +108,7 @@ def _sensitive_literals(text: str, threshold: float) -> list[tuple[int, int]]:
 
 def secrets_in(text: str, threshold: float = 0.5) -> list[tuple[str, int, int]]:
     """Kind, start and end of the text's secrets, by start and then in the order of the kinds."""
-    assigns = "=" in text or ":" in text or "</" in text
+    assigns = may_assign(text)
     spans = [
         (kind, *match.span())
         for kind, (pattern, least) in BASE_KINDS.items()

@@ -43,7 +43,7 @@ def test_base_spans_are_those_of_the_plain_patterns():
         ("export DB_PASS=s3cr3t!x", ["s3cr3t!x"]),
         ("run --access-key=Qw12Er34 --verbose", ["Qw12Er34"]),
         ("$config['pwd'] => 'a\\'b-12345'", ["a\\'b-12345"]),
-        ('#define DB_PWD "Zq87xK"\nENV DB_PASS Kx78qZ', ["Zq87xK", "Kx78qZ"]),
+        ('#define DB_PWD "Zq87xK"\nENV APP_PWD Kx78qZ', ["Zq87xK", "Kx78qZ"]),
         ('private_key = """Zq8"7\nxK"""', ['Zq8"7\nxK']),
         ("<password>open sesame</password>", ["open sesame"]),
         ('a := "Zq8"\nb = a\nnote = "unrelated"\npwd = b + "7xK"', ["Zq8", "7xK"]),
