@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairstats.llm.bpe import Vocabulary, decoded, encode
+from pairstats.llm.bpe import Vocabulary, encode
 from pairstats.llm.documents import packed, read_input, unpacked, whole_text
 from pairstats.llm.language import LanguageModel, identify_languages
 from pairstats.llm.mixing import damped_weights, mix_sources
@@ -56,14 +56,14 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ``ids``, and whether they decode to its text. Null texts have none."""
-    vocabulary = Vocabulary.load()
-    return encode(docs.select("doc_id", "lang", "source", "text"), vocabulary).select(
+    labelled = docs.select("doc_id", "lang", "source", "text")
+    return encode(labelled, Vocabulary.load(), round_trip=True).select(
         "doc_id",
         "lang",
         "source",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
-        (decoded(F.col("ids"), vocabulary) == whole_text()).alias("round_trip"),
+        (F.col("decoded") == whole_text()).alias("round_trip"),
     )
 
 

@@ -9,7 +9,6 @@ with the last token before it. An Aho-Corasick automaton lists the tokens that e
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,15 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairstats.llm.arrays import offsets_of, ranges, to_list
+from pairstats.llm.arrays import offsets_of, to_list
 from pairstats.llm.documents import map_texts, read_input
 from pairstats.llm.pretokens import character_classes, split_pieces
+from pairstats.operators.skew import spread_out
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _BYTES = 256
-_CACHED_PIECES = 1 << 18
-_CACHED_PAIRS = 1 << 18
+_CACHED_PIECE_BYTES = 6 << 20
+_CACHED_PAIRS = 1 << 16
 
 
 def _byte_alphabet() -> list[str]:
@@ -92,8 +92,8 @@ class Vocabulary:
         return pa.array([known.get(id_, b"") for id_ in range(max(known) + 2)], pa.large_binary())
 
 
-def _piece_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
-    """A function from the bytes of one piece to its ids, packed as 32-bit integers."""
+def _piece_encoder(vocabulary: Vocabulary) -> Callable[[bytes], list[int]]:
+    """A function from the bytes of one piece to its ids."""
     parts, ids = vocabulary.parts, vocabulary.ids
     sizes = [len(spelling) for spelling in vocabulary.spellings]
     merges = {pair: _BYTES + index for index, pair in enumerate(parts)}
@@ -118,10 +118,9 @@ def _piece_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
                 undone, right = right + 1, parts[right - _BYTES][0]
         return False
 
-    @lru_cache(_CACHED_PIECES)
     def encode_piece(piece: bytes) -> bytes:
         if piece in special:
-            return array("i", [special[piece]]).tobytes()
+            return [special[piece]]
         last_tokens, settled = [], -1
         for end, token in automaton.iter(piece.decode("latin-1")):
             if end > settled:
@@ -129,52 +128,72 @@ def _piece_encoder(vocabulary: Vocabulary) -> Callable[[bytes], bytes]:
                 if before < 0 or compatible(last_tokens[before], token):
                     last_tokens.append(token)
                     settled = end
-        backwards = array("i")
+        backwards = []
         while settled >= 0:
             backwards.append(ids[last_tokens[settled]])
             settled -= sizes[last_tokens[settled]]
-        return backwards[::-1].tobytes()
+        return backwards[::-1]
 
     return encode_piece
 
 
 def text_encoder(vocabulary: Vocabulary) -> Callable[[list[str]], pa.ListArray]:
-    """A function from texts to their ids, which encodes each distinct piece of them once."""
+    """A function from texts to their ids, which remembers a bounded number of encoded pieces."""
     encode_piece = _piece_encoder(vocabulary)
     names = sorted(vocabulary.special_ids, key=len, reverse=True)
     around_special = re.compile(f"({'|'.join(map(re.escape, names)) or '(?!)'})")
+    nothing = known, known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode_texts(texts: list[str]) -> pa.ListArray:
+        nonlocal known, known_ids
         split = [around_special.split(text) for text in texts]
         passages = [passage for of_text in split for passage in of_text]
         is_special = np.array([passage in vocabulary.special_ids for passage in passages])
         pieces, first_pieces = split_pieces(passages, is_special, vocabulary.classes)
-        coded = pc.dictionary_encode(pieces)
-        encoded = list(map(encode_piece, to_list(coded.dictionary)))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        which = coded.indices.to_numpy()
-        places = ranges(offsets_of(lengths)[which], lengths[which])
-        offsets = offsets_of(lengths[which])[first_pieces[offsets_of(list(map(len, split)))]]
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32)[places])
+
+        coded = pc.dictionary_encode(pa.concat_arrays([known, pieces]))
+        new_ids = map(encode_piece, to_list(coded.dictionary[len(known) :]))
+        all_ids = pa.concat_arrays([known_ids, pa.array(new_ids, known_ids.type)])
+        by_piece = all_ids.take(coded.indices[len(known) :])
+        is_full = coded.dictionary.nbytes > _CACHED_PIECE_BYTES
+        known, known_ids = nothing if is_full else (coded.dictionary, all_ids)
+
+        offsets = by_piece.offsets.take(first_pieces[offsets_of(list(map(len, split)))])
+        return pa.ListArray.from_arrays(offsets, by_piece.values)
 
     return encode_texts
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _decode(rows: pa.Array, spellings: pa.Array) -> pa.Array:
+    unknown = len(spellings) - 1
+    flat = rows.flatten().fill_null(unknown).to_numpy()
+    tokens = spellings.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
+    offsets = offsets_of(pc.list_value_length(rows).fill_null(0).to_numpy())
+    lists = pa.ListArray.from_arrays(offsets, tokens, mask=rows.is_null())
+    joined = to_list(pc.binary_join(lists, pa.scalar(b"", pa.large_binary())))
+    return pa.array([data and data.decode(errors="replace") for data in joined], pa.string())
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Add the token ``ids`` of each text, exactly as the tokenizers library gives them.
 
     A special token that is spelled out in a text gets its id; none is added. Null and empty texts
     have no ids. Every row is encoded by itself, repeated or not, and nothing is shuffled.
+    ``round_trip`` adds the ids ``decoded`` again, without the second worker of :func:`decoded`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
     def encode_all(portions: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_texts = None
+        local = Vocabulary(**shared.value)
+        encode_texts, spellings = text_encoder(local), local.spellings_by_id()
         for texts in portions:
-            encode_texts = encode_texts or text_encoder(Vocabulary(**shared.value))
-            yield pa.StructArray.from_arrays([encode_texts(to_list(texts))], ["ids"])
+            columns = {"ids": encode_texts(to_list(texts))}
+            if round_trip:
+                columns["decoded"] = _decode(columns["ids"], spellings)
+            yield pa.record_batch(columns).to_struct_array()
 
-    return map_texts(docs, encode_all, "ids array<int>")
+    schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return map_texts(docs, encode_all, schema)
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -183,27 +202,22 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     Unknown and null ids are skipped, and bytes that are not valid UTF-8 become U+FFFD.
     """
     spellings = vocabulary.spellings_by_id()
-    unknown = len(spellings) - 1
 
     def decode(rows: pa.Array) -> pa.Array:
-        flat = rows.flatten().fill_null(unknown).to_numpy()
-        tokens = spellings.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-        offsets = offsets_of(pc.list_value_length(rows).fill_null(0).to_numpy())
-        lists = pa.ListArray.from_arrays(offsets, tokens, mask=rows.is_null())
-        joined = to_list(pc.binary_join(lists, pa.scalar(b"", pa.large_binary())))
-        return pa.array([data and data.decode(errors="replace") for data in joined], pa.string())
+        return _decode(rows, spellings)
 
     return F.arrow_udf(decode, "string")(ids)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = encode(read_input(spark, data_dir).select("doc_id", "text"), vocabulary)
-    ids = F.col("ids")
-    return encoded.select(
+    docs = read_input(spark, data_dir).select("doc_id", "text")
+    # Encoding costs far more than a shuffle, so a table of few splits is spread out first.
+    if docs.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        docs = spread_out(docs, "doc_id")
+    return encode(docs, Vocabulary.load(), round_trip=True).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
