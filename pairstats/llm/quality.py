@@ -139,14 +139,12 @@ def train_quality_model(
     ignored, several verdicts on one document are averaged, and a repeated document counts once.
     """
     verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("good"))
-    sample = (
-        statistics.select("doc_id", _features())
-        .distinct()
-        .join(verdicts.dropna(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "features")
-        .limit(max_rows)
-        .toArrow()
-    )
+    examples = statistics.select("doc_id", _features()).distinct()
+    labelled = materialize(examples.join(verdicts.dropna(), "doc_id"))
+    # Cutting by the lot first keeps every task from sending a full sample of its own.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = labelled.where(lot * labelled.count() <= max_rows)
+    sample = drawn.orderBy(lot, "features").limit(max_rows).toArrow()
     return fit_forest(_matrix(sample["features"]), sample["good"].to_numpy(), [*FEATURES.values()])
 
 
