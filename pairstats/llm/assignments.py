@@ -1,8 +1,8 @@
 """A tolerant lexer for the assignments of source code and configuration files.
 
 It knows what most syntaxes share: ``name = value``, ``:=``, ``+=``, ``=>`` and ``name: value`` with
-plain, quoted, subscripted or annotated names, command-line flags, ``#define`` and ``ENV`` lines, and
-``<name>value</name>``. A value is a row of literals and names, side by side or joined by ``+``,
+plain, quoted, subscripted or annotated names, command-line flags, ``#define`` and ``ENV`` lines,
+and ``<name>value</name>``. A value is a row of literals and names, side by side or joined by ``+``,
 ``.`` or ``||``.
 """
 

@@ -178,7 +178,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     """Add the token ``ids`` of each text, exactly as the tokenizers library gives them.
 
     A special token that is spelled out in a text gets its id; none is added. Null and empty texts
-    have no ids. Every row is encoded by itself, repeated or not, and nothing is shuffled.
+    have no ids. Every row is encoded by itself, repeated or not, and nothing is shuffled. Long
+    texts are not cut, an empty table stays empty, and columns named like a result are replaced.
+
     ``round_trip`` adds the ids ``decoded`` again, without the second worker of :func:`decoded`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))

@@ -137,8 +137,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's probability times the share of the text's n-grams that training has
     seen, so it is low for an unknown script too. A null or empty text, one without a letter, and
     any text under a model without languages get ``und`` and 0. Ties go to the first language in
-    alphabetical order. Every row is judged by itself, whether repeated or without an id.
-    Texts of any length count whole, an empty table stays empty, and columns named like a result are
+    alphabetical order. Every row is judged by itself, whether repeated or without an id. Texts of
+    any length count whole, an empty table stays empty, and columns named like a result are
     replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))

@@ -208,9 +208,8 @@ def link_near_duplicates(
     Two documents are linked if their texts are equal, or if their sets of shingles of ``width``
     lower-cased words reach the Jaccard similarity of ``paths``. A shorter text is one shingle.
     Texts without words link only to equal ones, with null equal to empty. Repeated rows are linked
-    copies, and a class in which all ids are null has a null id.
-    Texts of any length count whole, an empty table stays empty, and columns named like a result are
-    replaced.
+    copies, and a class in which all ids are null has a null id. Texts of any length count whole, an
+    empty table stays empty, and columns named like a result are replaced.
     """
     linked = distill(docs.sparkSession, lambda: _linked_texts(docs, width, paths))
     return with_findings(docs, linked, class_id=F.col("doc_id"), n_links=F.lit(0))

@@ -182,8 +182,8 @@ def find_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping())
 
     The matches of :data:`BASE_KINDS` always count, and may overlap. Every mention of a discovered
     string is added as an ``identifier``, in whatever context. Null and empty texts have no spans.
-    Spans depend on the texts alone, so repeated rows get the same ones and ids may be null.
-    Texts of any length count whole, an empty table stays empty, and columns named like a result are
+    Spans depend on the texts alone, so repeated rows get the same ones and ids may be null. Texts
+    of any length count whole, an empty table stays empty, and columns named like a result are
     replaced.
     """
     findings = distill(docs.sparkSession, lambda: _findings(docs, rules))

@@ -153,7 +153,8 @@ def judge_quality(statistics: DataFrame, model: Forest, threshold: float = 0.5)
 
     A document fails the base rules if it has under 50 words, as null and empty texts do, or if over
     half its words are repeats. Any other is kept if its score reaches the threshold; under a model
-    fitted without labels, all are. Every row is judged by itself, repeated or not.
+    fitted without labels, all are. Every row is judged by itself, repeated or not, on its whole
+    text. An empty table stays empty, and columns named like a result are replaced.
     """
 
     def score(features: pa.Array) -> pa.Array:

@@ -75,6 +75,7 @@ def _routes(strings: DataFrame, window: int, anchor_length: int, crowd: int) ->
         "count(*) AS rows",
         f"sort_array(collect_set(struct(start, end, shard, {crowded}))) AS runs",
     )
+    # Adjacent runs of one shard make one stretch, from its head's start to its tail's end.
     joins = "({0}.end = {1}.start AND {0}.shard = {1}.shard AND NOT run.crowded) IS NOT TRUE"
     heads = f"filter(runs, (run, i) -> {joins.format('get(runs, i - 1)', 'run')})"
     tails = f"filter(runs, (run, i) -> {joins.format('run', 'get(runs, i + 1)')})"

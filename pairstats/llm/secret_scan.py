@@ -133,9 +133,8 @@ def find_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     is the name's :func:`sensitivity`, reduced by up to half for a value with little entropy.
 
     Null and empty texts have no spans. Every row is scanned by itself, without a shuffle, so
-    repeated rows and null ids need no care.
-    Texts of any length count whole, an empty table stays empty, and columns named like a result are
-    replaced.
+    repeated rows and null ids need no care. Texts of any length count whole, an empty table stays
+    empty, and columns named like a result are replaced.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
