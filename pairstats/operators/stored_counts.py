@@ -65,9 +65,11 @@ def join_second_word(pairs: DataFrame, counts: DataFrame) -> DataFrame:
 
 def scoring_counters(pairs: DataFrame, decade_totals: DataFrame) -> DataFrame:
     """Per run and language: its decade totals, and its pairs with and without a usable one."""
-    sizes = aggregate(pairs, BY_RUN, "count(*) AS pairs")
+    both = decade_totals.selectExpr(*BY_RUN, "n", "0 AS pairs").union(
+        pairs.selectExpr(*BY_RUN, "NULL", "1")
+    )
     return aggregate(
-        sizes.join(decade_totals, list(BY_RUN), "full").fillna(0, "pairs"),
+        aggregate(both, BY_RUN, "max(n) AS n", "sum(pairs) AS pairs"),
         ["run_id", "lang"],
         "count(n) AS n_loaded",
         "sum(if(n > 0, pairs, 0)) AS pairs_with_n",
