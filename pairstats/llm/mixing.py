@@ -138,5 +138,5 @@ def mix_sources(
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a training order that holds back the dominant sources."""
-    docs = read_input(spark, data_dir).select("doc_id", "source", "text")
-    return mix_sources(docs, damped_weights(docs)).drop("text", "epoch")
+    docs = read_input(spark, data_dir).select("doc_id", "source", document_lot())
+    return mix_sources(docs, damped_weights(docs), lot=F.col("lot")).drop("lot", "epoch")
