@@ -20,7 +20,7 @@ from pairstats.llm.arrays import run_offsets, to_list, whole_groups
 from pairstats.llm.chosen_paths import ChosenPaths
 from pairstats.llm.components import connected_components, precedence
 from pairstats.llm.documents import map_texts, read_input, text_key, whole_text
-from pairstats.llm.findings import keyed, split_by_key, with_findings
+from pairstats.llm.findings import keyed, with_findings
 from pairstats.llm.shingles import TOKENS, embed, overlaps, shingle_hashes
 from pairstats.llm.twins import Twins
 from pairstats.operators.columns import aggregate
@@ -220,10 +220,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of :func:`link_near_duplicates`: that of the least id, nulls last."""
     linked = distill(docs.sparkSession, lambda: _linked_texts(docs, width, paths))
-    clear, joined = split_by_key(keyed(docs), linked.select("key", "copies", "stands_for_class"))
-    standing = joined.where("stands_for_class IS NOT FALSE")
-    firsts = top_k(standing, ["key"], [F.col("row.doc_id").asc_nulls_last()], 1)
-    return clear.select("row.*").union(firsts.select("row.*"))
+    clear, suspects = screen(keyed(docs), linked, ["key"])
+    # Each task keeps only its own first copy of a text before the shuffle.
+    firsts = top_k(suspects, ["key"], [F.col("row.doc_id").asc_nulls_last()], 1)
+    standing = firsts.join(linked.where("NOT stands_for_class"), "key", "left_anti")
+    return clear.select("row.*").union(standing.select("row.*"))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
