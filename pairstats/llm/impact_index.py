@@ -12,7 +12,7 @@ from pairstats.llm.arrays import offsets_of, portions, ranges, run_offsets
 _LEVELS = 16
 
 # How often a search tries to prove that it may stop.
-_PROOFS = 8
+_PROOFS = 16
 
 # Covers the rounding of the bounds, which are summed as doubles.
 _SLACK = 1e-9
@@ -32,7 +32,7 @@ class ImpactIndex:
         segments = lists * _LEVELS + (_LEVELS - 1 - np.abs(values) // widths[dimensions])
         order = np.argsort(segments, kind="stable")
         offsets = run_offsets(segments[order])
-        self.postings = rows[order]
+        self.postings, self.row_postings = rows[order], np.count_nonzero(vectors, axis=1)
         self.starts, self.sizes = offsets[:-1], np.diff(offsets)
         self.dimensions = dimensions[order][self.starts]
         self.lowest = np.minimum.reduceat(values[order], self.starts).astype(float)
@@ -43,8 +43,9 @@ class ImpactIndex:
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ``k`` best rows that are not excluded, their scores, and how many postings were read.
 
-        The exact scores of the ``k`` leaders prove a floor under the ``k``-th best score. Reading
-        stops once the bounds of all but a few rows are below it, and those few are scored exactly.
+        The exact scores of the leaders prove a floor under the ``k``-th best score. A row whose
+        bound is below it is out. Reading stops once so few rows are still possible that scoring
+        them exactly costs less than the next step would.
         """
         weights = query[self.dimensions]
         ends = np.stack([weights * self.lowest, weights * self.highest])
@@ -59,20 +60,24 @@ class ImpactIndex:
             unbounded = self.vectors[rows].astype(object) @ query.astype(object)
             return unbounded.clip(_LONG.min, _LONG.max).astype(np.int64)
 
-        bounds = np.where(excluded, -np.inf, 0.0)
-        possible, read = np.flatnonzero(~excluded), 0
-        for first, last in portions(ahead, ahead[-1] // _PROOFS + 1):
-            if len(possible) <= 2 * k:
+        bounds, unseen = np.where(excluded, -np.inf, slack), self.row_postings.copy()
+        possible, read, step = np.flatnonzero(~excluded), 0, ahead[-1] // _PROOFS + 1
+        for first, last in portions(ahead, step):
+            if len(possible) <= max(2 * k, step / len(query)):
                 break
             segments, unread, read = queue[first:last], queue[last:], ahead[last]
             sizes = self.sizes[segments]
             rows = self.postings[ranges(self.starts[segments], sizes)]
             bounds += np.bincount(rows, np.repeat(most[segments], sizes), len(bounds))
-            still_open = np.zeros(len(query))
-            np.maximum.at(still_open, self.dimensions[unread], most[unread])
-            floor = exact_scores(np.argpartition(bounds, -k)[-k:]).min()
+            unseen -= np.bincount(rows, minlength=len(bounds))
+
+            # A row with n unseen postings gains no more than the n best dimensions still offer.
+            offers = np.zeros(len(query))
+            np.maximum.at(offers, self.dimensions[unread], most[unread])
+            gains = np.append(0, np.cumsum(np.sort(offers)[::-1]))
+            floor = np.sort(exact_scores(np.argpartition(-bounds, 2 * k)[: 2 * k]))[-k]
             if floor > _LONG.min:
-                possible = np.flatnonzero(bounds + (still_open.sum() + slack) >= floor)
+                possible = np.flatnonzero(bounds + gains[unseen] >= floor)
 
         scores = exact_scores(possible)
         best = np.argsort(-scores, kind="stable")[:k]
