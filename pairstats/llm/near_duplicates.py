@@ -4,7 +4,7 @@ Copies count as one set, and the sets are split into leaves by :mod:`pairstats.l
 Each leaf is compared by brute force, a large one in tiles of two blocks: first on the tokens, and
 then exactly on the texts that still matter. A pair belongs to the first leaf that holds it, so it
 is counted once. Pairs never become rows: a tile reports only a count and a group for each set.
-Huge leaves are shrunk beforehand by :mod:`pairstats.llm.twins`.
+Huge leaves are shrunk beforehand by :mod:`pairstats.llm.twins` and :mod:`pairstats.llm.cliques`.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import run_offsets, to_list, whole_groups
 from pairstats.llm.chosen_paths import ChosenPaths
+from pairstats.llm.cliques import Cliques
 from pairstats.llm.components import connected_components, precedence
 from pairstats.llm.documents import map_texts, read_input, text_key, whole_text
 from pairstats.llm.findings import keyed, with_findings
@@ -34,7 +35,7 @@ SHINGLE_WORDS = 5
 # A block of a leaf has about this many shingles at most, which bounds a task's memory.
 _BLOCK_SHINGLES = 500_000
 
-# Looking for twins pays for a leaf of more blocks than this. It never changes the result.
+# Twins and cliques pay for a leaf of more blocks than this. They never change the result.
 _BLOCKS_WORTH_SHRINKING = 6
 
 _TILE_ROW = "tile bigint, side int, name bigint, id bigint, copies bigint, earlier array<bigint>"
@@ -43,25 +44,34 @@ _TILE_ROW = "tile bigint, side int, name bigint, id bigint, copies bigint, earli
 def _members(sets: DataFrame, leaves: DataFrame) -> DataFrame:
     """Each set once per ``leaf``, with the names of its ``earlier`` ones.
 
-    Larger leaves come first, which leaves little to the others.
+    Larger leaves come first, which leaves little to the others. No leaf has a ``clique`` yet.
     """
     return (
         aggregate(leaves, ["id"], "sort_array(collect_set(leaf), false) AS leaves")
         .join(sets, "id")
         .selectExpr("*", "leaves.name AS names", "posexplode(leaves) AS (place, leaf)")
         .selectExpr("id", "key", "copies", "tokens", "leaf", "slice(names, 1, place) AS earlier")
+        .selectExpr("*", "struct(0L AS size, 0L AS weight) AS clique", "false AS in_clique")
     )
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Each member once per tile that holds it. Its ``side`` is 1 or -1, or 0 in a single block."""
-    by_weight = f"least(leaf.weight / {_BLOCK_SHINGLES}, leaf.size)"
-    blocks = f"ceil(greatest(leaf.size / {block_size}, {by_weight}))"
-    return members.selectExpr(
+    """Each member once per tile that holds it. Its ``side`` is 1 or -1, or 0 in a single block.
+
+    A clique has blocks of its own, which share tiles only with the blocks outside it.
+    """
+
+    def blocks(part: str) -> str:
+        by_weight = f"least({part}.weight / {_BLOCK_SHINGLES}, {part}.size)"
+        return f"ceil(greatest({part}.size / {block_size}, {by_weight}))"
+
+    lot, outer, inner = "xxhash64(id, leaf.name)", blocks("leaf"), blocks("clique")
+    placed = members.where("leaf.size > 0").selectExpr(
         "*",
-        f"pmod(xxhash64(id, leaf.name), {blocks}) AS block",
-        f"explode(sequence(0L, {blocks} - 1)) AS other",
-    ).selectExpr(
+        f"if(in_clique, {outer} + pmod({lot}, {inner}), pmod({lot}, {outer})) AS block",
+        f"explode(sequence(0L, {outer} + if(in_clique, 0, {inner}) - 1)) AS other",
+    )
+    return placed.selectExpr(
         "xxhash64(leaf.name, least(block, other), greatest(block, other)) AS tile",
         "int(sign(block - other)) AS side",
         "leaf.name",
@@ -140,12 +150,17 @@ def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
 def _links(docs: DataFrame, sets: DataFrame, width: int, paths: ChosenPaths) -> DataFrame:
     """Rows that each give a set's ``id``, some of its ``links``, and a set that it is joined to."""
     leaves = paths.leaves(sets.where("weight > 0").select("id", "tokens", "weight"))
-    members, twins = _members(sets, leaves), None
-    is_huge = F.col("leaf.size") > _BLOCKS_WORTH_SHRINKING * paths.bucket_size
+    members, twins, cliques = _members(sets, leaves), None, None
+    huge = _BLOCKS_WORTH_SHRINKING * paths.bucket_size
+    is_huge = F.col("leaf.size") > huge
     if not leaves.where(is_huge).isEmpty():
         crowd = materialize(members.where(is_huge))
         twins = Twins(_with_texts(crowd, docs), width, paths.threshold)
-        members = members.where(~is_huge).unionByName(twins.stand_ins(crowd))
+        crowd = twins.stand_ins(crowd)
+        if not twins.leaves.where(f"key_rows > {huge}").isEmpty():
+            cliques = Cliques(materialize(crowd), twins.shingle_sets, paths.threshold)
+            crowd = cliques.marked_members()
+        members = members.where(~is_huge).unionByName(crowd)
 
     shortlist = partial(_shortlist, least_equal_tokens=paths.least_equal_tokens)
     rows = _per_tile(_tiles(members, paths.bucket_size), shortlist, _TILE_ROW)
@@ -158,7 +173,7 @@ def _links(docs: DataFrame, sets: DataFrame, width: int, paths: ChosenPaths) ->
     )
     if twins is None:
         return results.drop("name")
-    results = materialize(results)
+    results = materialize(results.union(cliques.links()) if cliques else results)
     return results.drop("name").union(twins.further_links(results))
 
 

@@ -30,12 +30,17 @@ def _shingle_sets(portions: Iterator[pa.Array], width: int) -> Iterator[pa.Array
 
 
 class Twins:
-    """The twins among the ``members`` of leaves, which come with their ``text``."""
+    """The twins among the ``members`` of leaves, which come with their ``text``.
+
+    ``shingle_sets`` has every member's ``shingles``, and ``leaves`` each leaf's number of kinds of
+    twins, as ``key_rows``.
+    """
 
     def __init__(self, members: DataFrame, width: int, threshold: float):
         rows = members.selectExpr("leaf.name", "id", "copies", "earlier", "text")
         sets = map_texts(rows, partial(_shingle_sets, width=width), "shingles array<bigint>")
         sets = materialize(sets.drop("text"))
+        self.shingle_sets = sets.select("name", "id", "shingles")
         uses = sets.selectExpr("name", "id", "explode(shingles) AS shingle")
         holders = aggregate(uses, ["name", "shingle"], "count(*) AS sets", "min(id) AS id")
         own_parts = "count(*) AS own_size", "bit_xor(xxhash64(shingle)) AS own"
@@ -60,16 +65,16 @@ class Twins:
                 f"kernel_size / (2 * size - kernel_size) >= {threshold}D AS are_linked",
             )
         )
+        measures = "count(*) AS key_rows", "sum(size) AS weight"
+        self.leaves = materialize(aggregate(self._kinds, ["name"], *measures))
 
     def stand_ins(self, members: DataFrame) -> DataFrame:
         """One of the members for each kind of twins, with the copies of all and a smaller leaf."""
-        measures = "count(*) AS key_rows", "sum(size) AS weight"
-        leaves = materialize(aggregate(self._kinds, ["name"], *measures))
         shrunk = sliced_join(
             self._kinds.selectExpr("name", "first AS id", "all_copies AS copies"),
-            leaves.selectExpr("name", "struct(key_rows AS size, name, weight) AS leaf"),
+            self.leaves.selectExpr("name", "struct(key_rows AS size, name, weight) AS leaf"),
             ["name"],
-            key_sizes=leaves,
+            key_sizes=self.leaves,
         )
         others = members.selectExpr("*", "leaf.name").drop("leaf", "copies")
         return others.join(shrunk, ["name", "id"]).drop("name")

@@ -9,6 +9,7 @@ import pytest
 
 from pairstats.llm.arrays import offsets_of
 from pairstats.llm.chosen_paths import ChosenPaths
+from pairstats.llm.cliques import Cliques
 from pairstats.llm.components import connected_components
 from pairstats.llm.near_duplicates import (
     drop_near_duplicates,
@@ -17,6 +18,7 @@ from pairstats.llm.near_duplicates import (
 )
 from pairstats.llm.shingles import embed, overlaps
 from pairstats.llm.twins import Twins
+from pairstats.operators.columns import aggregate
 from pairstats.sources.tables import literal_table
 from tests.llm.support import documents, prose, stored_rows, table_of, words
 from tests.support import assert_same_rows
@@ -116,6 +118,25 @@ def test_twins_in_huge_leaves_are_compared_once_and_keep_all_their_links(spark,
     assert 0 < shares[0] < 0.3
 
 
+def test_cliques_in_huge_leaves_are_counted_and_keep_their_outer_links(spark, monkeypatch):
+    shares, marked_members = [], Cliques.marked_members
+
+    def noted(cliques):
+        members = marked_members(cliques)
+        inside = aggregate(members, ["leaf.name"], "avg(int(in_clique)) AS share")
+        shares.extend(sorted(row.share for row in inside.collect()))
+        return members
+
+    monkeypatch.setattr(Cliques, "marked_members", noted)
+    rng = random.Random(6)
+    close, frayed = words(rng, 400), words(rng, 400)
+    texts = [edited(rng, close, rng.randint(2, 4)) for _ in range(200)]
+    texts += [edited(rng, frayed, rng.choice([0, 2, 3, 4, 4, 5, 8])) for _ in range(250)]
+    texts += [f"{texts[0]} own{number}" for number in range(5)]
+    assert_exact(spark, texts + texts[190:210], paths=ChosenPaths(bucket_size=25))
+    assert 0.5 < shares[-2] < shares[-1] == 1
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(n, n + 1) for n in range(60)] + [(100, n) for n in range(101, 400)]
     found = connected_components(literal_table(spark, edges, "a bigint, b bigint")).collect()
