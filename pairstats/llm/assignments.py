@@ -2,18 +2,23 @@
 
 It knows what most syntaxes share: ``name = value``, ``:=``, ``+=``, ``=>`` and ``name: value`` with
 plain, quoted, subscripted or annotated names, command-line flags, ``#define`` and ``ENV`` lines,
-and ``<name>value</name>``. A value is a row of literals and names, side by side or joined by ``+``,
-``.`` or ``||``.
+``<name>value</name>``, calls such as ``setName(value)`` and ``put("name", value)``, and records
+with a ``name`` and a ``value`` field. A value is a row of literals and names, side by side or
+joined by ``+``, ``.`` or ``||``.
 """
 
 import re
 from collections.abc import Iterator
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 _HEAD = re.compile(
     r"""
       <(?P<tag>[A-Za-z_][\w.-]*+)>(?P<content>[^<\n]++)</(?P=tag)>
     | (?<![^\n])(?:\#define|ENV)[ \t]++(?P<declared>[A-Za-z_]\w*+)[ \t]++
+    | \b(?i:(?:add|put|set)\w*+|define|getenv|getproperty|(?<=environ\.)get)
+      \(\s*+["'](?P<key>[A-Za-z_][\w.-]*+)["']\s*+,\s*+
+    | \b(?:[Ss]et|[Ww]ith)(?P<property>[A-Z_]\w*+)\(\s*+(?!\w++[ \t]*+[=:])
     | (?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)["']?\]?
       (?:[ \t]*+:[ \t]*+&?[A-Za-z][A-Za-z_.\[\]]*+(?=[ \t]++=))?
       [ \t]*+(?P<operator>:=|=>|\+=|=(?!=)|:(?!//|:))[ \t]*+(?:\(\s*+)?
@@ -33,6 +38,8 @@ _JOINER = re.compile(r"""[ \t]*+(?:\+|\.|\|\|)\s*+|[ \t]*+(?=["'])|(?=\$)""")
 _INTERPOLATION = re.compile(r"\$\{([A-Za-z_][\w.]*+)\}|\$([A-Z_][A-Z0-9_]++)\b")
 _FORMAT_FIELD = re.compile(r"\{([A-Za-z_][\w.]*+)\}")
 
+_NAME_CHARACTERS = f"{ascii_letters}{digits}_"
+
 QUOTED, REFERENCE, WORD = "quoted", "reference", "word"
 
 
@@ -63,15 +70,20 @@ def _string_terms(text: str, string: re.Match) -> Iterator[Term]:
 
 
 def _value(text: str, position: int) -> tuple[list[Term], int]:
-    """The terms of the value that starts at the position, and where it ends. Calls have none."""
+    """The terms of the value that starts at the position, and where the next statement may start.
+
+    A call ends the value, and may be a statement itself.
+    """
     terms, end = [], position
     while term := _TERM.match(text, position):
+        if term["call"]:
+            return terms, term.start() + len(term["word"].rstrip(_NAME_CHARACTERS))
         if term["quote"]:
             terms += (piece for piece in _string_terms(text, term) if piece.start < piece.end)
-        elif not term["call"]:
+        else:
             terms.append(Term(WORD if term["word"] else REFERENCE, *term.span(term.lastgroup)))
         end = term.end()
-        if term["call"] or not (joiner := _JOINER.match(text, end)):
+        if not (joiner := _JOINER.match(text, end)):
             break
         position = joiner.end()
     return terms, end
@@ -79,11 +91,10 @@ def _value(text: str, position: int) -> tuple[list[Term], int]:
 
 def may_assign(text: str) -> bool:
     """A quick test that spares plain prose the lexer."""
-    return any(sign in text for sign in ("=", ":", "</", "#define", "ENV"))
+    return any(sign in text for sign in ("=", ":", "(", "</", "#define", "ENV"))
 
 
-def assignments(text: str) -> Iterator[Assignment]:
-    """Every assignment in the text, in order. ``a += b`` is read as ``a = a + b``."""
+def _statements(text: str) -> Iterator[Assignment]:
     position = 0
     while head := _HEAD.search(text, position):
         if head["tag"]:
@@ -93,4 +104,19 @@ def assignments(text: str) -> Iterator[Assignment]:
         terms, position = _value(text, head.end())
         if head["operator"] == "+=":
             terms.insert(0, Term(REFERENCE, *head.span("name")))
-        yield Assignment(head["name"] or head["declared"], terms)
+        yield Assignment(head["name"] or head["declared"] or head["key"] or head["property"], terms)
+
+
+def assignments(text: str) -> list[Assignment]:
+    """Every assignment in the text, in order. ``a += b`` is read as ``a = a + b``.
+
+    A field ``name`` or ``key`` and a field ``value`` right after it are read as one assignment.
+    """
+    found, label = [], None
+    for name, terms in _statements(text):
+        if label and name.lower() == "value":
+            found[-1] = Assignment(text[label.start : label.end], terms)
+        else:
+            found.append(Assignment(name, terms))
+        label = terms[0] if name.lower() in ("name", "key") and len(terms) == 1 else None
+    return found

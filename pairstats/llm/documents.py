@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import offsets_of, portions
+from pairstats.llm.spans import redacted
 from pairstats.sources.tables import table_path
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"
@@ -86,6 +87,18 @@ def map_texts(
     return with_result(docs, F.arrow_udf(on_texts, schema).asNondeterministic()(whole_text()))
 
 
+def redacted_rows(marked: DataFrame) -> DataFrame:
+    """Each packed ``row`` with labels in place of its ``spans``, and its ``n_chars`` up to date.
+
+    A row whose spans are null or empty stays as it is.
+    """
+    rewritten = marked.withColumn("text", redacted(F.col("row.text"), F.col("spans")))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in marked.schema["row"].dataType.names:
+        row = row.withField("n_chars", F.length("text"))
+    return rewritten.select(F.when(F.size("spans") > 0, row).otherwise(F.col("row")).alias("row"))
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: ``kind:start:end``, joined by commas."""
     return F.array_join(

@@ -12,9 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairstats.llm.documents import SPANS, read_input, span_report, text_key, whole_text
+from pairstats.llm.documents import (
+    SPANS,
+    read_input,
+    redacted_rows,
+    span_report,
+    text_key,
+    whole_text,
+)
 from pairstats.llm.findings import keyed, split_by_key, with_findings
-from pairstats.llm.spans import matches, redacted
+from pairstats.llm.spans import matches
 from pairstats.operators.columns import aggregate
 from pairstats.operators.skew import lookup
 from pairstats.sources.scratch import distill, materialize
@@ -198,12 +205,7 @@ def redact_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping()
     """
     findings = distill(docs.sparkSession, lambda: _findings(docs, rules))
     clear, marked = split_by_key(keyed(docs), findings)
-    rewritten = marked.withColumn("text", redacted(F.col("row.text"), F.col("spans")))
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text"))
-    changed = rewritten.select(F.nvl2("spans", row, "row").alias("row"))
-    return clear.select("row").union(changed).select("row.*")
+    return clear.select("row").union(redacted_rows(marked)).select("row.*")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import to_list
 from pairstats.llm.assignments import QUOTED, REFERENCE, assignments, may_assign
-from pairstats.llm.documents import SPANS, map_texts, read_input, span_report
+from pairstats.llm.documents import SPANS, map_texts, packed, read_input, redacted_rows, span_report
 
 # The forms that are secrets anywhere. Each needs its last group to have the stated length.
 BASE_KINDS = {
@@ -143,6 +144,17 @@ def find_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     return map_texts(docs, lambda portions: map(scan, portions), f"spans {SPANS}")
 
 
+def redact_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The documents with ``<SECRET>`` in place of every span of :func:`find_secrets`.
+
+    All rows and columns stay, and rows without a finding stay as they are, null texts included. In
+    the others a column ``n_chars``, if there is one, is brought up to date.
+    """
+    marked = find_secrets(docs.select(packed(docs), "text"), threshold)
+    secrets = F.transform("spans", lambda span: span.withField("kind", F.lit("secret")))
+    return redacted_rows(marked.withColumn("spans", secrets)).select("row.*")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds passwords, tokens and keys."""
     docs = read_input(spark, data_dir).select("doc_id", "text")

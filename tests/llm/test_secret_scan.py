@@ -7,8 +7,15 @@ from pathlib import Path
 
 import pytest
 
-from pairstats.llm.secret_scan import find_secrets, secret_spans, secrets_in, sensitivity
+from pairstats.llm.secret_scan import (
+    find_secrets,
+    redact_secrets,
+    secret_spans,
+    secrets_in,
+    sensitivity,
+)
 from tests.llm.support import documents, in_order, span_text, stored_rows
+from tests.support import assert_same_rows
 
 ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -54,6 +61,15 @@ def test_base_spans_are_those_of_the_plain_patterns():
         ('pwd = ("Zq8" "7xK")', ["Zq8", "7xK"]),
         ('v = "first-1"\nv = "second-2"\npwd = v', ["second-2"]),
         ("it's late, and pwd = 'Zq87xK' isn't safe", ["Zq87xK"]),
+        ('source.setPassword("Zq87xK");', ["Zq87xK"]),
+        ('v = "Zq87xK"\nclient = builder.withApiKey(v)', ["Zq87xK"]),
+        ('set_options(pwd="Zq87xK")', ["Zq87xK"]),
+        ("define('DB_PASSWORD', 'Zq87xK');", ["Zq87xK"]),
+        ('props.put("ssl.key.password",\n    "Zq87xK")', ["Zq87xK"]),
+        ('v = os.environ.get("DB_PWD", "Zq87xK")', ["Zq87xK"]),
+        ('<add key="MailServerApiKeyForStaging" value="Zq87xK"/>', ["Zq87xK"]),
+        ("- name: DB_PWD\n  value: Zq87xK\n- name: HOST\n  value: db-0001", ["Zq87xK"]),
+        ("<name>store.secret.key</name>\n<value>Zq87xK</value>", ["Zq87xK"]),
     ],
 )
 def test_literals_that_reach_a_sensitive_name(text, expected):
@@ -73,6 +89,10 @@ def test_literals_that_reach_a_sensitive_name(text, expected):
         'pwd = "short"',
         "They crossed the pass: nobody followed.",
         'token = "Zq87xKmm"',
+        'vault.getPassword("mail-server-01")',
+        'rows.select("password", "user_name")',
+        'settle_token("invoice-2291")',
+        'name: password\ntype: text\nvalue: "Zq87xKmm"',
     ],
 )
 def test_nothing_is_added_for_harmless_or_already_found_values(text):
@@ -87,7 +107,7 @@ def test_names_are_judged_by_whole_words():
 def test_long_chains_and_long_lines():
     doubling = "".join(f"v{n + 1} = v{n} + v{n}\n" for n in range(20_000))
     assert literals(f'v0 = "Zq8"\n{doubling}pwd = v20000') == ["Zq8"]
-    for unit in ("a", "a=", 'a="', "<a>", "a: ", "-", "\\", "a=("):
+    for unit in ("a", "a=", 'a="', "<a>", "a: ", "-", "\\", "a=(", "setA(", "a=set", "put('a',"):
         assert literals("x = " + unit * 100_000 + "(") == []
 
 
@@ -97,6 +117,15 @@ def test_positions_count_code_points(spark):
     assert in_order(found, "spans") == [[], [], [("literal", 8, 14)]]
 
 
+def test_redaction_changes_only_the_secrets_and_the_length(spark):
+    texts = [None, "", "plain", f"é pwd='Zq87xK' token={'0a' * 12} end"]
+    docs = documents(spark, texts).selectExpr("*", "1 AS spans", "2 AS row")
+    clean = documents(spark, [*texts[:3], "é pwd='<SECRET>' <SECRET> end"])
+    assert redact_secrets(docs).dtypes == docs.dtypes
+    assert_same_rows(redact_secrets(docs), [(*row, 1, 2) for row in clean.collect()])
+    assert redact_secrets(docs.limit(0)).isEmpty()
+
+
 def test_the_query_reports_the_base_spans(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.01"))
     expected = {row["doc_id"]: plain_spans(row["text"]) for row in stored_rows(data_dir)}
