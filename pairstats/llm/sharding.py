@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from pairstats.llm.documents import packed, read_input, unpacked, whole_text
 from pairstats.llm.numbering import document_lot, number_by_lot
+from pairstats.sources.filesystem import publishing
+
+ROWS_PER_FILE = 100_000
 
 _CHILDREN = "array<array<struct<node: int, name: string, weight: double>>>"
 
@@ -104,6 +107,21 @@ def assign_shards(docs: DataFrame, shards: Sequence[Shard], lot: Column | None =
     return unpacked(numbered, "shard", "slot")
 
 
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Publish the rows of :func:`assign_shards` as a new Parquet table, in the order of the slots.
+
+    The folder ``shard=S/part=P`` holds one file, with the slots from ``P * rows_per_file`` on. So a
+    reader finds any slot without a listing, and a shard of any size is written by many tasks. A
+    column named ``part`` is replaced, and a shard without rows has no folder.
+    """
+    if rows_per_file < 1:
+        raise ValueError(f"rows_per_file must be at least 1, not {rows_per_file}")
+    parted = placed.withColumn("part", F.expr(f"slot DIV {rows_per_file}"))
+    ordered = parted.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
+    with publishing(placed.sparkSession, path) as draft:
+        ordered.write.partitionBy("shard", "part").parquet(draft)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place among sixteen shards, and its shard once there is one more."""
     shards = even_tree(regions=2, racks_per_region=2, shards_per_rack=4)

@@ -5,10 +5,19 @@ import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pairstats.llm.sharding import Shard, assign_shards, document_shards, even_tree, grown, shard_of
+from pairstats.llm.sharding import (
+    Shard,
+    assign_shards,
+    document_shards,
+    even_tree,
+    grown,
+    shard_of,
+    write_shards,
+)
 from tests.llm.support import stored_rows, table_of
 from tests.support import physical_plan, session_settings
 
@@ -63,6 +72,18 @@ def test_slots_are_gapless_and_the_same_in_any_partitioning(spark):
     assert Counter(again) == Counter(placed)
 
 
+def test_every_slot_is_written_where_its_number_says(spark, tmp_path):
+    rows = [(number, f"text {number}", None, None) for number in (*range(300), 7, None)]
+    placed = assign_shards(table_of(spark, [*rows, (300, None, None, None)]), TREE)
+    write_shards(placed, str(tmp_path / "shards"), rows_per_file=10)
+    files = {path.parent: pq.ParquetFile(path).read() for path in tmp_path.rglob("*.parquet")}
+    assert sum(map(len, files.values())) == 303
+    for row in placed.collect():
+        part, place = divmod(row.slot, 10)
+        stored = files[tmp_path / f"shards/shard={row.shard}/part={part}"].to_pylist()[place]
+        assert {**stored, "shard": row.shard} == row.asDict()
+
+
 @pytest.mark.parametrize("tree", [[], [Shard(0, "r", "k", 0)], [Shard(0, "r", "k", -1)], TREE * 2])
 def test_unusable_trees_are_refused(spark, tree):
     with pytest.raises(ValueError):
