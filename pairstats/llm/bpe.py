@@ -118,7 +118,7 @@ def _piece_encoder(vocabulary: Vocabulary) -> Callable[[bytes], list[int]]:
                 undone, right = right + 1, parts[right - _BYTES][0]
         return False
 
-    def encode_piece(piece: bytes) -> bytes:
+    def encode_piece(piece: bytes) -> list[int]:
         if piece in special:
             return [special[piece]]
         last_tokens, settled = [], -1

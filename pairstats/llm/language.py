@@ -151,7 +151,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, learned from four fifths of them."""
+    """The language of every document, learned from four fifths of them.
+
+    A document without an id is predicted but not learned from, and its ``held_out`` is null.
+    """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_input(spark, data_dir)
     model = LanguageModel.train(docs.where(~held_out))
