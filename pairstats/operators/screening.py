@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.operators.columns import aggregate
+from pairstats.session import broadcast_bytes
 
-# The broadcast bitmap has at most this many 64-bit words, however many keys there are.
-_BITMAP_WORDS = 1 << 19
+# The bitmap has as many 64-bit words as the broadcast limit allows, however many keys there are.
+_BYTES_PER_WORD = 128
+_LEAST_WORDS = 1 << 19
 
 
 def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows whose keys are surely not in ``table``, and the rest, parted where they lie.
 
-    The rest includes false alarms: 3% of the other rows for a million keys, and more beyond that.
+    The rest includes false alarms: 3% of the other rows for a million keys per 64 MiB of the
+    broadcast limit, and more beyond that.
     """
-    word = f"pmod(xxhash64({', '.join(keys)}), {_BITMAP_WORDS}) AS _word"
+    words = max(_LEAST_WORDS, broadcast_bytes(rows.sparkSession) // _BYTES_PER_WORD)
+    word = f"pmod(xxhash64({', '.join(keys)}), {words}) AS _word"
     bit = f"shiftleft(1L, pmod(hash({', '.join(keys)}), 64))"
     bitmap = aggregate(table.selectExpr(*keys, word), ["_word"], f"bit_or({bit}) AS _bits")
     screened = rows.selectExpr("*", word).join(F.broadcast(bitmap), "_word", "left")

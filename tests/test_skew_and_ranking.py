@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from pairstats.operators.counts import BY_DECADE, count_pairs
 from pairstats.operators.ranking import top_k, top_pairs, with_position, with_running_total
+from pairstats.operators.screening import screen
 from pairstats.operators.skew import estimate_key_sizes, fits_broadcast, sliced_join, with_key_sums
 from pairstats.operators.top_lists import rank_counts
 from pairstats.plans.full_run import LIST_COLUMNS
-from pairstats.session import ROWS_PER_SLICE
+from pairstats.session import BROADCAST_BYTES, ROWS_PER_SLICE
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import literal_table
 from tests.brute_force import top_lists
@@ -110,3 +111,14 @@ def test_positions_and_running_totals_cross_partitions(rows):
         with_running_total(grouped, ["g"], [F.desc("value")], "value"),
         grouped.selectExpr("*", *totals).collect(),
     )
+
+
+def test_a_higher_broadcast_limit_screens_with_fewer_false_alarms(spark):
+    def false_alarms(limit):
+        with session_settings(spark, {BROADCAST_BYTES: limit}):
+            _, suspects = screen(spark.range(400_000), spark.range(200_000), ["id"])
+            found, false = suspects.selectExpr("count_if(id < 2e5)", "count_if(id >= 2e5)").first()
+        assert found == 200_000
+        return false
+
+    assert 10 * false_alarms(1 << 30) < false_alarms(64 << 20) < 1500
