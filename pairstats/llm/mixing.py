@@ -6,7 +6,7 @@ slot ``ceil((j + 1) / w)``. Every slot takes the released block that is due firs
 ``t`` slots, every source is less than one block away from ``w * t``.
 
 With whole-number weights the order repeats after as many slots as their sum. So one period is
-worked out, and every block finds its own slot from that.
+worked out, by :mod:`pairstats.llm.scheduling`, and every block finds its own slot from that.
 """
 
 import heapq
@@ -19,14 +19,20 @@ from pyspark.sql import functions as F
 
 from pairstats.llm.documents import packed, read_input, unpacked
 from pairstats.llm.numbering import document_lot, number_by_lot
+from pairstats.llm.scheduling import schedule
+from pairstats.operators.columns import aggregate
+from pairstats.operators.skew import fits_broadcast, lookup
+from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import literal_table
 
 BLOCK_SIZE = 5
 
-# The greatest sum of weights. It bounds the broadcast period, and with it the number of sources.
-MAX_PERIOD = 10_000
+# The greatest sum of weights in a mapping, which becomes part of the plan. A table has no bound.
+MAX_MAPPING_SUM = 10_000
 
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None, int] | DataFrame
+
+_WEIGHTS = "source string, weight bigint"
 
 
 def period_slots(weights: Sequence[int]) -> list[list[int]]:
@@ -61,14 +67,30 @@ def damped_weights(docs: DataFrame, exponent: float = 0.5, block_size: int = BLO
         source: math.ceil(min(count, round(mean * (count / mean) ** exponent)) / block_size)
         for source, count in counts.items()
     }
-    periods = math.ceil(sum(blocks.values()) / MAX_PERIOD)
-    return {source: count // periods for source, count in blocks.items()}
+    return literal_table(docs.sparkSession, blocks.items(), _WEIGHTS)
+
 
+def _own_stream() -> Column:
+    """The source as a key that is never null. That of the null source is empty, and sorts first."""
+    name = F.hex(F.col("source").cast("string"))
+    return F.ifnull(F.concat(F.lit("+"), name), F.lit("")).alias("stream")
 
-def _stream_of(names: list[str]) -> Column:
-    """The position of the row's source among the names, from 1; 0 for any other source."""
-    listed = F.lit(names).cast("array<string>")
-    return F.ifnull(F.array_position(listed, F.col("source").cast("string")), F.lit(0))
+
+def _shares(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The checked weights, as a stored table of ``stream`` and ``share``."""
+    if isinstance(weights, Mapping):
+        are_whole = all(isinstance(weight, int) and weight >= 0 for weight in weights.values())
+        if not are_whole or sum(weights.values()) > MAX_MAPPING_SUM:
+            raise ValueError(
+                "weights must be whole numbers from 0, "
+                f"and come as a table if their sum is above {MAX_MAPPING_SUM}"
+            )
+        weights = literal_table(spark, weights.items(), _WEIGHTS)
+    shares = materialize(weights.select(_own_stream(), "weight"))
+    odd = "count_if(weight IS NULL OR weight < 0 OR weight != floor(weight))"
+    if any(shares.selectExpr(odd, "count(*) - count(DISTINCT stream)").first()):
+        raise ValueError("weights must be whole numbers from 0, one for each source")
+    return shares.selectExpr("stream", "bigint(weight) AS share")
 
 
 def mix_sources(
@@ -87,49 +109,55 @@ def mix_sources(
     a source's very last block can be short, which leaves a gap in the positions.
 
     A source's documents come in the order of the 64-bit hash ``lot``, by default of id and text.
+    ``weights`` is a mapping, or a table of ``source`` and ``weight`` of any length and any sum.
     The weight of ``None``, 0 by default, is for the null source and all unnamed ones together.
     Repeated rows are separate documents, and null ids and texts are mixed like any others.
     """
-    names = sorted(name for name in weights if name is not None)
-    shares = [weights.get(name, 0) for name in (None, *names)]
-    period = sum(shares)
-    if not all(isinstance(share, int) and share >= 0 for share in shares) or period > MAX_PERIOD:
-        raise ValueError(f"weights must be whole numbers from 0, with a sum up to {MAX_PERIOD}")
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be at least 1")
+    shares = _shares(docs.sparkSession, weights)
+    is_small = fits_broadcast(shares)
+    sources = materialize(aggregate(docs.select(_own_stream()), ["stream"], "count(*) AS key_rows"))
+
+    def in_streams(rows: DataFrame) -> DataFrame:
+        named = lookup(rows, shares, ["stream"], "left", is_small, key_sizes=sources)
+        return named.withColumn("stream", F.expr("if(share IS NULL, '', stream)")).drop("share")
+
+    sizes = aggregate(in_streams(sources), ["stream"], "sum(key_rows) AS key_rows")
+    streams = materialize(
+        shares.join(sizes, "stream", "full")
+        .selectExpr("stream", "nullif(share, 0) AS share", "ifnull(key_rows, 0) AS size")
+        .selectExpr("*", f"(size * {epochs} + {block_size - 1}) DIV {block_size} AS blocks")
+    )
+    active = streams.where("share > 0")
+    period, blocks = active.selectExpr("ifnull(sum(share), 0)", "ifnull(sum(blocks), 0)").first()
+    # Some source has run out once there are more slots than blocks.
+    turns = materialize(schedule(active, min(period, blocks + 1)))
+    slot = F.expr(f"block DIV share * {period} + first_slot")
+    missing = active.selectExpr("stream", "share", "blocks AS block", "blocks % share AS turn")
+    end = missing.join(turns.hint("merge"), ["stream", "turn"]).select(F.min(slot)).first()[0]
 
     lot = document_lot() if lot is None else lot.alias("lot")
-    rows = docs.select(packed(docs), _stream_of(names).alias("stream"), lot)
-    sizes = dict(rows.groupBy("stream").count().collect())
-    turns, run_outs = [], []
-    for stream, slots in enumerate(period_slots(shares)):
-        turns += [(stream, turn, slot) for turn, slot in enumerate(slots)]
-        if slots:
-            laps, turn = divmod(math.ceil(sizes.get(stream, 0) * epochs / block_size), len(slots))
-            run_outs.append(laps * period + slots[turn])
-
-    spark = docs.sparkSession
-    streams = literal_table(
-        spark,
-        [(stream, share or None, sizes.get(stream, 0)) for stream, share in enumerate(shares)],
-        "stream bigint, share bigint, size bigint",
+    rows = number_by_lot(in_streams(docs.select(packed(docs), _own_stream(), lot)), "stream")
+    rows = (
+        lookup(rows, streams, ["stream"], "left", is_small, key_sizes=sizes)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        .withColumn("number", F.expr("epoch * size + number"))
+        .withColumn("block", F.expr(f"number DIV {block_size}"))
+        .withColumn("turn", F.expr("block % share"))
     )
-    schedule = literal_table(spark, turns, "stream bigint, turn bigint, first_slot bigint")
-    slot = F.expr(f"block DIV share * {period} + first_slot")
+    turn_sizes = turns.join(streams, "stream").selectExpr(
+        "stream", "turn", f"size * {epochs} DIV share AS key_rows"
+    )
+    wide_block = "CAST(block AS DECIMAL(19))"
     results = {
         "target_share": F.expr(f"ifnull(share / {max(period, 1)}, 0)"),
-        "release": F.expr(f"block * {period} DIV share"),
-        "deadline": F.expr(f"((block + 1) * {period} + share - 1) DIV share"),
-        "slot": F.when(slot < min(run_outs, default=0), slot),
+        "release": F.expr(f"{wide_block} * {period} DIV share"),
+        "deadline": F.expr(f"(({wide_block} + 1) * {period} + share - 1) DIV share"),
+        "slot": F.when(slot < (end or 0), slot),
     }
     mixed = (
-        number_by_lot(rows, "stream")
-        .join(F.broadcast(streams), "stream")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("number", F.expr("epoch * size + number"))
-        .withColumn("block", F.expr(f"number DIV {block_size}"))
-        .withColumn("turn", F.expr("block % share"))
-        .join(F.broadcast(schedule), ["stream", "turn"], "left")
+        lookup(rows, turns, ["stream", "turn"], "left", key_sizes=turn_sizes)
         .withColumns(results)
         .withColumn("position", F.expr(f"slot * {block_size} + number % {block_size}"))
     )
