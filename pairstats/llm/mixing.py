@@ -10,7 +10,6 @@ worked out, by :mod:`pairstats.llm.scheduling`, and every block finds its own sl
 """
 
 import heapq
-import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -32,8 +31,6 @@ MAX_MAPPING_SUM = 10_000
 
 Weights = Mapping[str | None, int] | DataFrame
 
-_WEIGHTS = "source string, weight bigint"
-
 
 def period_slots(weights: Sequence[int]) -> list[list[int]]:
     """For each source, the slots of its blocks in one period. Ties go to the earlier source."""
@@ -51,23 +48,19 @@ def period_slots(weights: Sequence[int]) -> list[list[int]]:
     return slots
 
 
-def damped_weights(docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE) -> Weights:
-    """Weights that hold back the large sources and use up the others, with nothing repeated.
+def damped_weights(
+    docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """A ``weight`` per ``source`` that holds back the large ones and uses up the others.
 
     A source of ``r`` times the mean size, for ``r`` above 1, counts as ``r ** exponent`` times the
-    mean. Sources below a thousandth of the documents are pooled with the null source.
+    mean. Its weight is the number of blocks that this makes, so nothing is repeated. Every source
+    counts by its own size, however small, and so does the null source.
     """
-    sizes = docs.groupBy(F.col("source").cast("string")).count()
-    total = docs.count()
-    counts = dict(sizes.dropna().where(F.col("count") * 1000 >= total).collect())
-    if pooled := total - sum(counts.values()):
-        counts[None] = pooled
-    mean = total / max(len(counts), 1)
-    blocks = {
-        source: math.ceil(min(count, round(mean * (count / mean) ** exponent)) / block_size)
-        for source, count in counts.items()
-    }
-    return literal_table(docs.sparkSession, blocks.items(), _WEIGHTS)
+    sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
+    mean = F.lit(sizes.selectExpr("ifnull(avg(count), 1)").first()[0])
+    damped = F.least("count", F.rint(mean * (F.col("count") / mean) ** exponent))
+    return sizes.select("source", F.ceil(damped / block_size).alias("weight"))
 
 
 def _own_stream() -> Column:
@@ -85,7 +78,7 @@ def _shares(spark: SparkSession, weights: Weights) -> DataFrame:
                 "weights must be whole numbers from 0, "
                 f"and come as a table if their sum is above {MAX_MAPPING_SUM}"
             )
-        weights = literal_table(spark, weights.items(), _WEIGHTS)
+        weights = literal_table(spark, weights.items(), "source string, weight bigint")
     shares = materialize(weights.select(_own_stream(), "weight"))
     odd = "count_if(weight IS NULL OR weight < 0 OR weight != floor(weight))"
     if any(shares.selectExpr(odd, "count(*) - count(DISTINCT stream)").first()):
