@@ -19,7 +19,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.skew import sliced_join
 from pairstats.sources.scratch import materialize
 
-_KIND = ["name", "kernel", "kernel_size", "size", "history"]
+_KIND = ["name", "kernel", "kernel_size", "size", "history", "is_first_leaf"]
 
 
 def _shingle_sets(portions: Iterator[pa.Array], width: int) -> Iterator[pa.Array]:
@@ -50,6 +50,7 @@ class Twins:
             "id",
             "copies",
             "xxhash64(earlier) AS history",
+            "size(earlier) = 0 AS is_first_leaf",
             "size(shingles) AS size",
             "size(shingles) - ifnull(own_size, 0) AS kernel_size",
             "aggregate(shingles, ifnull(own, 0L), (rest, one) -> rest ^ xxhash64(one)) AS kernel",
@@ -84,7 +85,8 @@ class Twins:
         found = aggregate(results, ["name", "id"], "sum(links)").toDF("name", "first", "outside")
         kinds = self._kinds.join(found, ["name", "first"], "left")
         outside = "if(id = first, 0, ifnull(outside, 0))"
-        among_twins = "if(are_linked, all_copies - copies, 0)"
+        # Twins have the same earlier leaves, and their pairs belong to the first of those.
+        among_twins = "if(are_linked AND is_first_leaf, all_copies - copies, 0)"
         twins = sliced_join(self._sets, kinds, _KIND, key_sizes=self._kinds)
         counted = twins.selectExpr("id", f"{outside} + {among_twins} AS links", "first")
         return counted.where("links > 0")

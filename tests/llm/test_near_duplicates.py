@@ -118,6 +118,20 @@ def test_twins_in_huge_leaves_are_compared_once_and_keep_all_their_links(spark,
     assert 0 < shares[0] < 0.3
 
 
+def test_twins_that_lie_in_two_huge_leaves_are_counted_in_the_first_only(spark, monkeypatch):
+    def nested_leaves(paths, sets):
+        outer = sets.selectExpr("id", "weight", "1L AS name")
+        members = outer.union(sets.where("weight > 80").selectExpr("id", "weight", "2L"))
+        leaf = "struct(count(*) AS size, name, sum(weight) AS weight) AS leaf"
+        return members.join(aggregate(members, ["name"], leaf), "name").select("id", "leaf")
+
+    monkeypatch.setattr(ChosenPaths, "leaves", nested_leaves)
+    template = words(random.Random(7), 100)
+    texts = [" ".join([*template, f"own{number}"]) for number in range(40)]
+    texts += [" ".join([*template[:60], f"other{number}"]) for number in range(10)]
+    assert_exact(spark, texts + texts[:2], paths=ChosenPaths(bucket_size=5))
+
+
 def test_cliques_in_huge_leaves_are_counted_and_keep_their_outer_links(spark, monkeypatch):
     shares, marked_members = [], Cliques.marked_members
 
