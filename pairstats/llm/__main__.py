@@ -4,9 +4,12 @@ import argparse
 from collections.abc import Sequence
 
 from pairstats.llm.bpe import token_digests
+from pairstats.llm.conversations import conversation_repairs
 from pairstats.llm.language import predicted_languages
+from pairstats.llm.likelihood import language_model_scores
 from pairstats.llm.mixing import source_mixture
 from pairstats.llm.near_duplicates import near_duplicate_classes
+from pairstats.llm.periodic import periodic_runs
 from pairstats.llm.pii import personal_data_spans
 from pairstats.llm.quality import quality_verdicts
 from pairstats.llm.repeats import repeated_passages
@@ -20,10 +23,13 @@ from pairstats.sources.tables import write_table
 QUERIES = (
     predicted_languages,
     quality_verdicts,
+    language_model_scores,
+    periodic_runs,
     near_duplicate_classes,
     repeated_passages,
     personal_data_spans,
     secret_spans,
+    conversation_repairs,
     source_mixture,
     token_digests,
     document_shards,

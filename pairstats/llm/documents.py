@@ -1,6 +1,6 @@
 """Reading documents, running Arrow functions on their texts, and adding results to their rows."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -65,6 +65,13 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, str(4 << 20))
 
 
+def text_portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Cut batches of texts into portions of about 1 MiB, between texts."""
+    for texts in batches:
+        offsets = offsets_of(pc.binary_length(texts).to_numpy())
+        yield from (texts[start:end] for start, end in portions(offsets, _PORTION_BYTES))
+
+
 def map_texts(
     docs: DataFrame, function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], schema: str
 ) -> DataFrame:
@@ -74,13 +81,8 @@ def map_texts(
     Python.
     """
 
-    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            offsets = offsets_of(pc.binary_length(texts).to_numpy())
-            yield from (texts[start:end] for start, end in portions(offsets, _PORTION_BYTES))
-
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return function(cut(batches))
+        return function(text_portions(batches))
 
     limit_batches(docs.sparkSession)
     # Spark would run a deterministic function once more for every filter on its result.

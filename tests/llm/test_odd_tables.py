@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from pairstats.llm.bpe import Vocabulary, encode
+from pairstats.llm.context_trees import ContextTreeModel
 from pairstats.llm.language import LanguageModel, identify_languages
+from pairstats.llm.likelihood import UnigramModel, score_documents
 from pairstats.llm.mixing import damped_weights, mix_sources
 from pairstats.llm.near_duplicates import link_near_duplicates
+from pairstats.llm.periodic import collapse_runs
 from pairstats.llm.pii import find_personal_data
 from pairstats.llm.quality import judge_quality, train_quality_model, with_statistics
 from pairstats.llm.repeats import remove_repeats
@@ -30,6 +33,10 @@ def judged(docs):
     return judge_quality(statistics, model)
 
 
+def scored(docs):
+    return score_documents(docs, UnigramModel.train(docs), ContextTreeModel.train(docs))
+
+
 OPERATORS = {
     "languages": lambda docs: identify_languages(docs, LanguageModel.train(docs)),
     "spans_of_personal_data": find_personal_data,
@@ -40,6 +47,8 @@ OPERATORS = {
     "quality": judged,
     "shards": lambda docs: assign_shards(docs, even_tree(2, 2, 2)),
     "links": link_near_duplicates,
+    "runs": collapse_runs,
+    "likelihood": scored,
 }
 STEPS = OPERATORS | {
     name: lambda docs, stage=stage: stage(docs.sparkSession, docs, "unused")
