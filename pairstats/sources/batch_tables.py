@@ -1,6 +1,6 @@
 """Parquet tables that take one batch at a time, exactly once.
 
-Each batch adds one new folder, which appears only when it is complete and is not added to. The
+Each batch adds one new folder, which counts only once it is complete and is not added to. The
 folder names are the record of applied batches, so data and record cannot disagree: a stopped write
 leaves the previous state readable, and a batch that is offered again is skipped. A table has one
 writer at a time, which empties the folders that it wrote once two complete ones supersede them.
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from pairstats.operators.screening import screen
 from pairstats.sources.filesystem import FileSystem
+from pairstats.sources.manifests import set_aside, unfinished_in
 from pairstats.sources.tables import literal_table, write_table
 
 
@@ -51,7 +52,8 @@ class BatchTable:
 
     def commits(self) -> list[Commit]:
         """The applied batches, oldest first."""
-        folders = self._files.glob(f"{self.path}/[0-9]*-batch*")
+        found = self._files.glob(f"{self.path}/[0-9]*-batch*")
+        folders = sorted(set(found) - unfinished_in(self._files, self.path))
         names = (re.search(r"-batch(-?\d+)(-complete)?$", folder) for folder in folders)
         return [Commit(int(name[1]), bool(name[2]), name.string) for name in names if name]
 
@@ -77,6 +79,7 @@ class BatchTable:
         if any(commit.batch == batch for commit in commits):
             return
         folder = f"{self.path}/{len(commits):09d}-batch{batch}{'-complete' * is_complete}"
+        set_aside(self._files, folder)
         write = partial(write_table, rows.selectExpr(*self.columns), partition_by=self.partition_by)
         self._own_commits[len(commits)] = self._files.fill_new_folder(folder, write)
         if is_complete:

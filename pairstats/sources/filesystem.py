@@ -1,23 +1,52 @@
 """Folder operations through Hadoop's file system API, so that they work wherever Spark writes."""
 
+import posixpath
+import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """The path pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
+class Entry(NamedTuple):
+    """A file or folder, by its full path."""
+
+    path: str
+    is_folder: bool
+    size: int
+
+
+def _entries(statuses: Iterable) -> list[Entry]:
+    return sorted(Entry(s.getPath().toString(), s.isDirectory(), s.getLen()) for s in statuses)
+
+
 class FileSystem:
     """The file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: list[str] = []
 
     def exists(self, path: str) -> bool:
         """True if there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in the full form in which listings give it."""
+        return self._fs.makeQualified(self._path(path)).toString().rstrip("/")
+
     def parent(self, path: str) -> str:
         """The folder that holds the path."""
         return self._fs.makeQualified(self._path(path)).getParent().toString()
@@ -27,6 +56,32 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in matches)
 
+    def children(self, folder: str) -> list[Entry]:
+        """What lies right in the folder, in order."""
+        return _entries(self._fs.listStatus(self._path(folder)))
+
+    def walk(self, entries: Iterable[Entry], also: str = "") -> Iterator[Entry]:
+        """The entries and all beneath them, without the names that Spark overlooks but ``also``."""
+        for entry in entries:
+            name = posixpath.basename(entry.path)
+            if name == also or not _is_hidden(name):
+                yield entry
+                if entry.is_folder:
+                    yield from self.walk(self.children(entry.path), also)
+
+    def find(self, pattern: str) -> list[Entry]:
+        """All at and under a path or path pattern, which must match something.
+
+        A hidden name counts only if the pattern spells it out, so wildcards never reach a draft.
+        """
+        spelled, found = self.qualified(pattern).split("/"), []
+        for match in _entries(self._fs.globStatus(self._path(pattern)) or []):
+            if all(name in spelled for name in match.path.split("/") if _is_hidden(name)):
+                found += [match, *self.walk(self.children(match.path) if match.is_folder else [])]
+        if not found:
+            raise FileNotFoundError(f"input not found: {pattern}")
+        return found
+
     def size(self, path: str) -> int:
         """The bytes in all files under the path."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -43,10 +98,22 @@ class FileSystem:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes()).decode("utf-8", errors="replace")
         finally:
             stream.close()
 
+    def leave_note(self, path: str) -> Callable[[], object]:
+        """Make sure that an empty file exists. The function removes it, if it was made here."""
+        if self.exists(path):
+            return lambda: None
+        self.write_text(path, "")
+        return lambda: self._fs.delete(self._path(path), False)
+
+    def make_folder(self, path: str) -> None:
+        """Make a folder and those above it, unless they exist."""
+        if not self.exists(path):
+            self._fs.mkdirs(self._path(path))
+
     def require_absent(self, path: str) -> None:
         """Raise ``FileExistsError`` if the path is taken."""
         if self.exists(path):
@@ -56,7 +123,7 @@ class FileSystem:
         """Rename a file or folder to a path that must not exist yet."""
         self.require_absent(target)
         destination = self._path(target)
-        self._fs.mkdirs(self._path(self.parent(target)))
+        self.make_folder(self.parent(target))
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
@@ -75,11 +142,19 @@ class FileSystem:
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A :meth:`removable_folder` for the length of the block."""
         folder, remove = self.removable_folder(parent)
+        self._own_folders.append(inside := f"{self.qualified(folder)}/")
         try:
             yield folder
         finally:
+            self._own_folders.remove(inside)
             remove()
 
+    def remove_staged(self, path: str) -> None:
+        """Remove a file, if it exists, from a staging folder that this object has made."""
+        if not self.qualified(path).startswith(tuple(self._own_folders)):
+            raise ValueError(f"{path} is in no staging folder")
+        self._fs.delete(self._path(path), False)
+
     def fill_new_folder(self, folder: str, write: Callable[[str], None]) -> Callable[[], None]:
         """Let ``write`` make a folder, and return a function that removes what it put there."""
         self.require_absent(folder)

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pairstats.sources.filesystem import publishing
+from pairstats.sources.manifests import publishing
 
 _STOPWORD_LINES = "line_id bigint, lang string, line_text string"
 _STAGE_LINES = "line_id bigint, run_id string, line_text string"
@@ -19,6 +19,9 @@ SCHEMAS = {
         "row_id bigint, lang string, w1 string, w2 string, pub_year int, occurrences bigint, "
         "page_count bigint, volume_count bigint, batch_no int, counted_at timestamp_ntz"
     ),
+    "periodical_pairs": (
+        "row_id bigint, lang string, w1 string, w2 string, pub_year int, occurrences bigint"
+    ),
     "stopword_lines": _STOPWORD_LINES,
     "custom_stopword_lines": _STOPWORD_LINES,
     "count_lines": _STAGE_LINES,
