@@ -1,5 +1,6 @@
 """Logistic regression on named feature columns, shared by the supervised jobs."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.operators.evaluation import area_under_curve
-from pairstats.sources.filesystem import publishing
+from pairstats.sources.manifests import publishing
 from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import literal_table
@@ -18,6 +19,10 @@ from pairstats.sources.tables import literal_table
 # no other cases it gives every row the probability one half.
 _PRIOR_WEIGHT = 0.01
 
+MAX_PASSES = 15
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -41,9 +46,12 @@ class Classifier:
         )
         examples = materialize(examples.where("weight > 0").union(prior))
         regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=penalty, tol=1e-3, maxIter=15
+            family="binomial", weightCol="weight", regParam=penalty, tol=1e-3, maxIter=MAX_PASSES
         )
-        return cls(features, regression.fit(examples.withColumn("features", _vector("features"))))
+        model = regression.fit(examples.withColumn("features", _vector("features")))
+        if model.summary.numIterations >= MAX_PASSES:
+            log.warning("the fit used all its %d passes, and may not have settled", MAX_PASSES)
+        return cls(features, model)
 
     @classmethod
     def load(cls, features: Sequence[str], path: str) -> "Classifier":
@@ -58,6 +66,8 @@ class Classifier:
         with publishing(spark, path) as draft:
             self.model.save(draft)
             counters = quality.asDict() if quality else {"positives": 0, "negatives": 0}
+            if self.model.hasSummary:
+                counters |= {"passes": self.model.summary.numIterations, "max_passes": MAX_PASSES}
             write_report(spark, f"{draft}/{REPORT_NAME}", counters)
 
     def predict(self, rows: DataFrame) -> DataFrame:

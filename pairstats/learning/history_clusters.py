@@ -10,6 +10,7 @@ from pairstats.corpus import Corpus
 from pairstats.functions.periods import DECADES
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, count_pairs
+from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.tables import literal_table, write_table
 
@@ -31,15 +32,21 @@ def pair_histories(pairs: DataFrame, min_decades: int = 3) -> DataFrame:
 
 
 def cluster_histories(histories: DataFrame, centres_path: str, clusters: int = 8) -> DataFrame:
-    """Give each pair its k-means ``cluster`` within its language, and store the centres."""
+    """Give each pair its k-means ``cluster`` within its language, and store the centres.
+
+    Their report tells how many passes each language took, and how many it could have taken.
+    """
     spark = histories.sparkSession
     histories = materialize(histories).withColumn("features", array_to_vector("history"))
     clustered, centres = literal_table(spark, [], _CLUSTERED), []
+    means_of = KMeans(k=clusters, predictionCol="cluster", seed=1, tol=0.005)
+    passes = {"max_passes": means_of.getMaxIter()}
     varies = "min(xxhash64(history)) < max(xxhash64(history))"
     for lang, has_variety in aggregate(histories, BY_LANG, varies).collect():
         own = histories.where(F.col("lang") == lang)
         if has_variety:
-            model = KMeans(k=clusters, predictionCol="cluster", seed=1, tol=0.005).fit(own)
+            model = means_of.fit(own)
+            passes[f"passes.{lang}"] = model.summary.numIter
             assigned, means = model.transform(own), model.clusterCenters()
         else:
             assigned, means = own.withColumn("cluster", F.lit(0)), [own.first().history]
@@ -51,6 +58,7 @@ def cluster_histories(histories: DataFrame, centres_path: str, clusters: int = 8
         ]
     schema = "lang string, cluster int, decade bigint, share double"
     write_table(literal_table(spark, centres, schema), centres_path)
+    write_report(spark, f"{centres_path}/{REPORT_NAME}", passes)
     return clustered
 
 
