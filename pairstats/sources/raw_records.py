@@ -1,7 +1,6 @@
 """Read the raw corpus and its stopword lists, from tables or from files per language."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import closing
 from functools import partial, reduce
 
 from pyspark.ml.feature import StopWordsRemover
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairstats.sources.filesystem import FileSystem
+from pairstats.sources.sequence_files import read_sequence_records
 from pairstats.sources.tables import SCHEMAS, literal_table, read_table
 
 # The path of a table that has a ``lang`` column, or one path of files for each language.
@@ -20,45 +20,6 @@ FILE_FORMATS = ("sequence", "text")
 SPARK_LIST = "spark:"
 
 
-def _writable_names(spark: SparkSession, path: str) -> tuple[str, str]:
-    """The classes of keys and values, from the header of the first SequenceFile at the path."""
-    hadoop = spark._jvm.org.apache.hadoop
-    job = hadoop.mapred.JobConf(spark._jsc.hadoopConfiguration())
-    hadoop.mapred.FileInputFormat.setInputPaths(job, path)
-    splits = hadoop.mapred.SequenceFileInputFormat().getSplits(job, 1)
-    if not splits:
-        return "Text", "Text"
-    file = splits[0].getPath()
-    with closing(hadoop.io.SequenceFile.Reader(file.getFileSystem(job), file, job)) as reader:
-        return reader.getKeyClass().getSimpleName(), reader.getValueClass().getSimpleName()
-
-
-def _text_sql(field: str, writable: str) -> str:
-    """A printed Hadoop value, which is a buffer of UTF-8 ``bytes`` and the ``length`` in use."""
-    text = f"string(substring({field}.bytes, 1, {field}.length))"
-    if writable == "BytesWritable":
-        return f"make_valid_utf8(string(unhex(replace({text}, ' ', ''))))"
-    return "string(NULL)" if writable == "NullWritable" else text
-
-
-def read_sequence_records(spark: SparkSession, path: str, with_keys: bool = True) -> DataFrame:
-    """``rec_key`` and ``rec_value`` of SequenceFiles that all have the same two types, as text.
-
-    Raw bytes are read as UTF-8, and any other type as it prints. Spark's Java API turns the records
-    into rows without passing them through Python, which is many times faster.
-    """
-    apache = spark._jvm.org.apache
-    text = apache.hadoop.io.Text().getClass()
-    as_text = apache.hadoop.mapred.SequenceFileAsTextInputFormat().getClass()
-    splits = spark.sparkContext.defaultParallelism
-    records = spark._jsc.hadoopFile(path, as_text, text, text, splits)
-    encoders = apache.spark.sql.Encoders
-    encoder = encoders.tuple(encoders.bean(text), encoders.bean(text))
-    rows = DataFrame(spark._jsparkSession.createDataset(records.rdd(), encoder).toDF(), spark)
-    key, value = map(_text_sql, rows.columns, _writable_names(spark, path))
-    return rows.selectExpr(f"if({with_keys}, {key}, NULL) AS rec_key", f"{value} AS rec_value")
-
-
 def read_text_records(spark: SparkSession, path: str) -> DataFrame:
     """``rec_key`` (null) and ``rec_value`` of text files with one record per line."""
     return spark.read.text(path).selectExpr("string(NULL) AS rec_key", "value AS rec_value")
