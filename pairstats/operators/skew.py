@@ -62,7 +62,7 @@ def estimate_key_sizes(
     return materialize(sizes.where(f"key_rows > {limit}"))
 
 
-def _frequent_keys(key_sizes: DataFrame, keys: list[str]) -> DataFrame | None:
+def frequent_keys(key_sizes: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys that need more than one slice, with their number of ``_slices``; else None."""
     limit = rows_per_slice(key_sizes.sparkSession)
     total = key_sizes.where(f"key_rows > {limit}").selectExpr("sum(double(key_rows))").first()[0]
@@ -92,7 +92,7 @@ def sliced_join(
     """
     keys = list(keys)
     dealt, on = rows, keys[::-1]
-    if frequent := _frequent_keys(key_sizes or estimate_key_sizes(rows, keys), keys):
+    if frequent := frequent_keys(key_sizes or estimate_key_sizes(rows, keys), keys):
         dealt, on = _dealt(rows, frequent, keys), [*on, "_slice"]
         table = table.join(frequent, keys, "left").selectExpr(
             *table.columns, "explode(sequence(0L, ifnull(_slices, 1) - 1)) AS _slice"
@@ -152,7 +152,7 @@ def with_key_sums(
     done on ``stored``, a cheaper source of the same keys and summands, if there is one.
     """
     keys, stored = list(keys), stored or rows
-    frequent = _frequent_keys(key_sizes or estimate_key_sizes(stored, keys), keys)
+    frequent = frequent_keys(key_sizes or estimate_key_sizes(stored, keys), keys)
     if frequent is None:
         return with_window_sums(rows, keys, sums)
     frequent_sums = aggregate(

@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.operators.counts import (
-    BY_DECADE,
-    kept_pairs,
-    run_counters,
-    tagged_counts,
-    tally_records,
-)
+from pairstats.operators.bucketed_counts import BucketedCounts
+from pairstats.operators.counts import BY_DECADE, kept_pairs, run_counters, tally_records
 from pairstats.operators.ranking import LIST_LENGTH
 from pairstats.operators.stopwords import Stopwords
 from pairstats.operators.top_lists import rank_counts
@@ -57,12 +52,10 @@ def run_all_stages(spark: SparkSession, settings: RunSettings) -> DataFrame:
     if new_runs := {run: described for run, described in runs.items() if run not in finished}:
         counting = replace(settings.counting, languages=tuple(run.lang for run in new_runs))
         tallied, run_id = tally(spark, counting, stopwords), F.lit(settings.run_id)
-        store.write(
-            list(new_runs),
-            "counts",
-            tagged_counts(kept_pairs(tallied)).withColumn("run_id", run_id),
-            counters=lambda counts: run_counters(tallied, counts).withColumn("run_id", run_id),
-            settings=new_runs,
+        store.write_counts(
+            new_runs,
+            BucketedCounts.of(kept_pairs(tallied).withColumn("run_id", run_id)),
+            lambda counts: run_counters(tallied, counts).withColumn("run_id", run_id),
         )
     RunFinisher(store, {run: finished.get(run, {"counts"}) for run in runs}, settings.k).finish()
     return store.read(list(runs), "top").selectExpr(*LIST_COLUMNS)

@@ -1,7 +1,9 @@
 """Take runs from their last finished stage to the end, without the raw corpus."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
+from pairstats.operators.bucketed_counts import attach_first_totals, attach_second_totals
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.stored_counts import (
     BY_RUN,
@@ -23,6 +26,7 @@ from pairstats.operators.stored_counts import (
 )
 from pairstats.plans.run_store import LAYOUTS, STAGES, Run, RunStore, select_runs
 from pairstats.sources.scratch import output_path
+from pairstats.sources.stage_files import read_decade_totals, read_stage_lines
 from pairstats.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -34,6 +38,7 @@ class RunFinisher:
 
     ``stored`` gives the stages that each run has in the store. A run may also start from stages
     kept elsewhere: ``left_rows`` has their rows, and ``origins`` the last such stage of each run.
+    ``left_totals`` may give the N rows of those counts at less cost.
     """
 
     store: RunStore
@@ -41,6 +46,7 @@ class RunFinisher:
     k: int = LIST_LENGTH
     origins: Mapping[Run, str] = field(default_factory=dict)
     left_rows: Mapping[str, DataFrame] = field(default_factory=dict)
+    left_totals: DataFrame | None = None
 
     def finish(self) -> None:
         """Take all runs to the end. A failed stage ends its run; its error is raised last."""
@@ -78,23 +84,53 @@ class RunFinisher:
         return {}
 
     def _write(self, stage: str, runs: list[Run]) -> None:
-        rows = self._read(STAGES[STAGES.index(stage) - 1], runs)
-        if stage == "join1":
-            self.store.write(runs, stage, join_first_word(rows))
-        elif stage == "join2":
-            self.store.write(runs, stage, join_second_word(rows, self._read("counts", runs)))
-        elif stage == "scores":
-            totals = stored_decade_totals(self._read("counts", runs))
+        before = STAGES[STAGES.index(stage) - 1]
+        spans = self.store.spans(self._having(before, runs), before)
+        if stage in ("join1", "join2"):
+            by_buckets = defaultdict(list)
+            for run in runs:
+                by_buckets[self._count_facts(run).get("buckets")].append(run)
+            with ExitStack() as tables:
+                parts = [self._joined(stage, alike, tables) for alike in by_buckets.values()]
+                self.store.write(runs, stage, reduce(DataFrame.union, parts), spans)
+            return
+        rows = self._read(before, runs)
+        if stage == "scores":
+            totals = stored_decade_totals(self._read("counts", runs, totals_only=True))
             scored = score_matched(match_decade_totals(rows, totals))
-            self.store.write(runs, stage, scored, lambda _: scoring_counters(rows, totals))
+            self.store.write(runs, stage, scored, spans, lambda _: scoring_counters(rows, totals))
         elif stage == "top":
             self.store.write(runs, stage, top_pairs(rows, BY_RUN, self.k))
         else:
             self.store.write_results(runs, rows)
 
-    def _read(self, stage: str, runs: list[Run]) -> DataFrame:
+    def _joined(self, stage: str, runs: list[Run], tables: ExitStack) -> DataFrame:
+        """A join for runs whose counts have the same number of buckets, or all have none."""
+        is_bucketed = "buckets" in self._count_facts(runs[0])
+        has_slices = any(self._count_facts(run).get("has_slices") for run in runs)
+
+        def bucketed(tag: str) -> DataFrame:
+            return tables.enter_context(self.store.buckets(runs, tag))
+
+        if stage == "join1" and is_bucketed:
+            rows = attach_first_totals(bucketed("C12"), bucketed("C1"), has_slices)
+        elif stage == "join1":
+            rows = join_first_word(self._read("counts", runs))
+        elif is_bucketed:
+            rows = attach_second_totals(self._read("join1", runs), bucketed("C2"), has_slices)
+        else:
+            rows = join_second_word(self._read("join1", runs), self._read("counts", runs))
+        return rows.select("run_id", *LAYOUTS[stage].columns)
+
+    def _count_facts(self, run: Run) -> Mapping[str, object]:
+        return self.store.facts(run, "counts") if self._having("counts", [run]) else {}
+
+    def _having(self, stage: str, runs: list[Run]) -> list[Run]:
+        return [run for run in runs if stage in self.stored.get(run, ())]
+
+    def _read(self, stage: str, runs: list[Run], totals_only: bool = False) -> DataFrame:
         """The rows of a stage. Where they can repeat, a ``line_id`` tells the copies apart."""
-        here = [run for run in runs if stage in self.stored.get(run, ())]
+        here = self._having(stage, runs)
         elsewhere = sorted(set(runs).difference(here))
         if elsewhere and stage not in self.left_rows:
             raise FileNotFoundError(f"the stage {stage!r} is missing for {elsewhere}")
@@ -102,10 +138,10 @@ class RunFinisher:
             return self.store.read(here, stage)
         parts = []
         if here:
-            numbered = ("*", "_metadata.row_index AS line_id")
-            parts.append(self.store.read(here, stage).selectExpr(*numbered))
+            parts.append(self.store.read(here, stage, "_metadata.row_index AS line_id"))
         if elsewhere:
-            parts.append(select_runs(self.left_rows[stage], elsewhere).drop("run_number"))
+            left = self.left_totals if totals_only and self.left_totals else self.left_rows[stage]
+            parts.append(select_runs(left, elsewhere).drop("run_number"))
         return reduce(DataFrame.unionByName, parts)
 
 
@@ -132,6 +168,7 @@ def resume_runs(
     base: str,
     left_lines: Mapping[str, DataFrame] | None = None,
     k: int = LIST_LENGTH,
+    left_totals: DataFrame | None = None,
 ) -> DataFrame:
     """Finish all runs under ``base``, and those whose text lines are given by stage name.
 
@@ -144,7 +181,7 @@ def resume_runs(
     store = RunStore(spark, base)
     origins = find_origins(left_lines)
     left_rows = {stage: LAYOUTS[stage].parse(lines) for stage, lines in left_lines.items()}
-    finisher = RunFinisher(store, store.finished_stages(), k, origins, left_rows)
+    finisher = RunFinisher(store, store.finished_stages(), k, origins, left_rows, left_totals)
     for run, stages in finisher.stored.items():
         if "top" not in stages:
             store.require_settings(run, {"k": k})
@@ -160,6 +197,15 @@ def resume_runs(
     return ranked.selectExpr("run_id", "resumed_from", "lang", "decade", "rank", "w1", "w2", "llr")
 
 
+def resume_from_paths(
+    spark: SparkSession, base: str, left: Mapping[str, str], k: int = LIST_LENGTH
+) -> DataFrame:
+    """:func:`resume_runs` for text stages at the given paths, which are verified first."""
+    lines = {stage: read_stage_lines(spark, path, LAYOUTS[stage]) for stage, path in left.items()}
+    totals = read_decade_totals(spark, left["counts"]) if "counts" in left else None
+    return resume_runs(spark, base, lines, k, totals)
+
+
 @query
 def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish runs that stopped at different stages, each from the lines it left."""

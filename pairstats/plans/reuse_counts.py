@@ -9,10 +9,15 @@ from pairstats.operators.counts import BY_DECADE, PAIR, tagged_counts
 from pairstats.operators.ranking import LIST_LENGTH
 from pairstats.operators.stored_counts import BY_RUN, settle_totals, stored_pairs
 from pairstats.operators.top_lists import rank_counts
-from pairstats.sources.filesystem import publishing
+from pairstats.sources.manifests import publishing
 from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.scratch import materialize, output_path
-from pairstats.sources.stage_files import COUNT_LINES, read_stage, read_stage_input
+from pairstats.sources.stage_files import (
+    COUNT_LINES,
+    read_stage,
+    read_stage_lines,
+    write_count_lines,
+)
 from pairstats.sources.tables import store_table
 
 
@@ -21,7 +26,7 @@ def import_counts(spark: SparkSession, counts: str, output: str) -> DataFrame:
 
     ``counts`` is a folder or path pattern of text files, or a table of lines.
     """
-    judged = materialize(COUNT_LINES.parse_all(read_stage_input(spark, counts)))
+    judged = materialize(COUNT_LINES.parse_all(read_stage_lines(spark, counts, COUNT_LINES)))
     rows = judged.where("well_formed").drop("well_formed")
     settled = rows.where("tag = 'C12'").union(settle_totals(rows.where("tag != 'C12'")))
     table = store_table(settled, output)
@@ -41,7 +46,7 @@ def merge_runs(spark: SparkSession, counts: str, output: str, k: int = LIST_LENG
     Each folder of text files is a run of its own. Stored totals are ignored, and a pair that one
     run wrote twice counts as it was last written.
     """
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, content=COUNT_LINES.stage) as draft:
         stored = read_stage(spark, counts, COUNT_LINES, run_per_folder=True)
         pairs = stored_pairs(stored).where("c12 > 0")
         if "line_id" in pairs.columns:
@@ -49,7 +54,7 @@ def merge_runs(spark: SparkSession, counts: str, output: str, k: int = LIST_LENG
         merged = materialize(
             aggregate(pairs, [*BY_DECADE, *PAIR], "sum(c12) AS c12", "count(*) AS runs")
         )
-        COUNT_LINES.format(tagged_counts(merged)).write.text(draft)
+        write_count_lines(tagged_counts(merged), draft)
     ranked = rank_counts(merged, BY_DECADE, k)
     return ranked.selectExpr(*BY_DECADE, "rank", *PAIR, "c12", "runs", "llr")
 

@@ -1,18 +1,20 @@
 """The stored stages of runs: one folder ``base/lang/run id/stage`` for each."""
 
 import json
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
+from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pairstats.operators.bucketed_counts import BUCKET_KEYS, BUCKET_SCHEMA, BucketedCounts
 from pairstats.operators.skew import BYTES_PER_FIELD, lookup
 from pairstats.session import broadcast_bytes
 from pairstats.sources.filesystem import FileSystem
+from pairstats.sources.manifests import MANIFEST, Output, publish, set_aside
 from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.stage_files import (
     COUNT_LINES,
@@ -21,16 +23,23 @@ from pairstats.sources.stage_files import (
     SCORE_LINES,
     write_result_files,
 )
+from pairstats.sources.stage_tables import (
+    SPAN,
+    Buckets,
+    Decades,
+    only_decades,
+    span_of,
+    spans_in,
+)
 from pairstats.sources.tables import literal_table
 
 # The stages in order. All are typed Parquet tables but the last, which is the text file to publish.
 STAGES = ("counts", "join1", "join2", "scores", "top", "result")
-LAYOUTS = {"counts": COUNT_LINES, "join1": JOIN1_LINES, "join2": JOIN2_LINES, "scores": SCORE_LINES}
+LAYOUTS = {layout.stage: layout for layout in (COUNT_LINES, JOIN1_LINES, JOIN2_LINES, SCORE_LINES)}
 RESULT_FILE = "top_pairs.tsv"
 
 _SCHEMAS = {stage: f"run_id string, {layout.schema}" for stage, layout in LAYOUTS.items()}
 _SCHEMAS["top"] = f"{_SCHEMAS['scores']}, rank int"
-_FINISHED = "_SUCCESS"
 _SETTINGS = "_settings.json"
 _EMPTY_NAME = "%"
 
@@ -38,6 +47,9 @@ _EMPTY_NAME = "%"
 # gather the rows of each run first.
 _FEW_RUNS = 4
 
+# Turns the written rows of a stage into a row of counters per run.
+Counters = Callable[[DataFrame], DataFrame]
+
 
 class Run(NamedTuple):
     """The part of a run that concerns one language."""
@@ -46,14 +58,18 @@ class Run(NamedTuple):
     lang: str
 
 
-def _folder_name(value: str) -> str:
+def folder_name(value: str) -> str:
     """Escape a value from settings or data, so that it names one folder under the base."""
     name = quote(value, safe="")
     return name.replace(".", "%2E") if name in (".", "..") else name or _EMPTY_NAME
 
 
-def _value_of(folder_name: str) -> str:
-    return "" if folder_name == _EMPTY_NAME else unquote(folder_name)
+def _value_of(name: str) -> str:
+    return "" if name == _EMPTY_NAME else unquote(name)
+
+
+def _part(draft: str, number: int) -> str:
+    return f"{draft}/run_number={number}"
 
 
 def select_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
@@ -74,27 +90,63 @@ class RunStore:
         self.spark = spark
         self.base = base
         self._files = FileSystem(spark, base)
+        self._verified: dict[str, Output | None] = {}
 
     def folder(self, run: Run, stage: str) -> str:
         """Where the run keeps the stage."""
-        return f"{self.base}/{_folder_name(run.lang)}/{_folder_name(run.run_id)}/{stage}"
+        return f"{self.base}/{folder_name(run.lang)}/{folder_name(run.run_id)}/{stage}"
 
     def finished_stages(self, run_id: str | None = None) -> dict[Run, set[str]]:
         """The finished stages of every stored run, or only of the run with the given id."""
-        run_folders = "*" if run_id is None else _folder_name(run_id)
+        run_folders = "*" if run_id is None else folder_name(run_id)
         finished: dict[Run, set[str]] = {}
-        for marker in self._files.glob(f"{self.base}/*/{run_folders}/*/{_FINISHED}"):
+        for marker in self._files.glob(f"{self.base}/*/{run_folders}/*/{MANIFEST}"):
             *_, lang, run, stage, _ = marker.split("/")
             if stage in STAGES:
                 finished.setdefault(Run(_value_of(run), _value_of(lang)), set()).add(stage)
         return finished
 
-    def read(self, runs: Sequence[Run], stage: str) -> DataFrame:
-        """The rows of a finished table stage."""
+    def output(self, run: Run, stage: str) -> Output | None:
+        """A finished stage, which is an error unless it is whole. None if it has no manifest."""
+        folder = self.folder(run, stage)
+        if folder not in self._verified:
+            if output := Output.at(self._files, folder):
+                output.require_whole()
+            self._verified[folder] = output
+        return self._verified[folder]
+
+    def facts(self, run: Run, stage: str) -> Mapping[str, Any]:
+        """What the manifest of a finished stage says about it."""
+        output = self.output(run, stage)
+        return output.facts if output else {}
+
+    def spans(self, runs: Sequence[Run], stage: str) -> list[int]:
+        """The spans of decades into which the runs have cut a finished stage."""
+        return spans_in(filter(None, (self.output(run, stage) for run in runs)))
+
+    def read(
+        self, runs: Sequence[Run], stage: str, *extra: str, decades: Decades | None = None
+    ) -> DataFrame:
+        """The rows of a finished table stage, or of some ``decades``, and ``extra`` SQL columns.
+
+        Folders of other decades are not opened, nor are those of other tags after a filter on one.
+        """
+        outputs = {self.folder(run, stage): self.output(run, stage) for run in runs}
+        columns = [*StructType.fromDDL(_SCHEMAS[stage]).names, *extra]
+        reader = self.spark.read.schema(_SCHEMAS[stage])
         if not runs:
             return literal_table(self.spark, [], _SCHEMAS[stage])
-        folders = [self.folder(run, stage) for run in runs]
-        return self.spark.read.schema(_SCHEMAS[stage]).parquet(*folders)
+        if stage != "counts" and not decades:
+            return reader.parquet(*outputs, recursiveFileLookup=True).selectExpr(*columns)
+        # Spark finds partitions under one folder at a time.
+        parts = (only_decades(reader.parquet(each), outputs[each], decades) for each in outputs)
+        return reduce(DataFrame.union, (part.selectExpr(*columns) for part in parts))
+
+    def buckets(self, runs: Sequence[Run], tag: str) -> AbstractContextManager[DataFrame]:
+        """The counts of one tag as a bucketed table, for runs with the same number of buckets."""
+        (count,) = {self.facts(run, "counts")["buckets"] for run in runs}
+        files = [path for run in runs for path in self.output(run, "counts").files(f"tag={tag}")]
+        return Buckets(count, BUCKET_KEYS).table(self.spark, BUCKET_SCHEMA, files)
 
     def require_settings(self, run: Run, settings: Mapping[str, object]) -> None:
         """Raise ``ValueError`` if the run was started with other values of these settings."""
@@ -103,45 +155,64 @@ class RunStore:
         if changed := [name for name, value in settings.items() if stored.get(name) != value]:
             raise ValueError(f"{run} was started with other settings: {', '.join(changed)}")
 
+    def write_counts(
+        self,
+        settings: Mapping[Run, Mapping[str, object]],
+        counts: BucketedCounts,
+        counters: Counters,
+    ) -> None:
+        """Store the first stage of runs. It is never finished without their settings and counters.
+
+        Each run's N rows become one small file, the partition ``tag=N``, from which it is scored.
+        """
+        runs, partition_by = list(settings), ["run_number", "tag", SPAN]
+        facts = {"buckets": counts.buckets.count, "has_slices": counts.has_slices}
+        with self._publishing(runs, "counts", **facts) as draft:
+            rows = select_runs(counts.rows, runs).withColumn(SPAN, span_of(counts.spans))
+            counts.buckets.write(rows, partition_by, draft)
+            totals = select_runs(counts.decade_totals, runs).withColumn(SPAN, span_of([]))
+            totals.coalesce(1).write.partitionBy(*partition_by).parquet(draft, mode="append")
+            self._write_reports(runs, "counts", draft, counters)
+            for number, values in enumerate(settings.values()):
+                self._files.write_text(f"{_part(draft, number)}/{_SETTINGS}", json.dumps(values))
+
     def write(
         self,
         runs: Sequence[Run],
         stage: str,
         rows: DataFrame,
-        counters: Callable[[DataFrame], DataFrame] | None = None,
-        settings: Mapping[Run, Mapping[str, object]] | None = None,
+        spans: Sequence[int] = (),
+        counters: Counters | None = None,
     ) -> None:
-        """Store a table stage. A run without rows gets an empty, finished stage.
-
-        ``counters`` turns the written rows into a row of counters per run. Those and each run's
-        ``settings`` become part of the stage, so it is never finished without them.
-        """
+        """Store a later table stage, in ``spans`` if given. A run without rows gets it empty."""
         columns = StructType.fromDDL(_SCHEMAS[stage]).names
         with self._publishing(runs, stage) as draft:
             numbered = select_runs(rows, runs).selectExpr("run_number", *columns)
+            if spans:
+                numbered = numbered.withColumn(SPAN, span_of(spans))
+            partition_by = numbered.drop(*columns).columns
             if len(runs) > _FEW_RUNS:
-                numbered = numbered.hint("rebalance", "run_number")
-            numbered.write.partitionBy("run_number").parquet(draft)
-            parts = {run: f"{draft}/run_number={number}" for number, run in enumerate(runs)}
+                numbered = numbered.hint("rebalance", *partition_by)
+            numbered.write.partitionBy(*partition_by).parquet(draft)
             if counters:
-                written = self.spark.read.schema(_SCHEMAS[stage]).parquet(draft)
-                self._write_reports(counters(written), parts)
-            for run, values in (settings or {}).items():
-                self._files.write_text(f"{parts[run]}/{_SETTINGS}", json.dumps(values))
-
-    def _write_reports(self, counters: DataFrame, folders: Mapping[Run, str]) -> None:
-        names = [name for name in counters.columns if name not in Run._fields]
-        rows = {Run(row.run_id, row.lang): row for row in counters.collect()}
-        for run, folder in folders.items():
+                self._write_reports(runs, stage, draft, counters)
+
+    def _write_reports(
+        self, runs: Sequence[Run], stage: str, draft: str, counters: Counters
+    ) -> None:
+        counted = counters(self.spark.read.schema(_SCHEMAS[stage]).parquet(draft))
+        names = counted.drop(*Run._fields).columns
+        rows = {Run(row.run_id, row.lang): row for row in counted.collect()}
+        for number, run in enumerate(runs):
             report = {name: rows[run][name] if run in rows else 0 for name in names}
-            write_report(self.spark, f"{folder}/{REPORT_NAME}", report)
+            write_report(self.spark, f"{_part(draft, number)}/{REPORT_NAME}", report)
 
     def write_results(self, runs: Sequence[Run], ranked: DataFrame) -> None:
         """Store the top lists of each run as one ordered text file."""
         with self._publishing(runs, "result") as draft:
             write_result_files(select_runs(ranked, runs), ["run_number"], draft)
             for number in range(len(runs)):
-                folder = f"{draft}/run_number={number}"
+                folder = _part(draft, number)
                 parts = self._files.glob(f"{folder}/part-*")
                 if len(parts) == 1:
                     self._files.move(parts[0], f"{folder}/{RESULT_FILE}")
@@ -149,22 +220,17 @@ class RunStore:
                     self._files.write_text(f"{folder}/{RESULT_FILE}", "")
 
     @contextmanager
-    def _publishing(self, runs: Sequence[Run], stage: str) -> Iterator[str]:
-        """Yield a path to write to by ``run_number``; afterwards move each part to its run.
+    def _publishing(self, runs: Sequence[Run], stage: str, **facts: object) -> Iterator[str]:
+        """Yield a path to write to by ``run_number``; afterwards publish each part in its run.
 
-        An object store moves a folder file by file, so the marker is written last, at the
-        destination. What an interrupted move left there is set aside, not removed.
+        What an interrupted move left there is set aside, not removed.
         """
         for run in runs:
-            self._files.require_absent(f"{self.folder(run, stage)}/{_FINISHED}")
+            self._files.require_absent(f"{self.folder(run, stage)}/{MANIFEST}")
+        facts["content"] = LAYOUTS.get(stage, SCORE_LINES).stage
         with self._files.staging_folder(self.base) as staging:
-            draft = f"{staging}/output"
+            draft = self._files.qualified(f"{staging}/output")
             yield draft
             for number, run in enumerate(runs):
-                part, folder = f"{draft}/run_number={number}", self.folder(run, stage)
-                if self._files.exists(folder):
-                    aside = self.folder(run, f"_unfinished-{stage}-{uuid.uuid4().hex}")
-                    self._files.move(folder, aside)
-                if self._files.exists(part):
-                    self._files.move(part, folder)
-                self._files.write_text(f"{folder}/{_FINISHED}", "")
+                set_aside(self._files, self.folder(run, stage))
+                publish(self._files, _part(draft, number), self.folder(run, stage), facts)

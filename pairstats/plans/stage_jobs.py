@@ -1,8 +1,9 @@
 """The five stages as jobs of their own, which exchange tab-separated text.
 
 An input is a folder or path pattern of text files, a table of lines, or a stage folder of a full
-run. Every job fails if its output exists, and its output appears only once it is complete. The
-jobs after the first write one ``run_id=...`` folder per run. Each returns the rows that it stored.
+run. Every job fails if its output exists, or if a published input is unfinished, damaged or of
+another stage. Its own output counts only once its manifest is written. The jobs after the first
+write one ``run_id=...`` folder per run. Each returns the rows that it stored.
 """
 
 from urllib.parse import quote
@@ -23,7 +24,7 @@ from pairstats.operators.stored_counts import (
 )
 from pairstats.plans.full_run import LIST_COLUMNS, standard_settings, tally
 from pairstats.plans.settings import CountSettings
-from pairstats.sources.filesystem import publishing
+from pairstats.sources.manifests import publishing
 from pairstats.sources.reports import REPORT_NAME, write_report
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.stage_files import (
@@ -32,14 +33,14 @@ from pairstats.sources.stage_files import (
     JOIN2_LINES,
     SCORE_LINES,
     Layout,
+    read_decade_totals,
     read_run_lines,
     read_stage,
+    write_count_lines,
     write_result_files,
     write_run_lines,
 )
-
-# The folder, overlooked by readers of the counts, that holds a copy of their N lines.
-DECADE_TOTALS_FOLDER = "_side/decade_totals"
+from pairstats.sources.stage_tables import Decades
 
 
 def report_counters(tallied: DataFrame, counts: DataFrame, folder: str) -> DataFrame:
@@ -52,14 +53,14 @@ def report_counters(tallied: DataFrame, counts: DataFrame, folder: str) -> DataF
     return counters
 
 
-def run_counts(spark: SparkSession, settings: CountSettings, output: str) -> DataFrame:
+def run_counts(
+    spark: SparkSession, settings: CountSettings, output: str, **facts: object
+) -> DataFrame:
     """Stage 1: turn raw records into pair counts, word totals and decade totals."""
-    with publishing(spark, output) as draft:
+    with publishing(spark, output, content=COUNT_LINES.stage, **facts) as draft:
         tallied = tally(spark, settings)
         counts = materialize(tagged_counts(kept_pairs(tallied)))
-        COUNT_LINES.format(counts).write.text(draft)
-        decade_totals = counts.where("tag = 'N'").repartition("lang")
-        COUNT_LINES.format(decade_totals).write.text(f"{draft}/{DECADE_TOTALS_FOLDER}")
+        write_count_lines(counts, draft)
         report_counters(tallied, counts, draft)
     return counts
 
@@ -79,16 +80,16 @@ def run_join_second_word(spark: SparkSession, pairs: str, counts: str, output: s
 
 
 def _store_lines(rows: DataFrame, layout: Layout, output: str) -> DataFrame:
-    with publishing(rows.sparkSession, output) as draft:
+    with publishing(rows.sparkSession, output, content=layout.stage) as draft:
         write_run_lines(rows, layout, draft)
     return read_run_lines(rows.sparkSession, layout, output)
 
 
 def run_scores(spark: SparkSession, joined: str, counts: str, output: str) -> DataFrame:
     """Stage 4: look up each pair's decade total and score it, reporting the pairs without one."""
-    with publishing(spark, output) as draft:
-        totals = stored_decade_totals(read_stage(spark, counts, COUNT_LINES))
+    with publishing(spark, output, content=SCORE_LINES.stage) as draft:
         pairs = read_stage(spark, joined, JOIN2_LINES)
+        totals = stored_decade_totals(read_decade_totals(spark, counts))
         columns = ["run_id", *JOIN2_LINES.columns, "n"]
         matched = materialize(match_decade_totals(pairs, totals).selectExpr(*columns))
         scored = score_matched(matched)
@@ -103,10 +104,19 @@ def run_scores(spark: SparkSession, joined: str, counts: str, output: str) -> Da
     return scored
 
 
-def run_top_pairs(spark: SparkSession, scores: str, output: str, k: int = LIST_LENGTH) -> DataFrame:
-    """Stage 5: write the ``k`` best pairs per decade, in one ordered file per run and language."""
-    with publishing(spark, output) as draft:
-        ranked = top_pairs(read_stage(spark, scores, SCORE_LINES), BY_RUN, k)
+def run_top_pairs(
+    spark: SparkSession,
+    scores: str,
+    output: str,
+    k: int = LIST_LENGTH,
+    decades: Decades | None = None,
+) -> DataFrame:
+    """Stage 5: write the ``k`` best pairs per decade, in one ordered file per run and language.
+
+    With ``decades``, the first and the last that are wanted, a whole run is read only for those.
+    """
+    with publishing(spark, output, content=SCORE_LINES.stage) as draft:
+        ranked = top_pairs(read_stage(spark, scores, SCORE_LINES, decades=decades), BY_RUN, k)
         ranked = materialize(ranked.selectExpr("run_id", *LIST_COLUMNS))
         write_result_files(ranked, ["run_id", "lang"], draft)
     return ranked

@@ -3,9 +3,14 @@
 Fields are neither quoted nor escaped. Malformed lines are skipped, since folders of stopped runs
 hold cut lines and reports. A table of *lines* has the columns ``line_id`` (reading order),
 ``run_id`` and ``line_text``.
+
+Every reader first holds published outputs against their manifests, so that a job ends at once,
+and not with a result from half its input.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +19,18 @@ from pairstats.functions.text import finite_number_sql, integer_sql, tab_field_s
 from pairstats.operators.columns import with_fields
 from pairstats.operators.ranking import with_position
 from pairstats.operators.skew import lookup
-from pairstats.sources.filesystem import FileSystem
+from pairstats.sources.filesystem import FileSystem, literally
+from pairstats.sources.manifests import SIDE_FOLDER, Input, verified_inputs
 from pairstats.sources.scratch import materialize
-from pairstats.sources.tables import literal_table
+from pairstats.sources.stage_tables import Decades, only_decades
+from pairstats.sources.tables import SCHEMAS, literal_table
 
 # The run of text files that lie in no ``run_id=...`` folder.
 DEFAULT_RUN_ID = "default"
 
+# The side table of count lines that holds a copy of their N lines.
+DECADE_TOTALS_FOLDER = f"{SIDE_FOLDER}/decade_totals"
+
 _READ_AS = {"string": str, "bigint": integer_sql, "double": finite_number_sql}
 
 
@@ -45,8 +55,9 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """The lines of one stage: their fields, and the test on ``parts`` that a line must pass."""
+    """The lines of a ``stage``: their fields, and the test on ``parts`` that a line must pass."""
 
+    stage: str
     fields: tuple[Field, ...]
     is_complete: str
 
@@ -90,6 +101,7 @@ def _in_order(**types: str) -> tuple[Field, ...]:
 _PAIR = {"lang": "string", "decade": "bigint", "w1": "string", "w2": "string"}
 
 COUNT_LINES = Layout(
+    "counts",
     (
         *_in_order(lang="string", decade="bigint"),
         Field("tag", "string", tab_field_sql("line_text", 3), early=True),
@@ -100,13 +112,15 @@ COUNT_LINES = Layout(
     # The fewest fields that a line of each tag needs.
     "size(parts) >= try_element_at(map('C12', 6, 'C1', 5, 'C2', 4, 'N', 4), get(parts, 2))",
 )
-JOIN1_LINES = Layout(_in_order(**_PAIR, c12="bigint", c1="bigint"), "size(parts) >= 6")
-JOIN2_LINES = Layout(_in_order(**_PAIR, c12="bigint", c1="bigint", c2="bigint"), "size(parts) >= 7")
-SCORE_LINES = Layout(_in_order(**_PAIR, llr="double"), "size(parts) = 5")
+JOIN1_LINES = Layout("join1", _in_order(**_PAIR, c12="bigint", c1="bigint"), "size(parts) >= 6")
+JOIN2_LINES = Layout(
+    "join2", _in_order(**_PAIR, c12="bigint", c1="bigint", c2="bigint"), "size(parts) >= 7"
+)
+SCORE_LINES = Layout("scores", _in_order(**_PAIR, llr="double"), "size(parts) = 5")
 
 
-def read_text_lines(spark: SparkSession, path: str, run_per_folder: bool = False) -> DataFrame:
-    """The lines of a text file, folder or path pattern, read in the order of the file names.
+def _text_lines(spark: SparkSession, paths: Sequence[str], run_per_folder: bool) -> DataFrame:
+    """The lines of text files, read in the order of the file names.
 
     ``line_id`` is the file's number followed by a place in the file: the byte offset of the line's
     split plus the number of lines that the task read before it. That keeps the reading order
@@ -114,11 +128,15 @@ def read_text_lines(spark: SparkSession, path: str, run_per_folder: bool = False
 
     Files outside ``run_id=...`` folders form one run, or with ``run_per_folder`` one per folder.
     """
-    listing = _listing(spark, path).selectExpr("file_path", "0 AS everything")
+    if not paths:
+        return literal_table(spark, [], SCHEMAS["count_lines"])
+    paths = list(map(literally, paths))
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    listing = listing.selectExpr("_metadata.file_path", "0 AS everything")
     files = with_position(listing, ["everything"], ["file_path"]).selectExpr(
         "file_path", "position AS file_number", f"{_run_sql(run_per_folder)} AS run_id"
     )
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+    lines = spark.read.text(paths, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path",
         f"_metadata.file_block_start + monotonically_increasing_id() % {1 << 33} AS place",
         "value AS line_text",
@@ -128,11 +146,6 @@ def read_text_lines(spark: SparkSession, path: str, run_per_folder: bool = False
     )
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    return files.select("_metadata.file_path")
-
-
 def _run_sql(run_per_folder: bool) -> str:
     name = "try_element_at(regexp_extract_all(file_path, '/run_id=([^/]*)(?=/)'), -1)"
     # The name is escaped twice: as a partition value and as part of a URL.
@@ -142,20 +155,79 @@ def _run_sql(run_per_folder: bool) -> str:
     return f"ifnull({name}, {folder if run_per_folder else repr(DEFAULT_RUN_ID)})"
 
 
-def read_stage_input(spark: SparkSession, path: str, run_per_folder: bool = False) -> DataFrame:
-    """What is stored at the path: lines from text files or a table, or a typed Parquet stage."""
-    is_parquet = "file_path LIKE '%.parquet'"
-    if path.endswith(".parquet") or not _listing(spark, path).where(is_parquet).isEmpty():
-        return spark.read.parquet(path)
-    return read_text_lines(spark, path, run_per_folder)
+def _is_table(source: Input) -> bool:
+    return any(path.endswith(".parquet") for path in source.files)
+
+
+def _table(spark: SparkSession, source: Input) -> DataFrame:
+    reader = spark.read.option("basePath", source.output.folder) if source.output else spark.read
+    return reader.parquet(*map(literally, source.files))
+
+
+def _lines(spark: SparkSession, inputs: list[Input], run_per_folder: bool = False) -> DataFrame:
+    parts = [_table(spark, source) for source in inputs if _is_table(source)]
+    texts = [path for source in inputs if not _is_table(source) for path in source.files]
+    if texts or not parts:
+        parts.append(_text_lines(spark, texts, run_per_folder))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _rows(
+    spark: SparkSession,
+    inputs: list[Input],
+    layout: Layout,
+    run_per_folder: bool = False,
+    decades: Decades | None = None,
+) -> DataFrame:
+    def typed(stored: DataFrame, source: Input | None = None) -> DataFrame:
+        rows = layout.parse(stored) if "line_text" in stored.columns else stored
+        rows = only_decades(rows, source and source.output, decades)
+        return rows.select(*{"line_id"}.intersection(rows.columns), "run_id", *layout.columns)
+
+    parts = [typed(_table(spark, source), source) for source in inputs if _is_table(source)]
+    if (texts := [source for source in inputs if not _is_table(source)]) or not parts:
+        parts.append(typed(_lines(spark, texts, run_per_folder)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _holding_totals(spark: SparkSession, counts: str) -> list[Input]:
+    """The side table of each output of counts that has one, and all files of the others."""
+    return [
+        source._replace(files=source.side_table(DECADE_TOTALS_FOLDER) or source.files)
+        for source in verified_inputs(spark, counts, COUNT_LINES.stage)
+    ]
+
+
+def read_stage_lines(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """The lines at a path or path pattern, from text files or a table of lines."""
+    return _lines(spark, verified_inputs(spark, path, layout.stage))
 
 
 def read_stage(
-    spark: SparkSession, path: str, layout: Layout, run_per_folder: bool = False
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    run_per_folder: bool = False,
+    decades: Decades | None = None,
 ) -> DataFrame:
-    """The typed rows of a stage, in whichever form :func:`read_stage_input` finds it."""
-    stored = read_stage_input(spark, path, run_per_folder)
-    return layout.parse(stored) if "line_text" in stored.columns else stored
+    """The typed rows of a stage, from lines or from the Parquet stages of whole runs."""
+    return _rows(spark, verified_inputs(spark, path, layout.stage), layout, run_per_folder, decades)
+
+
+def read_decade_totals(spark: SparkSession, counts: str) -> DataFrame:
+    """The N rows of stored counts, without opening their other files wherever that is possible.
+
+    Published count lines have a side table, and the counts of a whole run a partition. Only counts
+    from elsewhere are searched line by line, and so is a pattern that picks just some parts.
+    """
+    return _rows(spark, _holding_totals(spark, counts), COUNT_LINES).where("tag = 'N'")
+
+
+def write_count_lines(counts: DataFrame, path: str) -> None:
+    """Write tagged counts as text, with their N lines as a side table too."""
+    COUNT_LINES.format(counts).write.text(path)
+    decade_totals = counts.where("tag = 'N'").repartition("lang")
+    COUNT_LINES.format(decade_totals).write.text(f"{path}/{DECADE_TOTALS_FOLDER}")
 
 
 def write_run_lines(rows: DataFrame, layout: Layout, path: str) -> None:

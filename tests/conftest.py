@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import write_odd_tables
+from tests.small_corpus import write_corpus
 from tests.support import TIGHT_LIMITS, session_settings
 
 
@@ -21,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Small inputs stay in several partitions, so that mistakes at their borders show.
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         .getOrCreate()
@@ -46,6 +48,12 @@ def any_size(request):
         request.getfixturevalue("tight_limits")
 
 
+@pytest.fixture
+def counting(tmp_path):
+    """The settings that count a small corpus of text files."""
+    return write_corpus(tmp_path)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest of the given data sets."""

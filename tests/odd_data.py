@@ -145,6 +145,7 @@ def _odd_rows() -> dict[str, list[tuple]]:
             for n in range(200)
         ),
         "documents": numbered((text, lang) for text in texts for lang in ("xx", None)),
+        "periodical_pairs": numbered(row[1:6] for row in _yearly_rows(rng)),
     }
 
 

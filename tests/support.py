@@ -124,7 +124,17 @@ def snapshot(folder: Path) -> dict[Path, int]:
 
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of the action write to shuffles, from an event log of just those."""
+    """How many rows the tasks of the action write to shuffles."""
+    return task_total(spark, action, "Shuffle Records Written")
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of the action read from files."""
+    return task_total(spark, action, "Records Read")
+
+
+def task_total(spark: SparkSession, action: Callable[[], object], metric: str) -> int:
+    """The sum of a metric over the tasks of the action, from an event log of just those."""
     context, jvm = spark._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -142,7 +152,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
             context.removeSparkListener(logger)
             logger.stop()
         log = Path(folder, "events").read_text(encoding="utf-8")
-    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', log)))
+    return sum(map(int, re.findall(rf'"{metric}":(\d+)', log)))
 
 
 def physical_plan(rows: DataFrame) -> str:

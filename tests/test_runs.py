@@ -17,7 +17,6 @@ from pairstats.plans.reuse_counts import import_counts, merge_runs
 from pairstats.plans.run_store import RESULT_FILE, STAGES
 from pairstats.plans.settings import CountSettings, RunSettings, select_languages
 from pairstats.plans.stage_jobs import (
-    DECADE_TOTALS_FOLDER,
     run_counts,
     run_join_first_word,
     run_join_second_word,
@@ -25,12 +24,13 @@ from pairstats.plans.stage_jobs import (
     run_top_pairs,
 )
 from pairstats.sources.filesystem import FileSystem
-from pairstats.sources.raw_records import read_records, read_sequence_records, read_stopword_lines
+from pairstats.sources.raw_records import read_records, read_stopword_lines
 from pairstats.sources.reports import REPORT_NAME, write_report
-from pairstats.sources.stage_files import DEFAULT_RUN_ID
+from pairstats.sources.sequence_files import read_sequence_records
+from pairstats.sources.stage_files import DECADE_TOTALS_FOLDER, DEFAULT_RUN_ID
 from pairstats.sources.tables import SCHEMAS, literal_table
 from tests.brute_force import decade_counts, g_squared, top_lists
-from tests.odd_data import random_rows
+from tests.small_corpus import KEPT, ROWS, STOPWORDS, fail, record_lines
 from tests.support import (
     assert_same_rows,
     read_lines,
@@ -40,25 +40,6 @@ from tests.support import (
     write_lines,
 )
 
-STOPWORDS = {"en": "tea", "he": "null"}
-ROWS = random_rows(1, 400)
-KEPT = [row for row in ROWS if STOPWORDS[row[0]] not in row[1:3]]
-
-
-def record_lines(lang):
-    lines = [f"{w1} {w2}\t{year}\t{n}\t1\t1" for own, w1, w2, year, n in ROWS if own == lang]
-    return [*lines, "not a record"]
-
-
-@pytest.fixture
-def counting(tmp_path):
-    inputs = {lang: write_lines(tmp_path / f"{lang}.txt", record_lines(lang)) for lang in STOPWORDS}
-    lists = {
-        lang: write_lines(tmp_path / f"{lang}-stopwords.txt", ["# ,", "", f"  {word}\t", word])
-        for lang, word in STOPWORDS.items()
-    }
-    return CountSettings(inputs, lists, file_format="text")
-
 
 def assert_result_file(lines, lang, k):
     expected = sorted(entry for entry in top_lists(KEPT, k) if entry[0] == lang)
@@ -67,10 +48,6 @@ def assert_result_file(lines, lang, k):
     assert [float(f[4]) for f in fields] == pytest.approx([entry[5] for entry in expected])
 
 
-def fail(*args):
-    raise RuntimeError("stopped by the test")
-
-
 @pytest.mark.parametrize(
     "setting, languages",
     [(" HE ,xx,he", ("he",)), ("en,he", ("he", "en")), ("xx", ("he", "en")), ("e\x01n", ("en",))],
@@ -134,6 +111,7 @@ def test_a_stop_before_the_report_or_during_a_move_loses_nothing(
     assert not list(base.rglob("_SUCCESS"))
 
     def move_in_part(files, source, target):
+        source, target = (path.removeprefix("file:") for path in (source, target))
         shutil.copytree(source, target, ignore=shutil.ignore_patterns("*.parquet"))
         fail()
 
@@ -150,7 +128,7 @@ def test_a_stop_before_the_report_or_during_a_move_loses_nothing(
 
 def test_a_restart_with_other_settings_is_refused(spark, counting, tmp_path, monkeypatch):
     settings = RunSettings(counting, str(tmp_path / "base"), "run1")
-    monkeypatch.setattr("pairstats.plans.resume.join_first_word", fail)
+    monkeypatch.setattr("pairstats.plans.resume.attach_first_totals", fail)
     for _ in range(2):
         with pytest.raises(RuntimeError, match="stopped by the test"):
             run_all_stages(spark, settings)
@@ -172,7 +150,7 @@ def test_one_language_leaves_the_others_alone_and_can_be_resumed(
     write_lines(base / "en" / "run1" / "notes.txt", ["an earlier output"])
     english = snapshot(base)
     with monkeypatch.context() as patch:
-        patch.setattr("pairstats.plans.resume.join_second_word", fail)
+        patch.setattr("pairstats.plans.resume.attach_second_totals", fail)
         with pytest.raises(RuntimeError):
             hebrew = replace(counting, languages=("he",))
             run_all_stages(spark, RunSettings(hebrew, str(base), "run1"))
