@@ -7,14 +7,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairstats.audits.outputs import audit_outputs
 from pairstats.catalog import all_queries
+from pairstats.learning.function_words import learn_stopword_files
 from pairstats.operators.ranking import LIST_LENGTH
 from pairstats.operators.records import parse, valid_rows
 from pairstats.operators.stopwords import Stopwords
 from pairstats.plans.full_run import run_all_stages
 from pairstats.plans.incremental import DeliveredCounts, PublishedLists
 from pairstats.plans.ingest import ingest_records
-from pairstats.plans.resume import resume_runs
+from pairstats.plans.resume import resume_from_paths
 from pairstats.plans.reuse_counts import import_counts, merge_runs
 from pairstats.plans.run_store import LAYOUTS
 from pairstats.plans.settings import CountSettings, RunSettings, clean_setting, select_languages
@@ -25,9 +27,10 @@ from pairstats.plans.stage_jobs import (
     run_scores,
     run_top_pairs,
 )
+from pairstats.plans.text_chain import run_text_stages
 from pairstats.session import get_session
+from pairstats.sources.manifests import FINISHED, IncompleteOutputError
 from pairstats.sources.raw_records import FILE_FORMATS, Source, read_records, read_stopword_lines
-from pairstats.sources.stage_files import read_stage_input
 from pairstats.sources.tables import read_table, write_table
 from pairstats.streaming.counting import DeduplicatedCounts, LiveTopLists, RecordIntake
 from pairstats.streaming.monitoring import DailyIntake, NewPairs, SupportAlerts
@@ -68,6 +71,8 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder with the input tables"},
     "--output": {"required": True},
     "--k": {"type": int, "default": LIST_LENGTH, "help": "the length of each top list"},
+    "--decades": {"type": int, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "by default all"},
+    "--text-stages": {"action": "store_true", "help": "store the stages as tab-separated text"},
     "job": {"choices": STREAM_JOBS},
     "name": {"help": "see the command 'list'"},
 }
@@ -107,7 +112,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     named = {} if args.run_id is None else {"run_id": args.run_id}
     settings = RunSettings(counting, args.output, k=args.k, **named)
     print(f"run id: {settings.run_id}")
-    run_all_stages(spark, settings)
+    (run_text_stages if args.text_stages else run_all_stages)(spark, settings)
 
 
 def _count(spark: SparkSession, args: Arguments) -> None:
@@ -132,7 +137,7 @@ def _score(spark: SparkSession, args: Arguments) -> None:
 
 def _top(spark: SparkSession, args: Arguments) -> None:
     """Stage 5: write the top lists."""
-    run_top_pairs(spark, args.pairs, args.output, args.k)
+    run_top_pairs(spark, args.pairs, args.output, args.k, args.decades)
 
 
 def _resume(spark: SparkSession, args: Arguments) -> None:
@@ -140,8 +145,16 @@ def _resume(spark: SparkSession, args: Arguments) -> None:
     paths = _source(args.left) or {}
     if isinstance(paths, str) or not paths.keys() <= LAYOUTS.keys():
         raise ValueError(f"--left takes STAGE=PATH, with a stage out of {', '.join(LAYOUTS)}")
-    left = {stage: read_stage_input(spark, path) for stage, path in paths.items()}
-    resume_runs(spark, args.output, left, args.k)
+    resume_from_paths(spark, args.output, paths, args.k)
+
+
+def _verify(spark: SparkSession, args: Arguments) -> None:
+    """Hold every output at or under a path against its manifest; fail unless all are whole."""
+    outputs = audit_outputs(spark, args.output).collect()
+    for output in outputs:
+        print(output.state, output.folder, *output.faults, sep="\t")
+    if broken := sum(output.state != FINISHED for output in outputs):
+        raise IncompleteOutputError(f"{broken} of {len(outputs)} outputs are not whole")
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
@@ -154,10 +167,18 @@ def _import_counts(spark: SparkSession, args: Arguments) -> None:
     import_counts(spark, args.counts, args.output)
 
 
+def _records(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_records(spark, _source(args.input), args.language, args.format, args.include_key)
+
+
+def _learn_stopwords(spark: SparkSession, args: Arguments) -> None:
+    """Make a stopword file for each language from its raw records."""
+    learn_stopword_files(_records(spark, args), args.output, args.include_key)
+
+
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Convert raw records into a typed table of yearly pair counts."""
-    records = read_records(spark, _source(args.input), args.language, args.format, args.include_key)
-    ingest_records(records, args.output, args.include_key)
+    ingest_records(_records(spark, args), args.output, args.include_key)
 
 
 def _upsert(spark: SparkSession, args: Arguments) -> None:
@@ -189,16 +210,18 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS = {
-    "run": (_run, f"{_COUNTING} --languages --run-id --k"),
+    "run": (_run, f"{_COUNTING} --languages --run-id --k --text-stages"),
     "count": (_count, f"{_COUNTING} --language"),
     "join-first": (_join_first, "--counts"),
     "join-second": (_join_second, "--pairs --counts"),
     "score": (_score, "--pairs --counts"),
-    "top": (_top, "--pairs --k"),
+    "top": (_top, "--pairs --k --decades"),
     "resume": (_resume, "--left --k"),
+    "verify": (_verify, ""),
     "merge": (_merge, "--counts"),
     "import-counts": (_import_counts, "--counts"),
     "ingest": (_ingest, "--input --language --format --include-key"),
+    "learn-stopwords": (_learn_stopwords, "--input --language --format --include-key"),
     "upsert": (_upsert, "--delivery --batch --stopwords"),
     "refresh": (_refresh, "--delivery --batch --stopwords --k"),
     "stream": (_stream, "job --inbox --stopwords --known --interval"),

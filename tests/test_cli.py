@@ -83,3 +83,11 @@ def test_ingest_and_named_queries(spark, run, tmp_path, capsys):
         run("query nothing --data @ --output @nothing")
     run("list")
     assert "top_pairs_full_run" in capsys.readouterr().out
+
+
+def test_a_run_accepts_a_learned_stopword_file(run, tmp_path):
+    write_lines(tmp_path / "more.txt", [f"the noun{n}\t1995\t1" for n in range(9)] + ["a b 1995 1"])
+    records = "--input en=@more.txt --format text"
+    run(f"learn-stopwords {records} --language en --output @lists")
+    run(f"run {records} --stopwords en=@lists/en.txt --languages en --run-id r --output @base")
+    assert (tmp_path / "base/en/r/result" / RESULT_FILE).read_text() == "en\t1990\ta\tb\t0.0\n"
