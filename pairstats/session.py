@@ -1,5 +1,8 @@
 """The Spark session for the command line, and the two size limits that steer every join."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.pairstats.broadcastBytes"
@@ -20,6 +23,19 @@ def get_session(app_name: str = "pairstats") -> SparkSession:
     )
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of the block, unless the session has one of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is sent to every executor instead of being shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))

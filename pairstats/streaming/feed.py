@@ -1,10 +1,10 @@
 """The frame that all streaming jobs share.
 
-Their state never expires and grows with the vocabulary, so it is kept in the batch tables that
-they publish anyway, not a second time in a state store. Spark offers a micro-batch again after a
-stop, with the same id and files, and each table skips an id that it has. A job that needs a
-table as it was before the micro-batch writes that table last: a repeated micro-batch then finds the
-same state and completes whatever is missing.
+Sums that are only added to live in the batch tables that the jobs publish anyway. A job that must
+look up the history of each arriving pair keeps that in Spark's state store instead, so that a
+micro-batch reads only its own keys. Spark offers a micro-batch again after a stop, with the same
+id, files and state, and each table skips an id that it has. A job that needs a table as it was
+before the micro-batch writes that table last, so a repeated one completes whatever is missing.
 """
 
 from abc import ABC, abstractmethod
@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pairstats.operators.stopwords import Stopwords
+from pairstats.session import default_setting
 from pairstats.sources.deliveries import split_deliveries
 from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.scratch import working_path, working_scope
 from pairstats.sources.tables import SCHEMAS
 
+# State never expires and grows with the vocabulary, so by default it is kept off the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class FeedJob(ABC):
     """A streaming job that keeps its tables and its checkpoint under ``folder``."""
@@ -34,7 +39,7 @@ class FeedJob(ABC):
         self.stopwords = stopwords
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The row-by-row steps on the stream, whose filters and columns reach the file scan."""
+        """The steps on the stream. An aggregate among them gives the rows that have changed."""
         return arrivals
 
     @abstractmethod
@@ -55,13 +60,15 @@ class FeedJob(ABC):
         if not self.needs_whole_deliveries:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(reader.parquet(inbox, recursiveFileLookup=True))
             .writeStream.foreachBatch(self._apply_and_tidy)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with default_setting(self.spark, _STATE_STORE, _ROCKS_DB):
+            return writer.start()
 
     def _apply_and_tidy(self, rows: DataFrame, batch_id: int) -> None:
         with working_scope(self.spark):

@@ -5,17 +5,14 @@ from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.functions.periods import in_decades
 from pairstats.operators.columns import aggregate
-from pairstats.operators.counts import BY_DECADE, PAIR, count_pairs
+from pairstats.operators.counts import BY_DECADE, PAIR
 from pairstats.operators.records import IS_VALID, parse, valid_rows
-from pairstats.operators.screening import screen
 from pairstats.operators.skew import lookup
 from pairstats.operators.stopwords import HAS_STOPWORD, Stopwords
 from pairstats.sources.batch_tables import BatchTable, CountTable
-from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.scratch import materialize, output_path
-from pairstats.sources.tables import PAIR_COUNTS, SCHEMAS, write_table
+from pairstats.sources.tables import SCHEMAS
 from pairstats.streaming.feed import FeedJob
 
 
@@ -81,40 +78,51 @@ class DailyIntake(FeedJob):
         return self.days.read()
 
 
+def _without_short_lists(stopwords: Stopwords, arrivals: DataFrame) -> DataFrame:
+    """Keep stopwords out of the state, if that is free. Long lists apply to each micro-batch."""
+    return stopwords.drop(arrivals) if stopwords.is_small else arrivals
+
+
+def _without_long_lists(stopwords: Stopwords, changed: DataFrame) -> DataFrame:
+    """The rest of the filter. The rows are computed just once, since that updates the state."""
+    stored = materialize(changed)
+    return stored if stopwords.is_small else stopwords.drop(stored)
+
+
 class NewPairs(FeedJob):
     """Collects the pairs of the feed that are not among the ``known`` rows of an older corpus.
 
-    The known pairs are stored with the job when it first starts, and later starts use that table.
+    The known pairs enter the keyed state with the first micro-batch, and are never scanned again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stopwords: Stopwords, known: DataFrame):
         super().__init__(spark, folder, stopwords)
-        known, path = known.select("lang", *PAIR), f"{folder}/known"
-        if not FileSystem(spark, path).exists(path):
-            write_table(known.distinct(), path)
-        self.known = spark.read.schema(known.schema).parquet(path)
+        pair = "lang string, w1 string, w2 string"
+        self.known = BatchTable(spark, f"{folder}/known", pair)
+        self.known.append(0, known.select(self.known.columns).distinct())
         self.pairs = CountTable(
             spark,
             f"{folder}/new_pairs",
-            "lang string, w1 string, w2 string, "
-            "first_batch int, first_year int, occurrences bigint",
-            {"first_batch": "min", "first_year": "min", "occurrences": "sum"},
+            f"{pair}, first_batch int, first_year int, occurrences bigint",
+            {"first_batch": "min", "first_year": "min", "occurrences": "max"},
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return valid_rows(arrivals).select("lang", *PAIR, "batch_no", "pub_year", "occurrences")
-
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        keys = ["lang", *PAIR]
-        arrived = aggregate(
-            self.stopwords.drop(rows),
-            keys,
+        (stored,) = self.known.commits()
+        known = self.spark.readStream.schema(self.known.schema).parquet(stored.folder)
+        rows = _without_short_lists(self.stopwords, valid_rows(arrivals))
+        so_far = aggregate(
+            rows.unionByName(known, allowMissingColumns=True),
+            self.known.columns,
+            "any(occurrences IS NULL) AS is_known",
             "min(batch_no) AS first_batch",
             "min(pub_year) AS first_year",
             "sum(occurrences) AS occurrences",
         )
-        _, known = screen(self.known, rows, keys)
-        self.pairs.merge(batch_id, arrived.join(known, keys, "left_anti"))
+        return so_far.where("NOT is_known")
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        self.pairs.merge(batch_id, _without_long_lists(self.stopwords, rows))
 
     def result(self) -> DataFrame:
         return self.pairs.read()
@@ -124,11 +132,11 @@ class SupportAlerts(FeedJob):
     """Announces a pair once, after the delivery that takes its decade count to ``support``."""
 
     needs_whole_deliveries = True
+    _KEYS = (*PAIR, *BY_DECADE)
 
     def __init__(self, spark: SparkSession, folder: str, stopwords: Stopwords, support: int = 100):
         super().__init__(spark, folder, stopwords)
         self.support = support
-        self.counts = CountTable(spark, f"{folder}/counts", PAIR_COUNTS, {"c12": "sum"}, BY_DECADE)
         self.alerts = BatchTable(
             spark,
             f"{folder}/alerts",
@@ -137,20 +145,27 @@ class SupportAlerts(FeedJob):
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return valid_rows(arrivals).select(*BY_DECADE, *PAIR, "batch_no", "occurrences")
+        """The arriving rows, and the ``total`` that each of their pairs has reached with them."""
+        rows = _without_short_lists(self.stopwords, valid_rows(arrivals))
+        rows = rows.select(*self._KEYS, "batch_no", "occurrences")
+        totals = aggregate(rows, self._KEYS, "sum(occurrences) AS total")
+        return rows.unionByName(totals, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        keys = [*PAIR, *BY_DECADE]
-        added = materialize(count_pairs(self.stopwords.drop(rows), [*BY_DECADE, "batch_no"]))
-        touched = in_decades(added.select(*BY_DECADE).distinct().collect())
-        before = self.counts.read(touched, near=added).withColumnRenamed("c12", "before")
-        since = f"sum(c12) OVER (PARTITION BY {', '.join(keys)} ORDER BY batch_no)"
-        running = added.join(before, keys, "left").selectExpr(
-            *keys, "c12", "batch_no AS alert_batch", f"ifnull(before, 0) + {since} AS c12_at_alert"
+        added = aggregate(
+            _without_long_lists(self.stopwords, rows),
+            [*self._KEYS, "batch_no"],
+            "sum(occurrences) AS c12",
+            "max(total) AS total",
+        )
+        # A micro-batch may hold several deliveries, so the counts after each are worked backwards.
+        pair = f"PARTITION BY {', '.join(self._KEYS)}"
+        later = f"sum(c12) OVER ({pair} ORDER BY batch_no DESC) - c12"
+        running = added.selectExpr(
+            "*", "batch_no AS alert_batch", f"max(total) OVER ({pair}) - ({later}) AS c12_at_alert"
         )
         crosses = f"c12_at_alert >= {self.support} AND c12_at_alert - c12 < {self.support}"
         self.alerts.append(batch_id, running.where(crosses))
-        self.counts.merge(batch_id, added)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -18,6 +18,7 @@ from tests.odd_data import random_rows
 from tests.support import (
     assert_same_rows,
     kept_table,
+    scanned_rows,
     shuffled_rows,
     snapshot,
     stopwords_of,
@@ -189,10 +190,39 @@ def test_a_small_batch_does_not_shuffle_the_history(spark, tmp_path, job_class):
         assert deliver(number, [(number, "en", "w7", "b", year, 1, 1, 1, number, None)]) < 100
 
 
-def test_each_alert_is_stored_exactly_once(stream):
+@pytest.mark.parametrize("job_class", [SupportAlerts, NewPairs])
+def test_a_small_batch_does_not_even_read_the_history(spark, tmp_path, job_class):
+    history = [(n, "en", f"w{n}", "b", 1985, 99, 1, 1, 1, None) for n in range(5000)]
+    old = [row[1:6] for row in history[::2]]
+    known = [kept_table(spark, old)] if job_class is NewPairs else []
+    job = job_class(spark, str(tmp_path / "job"), stopwords_of(spark), *known)
+
+    def deliver(number, rows):
+        write_parquet(tmp_path / "in" / f"{number}.parquet", "pair_years", rows)
+        return scanned_rows(spark, lambda: job.catch_up(str(tmp_path / "in")))
+
+    assert deliver(1, history) >= len(history)
+    assert deliver(2, [(-n, "en", f"w{n}", "b", 1984, 2, 1, 1, 2, None) for n in (7, 8)]) < 20
+    alerts = [("en", 1980, word, "b", 2, 101) for word in ("w7", "w8")]
+    expected = [("en", "w7", "b", 1, 1984, 101)] if known else alerts
+    assert_same_rows(job.result().where("w1 IN ('w7', 'w8')"), expected)
+    assert list(tmp_path.glob("job/checkpoint/state/0/*/*.zip")), "no files of RocksDB"
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_each_alert_is_stored_exactly_once(stream, monkeypatch, is_stored, request):
+    def apply_and_note(job, rows, batch_id):
+        apply(job, rows, batch_id)
+        BatchTable(job.spark, f"{job.folder}/notes", "id long").append(batch_id, job.spark.range(1))
+
+    # The stop comes before the alerts are stored, or after that but before Spark knows of it.
+    apply = SupportAlerts.apply
+    if is_stored:
+        monkeypatch.setattr(SupportAlerts, "apply", apply_and_note)
+        request.getfixturevalue("tight_limits")
     deliveries = [
         [feed_row(1, 1, count=99), feed_row(2, 1, "c", 100), feed_row(3, 1, "the", 500)],
         [feed_row(4, 2), feed_row(5, 2, count=5), feed_row(6, 3), feed_row(7, 3, "c")],
     ]
-    job = stream(SupportAlerts, deliveries, "counts")
+    job = stream(SupportAlerts, deliveries, "notes" if is_stored else "alerts")
     assert_same_rows(job.result(), [("en", 1990, "a", "b", 2, 105), ("en", 1990, "c", "b", 1, 100)])
