@@ -1,5 +1,7 @@
 """Shards follow their weights, and changes move only the keys that they must."""
 
+import json
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -7,6 +9,7 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pairstats.llm.sharding import (
@@ -100,3 +103,22 @@ def test_the_query_lists_every_document_from_the_jvm(spark, sample_dir):
     assert {row.shard for row in rows} == set(range(16))
     assert all(row.grown_shard in (row.shard, 16) for row in rows)
     assert_gapless(rows)
+
+
+def plain_shard(key, shards):
+    """Descend the tree: at each level the child whose exponential clock rings first wins."""
+    seed, path = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42), ()
+    for depth in (1, 2, 3):
+        weights = Counter()
+        for shard in shards:
+            own = (shard.region, shard.rack, shard.number)
+            weights[own[:depth]] += shard.weight * (own[: depth - 1] == path)
+        draws = {child: xxhash.xxh64_intdigest(json.dumps(child), seed) for child in +weights}
+        path = min(draws, key=lambda child: -math.log(draws[child] / 2**64) / weights[child])
+    return path[-1]
+
+
+def test_every_key_descends_the_tree_as_in_a_plain_walk(spark):
+    shards = [replace(shard, weight=shard.number % 5) for shard in grown(TREE)]
+    placed = spark.range(-500, 500).select("id", shard_of(F.col("id"), shards))
+    assert placed.collect() == [(key, plain_shard(key, shards)) for key in range(-500, 500)]
