@@ -171,17 +171,3 @@ class FileSystem:
         folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._path(folder))
         return folder
-
-
-@contextmanager
-def publishing(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a path to write to, which becomes ``target`` only if the block succeeds.
-
-    So an output that exists is complete, and an existing output is never replaced.
-    """
-    files = FileSystem(spark, target)
-    files.require_absent(target)
-    with files.staging_folder(files.parent(target)) as staging:
-        draft = f"{staging}/output"
-        yield draft
-        files.move(draft, target)
