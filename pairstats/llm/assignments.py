@@ -4,7 +4,10 @@ It knows what most syntaxes share: ``name = value``, ``:=``, ``+=``, ``=>`` and
 plain, quoted, subscripted or annotated names, command-line flags, ``#define`` and ``ENV`` lines,
 ``<name>value</name>``, calls such as ``setName(value)`` and ``put("name", value)``, and records
 with a ``name`` and a ``value`` field. A value is a row of literals and names, side by side or
-joined by ``+``, ``.`` or ``||``.
+joined by ``+``, ``.`` or ``||``. It may also be a string on the next line, a YAML block or one of
+a tuple, and all of this may stand escaped inside another string.
+
+Lexing takes linear time, also on text that is cut off or full of stray quotes.
 """
 
 import re
@@ -19,21 +22,28 @@ _HEAD = re.compile(
     | \b(?i:(?:add|put|set)\w*+|define|getenv|getproperty|(?<=environ\.)get)
       \(\s*+["'](?P<key>[A-Za-z_][\w.-]*+)["']\s*+,\s*+
     | \b(?:[Ss]et|[Ww]ith)(?P<property>[A-Z_]\w*+)\(\s*+(?!\w++[ \t]*+[=:])
-    | (?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)["']?\]?
+    | (?<![^\n])[ \t]*+(?:(?:const|let|local|var)[ \t]++)?[(\[]?
+      (?P<names>[A-Za-z_][\w.]*+(?:,[ \t]*+[A-Za-z_][\w.]*+)++)[)\]]?[ \t]*+:?=(?![=>])[ \t]*+[(\[]?
+    | (?<![\w.-])-{0,2}(?P<name>[A-Za-z_][\w.-]*+)(?:\\*+["'])?\]?
       (?:[ \t]*+:[ \t]*+&?[A-Za-z][A-Za-z_.\[\]]*+(?=[ \t]++=))?
       [ \t]*+(?P<operator>:=|=>|\+=|=(?!=)|:(?!//|:))[ \t]*+(?:\(\s*+)?
     """,
     re.VERBOSE | re.ASCII,
 )
-_TERM = re.compile(
+_OPENING = r"""(?P<prefix>[bfru]{0,2})(?P<quote>"{3}|'{3}|`|(?:\\{7}|\\{3}|\\)?["'])"""
+_STRING = re.compile(_OPENING)
+_STRING_BELOW = re.compile(rf"(?:\s|\\[nrt])++{_OPENING}")
+_BARE = re.compile(
     r"""
-      (?P<prefix>[bfru]{0,2})(?P<quote>(?P<long>"{3}|'{3})|["'`])
-      (?P<body>(?:\\.|(?!(?P=quote))(?(long)[^\\]|[^\\\n]))*+)(?P=quote)
-    | \$\{?(?P<variable>[A-Za-z_]\w*+)\}?
+      \$\{?(?P<variable>[A-Za-z_]\w*+)\}?
     | (?P<word>[^\s"'`,;()\[\]{}<>&$\#][^\s"'`,;()\[\]{}<>&]*+)(?P<call>[(\[])?
     """,
     re.VERBOSE | re.ASCII,
 )
+_BLOCK_HEAD = re.compile(r"[|>][1-9+-]{0,2}[ \t]*+\r?\n(?P<indent> ++)(?=\S)")
+_BLOCK = re.compile(r"( ++)(?P<body>[^\r\n]*+(?:(?:[ \t\r]*+\n)++\1[^\r\n]++)*+)")
+_COMMA = re.compile(r"[ \t]*+,[ \t]*+")
+_COLON = re.compile(r"[ \t]*+:")
 _JOINER = re.compile(r"""[ \t]*+(?:\+|\.|\|\|)\s*+|[ \t]*+(?=["'])|(?=\$)""")
 _INTERPOLATION = re.compile(r"\$\{([A-Za-z_][\w.]*+)\}|\$([A-Z_][A-Z0-9_]++)\b")
 _FORMAT_FIELD = re.compile(r"\{([A-Za-z_][\w.]*+)\}")
@@ -58,35 +68,105 @@ class Assignment(NamedTuple):
     terms: list[Term]
 
 
-def _string_terms(text: str, string: re.Match) -> Iterator[Term]:
-    """The literal pieces of a quoted string, and the names that are filled in between them."""
-    start, end = string.span("body")
-    fields = _FORMAT_FIELD if "f" in string["prefix"] else _INTERPOLATION
-    for field in fields.finditer(text, start, end):
-        yield Term(QUOTED, start, field.start())
-        yield Term(REFERENCE, *field.span(field.lastindex))
-        start = field.end()
-    yield Term(QUOTED, start, end)
-
-
-def _value(text: str, position: int) -> tuple[list[Term], int]:
-    """The terms of the value that starts at the position, and where the next statement may start.
-
-    A call ends the value, and may be a statement itself.
-    """
-    terms, end = [], position
-    while term := _TERM.match(text, position):
-        if term["call"]:
-            return terms, term.start() + len(term["word"].rstrip(_NAME_CHARACTERS))
-        if term["quote"]:
-            terms += (piece for piece in _string_terms(text, term) if piece.start < piece.end)
-        else:
-            terms.append(Term(WORD if term["word"] else REFERENCE, *term.span(term.lastgroup)))
-        end = term.end()
-        if not (joiner := _JOINER.match(text, end)):
-            break
-        position = joiner.end()
-    return terms, end
+def _body_pattern(quote: str) -> re.Pattern:
+    """All of a string from after its opening quote, as far as it could go."""
+    if quote.startswith("\\"):
+        return re.compile(rf"(?:(?!{re.escape(quote)})\\*+.)*+")
+    ends = r"\\" if len(quote) == 3 else r"\\\n"
+    return re.compile(rf"(?:\\.|(?!{quote})[^{ends}])*+")
+
+
+class _Lexer:
+    """Reads a stretch of a text, and remembers what would be costly to find out twice."""
+
+    def __init__(self, text: str, end: int):
+        self.text, self.end = text, end
+        self.unclosed_until: dict[str, int] = {}
+        self.block_end = 0
+        self.escaped_strings: set[tuple[int, int]] = set()
+
+    def match(self, pattern: re.Pattern, position: int) -> re.Match | None:
+        return pattern.match(self.text, position, self.end)
+
+    def string(self, opening: re.Match | None) -> tuple[list[Term], int] | None:
+        """The literal pieces of a closed string and the names between them, and where it ends."""
+        if not opening or opening.end() <= self.unclosed_until.get(quote := opening["quote"], 0):
+            return None
+        start, end = self.match(_body_pattern(quote), opening.end()).span()
+        if not self.text.startswith(quote, end, self.end):
+            # Every such quote on the way was escaped, and a string from there would end here too.
+            self.unclosed_until[quote] = end
+            return None
+        if self.text.find('\\"', start, end) >= 0:
+            self.escaped_strings.add((start, end))
+        terms, fields = [], _FORMAT_FIELD if "f" in opening["prefix"] else _INTERPOLATION
+        for field in fields.finditer(self.text, start, end):
+            terms.append(Term(QUOTED, start, field.start()))
+            terms.append(Term(REFERENCE, *field.span(field.lastindex)))
+            start = field.end()
+        terms.append(Term(QUOTED, start, end))
+        return [term for term in terms if term.start < term.end], end + len(quote)
+
+    def value(self, position: int) -> tuple[list[Term], int]:
+        """The terms of the value at the position, and where the next statement may start.
+
+        A call ends the value, and may be a statement itself.
+        """
+        terms, end = [], position
+        while True:
+            if string := self.string(self.match(_STRING, position)):
+                pieces, end = string
+                terms += pieces
+            elif not (bare := self.match(_BARE, position)):
+                return terms, end
+            elif bare["call"]:
+                return terms, bare.start() + len(bare["word"].rstrip(_NAME_CHARACTERS))
+            else:
+                terms.append(Term(WORD if bare["word"] else REFERENCE, *bare.span(bare.lastgroup)))
+                end = bare.end()
+            if not (joiner := self.match(_JOINER, end)):
+                return terms, end
+            position = joiner.end()
+
+    def value_below(self, head: re.Match) -> tuple[list[Term], int] | None:
+        """A string on the next line that is no key itself, or a block, whose lines are read too."""
+        if string := self.string(self.match(_STRING_BELOW, head.end())):
+            return None if self.match(_COLON, string[1]) else string
+        if head.end() >= self.block_end and (opening := self.match(_BLOCK_HEAD, head.end())):
+            column = head.start() - self.text.rfind("\n", 0, head.start()) - 1
+            if len(opening["indent"]) > column:
+                start, self.block_end = self.match(_BLOCK, opening.start("indent")).span("body")
+                return [Term(QUOTED, start, self.block_end)], opening.start("indent")
+        return None
+
+    def tuple_of(self, head: re.Match) -> tuple[list[Assignment], int]:
+        """Each name with its value. Without a value for each, they are a call's arguments."""
+        names, values = _COMMA.split(head["names"]), [self.value(head.end())]
+        while len(values) < len(names) and (comma := self.match(_COMMA, values[-1][1])):
+            if self.match(_HEAD, comma.end()):
+                break
+            values.append(self.value(comma.end()))
+        if len(values) < len(names):
+            names, values = names[-1:], values[:1]
+        return [Assignment(name, terms) for name, (terms, _) in zip(names, values)], values[-1][1]
+
+    def statements(self, position: int) -> Iterator[Assignment]:
+        """The assignments from the position on, and then those within strings of escaped quotes."""
+        while head := _HEAD.search(self.text, position, self.end):
+            if head["tag"]:
+                position = head.end()
+                yield Assignment(head["tag"], [Term(QUOTED, *head.span("content"))])
+            elif head["names"]:
+                found, position = self.tuple_of(head)
+                yield from found
+            else:
+                terms, position = self.value_below(head) or self.value(head.end())
+                if head["operator"] == "+=":
+                    terms.insert(0, Term(REFERENCE, *head.span("name")))
+                name = head["name"] or head["declared"] or head["key"] or head["property"]
+                yield Assignment(name, terms)
+        for start, end in sorted(self.escaped_strings):
+            yield from _Lexer(self.text, end).statements(start)
 
 
 def may_assign(text: str) -> bool:
@@ -94,26 +174,13 @@ def may_assign(text: str) -> bool:
     return any(sign in text for sign in ("=", ":", "(", "</", "#define", "ENV"))
 
 
-def _statements(text: str) -> Iterator[Assignment]:
-    position = 0
-    while head := _HEAD.search(text, position):
-        if head["tag"]:
-            position = head.end()
-            yield Assignment(head["tag"], [Term(QUOTED, *head.span("content"))])
-            continue
-        terms, position = _value(text, head.end())
-        if head["operator"] == "+=":
-            terms.insert(0, Term(REFERENCE, *head.span("name")))
-        yield Assignment(head["name"] or head["declared"] or head["key"] or head["property"], terms)
-
-
 def assignments(text: str) -> list[Assignment]:
-    """Every assignment in the text, in order. ``a += b`` is read as ``a = a + b``.
+    """Every assignment in the text. ``a += b`` is read as ``a = a + b``.
 
     A field ``name`` or ``key`` and a field ``value`` right after it are read as one assignment.
     """
     found, label = [], None
-    for name, terms in _statements(text):
+    for name, terms in _Lexer(text, len(text)).statements(0):
         if label and name.lower() == "value":
             found[-1] = Assignment(text[label.start : label.end], terms)
         else:

@@ -121,7 +121,7 @@ def secrets_in(text: str, threshold: float = 0.5) -> list[tuple[str, int, int]]:
         covered = bytearray(len(text))
         for _, start, end in spans:
             covered[start:end] = b"\1" * (end - start)
-        literals = _sensitive_literals(text, threshold)
+        literals = sorted(set(_sensitive_literals(text, threshold)))
         spans += [(LITERAL, start, end) for start, end in literals if 0 in covered[start:end]]
     return sorted(spans, key=lambda span: span[1])
 
@@ -148,7 +148,8 @@ def redact_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents with ``<SECRET>`` in place of every span of :func:`find_secrets`.
 
     All rows and columns stay, and rows without a finding stay as they are, null texts included. In
-    the others a column ``n_chars``, if there is one, is brought up to date.
+    the others a column ``n_chars``, if there is one, is brought up to date. Texts of any length
+    count whole, repeated rows are redacted alike, and an empty table stays empty.
     """
     marked = find_secrets(docs.select(packed(docs), "text"), threshold)
     secrets = F.transform("spans", lambda span: span.withField("kind", F.lit("secret")))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from pathlib import Path
 
 import pytest
@@ -69,6 +70,16 @@ def test_base_spans_are_those_of_the_plain_patterns():
         ('v = os.environ.get("DB_PWD", "Zq87xK")', ["Zq87xK"]),
         ('<add key="MailServerApiKeyForStaging" value="Zq87xK"/>', ["Zq87xK"]),
         ("- name: DB_PWD\n  value: Zq87xK\n- name: HOST\n  value: db-0001", ["Zq87xK"]),
+        ('{\n  "db_pwd":\n    "Zq87xK"\n}', ["Zq87xK"]),
+        ('auth:\n  "db_pwd": "Zq87xK"', ["Zq87xK"]),
+        ("db:\n  password: |-\n    Zq87\n\n    xK w2\n  host: db-0001", ["Zq87\n\n    xK w2"]),
+        ('app.conf: >\n  mode = "fast-01"\n  pwd = "Zq87xK"', ["Zq87xK"]),
+        ('user, pwd = "ann-1234", "Zq87xK"', ["Zq87xK"]),
+        ('const [pwd, user] = ["Zq87xK", "ann-1234"];', ["Zq87xK"]),
+        ('connect(\n    host, pwd="Zq87xK", user="ann-1234")', ["Zq87xK"]),
+        (r'body = "{\"user\": \"ann-1234\", \"db_pwd\":\n \"Zq87xK\"}"', ["Zq87xK"]),
+        (r'{"log": "{\"body\": \"{\\\"pwd\\\": \\\"Zq87xK\\\"}\"}"}', ["Zq87xK"]),
+        (r'cut = "{\"pwd\": \"Zq87xK\", \"next\": \"off', ["Zq87xK"]),
         ("<name>store.secret.key</name>\n<value>Zq87xK</value>", ["Zq87xK"]),
     ],
 )
@@ -91,6 +102,7 @@ def test_literals_that_reach_a_sensitive_name(text, expected):
         'token = "Zq87xKmm"',
         'vault.getPassword("mail-server-01")',
         'rows.select("password", "user_name")',
+        "db:\n  password: |\n  host: db-0001",
         'settle_token("invoice-2291")',
         'name: password\ntype: text\nvalue: "Zq87xKmm"',
     ],
@@ -111,6 +123,19 @@ def test_long_chains_and_long_lines():
         assert literals("x = " + unit * 100_000 + "(") == []
 
 
+@pytest.mark.parametrize(
+    "unit",
+    [r"<a href=\"/p\">x</a> ", r"a=b\" ", r"a=\` ", r'a=\\\"b=\" ', "a: |\n ", "a, ", "a, b = 1\n"],
+)
+def test_time_grows_with_the_length_and_nothing_is_cut(unit):
+    def seconds(size):
+        started = time.process_time()
+        assert literals(f"x = \"{unit * (size // len(unit))} ;\npwd = 'Zq87xK'") == ["Zq87xK"]
+        return time.process_time() - started
+
+    assert seconds(1_000_000) < 30 * seconds(100_000) + 0.1
+
+
 def test_positions_count_code_points(spark):
     texts = [None, "", "\U0001f600é pwd='Zq87xK'"]
     found = find_secrets(documents(spark, texts))
