@@ -1,9 +1,11 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
 import unicodedata
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +18,23 @@ from pairstats.llm.documents import limit_batches, map_texts, read_input, whole_
 
 UNDETERMINED = "und"
 
-# Together these bound the model at 128 MiB, half a MiB per language.
-MAX_LANGUAGES = 254
+# The model never has more numbers than this: 128 MiB. Beyond 253 languages, n-grams are hashed to
+# fewer buckets.
+_MAX_WEIGHTS = 1 << 25
 _BUCKET_BITS = 17
 
 _ORDER = 4
 _WINDOW = 1 << 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
-# Row 0 of the model stands for "no n-gram here".
-_ROWS = (1 << _BUCKET_BITS) + 1
+
+def _bucket_bits(languages: int) -> int:
+    return max(1, min(_BUCKET_BITS, (_MAX_WEIGHTS // (languages + 2) - 1).bit_length() - 1))
+
+
+def _row_count(bits: int) -> int:
+    """Row 0 of the model stands for "no n-gram here"."""
+    return (1 << bits) + 1
 
 
 def _folded(character: str) -> int:
@@ -33,7 +42,7 @@ def _folded(character: str) -> int:
     return ord(character.lower()[0]) if unicodedata.category(character)[0] in "LM" else 0
 
 
-def _ngram_rows(texts: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+def _ngram_rows(texts: list[str], bits: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The texts' n-grams as a sparse matrix, one window of characters at a time.
 
     Yields the texts that the window touches, where each begins in it, and per length and position
@@ -41,8 +50,9 @@ def _ngram_rows(texts: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarra
     """
     offsets = offsets_of([len(text) + 1 for text in texts])
     joined = " ".join(["", *texts]) + " " * (_ORDER - 1)
-    for start in range(0, offsets[-1], _WINDOW):
-        symbols = map_characters(joined[start : start + _WINDOW + _ORDER - 1], _folded)
+    window = min(_WINDOW, 1 << (bits - 1))
+    for start in range(0, offsets[-1], window):
+        symbols = map_characters(joined[start : start + window + _ORDER - 1], _folded)
         size, in_word = len(symbols) - _ORDER + 1, symbols > 0
         rows = np.empty((_ORDER, size), np.uint32)
         hashes, valid = np.ones(size, np.uint32), in_word[:size]
@@ -52,19 +62,19 @@ def _ngram_rows(texts: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarra
                 valid = valid | in_word[1 : 1 + size]
             elif last > 1:
                 valid = valid & in_word[last - 1 : last - 1 + size]
-            rows[last] = ((hashes >> (32 - _BUCKET_BITS)) + 1) * valid
+            rows[last] = ((hashes >> (32 - bits)) + 1) * valid
         first = np.searchsorted(offsets, start, "right") - 1
         touched = slice(first, np.searchsorted(offsets, start + size))
         yield touched, np.maximum(offsets[touched] - start, 0), rows
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = defaultdict(lambda: np.zeros(_ROWS, np.int64))
+def _count_ngrams(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    counts = defaultdict(lambda: np.zeros(_row_count(bits), np.int64))
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
             texts = to_list(batch["text"].filter(pc.equal(batch["lang"], lang)))
-            for _, _, rows in _ngram_rows(texts):
-                counts[lang] += np.bincount(rows.ravel(), minlength=_ROWS)
+            for _, _, rows in _ngram_rows(texts, bits):
+                counts[lang] += np.bincount(rows.ravel(), minlength=_row_count(bits))
     for lang, totals in counts.items():
         seen = np.flatnonzero(totals)
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "row": seen, "n": totals[seen]})
@@ -86,36 +96,41 @@ class LanguageModel:
     def train(cls, docs: DataFrame, smoothing: float = 0.1) -> "LanguageModel":
         """Count the n-grams of all documents whose ``lang`` is not null; repeated rows add up.
 
-        Tasks sum their own counts, so only tables of the model's size are shuffled.
+        Tasks sum their own counts, so only tables of the model's size are shuffled, and each
+        language is collected as one array. There may be any number of languages.
         """
         limit_batches(docs.sparkSession)
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
-        sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-        languages = sorted(sizes)
-        totals = (
-            labelled.mapInArrow(_count_ngrams, "lang string, row bigint, n bigint")
+        sizes = dict(labelled.groupBy("lang").count().collect())
+        languages, bits = sorted(sizes), _bucket_bits(len(sizes))
+
+        def as_array(own: pa.Table) -> pa.Table:
+            totals = np.bincount(own["row"], own["n"], _row_count(bits)).astype(np.float32)
+            return pa.table({"lang": own["lang"][:1], "totals": [totals.tobytes()]})
+
+        arrays = (
+            labelled.mapInArrow(partial(_count_ngrams, bits=bits), "lang string, row long, n long")
             .where("row > 0")
             .groupBy("lang", "row")
             .agg(F.sum("n").alias("n"))
-            .toArrow()
+            .groupBy("lang")
+            .applyInArrow(as_array, "lang string, totals binary")
         )
-        columns = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
-        counts = np.zeros((_ROWS, len(languages)), np.float32)
-        counts[totals["row"].to_numpy(), columns] = totals["n"].to_numpy()
+        counts = np.zeros((_row_count(bits), len(languages)), np.float32)
+        for lang, totals in arrays.collect():
+            counts[:, bisect_left(languages, lang)] = np.frombuffer(totals, np.float32)
 
         # A bucket that no language has filled would only favour the languages with least text.
         seen = counts.any(axis=1, keepdims=True)
-        log_shares = np.log((counts + smoothing) / (counts.sum(axis=0) + smoothing * _ROWS))
-        weights = np.column_stack([log_shares * seen, seen, np.arange(_ROWS) > 0])
+        log_shares = np.log((counts + smoothing) / (counts.sum(axis=0) + smoothing * len(counts)))
+        weights = np.column_stack([log_shares * seen, seen, np.arange(len(counts)) > 0])
         documents = np.array([sizes[lang] for lang in languages], float)
         return cls(languages, np.log(documents / documents.sum()), weights.astype(np.float32))
 
     def predict(self, texts: list[str]) -> pa.StructArray:
         """The likeliest language of each text, with its score."""
         sums = np.zeros((len(texts), self.weights.shape[1]))
-        for touched, starts, rows in _ngram_rows(texts):
+        for touched, starts, rows in _ngram_rows(texts, _bucket_bits(len(self.languages))):
             at_position = sum(self.weights.take(of_length, axis=0) for of_length in rows)
             sums[touched] += np.add.reduceat(at_position, starts, dtype=float)
 

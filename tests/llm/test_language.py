@@ -1,6 +1,9 @@
 """Language identification, on held-out texts and against a plain count of n-grams."""
 
+import math
 import random
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -48,6 +51,49 @@ def test_a_text_gets_the_same_answer_in_any_company(model, monkeypatch):
     assert model.predict(texts).field("score").to_pylist() == pytest.approx(alone, rel=1e-4)
 
 
+def plain_buckets(text):
+    """The bucket of each n-gram of one to four characters of a word with its two borders."""
+    for word in text.lower().split():
+        points = [0, *map(ord, word), 0]
+        grams = (points[at : at + n] for n in (1, 2, 3, 4) for at in range(len(points) - n + 1))
+        for gram in filter(any, grams):
+            yield reduce(lambda value, point: (value + point) * 0x9E3779B1 % 2**32, gram, 1) >> 15
+
+
+def test_predictions_are_those_of_a_plain_naive_bayes(spark):
+    rng = random.Random(5)
+
+    def text(size, weights=None):
+        return "".join(rng.choices("abcÄж ", weights, k=size))
+
+    odds = {"x": [3, 2, 2, 1, 1, 2], "y": [2, 3, 2, 1, 1, 2], "z": [2, 2, 2, 2, 1, 2]}
+    labelled = [(text(150, odds[lang]), lang) for lang in "xxxyyz"]
+    counts = {lang: Counter() for lang in odds}
+    for own, lang in labelled:
+        counts[lang].update(plain_buckets(own))
+    asked, expected = [f"a{text(size)}" for size in range(40)], []
+    for buckets in map(list, map(plain_buckets, asked)):
+        seen = [b for b in buckets if any(b in own for own in counts.values())]
+        chances = {
+            lang: "xxxyyz".count(lang)
+            * math.prod(((own[b] + 0.1) / (own.total() + 13_107.3)) ** 0.25 for b in seen)
+            for lang, own in counts.items()
+        }
+        best = max(chances, key=chances.get)
+        score = chances[best] / sum(chances.values()) * len(seen) / len(buckets)
+        expected.append({"lang_pred": best, "score": pytest.approx(score, rel=1e-3)})
+    model = LanguageModel.train(table_of(spark, [(0, *row, None) for row in labelled]))
+    assert model.predict(asked).to_pylist() == expected
+
+
+def test_many_languages_fit_the_same_bound(spark):
+    rng = random.Random(6)
+    texts = {f"l{n}": "".join(rng.choices("abcdefghijklmnop", k=40)) for n in range(300)}
+    model = LanguageModel.train(table_of(spark, [(0, texts[lang], lang, None) for lang in texts]))
+    assert model.weights.nbytes <= 128 << 20
+    assert model.predict([*texts.values()]).field("lang_pred").to_pylist() == [*texts]
+
+
 def test_a_hand_worked_model(spark):
     # "a" has the n-grams "a", " a", "a " and " a ", and "b" likewise.
     docs = table_of(spark, [(0, "A a, a", "x", None), (1, "a b b", "y", None)])
