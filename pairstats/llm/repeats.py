@@ -12,16 +12,32 @@ steps again with longer anchors, which tell them apart. Hashes only ever decide
 whether it repeats is decided on its bytes.
 """
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairstats.llm.arrays import offsets_of, portions, run_offsets, to_list, whole_groups
-from pairstats.llm.documents import limit_batches, read_input, text_key, whole_text, with_result
+from pairstats.llm.arrays import (
+    offsets_of,
+    portions,
+    run_offsets,
+    split_words,
+    to_list,
+    whole_groups,
+)
+from pairstats.llm.documents import (
+    limit_batches,
+    map_texts,
+    read_input,
+    text_key,
+    whole_text,
+    with_result,
+)
 from pairstats.llm.findings import split_by_key, with_findings
 from pairstats.llm.minimizers import Minimizers
 from pairstats.llm.run_length_index import RunLengthIndex
@@ -30,6 +46,7 @@ from pairstats.operators.skew import sliced_join
 from pairstats.sources.scratch import distill, materialize
 
 MIN_LENGTH = 400
+MIN_WORDS = 51
 MAX_STRETCHES_PER_ANCHOR = 1024
 
 # An anchor in at most this many places goes to the shard of one of the pages on which it stands.
@@ -37,6 +54,10 @@ MAX_STRETCHES_PER_ANCHOR = 1024
 _MAX_PAGED = 128
 _PAGE = 4096
 
+# The letters that stand for words: code points that all take three bytes in UTF-8.
+_WORD_LETTERS = range(0x800, 0xD800)
+_LETTER_BYTES = 3
+
 _INDEX_BYTES = 1 << 16
 _RANGES = "array<struct<start: bigint, end: bigint>>"
 _FOUND = f"key binary, copies bigint, windows {_RANGES}"
@@ -172,8 +193,54 @@ def _cut_out(texts: pa.Array, windows: pa.Array, window: int) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns, ["spans", "kept"])
 
 
+def _long_strings(docs: DataFrame, min_length: int, *kept: str) -> DataFrame:
+    data, lot = whole_text().cast("binary").alias("data"), F.xxhash64("doc_id").alias("lot")
+    strings = docs.select(*kept, text_key(), data, F.lit(1).alias("copies"), lot)
+    return strings.where(F.length("data") >= min_length)
+
+
+def _findings(strings: DataFrame, window: int, first_anchor: int, crowd: int) -> DataFrame:
+    anchor_lengths = [first_anchor, window - window // 20, window]
+    found = _repeated_windows(strings, window, anchor_lengths, crowd)
+    return found.selectExpr("key", "copies", "sort_array(windows) AS spans")
+
+
+def _as_word_letters(texts: pa.Array) -> pa.StructArray:
+    """Each text with one letter in place of each word."""
+    words, owners = split_words(texts)
+    coded = words.dictionary_encode()
+    hashes = np.fromiter(map(zlib.crc32, to_list(coded.dictionary.cast(pa.binary()))), np.uint32)
+    letters = (hashes % len(_WORD_LETTERS) + _WORD_LETTERS.start).astype("<u2")
+    joined = letters[coded.indices.to_numpy()].tobytes().decode("utf-16-le")
+    offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+    lettered = pa.array([joined[start:end] for start, end in pairwise(offsets)], pa.string())
+    return pa.StructArray.from_arrays([lettered], ["text"])
+
+
+def _passage_findings(docs: DataFrame, min_words: int, crowd: int) -> DataFrame:
+    """``key``, ``copies`` and ``n_passage_words`` of each distinct text that has any."""
+    window = _LETTER_BYTES * min_words
+    texts = docs.select("doc_id", text_key().alias("text_key"), "text")
+    lettered = map_texts(texts, lambda portions: map(_as_word_letters, portions), "text string")
+    strings = materialize(_long_strings(lettered, window, "text_key"))
+    found = _findings(strings.drop("text_key"), window, max(window // 4, 1), crowd)
+    # Each range of windows adds what it covers beyond the ones before it.
+    covered = f"""aggregate(spans, struct(0L AS size, 0L AS reach), (done, span) -> struct(
+        done.size + span.end + {window - 1} - greatest(span.start, done.reach) AS size,
+        span.end + {window - 1} AS reach)).size"""
+    return (
+        aggregate(strings, ["key", "text_key"], "count(*) AS copies")
+        .join(found.drop("copies"), "key")
+        .selectExpr("text_key", "copies", f"{covered} DIV {_LETTER_BYTES}")
+        .toDF("key", "copies", "n_passage_words")
+    )
+
+
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, crowd: int = MAX_STRETCHES_PER_ANCHOR
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    crowd: int = MAX_STRETCHES_PER_ANCHOR,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add the byte ``spans`` that repeat, and the bytes of the UTF-8 text that are ``kept``.
 
@@ -183,38 +250,43 @@ def remove_repeats(
     their ids. ``crowd`` bounds the stretches of one anchor in a shard and does not affect results.
     Texts of any length count whole, an empty table stays empty, and columns named like a result are
     replaced.
+
+    A passage of short words, or one with other line breaks, can repeat without so many equal bytes.
+    With ``min_words``, the same search runs over the words too, and ``n_passage_words`` counts
+    those in a passage of that many that stands twice. It takes two words for equal if their hashes
+    are, which is wrong once in 53,248 times, and it removes nothing.
     """
     if min_length < 2:
         raise ValueError(f"min_length must be at least 2, not {min_length}")
-    limit_batches(docs.sparkSession)
-    data = whole_text().cast("binary")
-    strings = docs.select(
-        text_key(), data.alias("data"), F.lit(1).alias("copies"), F.xxhash64("doc_id").alias("lot")
-    ).where(F.length("data") >= min_length)
-    anchor_lengths = [min_length // 2, min_length - min_length // 20, min_length]
-    findings = distill(
-        docs.sparkSession,
-        lambda: _repeated_windows(strings, min_length, anchor_lengths, crowd).selectExpr(
-            "key", "copies", "sort_array(windows) AS spans"
-        ),
-    )
+    spark, strings = docs.sparkSession, _long_strings(docs, min_length)
+    limit_batches(spark)
+    findings = distill(spark, lambda: _findings(strings, min_length, min_length // 2, crowd))
+    defaults = {"spans": F.array().cast(_RANGES)}
+    if min_words:
+        passages = distill(spark, lambda: _passage_findings(docs, min_words, crowd))
+        findings = materialize(findings.join(passages, ["key", "copies"], "full"))
+        defaults["n_passage_words"] = F.lit(0)
 
     def cut_out(texts: pa.Array, windows: pa.Array) -> pa.Array:
         return _cut_out(texts, windows, min_length)
 
-    marked = with_findings(docs, findings, spans=F.array().cast(_RANGES))
+    marked = with_findings(docs, findings, **defaults)
     cutter = F.arrow_udf(cut_out, f"spans {_RANGES}, kept binary").asNondeterministic()
-    return with_result(marked, cutter(data, "spans"))
+    return with_result(marked, cutter(whole_text().cast("binary"), "spans"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats in passages of 400 bytes, with a digest of the rest."""
+    """Each document without its repeats of 400 bytes, and its words in repeats of over 50 words."""
     docs = read_input(spark, data_dir).select("doc_id", "text")
     size = F.octet_length(whole_text()).cast("long")
-    return remove_repeats(docs).select(
+    return remove_repeats(docs, min_words=MIN_WORDS).select(
         "doc_id",
         size.alias("n_bytes"),
         (size - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.expr("size(spans) > 0 OR n_passage_words > 0 AS has_repeats"),
+        "n_passage_words",
+        "spans",
+        F.expr("make_valid_utf8(string(kept)) AS kept_text"),
     )

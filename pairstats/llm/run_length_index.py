@@ -1,8 +1,9 @@
 """A run-length Burrows-Wheeler index of one shard of strings (Gagie, Navarro and Prezza 2020).
 
 The transform lists the letter before each suffix, in the order of the suffixes. Repetitive text
-gives it long runs of one letter, and the index keeps only the runs, each with the text positions at
-its two ends. Its size thus follows the shard's distinct content and not its length.
+gives it long runs of one letter. Of the transform and the suffix array, the index keeps only the
+runs, each with the text positions at its two ends, and text is compared only there. But it holds
+the shard's text too, and building and streaming it take arrays of that length.
 """
 
 import numpy as np

@@ -35,6 +35,15 @@ def plain_removal(texts, length):
         yield list(map(tuple, spans)), np.frombuffer(data, np.uint8)[~gone[:-1]].tobytes()
 
 
+def plain_passage_words(texts, size):
+    """Per text, how many words lie in a window of that size that stands twice."""
+    lists = [tuple((text or "").encode().split()) for text in texts]
+    windows = [[own[at : at + size] for at in range(len(own) - size + 1)] for own in lists]
+    counts = Counter(window for own in windows for window in own)
+    starts = ([at for at, window in enumerate(own) if counts[window] > 1] for own in windows)
+    return [len({at + n for at in own for n in range(size)}) for own in starts]
+
+
 def assert_exact(spark, texts, length, **options):
     found = remove_repeats(documents(spark, texts), length, **options)
     results = in_order(found.selectExpr("doc_id", "struct(spans, kept) AS result"), "result")
@@ -100,10 +109,24 @@ def test_a_passage_of_many_documents_and_near_copies(spark, crowd):
     assert_exact(spark, texts, 40, crowd=crowd)
 
 
+def test_passages_of_many_words_are_counted_however_short_or_broken_into_lines(spark):
+    rng = random.Random(4)
+    enough, too_few = ([f"{rng.randrange(999):03}" for _ in range(size)] for size in (51, 50))
+    passages = [" ".join(enough), "\n".join(enough), " ".join(too_few), " ".join(too_few)]
+    texts = [f"start{n} {passage} end{n}" for n, passage in enumerate(passages)]
+    texts += [None, "", "x " * 52, "y" * 401, *[prose(rng, 200)] * 2]
+    found = remove_repeats(documents(spark, texts), min_words=51)
+    counted = in_order(found, "n_passage_words")
+    assert counted == plain_passage_words(texts, 51) == [51, 51, 0, 0, 0, 0, 52, 0, 200, 200]
+    assert in_order(found, "spans") == [spans for spans, _ in plain_removal(texts, 400)]
+
+
 def test_the_query_agrees_with_counting_every_window(spark, sample_dir):
-    rows = stored_rows(sample_dir)
+    ids, texts = zip(*((row["doc_id"], row["text"]) for row in stored_rows(sample_dir)))
+    plain = zip(ids, texts, plain_removal(texts, 400), plain_passage_words(texts, 51))
     expected = []
-    for row, (spans, kept) in zip(rows, plain_removal([row["text"] for row in rows], 400)):
-        size, digest = len(row["text"].encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((row["doc_id"], size, size - len(kept), len(spans), digest))
+    for doc_id, text, (spans, kept), words in plain:
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        added = (bool(spans or words), words, spans, kept.decode(errors="replace"))
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, *added))
     assert sorted(repeated_passages(spark, sample_dir).collect()) == sorted(expected)
