@@ -9,9 +9,7 @@ With whole-number weights the order repeats after as many slots as their sum. So
 worked out, by :mod:`pairstats.llm.scheduling`, and every block finds its own slot from that.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,46 +19,50 @@ from pairstats.llm.numbering import document_lot, number_by_lot
 from pairstats.llm.scheduling import schedule
 from pairstats.operators.columns import aggregate
 from pairstats.operators.skew import fits_broadcast, lookup
+from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.scratch import materialize
-from pairstats.sources.tables import literal_table
+from pairstats.sources.tables import literal_table, table_path
 
 BLOCK_SIZE = 5
+MAX_SHARE = 0.25
 
-# The greatest sum of weights in a mapping, which becomes part of the plan. A table has no bound.
-MAX_MAPPING_SUM = 10_000
+# A data folder may state its targets in this table of ``source`` and ``weight``.
+WEIGHTS_TABLE = "source_weights"
 
 Weights = Mapping[str | None, int] | DataFrame
 
 
-def period_slots(weights: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks in one period. Ties go to the earlier source."""
-    period = sum(weights)
-    releases = defaultdict(list)
-    for source, weight in enumerate(weights):
-        for block in range(weight):
-            deadline = -(-(block + 1) * period // weight)
-            releases[block * period // weight].append((deadline, source))
-    slots, ready = [[] for _ in weights], []
-    for slot in range(period):
-        for released in releases[slot]:
-            heapq.heappush(ready, released)
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
-
-
-def damped_weights(
-    docs: DataFrame, exponent: float = 0.5, block_size: int = BLOCK_SIZE
+def capped_weights(
+    docs: DataFrame, max_share: float = MAX_SHARE, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """A ``weight`` per ``source`` that holds back the large ones and uses up the others.
+    """A ``weight`` per ``source`` that holds back the dominant ones and uses up all others.
 
-    A source of ``r`` times the mean size, for ``r`` above 1, counts as ``r ** exponent`` times the
-    mean. Its weight is the number of blocks that this makes, so nothing is repeated. Every source
-    counts by its own size, however small, and so does the null source.
+    A source is dominant if it has more than ``max_share`` of the documents, and is then held to
+    that share of the mixture. But it stays as large as the largest other source, and no more
+    documents are given up than the others have. So a few tiny sources can cost only a few rows.
+
+    A weight is a number of blocks, so nothing is repeated. The null source counts like any other.
     """
+    if not 0 < max_share <= 1:
+        raise ValueError(f"max_share must be above 0 and at most 1, not {max_share}")
     sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    mean = F.lit(sizes.selectExpr("ifnull(avg(count), 1)").first()[0])
-    damped = F.least("count", F.rint(mean * (F.col("count") / mean) ** exponent))
-    return sizes.select("source", F.ceil(damped / block_size).alias("weight"))
+    total = sizes.selectExpr("ifnull(sum(count), 0)").first()[0]
+    is_dominant = f"count > {max_share * total}D"
+    other = f"if({is_dominant}, 0, count)"
+    dominant, rest, largest_other = sizes.selectExpr(
+        f"count_if({is_dominant})", f"ifnull(sum({other}), 0)", f"ifnull(max({other}), 0)"
+    ).first()
+    level = max(max_share * rest / (1 - max_share * dominant), largest_other)
+    given_up = rest / max(total - rest - dominant * level, rest, 1)
+    target = f"rint(count - {given_up}D * greatest(count - {level}D, 0))"
+    return sizes.selectExpr("source", f"ceil({target} / {block_size}) AS weight")
+
+
+def target_weights(docs: DataFrame, data_dir: str) -> DataFrame:
+    """The weights that the data folder states, or else the :func:`capped_weights`."""
+    spark, path = docs.sparkSession, table_path(data_dir, WEIGHTS_TABLE)
+    is_stated = FileSystem(spark, path).exists(path)
+    return spark.read.parquet(path) if is_stated else capped_weights(docs)
 
 
 def _own_stream() -> Column:
@@ -72,12 +74,8 @@ def _own_stream() -> Column:
 def _shares(spark: SparkSession, weights: Weights) -> DataFrame:
     """The checked weights, as a stored table of ``stream`` and ``share``."""
     if isinstance(weights, Mapping):
-        are_whole = all(isinstance(weight, int) and weight >= 0 for weight in weights.values())
-        if not are_whole or sum(weights.values()) > MAX_MAPPING_SUM:
-            raise ValueError(
-                "weights must be whole numbers from 0, "
-                f"and come as a table if their sum is above {MAX_MAPPING_SUM}"
-            )
+        if not all(isinstance(weight, int) for weight in weights.values()):
+            raise ValueError("weights must be whole numbers from 0")
         weights = literal_table(spark, weights.items(), "source string, weight bigint")
     shares = materialize(weights.select(_own_stream(), "weight"))
     odd = "count_if(weight IS NULL OR weight < 0 OR weight != floor(weight))"
@@ -104,7 +102,9 @@ def mix_sources(
     A source's documents come in the order of the 64-bit hash ``lot``, by default of id and text.
     ``weights`` is a mapping, or a table of ``source`` and ``weight`` of any length and any sum.
     The weight of ``None``, 0 by default, is for the null source and all unnamed ones together.
-    Repeated rows are separate documents, and null ids and texts are mixed like any others.
+    Repeated rows are separate documents, whose equal lots put them side by side. Null ids and null,
+    empty and long texts are mixed like any others. An empty table stays empty, and columns named
+    like a result are replaced.
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be at least 1")
@@ -157,7 +157,24 @@ def mix_sources(
     return unpacked(mixed, "epoch", "block", *results, "position")
 
 
+def take_mixture(docs: DataFrame, weights: Weights, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """The documents that :func:`mix_sources` reaches in one epoch, each with its ``position``.
+
+    Only sources and lots are scheduled. The rows meet their positions in one shuffle, or in two if
+    some are equal in source, id and text. Odd rows and tables fare as in :func:`mix_sources`.
+    """
+    lots = materialize(docs.select("source", _own_stream(), document_lot()))
+    places = mix_sources(lots, weights, block_size, lot=F.col("lot")).where("position IS NOT NULL")
+    rows, keys = docs.select(packed(docs), _own_stream(), document_lot()), ["lot", "stream"]
+    if not lots.groupBy(keys).count().where("count > 1").isEmpty():
+        copy = "row_number() OVER (PARTITION BY lot, stream ORDER BY {}) AS copy".format
+        rows, places = rows.selectExpr("*", copy("lot")), places.selectExpr("*", copy("position"))
+        keys.append("copy")
+    places = materialize(places.select(*keys, "position"))
+    return unpacked(rows.join(places.hint("shuffle_hash"), keys), "position")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in a training order that holds back the dominant sources."""
+    """Every document's place in a training order that holds the sources to their target weights."""
     docs = read_input(spark, data_dir).select("doc_id", "source", document_lot())
-    return mix_sources(docs, damped_weights(docs), lot=F.col("lot")).drop("lot", "epoch")
+    return mix_sources(docs, target_weights(docs, data_dir), lot=F.col("lot")).drop("lot", "epoch")

@@ -12,7 +12,7 @@ from pairstats.llm.bpe import Vocabulary, encode
 from pairstats.llm.context_trees import ContextTreeModel
 from pairstats.llm.language import LanguageModel, identify_languages
 from pairstats.llm.likelihood import UnigramModel, score_documents
-from pairstats.llm.mixing import damped_weights, mix_sources
+from pairstats.llm.mixing import capped_weights, mix_sources
 from pairstats.llm.near_duplicates import link_near_duplicates
 from pairstats.llm.periodic import collapse_runs
 from pairstats.llm.pii import find_personal_data
@@ -40,7 +40,7 @@ def scored(docs):
 OPERATORS = {
     "languages": lambda docs: identify_languages(docs, LanguageModel.train(docs)),
     "spans_of_personal_data": find_personal_data,
-    "mixture": lambda docs: mix_sources(docs, damped_weights(docs)),
+    "mixture": lambda docs: mix_sources(docs, capped_weights(docs)),
     "repeats": remove_repeats,
     "secrets": find_secrets,
     "tokens": lambda docs: encode(docs, Vocabulary.load()),
@@ -103,7 +103,8 @@ def test_an_operator_keeps_every_row_and_every_foreign_column(outcomes, name):
 def test_a_stage_returns_the_columns_that_it_was_given(outcomes, odd_docs, name):
     columns, rows = outcomes[name][0].result()
     assert len(rows) == ROWS_AFTER.get(name, len(ROWS))
-    assert columns == odd_docs.dtypes or name == STAGES[-1][0]
+    given = dict(odd_docs.dtypes) | ({"position": "bigint"} if name == "source_mixing" else {})
+    assert columns == [*given.items()] or name == STAGES[-1][0]
 
 
 @pytest.mark.parametrize("name", STEPS)
