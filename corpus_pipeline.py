@@ -4,10 +4,11 @@ Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER``.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, extra ones included, and an empty table stays
-empty. Null ids, sources and languages never make a stage fail.
+empty. Null ids, sources and languages never make a stage fail, and no stage cuts a long text.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,52 +16,70 @@ from pyspark.sql import functions as F
 from pairstats.llm.bpe import Vocabulary, encode
 from pairstats.llm.documents import packed, read_input, unpacked, whole_text
 from pairstats.llm.language import LanguageModel, identify_languages
-from pairstats.llm.mixing import damped_weights, mix_sources
+from pairstats.llm.mixing import take_mixture, target_weights
 from pairstats.llm.near_duplicates import drop_near_duplicates
-from pairstats.llm.numbering import document_lot
 from pairstats.llm.pii import redact_personal_data
+from pairstats.llm.secret_scan import redact_secrets
 from pairstats.session import get_session
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import write_table
 
 MIN_LANGUAGE_SCORE = 0.5
 
+log = logging.getLogger(__name__)
+
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told, and fill in ``lang`` where it is null.
 
     The languages are learned from the documents that name one. Null and empty texts and those
-    without a letter go, and so does everything if no document names a language.
+    without a letter go. If no document names a language, none can be judged and all stay.
     """
-    judged = identify_languages(docs.select(packed(docs), "text"), LanguageModel.train(docs))
+    model = LanguageModel.train(docs)
+    if not model.languages:
+        log.warning("no document names a language, so none is dropped for its language")
+        return docs
+    judged = identify_languages(docs.select(packed(docs), "text"), model)
     accepted = judged.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return unpacked(accepted.withColumn("lang", F.coalesce("row.lang", "lang_pred")), "lang")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of copies, near copies or repeated rows, keep the one with the least id."""
+    """Of each group of copies, near copies or repeated rows, keep the one with the least id.
+
+    Null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by labels, and bring ``n_chars`` up to date. All rows stay."""
-    return redact_personal_data(docs)
+    """Replace secrets and personal data by labels, and bring ``n_chars`` up to date.
+
+    Secrets go first, since a label for some digits within a key would hide the rest of it. All rows
+    stay, and those without a finding stay as they are, null and empty texts included.
+    """
+    return redact_personal_data(materialize(redact_secrets(docs)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the dominant sources back to their target weights, and put the rest in training order."""
-    rows = docs.select(packed(docs), "source", document_lot())
-    mixed = mix_sources(rows, damped_weights(docs), lot=F.col("lot")).select("row", "position")
-    return mixed.where("position IS NOT NULL").orderBy("position").select("row.*")
+    """Hold the sources to their target weights, and add each kept document's ``position``.
+
+    The weights are those of the data folder's table ``source_weights``, if it has one. Otherwise
+    only sources with over a quarter of the documents lose any. Null and empty texts and repeated
+    rows are mixed like any others.
+    """
+    return take_mixture(docs, target_weights(docs, data_dir))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ``ids``, and whether they decode to its text. Null texts have none."""
-    labelled = docs.select("doc_id", "lang", "source", "text")
+    """Each document's token ``ids``, and whether they decode to its text.
+
+    Null and empty texts have none. ``position`` is the training order, or null without a mixture.
+    """
+    position = F.col("position") if "position" in docs.columns else F.lit(None).cast("long")
+    labelled = docs.select("doc_id", "lang", "source", position.alias("position"), "text")
     return encode(labelled, Vocabulary.load(), round_trip=True).select(
-        "doc_id",
-        "lang",
-        "source",
+        *labelled.drop("text").columns,
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",
         (F.col("decoded") == whole_text()).alias("round_trip"),
@@ -77,20 +96,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the data folder's documents, storing the result of each as Parquet."""
+    """Apply all stages to the data folder's documents, storing the result of each as Parquet.
+
+    A corpus in which no document names its language is refused, since it could not be filtered.
+    """
     docs = read_input(spark, data_dir)
+    if docs.where("lang IS NOT NULL").isEmpty() and not docs.isEmpty():
+        raise ValueError("no document has a value in lang, from which languages could be learned")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))
     return docs
 
 
 def main() -> None:
-    """Run the pipeline on a data folder and publish the token ids."""
+    """Run the pipeline on a data folder and publish the token ids, in files of training order."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the result")
     arguments = parser.parse_args()
-    write_table(run(get_session("corpus pipeline"), arguments.data), arguments.output)
+    tokens = run(get_session("corpus pipeline"), arguments.data)
+    write_table(tokens.orderBy("position"), arguments.output)
 
 
 if __name__ == "__main__":
