@@ -233,7 +233,11 @@ def link_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, paths: ChosenPaths = ChosenPaths()
 ) -> DataFrame:
-    """One row of each class of :func:`link_near_duplicates`: that of the least id, nulls last."""
+    """One row of each class of :func:`link_near_duplicates`: that of the least id, nulls last.
+
+    So one of all null and empty texts stays, and one of rows that tie in id and text. Texts of any
+    length count whole, all columns pass through, and an empty table stays empty.
+    """
     linked = distill(docs.sparkSession, lambda: _linked_texts(docs, width, paths))
     clear, suspects = screen(keyed(docs), linked, ["key"])
     # Each task keeps only its own first copy of a text before the shuffle.

@@ -6,10 +6,17 @@ Every address, number and user name here is made up for the tests.
 import hashlib
 import random
 import re
-
-from pairstats.llm.pii import find_personal_data, personal_data_spans, redact_personal_data
+from collections import defaultdict
+
+from pairstats.llm.pii import (
+    discover_identifiers,
+    find_personal_data,
+    personal_data_spans,
+    redact_personal_data,
+)
+from pairstats.sources.tables import literal_table
 from tests.llm.support import documents, in_order, span_text, stored_rows
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 def digits_of(value):
@@ -80,6 +87,40 @@ def test_contexts_of_seeds_reveal_other_identifiers_step_by_step(spark):
         ]
 
 
+def plain_discoveries(mentions):
+    """The strings that each step finds, with their confidence."""
+    strings, steps = defaultdict(set), []
+    known = {value: 1.0 for value, is_seed, _ in mentions if is_seed}
+    for value, _, patterns in mentions:
+        for pattern in patterns:
+            strings[pattern].add(value)
+    while True:
+        new = defaultdict(float)
+        for own in strings.values():
+            confidence = 0.9 ** len(steps) * sum(known.get(v, 0) for v in own) / (len(own) + 1)
+            if len(own & known.keys()) >= 3 and round(confidence, 9) >= 0.7:
+                new |= {value: max(new[value], confidence) for value in own - known.keys()}
+        if not new:
+            return steps
+        steps.append(new)
+        known |= new
+
+
+def test_confidence_spreads_as_in_a_plain_loop_over_the_graph(spark):
+    rng, mentions = random.Random(2), []
+    for pattern in map(str, range(150)):
+        for is_seed, most in ((True, 25), (False, 6)):
+            values = (f"{is_seed}{rng.randrange(200)}" for _ in range(rng.randint(1, most)))
+            mentions += [(value, is_seed, [pattern]) for value in values]
+    mentions += [(f"True{n}", True, ["sure"]) for n in range(200)]
+    mentions += [(f"first{n}", False, ["sure", "next"]) for n in range(25)]
+    mentions.append(("second", False, ["next"]))
+    steps = plain_discoveries(mentions)
+    assert len(steps) > 1
+    table = literal_table(spark, mentions, "value string, is_seed boolean, patterns array<string>")
+    assert_same_rows(discover_identifiers(table), [item for step in steps for item in step.items()])
+
+
 def test_mixed_contexts_and_copies_vouch_for_nothing(spark):
     texts = [f"see {number}x@example.org" for number in range(5)]
     texts += [f"see item_{number}" for number in range(5)]

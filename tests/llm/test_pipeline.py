@@ -3,18 +3,21 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import run
+from corpus_pipeline import keep_identified, main, mix, run
 from pairstats.llm.bpe import Vocabulary, decoded
+from pairstats.sources.tables import literal_table
 from tests.llm.support import prose, table_of
 
 
-def test_planted_cases(spark, tmp_path):
+def test_planted_cases(spark, tmp_path, monkeypatch):
     rng = random.Random(1)
-    rows = [(n, prose(rng, 80, "aa"), "aa", "web") for n in range(160)]
-    rows += [(n, prose(rng, 80, "bb"), "bb", "books") for n in range(160, 180)]
-    clean, private = prose(rng, 200, "bb"), prose(rng, 80, "bb")
+    rows = [(n, prose(rng, 80, "aa"), "aa", "web") for n in range(80)]
+    rows += [(n, prose(rng, 80, "bb"), "bb", f"books{n % 5}") for n in range(80, 180)]
+    clean, private, leaky = prose(rng, 200, "bb"), prose(rng, 80, "bb"), prose(rng, 80, "aa")
     planted = {
         200: clean,
         201: clean,
@@ -22,16 +25,46 @@ def test_planted_cases(spark, tmp_path):
         203: "12345 ???",
         204: None,
         205: "καλημέρα σε όλους",
-        # The address is made up for the test.
+        # The address and the secrets are made up for the test. The key has a card number in it.
         206: f"{private} kim@example.org",
+        207: f"{leaky} token=Zq87xKmm pwd = 'Kx78!qZ' abcd4111111111111111abcdef",
     }
     rows += [(doc_id, text, None, "forum") for doc_id, text in planted.items()]
     table_of(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
 
-    result = run(spark, str(tmp_path))
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline", str(tmp_path), str(tmp_path / "tokens")])
+    main()
+    result = spark.read.parquet(str(tmp_path / "tokens"))
     found = result.withColumn("text", decoded(F.col("ids"), Vocabulary.load())).collect()
-    forum = {row.doc_id: (row.lang, row.text) for row in found if row.source == "forum"}
-    assert forum == {200: ("bb", clean), 206: ("bb", f"{private} <EMAIL>")}
+    assert {row.doc_id: (row.lang, row.text) for row in found if row.source == "forum"} == {
+        200: ("bb", clean),
+        206: ("bb", f"{private} <EMAIL>"),
+        207: ("aa", f"{leaky} <SECRET> pwd = '<SECRET>' <SECRET>"),
+    }
     sources = Counter(row.source for row in found)
-    assert sources["books"] == 20 and 95 <= sources["web"] <= 125
+    assert 35 <= sources.pop("web") <= 40
+    assert sources == {f"books{n}": 20 for n in range(5)} | {"forum": 3}
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in found)
+
+    files = sorted((tmp_path / "tokens").glob("*.parquet"))
+    written = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 1
+    assert [row["position"] for row in written] == sorted({row.position for row in found})
+    blocks = [*{row["position"] // 5: row["source"] for row in written}.values()]
+    assert all(abs(blocks[:n].count("web") - n / 4) < 1 for n in range(len(blocks)))
+
+
+def test_stated_weights_decide_the_mixture(spark, tmp_path):
+    weights = literal_table(spark, [("web", 1), ("books", 2)], "source string, weight bigint")
+    weights.write.parquet(str(tmp_path / "source_weights.parquet"))
+    docs = table_of(spark, [(n, "text", "aa", ("web", "books", "spam")[n % 3]) for n in range(120)])
+    taken = Counter(row.source for row in mix(spark, docs, str(tmp_path)).collect())
+    assert taken == {"web": 20, "books": 40}
+
+
+def test_a_corpus_without_languages_is_refused_and_never_emptied(spark, tmp_path):
+    docs = table_of(spark, [(1, "some text", None, "web")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="lang"):
+        run(spark, str(tmp_path))
+    assert keep_identified(spark, docs, str(tmp_path)).collect() == docs.collect()

@@ -92,3 +92,22 @@ def test_the_query_agrees_with_the_sql_of_the_base_rules(spark, sample_dir):
     assert_matches_sql(result.drop("kept", "quality_score"), sample_dir, BASE_RULES_SQL)
     outcomes = Counter(result.select("base_failed", "kept").collect())
     assert outcomes[True, True] == 0 < outcomes[False, False] < outcomes[False, True]
+
+
+def test_the_flat_forest_scores_like_a_walk_down_each_tree():
+    rng = np.random.default_rng(7)
+    features = rng.integers(0, 9, (600, 3)).astype(float)
+    labels = (features[:, 0] + rng.normal(size=600) > features[:, 1]) ^ (features[:, 2] == 4)
+    forest = fit_forest(features, labels.astype(float), [1, -1, 0], max_trees=20)
+
+    def leaf_value(node, row):
+        if forest.child[node] == node:
+            return forest.value[node]
+        goes_right = row[forest.feature[node]] > forest.threshold[node]
+        return leaf_value(forest.child[node] + 1 if goes_right else forest.child[node], row)
+
+    # Halves lie exactly on the thresholds.
+    asked = rng.integers(-2, 20, (200, 3)) / 2
+    margins = [forest.bias + sum(leaf_value(root, row) for root in forest.roots) for row in asked]
+    assert len(set(margins)) > 20
+    assert np.allclose(forest.predict(asked), 1 / (1 + np.exp(-np.array(margins))))
