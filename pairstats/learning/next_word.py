@@ -1,5 +1,6 @@
 """A next-word model with interpolated Kneser-Ney smoothing (Chen and Goodman 1999)."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.operators.columns import aggregate
-from pairstats.operators.counts import BY_LANG, PAIR, group_totals
-from pairstats.operators.skew import join_summary, sliced_join, with_key_sums
-from pairstats.sources.filesystem import publishing
+from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, group_totals, kept_pairs
+from pairstats.operators.skew import join_summary, lookup, with_key_sums
+from pairstats.plans.full_run import standard_settings, tally
+from pairstats.sources.manifests import publishing
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.tables import store_table
 
+_WORD_TABLES = {"w1": "backoff", "w2": "continuation"}
+
 
 @dataclass(frozen=True)
 class NextWordModel:
@@ -37,7 +41,7 @@ class NextWordModel:
         )
         with publishing(pooled.sparkSession, path) as draft:
             pairs = store_table(pairs, f"{draft}/pairs")
-            for word, value in (("w1", "backoff"), ("w2", "continuation")):
+            for word, value in _WORD_TABLES.items():
                 words = aggregate(pairs, ["lang", word], f"max({value}) AS {value}")
                 words.write.parquet(f"{draft}/{value}")
         return cls(pooled.sparkSession, path)
@@ -52,12 +56,39 @@ class NextWordModel:
         An unknown first word backs off entirely, and an unknown second word has probability 0.
         """
         keys = [*BY_LANG, *PAIR]
-        seen = self.seen_pairs().select(*keys, "probability")
-        rows = materialize(asked.select(*keys).distinct().join(seen, keys, "left"))
-        rows = sliced_join(rows, self._table("backoff"), ["lang", "w1"], "left")
-        rows = sliced_join(rows, self._table("continuation"), ["lang", "w2"], "left")
+        return self._explained(asked.select(*keys).distinct()).select(*keys, "probability")
+
+    def perplexity(self, pairs: DataFrame, group: Sequence[str] = BY_DECADE) -> DataFrame:
+        """How well the model predicts the pair counts of another corpus, per group.
+
+        Pairs whose second word is unknown are counted but left out. ``baseline_perplexity`` is that
+        of ignoring the first word. Both are null if all pairs are unknown.
+        """
+        known = "FILTER (WHERE continuation IS NOT NULL)"
+
+        def perplexity(probability: str) -> str:
+            return f"pow(2, -sum(c12 * log2({probability})) {known} / sum(c12) {known})"
+
+        return aggregate(
+            self._explained(pairs),
+            group,
+            "sum(c12) AS occurrences",
+            "sum(if(seen IS NULL, 0, c12)) AS seen_occurrences",
+            "sum(if(continuation IS NULL, c12, 0)) AS unknown_occurrences",
+            f"{perplexity('probability')} AS perplexity",
+            f"{perplexity('continuation')} AS baseline_perplexity",
+        )
+
+    def _explained(self, pairs: DataFrame) -> DataFrame:
+        """Append the ``probability`` and its parts, each null if the model does not have it."""
+        keys = [*BY_LANG, *PAIR]
+        seen = self.seen_pairs().selectExpr(*keys, "probability AS seen")
+        rows = materialize(pairs.join(seen.hint("merge"), keys, "left"))
+        explained = rows
+        for word, part in _WORD_TABLES.items():
+            explained = lookup(explained, self._table(part), ["lang", word], "left", stored=rows)
         unseen = "ifnull(backoff, 1) * ifnull(continuation, 0)"
-        return rows.selectExpr(*keys, f"ifnull(probability, {unseen}) AS probability")
+        return explained.selectExpr("*", f"ifnull(seen, {unseen}) AS probability")
 
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{name}")
@@ -68,3 +99,11 @@ def next_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smoothed next-word model per language, stored so that absent pairs can be scored too."""
     pooled = Corpus(spark, data_dir).pooled_counts()
     return NextWordModel.fit(pooled, output_path(spark, "next-word-model")).seen_pairs()
+
+
+@query
+def corpus_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the stored next-word model of the feed predicts each decade of the raw corpus."""
+    corpus = Corpus(spark, data_dir)
+    model = NextWordModel.fit(corpus.pooled_counts(), output_path(spark, "next-word-model"))
+    return model.perplexity(kept_pairs(tally(spark, standard_settings(corpus))))
