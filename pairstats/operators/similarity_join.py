@@ -5,28 +5,30 @@ Two profiles cannot be similar on their common features alone, so they must meet
 rare part, the *prefix*, of both. Common features, whose groups are large, thus form no couples;
 they serve only to work out the exact overlap of the couples found. No similar couple is lost.
 
-Two short profiles may have no rare feature at all. They are coupled by longer signatures instead,
-in :mod:`pairstats.operators.signatures`.
+A profile may have no rare feature at all, and is then coupled by signatures of several features:
+a short one in :mod:`pairstats.operators.signatures`, and a wide one in
+:mod:`pairstats.operators.class_signatures`.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from pairstats.operators.class_signatures import MEETING_COST, class_candidates
 from pairstats.operators.columns import aggregate
 from pairstats.operators.signatures import signature_buckets
-from pairstats.operators.skew import sliced_join, with_key_sums
+from pairstats.operators.skew import lookup, sliced_join, with_key_sums
 from pairstats.sources.scratch import materialize
 
 # Keeps rounding errors in the bounds from losing a couple that lies exactly on the threshold.
 _SLACK = 1 - 1e-9
 
-# Meeting on a feature is quadratic work, so its rows are sliced as if they were this many more.
-_MEETING_COST = 250
-
 # A profile of more features is *wide*, and is never gathered into one row.
 _WIDE = 128
 
+# A wide profile is *crowded* if its prefix costs more meetings than this for each of its features.
+_CROWDED = 8
+
 _COUPLE = ["lang", "word_a", "word_b", "mass_a", "mass_b"]
 
 
@@ -68,7 +70,7 @@ def similar_profiles(entries: DataFrame, threshold: Threshold, min_features: int
     sums = {"features": "1", "mass": "weight * weight"}
     graded = with_key_sums(graded, ["lang", "word"], sums, stored=entries)
     graded = materialize(graded.where(f"features >= {min_features}"))
-    couples = _wide_candidates(_prefixes(graded, threshold), threshold).union(
+    couples = _wide_candidates(graded, threshold).union(
         _narrow_candidates(graded.where(f"features <= {_WIDE}"), threshold)
     )
     ordered = couples.selectExpr(
@@ -126,7 +128,21 @@ def _prefixes(graded: DataFrame, threshold: Threshold) -> DataFrame:
     return materialize(sliced_join(graded.where("spread > 1"), materialize(levels), level))
 
 
-def _wide_candidates(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
+def _wide_candidates(graded: DataFrame, threshold: Threshold) -> DataFrame:
+    """The couples with a wide word that could be similar."""
+    prefixes, word = _prefixes(graded, threshold), ["lang", "word"]
+    short = prefixes.where(f"features > {_WIDE} AND short IS NOT NULL")
+    costs = aggregate(short, [*word, "features"], "sum(double(spread)) AS meetings")
+    crowded = costs.where(f"meetings > {_CROWDED} * features").drop("features")
+    kept = threshold.both_keep * _SLACK
+    if crowded.isEmpty() or not (found := class_candidates(graded, crowded, kept)):
+        return _prefix_candidates(prefixes, threshold)
+    covered, couples = found
+    others = materialize(lookup(prefixes, covered, word, "left_anti"))
+    return _prefix_candidates(others, threshold).unionByName(couples)
+
+
+def _prefix_candidates(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
     """The couples with a wide word that meet in a short and a long prefix, and could be similar."""
     feature = ["lang", "feature", "b_is_wide"]
     is_wide = f"features > {_WIDE}"
@@ -138,7 +154,7 @@ def _wide_candidates(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
         return rows.selectExpr("lang", "feature", f"{b_is_wide} AS b_is_wide", *named)
 
     long = side("long", "a", f"explode(if({is_wide}, array(true, false), array(true)))")
-    work = aggregate(long, feature, f"{_MEETING_COST} * count(*) AS key_rows")
+    work = aggregate(long, feature, f"{MEETING_COST} * count(*) AS key_rows")
     needed = f"{_SLACK}D * {threshold.needed}"
     at_most = threshold.at_most.format
     meetings = sliced_join(long, side("short", "b", is_wide), feature, key_sizes=work).where(
@@ -161,7 +177,7 @@ def _narrow_candidates(graded: DataFrame, threshold: Threshold) -> DataFrame:
         rows.drop("is_short").toDF(*bucket, f"word_{end}", f"mass_{end}", f"reach_{end}")
         for rows, end in ((members, "a"), (members.where("is_short"), "b"))
     )
-    work = aggregate(members, bucket, f"{_MEETING_COST} * count(*) AS key_rows")
+    work = aggregate(members, bucket, f"{MEETING_COST} * count(*) AS key_rows")
     bound = threshold.at_most.format("reach_a", "reach_b")
     return (
         sliced_join(long, short, bucket, key_sizes=work)

@@ -15,6 +15,7 @@ from pairstats.analysis.rankings import rank_chains, rank_normalized
 from pairstats.analysis.scores import control_false_discoveries
 from pairstats.analysis.stability import list_stability
 from pairstats.lexicon.similarity import similar_follower_sets
+from pairstats.operators.class_signatures import class_candidates
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, count_pairs
 from pairstats.operators.signatures import signature_buckets
@@ -84,6 +85,21 @@ def test_chains_through_a_hub_with_tied_links_lose_nothing(spark, k):
     assert_same_rows(rank_chains(literal_table(spark, rows, schema), k), expected)
 
 
+def assert_every_couple(spark, profiles, measure, minimum):
+    expected = []
+    for (a, x), (b, y) in combinations(profiles.items(), 2):
+        overlap = sum(x[feature] * y[feature] for feature in x.keys() & y.keys())
+        mass_a, mass_b = (sum(weight**2 for weight in side.values()) for side in (x, y))
+        scale = mass_a + mass_b - overlap if measure == "jaccard" else math.sqrt(mass_a * mass_b)
+        if min(len(x), len(y)) >= 3 and overlap / scale >= minimum - 1e-12:
+            expected.append(("en", a, b, mass_a, mass_b, overlap))
+    assert len(expected) > 20
+    rows = [("en", word, *entry) for word, own in profiles.items() for entry in own.items()]
+    entries = literal_table(spark, rows, "lang string, word string, feature string, weight double")
+    threshold = getattr(Threshold, measure)(minimum)
+    assert_same_rows(similar_profiles(materialize(entries), threshold, 3), expected)
+
+
 @pytest.mark.parametrize("measure, minimum", [("jaccard", 0.25), ("jaccard", 0.5), ("cosine", 0.6)])
 def test_the_similarity_join_finds_every_couple(spark, monkeypatch, measure, minimum):
     # Some profiles count as wide, and buckets are split wherever that saves anything.
@@ -95,17 +111,32 @@ def test_the_similarity_join_finds_every_couple(spark, monkeypatch, measure, min
         f"w{n:03}": {zipf_word(rng, 10): rng.choice(weights) for _ in range(rng.randint(1, 14))}
         for n in range(120)
     }
-    expected = []
-    for (a, x), (b, y) in combinations(profiles.items(), 2):
-        overlap = sum(x[feature] * y[feature] for feature in x.keys() & y.keys())
-        mass_a, mass_b = (sum(weight**2 for weight in side.values()) for side in (x, y))
-        scale = mass_a + mass_b - overlap if measure == "jaccard" else math.sqrt(mass_a * mass_b)
-        if min(len(x), len(y)) >= 3 and overlap / scale >= minimum - 1e-12:
-            expected.append(("en", a, b, mass_a, mass_b, overlap))
-    assert len(expected) > 20
-    rows = [("en", word, *entry) for word, own in profiles.items() for entry in own.items()]
-    entries = literal_table(spark, rows, "lang string, word string, feature string, weight double")
-    assert_same_rows(similar_profiles(entries, getattr(Threshold, measure)(minimum), 3), expected)
+    assert_every_couple(spark, profiles, measure, minimum)
+
+
+@pytest.mark.parametrize("measure, minimum, size", [("jaccard", 0.5, 3), ("cosine", 0.7, 2)])
+def test_wide_and_crowded_profiles_lose_no_couple(spark, monkeypatch, measure, minimum, size):
+    monkeypatch.setattr("pairstats.operators.similarity_join._WIDE", 40)
+    monkeypatch.setattr("pairstats.operators.similarity_join._CROWDED", 2)
+    monkeypatch.setattr("pairstats.operators.class_signatures._SUBSET_SIZES", [size])
+    outcomes = []
+
+    def noted(graded, crowded, both_keep):
+        # Single features are made to look so costly that signatures are used wherever they can be.
+        costly = crowded.selectExpr("lang", "word", "1e9 AS meetings")
+        outcomes.append(class_candidates(graded, costly, both_keep))
+        return outcomes[-1]
+
+    monkeypatch.setattr("pairstats.operators.similarity_join.class_candidates", noted)
+    rng, profiles = random.Random(7), {}
+    weights = [1.0] if measure == "jaccard" else [0.9, 1.0]
+    for family in range(40):
+        pool = rng.sample(range(900), rng.randint(45, 75))
+        for member in range(6):
+            own = [-1, -2, *rng.sample(pool, rng.randint(len(pool) // 2, len(pool) * 4 // 5))]
+            profiles[f"w{family:02}.{member}"] = {str(each): rng.choice(weights) for each in own}
+    assert_every_couple(spark, profiles, measure, minimum)
+    assert outcomes[0][0].count() > 50
 
 
 def test_words_that_share_only_common_followers_are_never_coupled(spark):
