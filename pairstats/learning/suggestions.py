@@ -1,6 +1,13 @@
-"""Suggest partners that a word has not been seen with, from the pairs of similar words."""
+"""Suggest partners that a word has not been seen with, from the pairs of similar words.
+
+Most votes cannot matter, and are never cast (Cao and Wang 2004). The strongest followers of a
+word's nearest neighbour give a *bar* that its last suggestion reaches. A follower can reach the bar
+only if some neighbour gives it at least the bar's share of all similarities. Only such followers
+are scored, and those exactly.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
@@ -9,9 +16,42 @@ from pairstats.lexicon.similarity import association_profiles, thesaurus
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_LANG, PAIR
 from pairstats.operators.ranking import top_k
-from pairstats.operators.skew import sliced_join
+from pairstats.operators.skew import lookup, sliced_join
 from pairstats.sources.scratch import materialize
 
+_KEYS = [*BY_LANG, *PAIR]
+_ASKER, _VOTER = ["lang", "w1"], ["lang", "word"]
+
+# More than the rounding of scores can change.
+_MARGIN = 1e-5
+
+
+def _with_floors(followers: DataFrame, neighbours: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """The neighbours with the ``floor``: a weight that each of the k best has with one of them."""
+    sums = ("sum(cosine) AS all_cosines", "max(struct(cosine, word)) AS nearest")
+    askers = materialize(aggregate(neighbours, _ASKER, *sums).select("*", "nearest.*"))
+    offers = sliced_join(followers, askers.drop("nearest"), _VOTER).join(seen, _KEYS, "left_anti")
+    last = top_k(offers, _ASKER, [F.desc("weight")], k).where(f"rank = {k}")
+    floors = last.selectExpr(*_ASKER, f"(cosine * weight - {_MARGIN}D) / all_cosines AS floor")
+    return lookup(neighbours, materialize(floors), _ASKER, "left").fillna({"floor": 0.0})
+
+
+def _votes(followers: DataFrame, neighbours: DataFrame, seen: DataFrame) -> DataFrame:
+    """Every vote for the followers that reach a floor, and some that do no harm."""
+    cast = sliced_join(followers, neighbours, _VOTER)
+    strong = materialize(cast.where("weight >= floor").join(seen, _KEYS, "left_anti"))
+    contenders = materialize(strong.select(*_KEYS).distinct())
+    # A neighbour's weak votes are found from the contenders or from its followers, whichever are
+    # fewer. So this never costs more than casting them all.
+    asked = aggregate(contenders, _ASKER, "count(*) AS contenders")
+    weak = aggregate(cast.where("weight < floor"), neighbours.columns, "count(*) AS weak")
+    voters = materialize(weak.join(asked, _ASKER))
+    questions = sliced_join(contenders, voters.where("contenders < weak"), _ASKER)
+    answers = sliced_join(materialize(questions), followers, [*_VOTER, "w2"])
+    offers = sliced_join(followers, voters.where("contenders >= weak"), _VOTER)
+    others = answers.unionByName(offers).where("weight < floor")
+    return strong.unionByName(others.select(strong.columns))
+
 
 def suggest_partners(pooled: DataFrame, min_cosine: float = 0.4, k: int = 10) -> DataFrame:
     """For each word that has similar words, the ``k`` most plausible new following words.
@@ -21,20 +61,19 @@ def suggest_partners(pooled: DataFrame, min_cosine: float = 0.4, k: int = 10) ->
     cast the largest.
     """
     profiles = association_profiles(pooled)
-    neighbours = thesaurus(profiles, min_cosine).selectExpr(
-        "lang", "cosine", "stack(2, word_a, word_b, word_b, word_a) AS (w1, word)"
-    )
-    votes = sliced_join(profiles, materialize(neighbours), ["lang", "word"])
-    keys = [*BY_LANG, *PAIR]
+    both_ways = "stack(2, word_a, word_b, word_b, word_a) AS (w1, word)"
+    neighbours = thesaurus(profiles, min_cosine).selectExpr("lang", "cosine", both_ways)
+    followers = profiles.withColumnRenamed("feature", "w2")
+    neighbours = materialize(_with_floors(followers, materialize(neighbours), pooled, k))
     proposed = aggregate(
-        votes.withColumnRenamed("feature", "w2"),
-        keys,
+        _votes(followers, neighbours, pooled),
+        _KEYS,
         "sum(cosine * weight) AS score",
         "count(*) AS supporters",
         "min(struct(-cosine * weight, word)).word AS best_supporter",
+        "any(weight >= floor) AS contends",
     )
-    unseen = proposed.join(pooled, keys, "left_anti")
-    ranked = top_k(unseen, ["lang", "w1"], [comparable("score").desc(), "w2"], k)
+    ranked = top_k(proposed.where("contends"), _ASKER, [comparable("score").desc(), "w2"], k)
     return ranked.select("lang", "w1", "rank", "w2", "score", "supporters", "best_supporter")
 
 
