@@ -41,6 +41,10 @@ class Corpus:
         """The usable yearly counts of pairs without a stopword."""
         return self.stopwords.drop(self.valid_rows())
 
+    def kept_periodicals(self) -> DataFrame:
+        """The same of the periodicals, a separate corpus whose words have more partners."""
+        return self.stopwords.drop(valid_rows(self.table("periodical_pairs")))
+
     def yearly_counts(self) -> DataFrame:
         """A stored table of ``c12`` per language, year and pair."""
         return materialize(count_pairs(self.kept_rows(), ["lang", "pub_year"]))

@@ -16,7 +16,7 @@ from pairstats.functions.vectors import elementwise_sql, summed_sql
 from pairstats.lexicon.spelling import word_frequencies
 from pairstats.operators.columns import aggregate
 from pairstats.operators.convergence import Convergence
-from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR
+from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, count_pairs
 from pairstats.operators.ranking import top_k
 from pairstats.operators.skew import fits_broadcast, join_summary, lookup
 from pairstats.sources.scratch import LoopState, materialize, output_path
@@ -75,17 +75,11 @@ class TopicModel:
         )
 
     def describe(self, count: int = 10) -> DataFrame:
-        """Each topic's ``top_words``: those that are both frequent in it and rare outside it."""
-        entries = self.words.selectExpr(
-            "lang",
-            "word",
-            f"{summed_sql('mass[{i}]', self.topics)} AS overall",
-            "posexplode(mass) AS (topic, own)",
-        )
-        order = [comparable("own * pow(own / overall, 2)").desc(), "word"]
-        in_order = "sort_array(collect_list(struct(rank, word))).word"
-        best = top_k(entries, ["lang", "topic"], order, count)
-        return aggregate(best, ["lang", "topic"], f"array_join({in_order}, ' ') AS top_words")
+        """Each topic's ``top_words``, the likeliest first."""
+        entries = self.words.selectExpr("lang", "word", "posexplode(mass) AS (topic, own)")
+        best = top_k(entries, ["lang", "topic"], [comparable("own").desc(), "word"], count)
+        in_order = "sort_array(collect_list(struct(rank, word))).word AS top_words"
+        return aggregate(best, ["lang", "topic"], in_order)
 
     def weights_by_decade(self, pairs: DataFrame) -> DataFrame:
         """Each topic's share of the occurrences of every decade, with the topic's top words."""
@@ -103,8 +97,8 @@ class TopicModel:
 
 @query
 def period_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight topics per language, and each topic's weight through the decades."""
-    pairs = Corpus(spark, data_dir).decade_counts()
+    """Eight topics per language of the periodicals, and each topic's weight through the decades."""
+    pairs = materialize(count_pairs(Corpus(spark, data_dir).kept_periodicals(), BY_DECADE))
     pooled = materialize(aggregate(pairs, [*BY_LANG, *PAIR], "sum(c12) AS c12"))
     progress = pair_likelihood()
     model = TopicModel.fit(pooled, progress=progress)

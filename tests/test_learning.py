@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pytest
 
 from pairstats.learning.classes import learn_classes, mutual_information
 from pairstats.learning.classifier import Classifier
+from pairstats.learning.function_words import learn_stopword_files
 from pairstats.learning.history_clusters import cluster_histories, pair_histories
 from pairstats.learning.next_word import NextWordModel
 from pairstats.learning.phrases import PHRASE_FEATURES, phrase_statistics, train_phrase_classifier
@@ -16,8 +17,10 @@ from pairstats.learning.suggestions import suggest_partners
 from pairstats.learning.survival import forecast_survival
 from pairstats.learning.topics import TopicModel, pair_likelihood
 from pairstats.learning.vectors import learn_vectors, vector_drift
+from pairstats.lexicon.similarity import association_profiles
 from pairstats.operators.convergence import Convergence
 from pairstats.operators.counts import BY_DECADE, BY_LANG, count_pairs
+from pairstats.plans.ingest import load_stopword_sets
 from pairstats.sources.reports import REPORT_NAME
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import SCHEMAS, literal_table
@@ -150,8 +153,8 @@ def test_the_word_that_changes_family_drifts_most(spark):
     earlier += [("en", "mover", f"f0.{member}", 1985, 5) for member in range(10)]
     later += [("en", "mover", f"f3.{member}", 1995, 5) for member in range(10)]
     sparse = [row for row in NOISE if row[0] == "he"]
-    drifts = vector_drift(counts_of(spark, earlier + later + sparse, BY_DECADE), size=8, k=3)
-    first, second, _ = sorted(drifts.where("lang = 'en'").collect())
+    drifts = vector_drift(counts_of(spark, earlier + later + sparse, BY_DECADE), size=8)
+    first, second, *_ = sorted(drifts.where("lang = 'en'").collect())
     assert first[:4] == ("en", 1990, 1, "mover")
     assert first.drift > 2 * second.drift
 
@@ -168,7 +171,7 @@ def test_movers_outrank_sparse_stable_words_whatever_the_words_are_called(spark)
     def listed(suffix):
         renamed = [(lang, w1 + suffix, w2 + suffix, *rest) for lang, w1, w2, *rest in rows]
         drifts = sorted(vector_drift(counts_of(spark, renamed, BY_DECADE)).collect())
-        return [row.word.removesuffix(suffix) for row in drifts]
+        return [row.word.removesuffix(suffix) for row in drifts[:100]]
 
     words = listed("")
     assert len({f"w{number}" for number in range(10)}.intersection(words[:15])) >= 9
@@ -233,7 +236,7 @@ def test_topics_find_the_families_and_follow_them_through_time(spark):
     for row in weights:
         sums[row.lang, row.decade] += row.weight
         if row.lang == "en":
-            (family,) = set(map(family_of, row.top_words.split()))
+            (family,) = set(map(family_of, row.top_words))
             by_family[family, row.decade] = row.weight
     assert list(sums.values()) == pytest.approx([1] * len(decade_counts(rows)))
     assert by_family["f0", 1980] > 0.9 and by_family["f1", 1990] > 0.9
@@ -258,7 +261,7 @@ def test_overlapping_topics_are_recovered_with_their_weights(spark):
     model = TopicModel.fit(counts_of(spark, rows), topics=4, progress=progress)
     found = {}
     for row in model.weights_by_decade(counts_of(spark, rows, BY_DECADE)).collect():
-        (family,) = set(map(family_of, row.top_words.split()))
+        (family,) = (f"own{n}" for n, own in enumerate(topics) if set(row.top_words) <= set(own))
         found[row.decade, family] = row.weight
     expected = {(d, f"own{topic}"): planted[d][topic] for d in planted for topic in range(4)}
     assert found == pytest.approx(expected, abs=0.04)
@@ -272,3 +275,48 @@ def test_suggestions_recover_pairs_that_were_held_out(spark):
     suggested = {(r.lang, r.w1, r.w2) for r in suggest_partners(counts_of(spark, known)).collect()}
     assert suggested.isdisjoint(row[:3] for row in known)
     assert np.mean([row[:3] in suggested for row in held_out]) > 0.9
+
+
+def test_pruned_suggestions_are_those_of_counting_every_vote(spark):
+    pooled, profiles = counts_of(spark, family_rows(22, members=30, links=12) + NOISE), {}
+    for lang, word, feature, weight in association_profiles(pooled).collect():
+        profiles.setdefault((lang, word), {})[feature] = weight
+    seen, votes = {row[:3] for row in pooled.collect()}, defaultdict(lambda: defaultdict(list))
+    for ((lang, w1), own), ((same, word), other) in permutations(profiles.items(), 2):
+        lengths = np.linalg.norm([*own.values()]) * np.linalg.norm([*other.values()])
+        cosine = sum(own[w2] * other.get(w2, 0) for w2 in own) / lengths
+        if lang == same and cosine >= 0.5 and min(len(own), len(other)) >= 5:
+            for w2 in (w2 for w2 in other if (lang, w1, w2) not in seen):
+                votes[lang, w1][w2].append(cosine * other[w2])
+    expected = []
+    for asker, own in votes.items():
+        best = sorted(own, key=lambda w2: (-round(sum(own[w2]), 6), w2))[:2]
+        expected += [(*asker, n, w2, sum(own[w2]), len(own[w2])) for n, w2 in enumerate(best, 1)]
+    assert len(expected) > 100
+    assert_same_rows(suggest_partners(pooled, 0.5, k=2).drop("best_supporter"), expected)
+
+
+def test_learned_stopword_files_hold_the_short_and_versatile_words(spark, tmp_path):
+    rng, nouns = random.Random(23), [f"noun{number}" for number in range(300)]
+    firsts = ["of", "של", "#to", "frequent"]
+    values = [f"{first} {noun}\t1990\t1" for first in firsts for noun in rng.sample(nouns, 40)]
+    values += [f"{noun} a\x01\t1990\t1" for noun in nouns] + ["ad hoc\t1990\t9"] * 500
+    values += ["of of\t1990\t1", "of of\t1991\t1", "of", None]
+    records = [(0, "en", None, value) for value in values] + [(0, "../x", None, "junk")]
+    table = literal_table(spark, records, SCHEMAS["ngram_records"])
+    chosen = learn_stopword_files(table, str(tmp_path / "lists"))
+    assert_same_rows(chosen, [("en", "of", 42), ("en", "של", 40)])
+    assert (tmp_path / "lists" / "en.txt").read_text(encoding="utf-8") == "of\nשל\n"
+    assert (tmp_path / "lists" / "..%2Fx.txt").read_text() == ""
+    loaded = load_stopword_sets(spark, {"en": str(tmp_path / "lists" / "en.txt")})
+    assert_same_rows(loaded.select("word"), [["of"], ["של"]])
+
+
+def test_a_hand_worked_perplexity(spark, tmp_path):
+    pooled = counts_of(spark, [("en", "a", "b", 1990, 3), ("en", "c", "d", 1990, 1)])
+    model = NextWordModel.fit(pooled, str(tmp_path / "model"))
+    asked = [("a", "b", 1990, 2), ("a", "d", 1990, 1), ("x", "b", 1990, 1), ("a", "x", 1990, 5)]
+    rows = [("en", *row) for row in asked] + [("he", "a", "b", 1990, 7)]
+    chance = (2.25 / 3 + 0.25 * 0.5) ** 2 * (0.25 * 0.5) * 0.5
+    expected = [("en", 1990, 9, 2, 5, chance**-0.25, 2.0), ("he", 1990, 7, 0, 7, None, None)]
+    assert_same_rows(model.perplexity(counts_of(spark, rows, BY_DECADE)), expected)

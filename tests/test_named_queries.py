@@ -13,6 +13,7 @@ UNSTATED = [name for name in all_queries() if not has_sql(name)]
 
 # Between them, these reach every step that works differently on huge input.
 SIZE_DEPENDENT = [
+    "corpus_perplexity",
     "corpus_profile",
     "llr_job",
     "measure_rank_agreement",
@@ -26,6 +27,10 @@ SIZE_DEPENDENT = [
 ]
 
 
+def is_text(value):
+    return np.asarray(value).dtype.kind == "U"
+
+
 def check(spark, data_dir, name):
     result = all_queries()[name](spark, data_dir)
     if has_sql(name):
@@ -33,7 +38,7 @@ def check(spark, data_dir, name):
         return
     rows = result.collect()
     assert len(set(map(repr, rows))) == len(rows) > 0
-    numbers = [value for row in rows for value in row if not isinstance(value, str)]
+    numbers = [value for row in rows for value in row if not is_text(value)]
     assert all(value is not None and np.isfinite(value).all() for value in numbers)
 
 
