@@ -5,12 +5,14 @@ Two other traits do: it combines with almost anything, and it is short (Zipf 193
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.text import stripped_sql
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_LANG, PAIR
+from pairstats.operators.ranking import top_k
 from pairstats.operators.records import parse
 from pairstats.operators.skew import join_summary
 from pairstats.plans.run_store import folder_name
@@ -18,6 +20,9 @@ from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.manifests import publishing
 from pairstats.sources.scratch import materialize, output_path
 
+# So many words show how long a language's words are. The rarer ones get longer as a corpus grows.
+_COMMON_WORDS = 500
+
 
 def function_words(
     parsed: DataFrame, min_share: float = 0.001, min_pairs: int = 5, max_length: int = 4
@@ -26,22 +31,22 @@ def function_words(
 
     Such a word is in ``min_share`` of its language's distinct pairs, and in ``min_pairs`` at least.
     So a language has at most ``2 / min_share`` of them. It has no more than ``max_length``
-    characters, and fewer than most words of its language. Words that a stopword file would change
-    or take for a comment are left out.
+    characters, and fewer than most common words of its language. Words that a stopword file would
+    change or take for a comment are left out.
     """
     pairs = aggregate(parsed, [*BY_LANG, *PAIR], "count(*) AS records")
     uses = pairs.selectExpr("*", "posexplode(array_distinct(array(w1, w2))) AS (side, word)")
     sums = ("sum(records) AS records", "count(*) AS pairs", "count_if(side = 0) AS followers")
     words = materialize(aggregate(uses, ["lang", "word"], *sums))
     longer = (f"avg(int(length(word) > {length}))" for length in range(max_length + 1))
-    languages = aggregate(
-        words, BY_LANG, "sum(followers) AS all_pairs", f"array({', '.join(longer)}) AS longer"
-    )
+    common = top_k(words, BY_LANG, [F.desc("pairs"), "word"], _COMMON_WORDS)
+    lengths = aggregate(common, BY_LANG, f"array({', '.join(longer)}) AS longer")
+    sizes = aggregate(words, BY_LANG, "sum(followers) AS all_pairs")
     return (
-        join_summary(words, languages, BY_LANG)
+        join_summary(words, lengths.join(sizes, "lang"), BY_LANG)
         .where(f"pairs >= greatest({min_pairs}, {min_share}D * all_pairs)")
         .where("get(longer, length(word)) > 0.5")
-        .where(f"word = {stripped_sql('word')} AND left(word, 1) NOT IN ('#', '﻿')")
+        .where(f"word = {stripped_sql('word')} AND left(word, 1) NOT IN ('#', '\ufeff')")
         .select("lang", "word", "records")
     )
 
