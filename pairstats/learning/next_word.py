@@ -11,7 +11,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, group_totals, kept_pairs
 from pairstats.operators.skew import join_summary, lookup, with_key_sums
 from pairstats.plans.full_run import standard_settings, tally
-from pairstats.sources.manifests import publishing
+from pairstats.sources.manifests import publishing, whole
 from pairstats.sources.scratch import materialize, output_path
 from pairstats.sources.tables import store_table
 
@@ -91,7 +91,7 @@ class NextWordModel:
         return explained.selectExpr("*", f"ifnull(seen, {unseen}) AS probability")
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}")
+        return self.spark.read.parquet(f"{whole(self.spark, self.path)}/{name}")
 
 
 @query

@@ -43,6 +43,10 @@ class FileSystem:
         """True if there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """True if there is a folder at the path."""
+        return self._fs.isDirectory(self._path(path))
+
     def qualified(self, path: str) -> str:
         """The path in the full form in which listings give it."""
         return self._fs.makeQualified(self._path(path)).toString().rstrip("/")

@@ -102,6 +102,14 @@ class Output:
         return sorted(f"{self.folder}/{name}" for name in names)
 
 
+def whole(spark: SparkSession, path: str) -> str:
+    """The path, after making sure that it is no published folder that lacks something."""
+    files = FileSystem(spark, path)
+    if files.is_folder(path) and (output := Output.at(files, path)):
+        output.require_whole()
+    return path
+
+
 def publish(files: FileSystem, draft: str, target: str, facts: Mapping[str, object]) -> None:
     """Make a draft in a staging folder of ``files`` the new ``target``. No draft means no parts."""
     draft, target = files.qualified(draft), files.qualified(target)
@@ -159,6 +167,12 @@ class Input(NamedTuple):
         is_all = self.output and self.files == self.output.files()
         return self.output.files(name) if is_all else []
 
+    def roots(self) -> set[str]:
+        """The folders that hold the files, or the partitions that hold them."""
+        if self.output:
+            return {self.output.folder}
+        return {[*_possible_outputs(posixpath.dirname(path))][-1] for path in self.files}
+
 
 def _possible_outputs(folder: str) -> Iterator[str]:
     """The folder, and those of which it could be a partition."""

@@ -156,11 +156,12 @@ def _run_sql(run_per_folder: bool) -> str:
 
 
 def _is_table(source: Input) -> bool:
-    return any(path.endswith(".parquet") for path in source.files)
+    return any(path.endswith(".parquet") for path in (*source.files, *source.roots()))
 
 
 def _table(spark: SparkSession, source: Input) -> DataFrame:
-    reader = spark.read.option("basePath", source.output.folder) if source.output else spark.read
+    root, *others = source.roots()
+    reader = spark.read if others else spark.read.option("basePath", root)
     return reader.parquet(*map(literally, source.files))
 
 
@@ -187,6 +188,8 @@ def _rows(
     parts = [typed(_table(spark, source), source) for source in inputs if _is_table(source)]
     if (texts := [source for source in inputs if not _is_table(source)]) or not parts:
         parts.append(typed(_lines(spark, texts, run_per_folder)))
+    if any("line_id" in part.columns for part in parts):
+        parts = [p if "line_id" in p.columns else p.selectExpr("0L AS line_id", "*") for p in parts]
     return reduce(DataFrame.unionByName, parts)
 
 

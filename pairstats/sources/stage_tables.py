@@ -71,7 +71,7 @@ def only_decades(rows: DataFrame, output: Output | None, decades: Decades | None
 @contextmanager
 def _table_name(spark: SparkSession) -> Iterator[str]:
     """A fresh name in the session's catalog for an external table, whose files outlast it."""
-    name = f"pairstats_{uuid.uuid4().hex}"
+    name = f"spark_catalog.default.pairstats_{uuid.uuid4().hex}"
     try:
         yield name
     finally:

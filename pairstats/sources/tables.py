@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pairstats.sources.manifests import publishing
+from pairstats.sources.manifests import publishing, whole
 
 _STOPWORD_LINES = "line_id bigint, lang string, line_text string"
 _STAGE_LINES = "line_id bigint, run_id string, line_text string"
@@ -41,8 +41,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read Parquet files with the declared schema of the named table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """Read Parquet files with the declared schema of the named table, unless some are missing."""
+    return spark.read.schema(SCHEMAS[name]).parquet(whole(spark, path))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

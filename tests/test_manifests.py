@@ -15,6 +15,7 @@ from pairstats.sources.batch_tables import BatchTable
 from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.manifests import MANIFEST, IncompleteOutputError, publishing, verified_inputs
 from pairstats.sources.stage_files import COUNT_LINES, read_decade_totals, read_stage
+from pairstats.sources.tables import SCHEMAS, literal_table, read_table, write_table
 from tests.brute_force import top_lists
 from tests.small_corpus import KEPT, fail
 from tests.support import assert_same_rows, scanned_rows, snapshot, write_lines
@@ -129,6 +130,18 @@ def test_foreign_folders_load_and_drafts_and_reports_do_not(spark, tmp_path):
         verified_inputs(spark, f"{tmp_path}/nothing*")
 
 
+def test_a_foreign_table_keeps_its_partitions_and_a_published_one_is_verified(spark, tmp_path):
+    rows = [(1, run, "en\t1990\tN\t9") for run in "ab"]
+    lines = literal_table(spark, rows, SCHEMAS["count_lines"])
+    lines.write.partitionBy("run_id").parquet(f"{tmp_path}/foreign")
+    write_table(lines, f"{tmp_path}/ours", ["run_id"])
+    runs = read_stage(spark, str(tmp_path), COUNT_LINES).select("run_id")
+    assert_same_rows(runs, ["a", "a", "b", "b"])
+    next(tmp_path.glob("ours/run_id=a/part-*")).unlink()
+    with pytest.raises(IncompleteOutputError, match="is missing"):
+        read_table(spark, f"{tmp_path}/ours", "count_lines")
+
+
 def test_a_job_refuses_the_output_of_another_stage(spark, tmp_path):
     counts = publish_counts(spark, tmp_path / "counts")
     with pytest.raises(ValueError, match="holds counts, not join2"):
