@@ -277,7 +277,7 @@ def test_suggestions_recover_pairs_that_were_held_out(spark):
     assert np.mean([row[:3] in suggested for row in held_out]) > 0.9
 
 
-def test_pruned_suggestions_are_those_of_counting_every_vote(spark):
+def test_suggestions_are_those_of_counting_every_vote(spark):
     pooled, profiles = counts_of(spark, family_rows(22, members=30, links=12) + NOISE), {}
     for lang, word, feature, weight in association_profiles(pooled).collect():
         profiles.setdefault((lang, word), {})[feature] = weight
