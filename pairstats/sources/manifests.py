@@ -19,6 +19,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple, Self
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +64,8 @@ class Output:
     @classmethod
     def at(cls, files: FileSystem, folder: str) -> Self | None:
         """Compare the folder with its manifest. None if this library did not publish it."""
+        if not urlsplit(folder).path.strip("/"):
+            return None
         folder = files.qualified(folder)
         if not files.exists(f"{folder}/{MANIFEST}"):
             fault = f"its move, noted in {_note_of(folder)}, did not end"

@@ -161,7 +161,7 @@ def _is_table(source: Input) -> bool:
 
 def _table(spark: SparkSession, source: Input) -> DataFrame:
     root, *others = source.roots()
-    reader = spark.read if others else spark.read.option("basePath", root)
+    reader = spark.read if others else spark.read.option("basePath", f"{root}/")
     return reader.parquet(*map(literally, source.files))
 
 
