@@ -23,7 +23,11 @@ COSTS = {KEEP: 0, REROLE: 3, DELETE: 4, INSERT: 3}
 TRUNCATION_COST = 3
 
 START, END, UNUSABLE = "", "$", "-"
-PIECE_TURNS = 16
+
+# A shape of up to so many turns is aligned at once. The pieces of a longer one are aligned for
+# every entry and exit, and are so short that nearly all of them have been seen before.
+WHOLE_TURNS = 16
+PIECE_TURNS = 3
 
 _ENTRIES = (START, "s", "u", "a")
 _SPEAKERS = ("u", "a")
@@ -128,17 +132,18 @@ class Aligner:
 
     def __init__(self, piece_turns: int = PIECE_TURNS):
         self._piece_turns = piece_turns
-        self._best = cache(best_alignment)
+        self._best, self._ways = cache(best_alignment), cache(self._piece_ways)
 
     def ways(self, shape: str) -> Ways:
         """The best ways through a part of a conversation."""
-        return joined_ways([self._piece_ways(piece) for piece in self._pieces(shape)])
+        return joined_ways(list(map(self._ways, self._pieces(shape))))
 
     def steps(self, shape: str, entry: str, exit_: str) -> list[tuple[str, int | None, str | None]]:
         """Each edit, with the number of its turn and the initial that results, if it has them."""
-        pieces, ends = self._pieces(shape), [(entry, exit_)]
-        if len(pieces) > 1:
-            ends = route([self._piece_ways(piece) for piece in pieces], entry, exit_)
+        pieces, ends = [shape], [(entry, exit_)]
+        if len(shape) > WHOLE_TURNS:
+            pieces = self._pieces(shape)
+            ends = route(list(map(self._ways, pieces)), entry, exit_)
         _, audits, targets = zip(*(self._best(piece, *own) for piece, own in zip(pieces, ends)))
         turns, roles = iter(range(len(shape))), iter("".join(targets))
         steps = [

@@ -106,7 +106,7 @@ def test_every_short_shape_gets_the_cheapest_and_least_audit():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.text("uuuaaasxSUAX-", max_size=40), st.integers(1, 20))
+@given(st.text("uuuaaasxSUAX-", min_size=12, max_size=50), st.integers(1, 20))
 def test_pieces_give_the_edits_of_one_alignment(shape, piece_turns):
     steps = Aligner(piece_turns).steps(shape + END, START, END)
     audit, initials = ("".join(step[at] or "" for step in steps) for at in (0, 2))
