@@ -21,6 +21,7 @@ from pairstats.llm.documents import (
     whole_text,
 )
 from pairstats.llm.findings import keyed, split_by_key, with_findings
+from pairstats.llm.secret_scan import holds_secret_form, secret_form_spans
 from pairstats.llm.spans import matches
 from pairstats.operators.columns import aggregate
 from pairstats.operators.skew import lookup
@@ -160,13 +161,17 @@ def discover_identifiers(mentions: DataFrame, rules: Bootstrapping = Bootstrappi
     return found
 
 
-def _findings(docs: DataFrame, rules: Bootstrapping) -> DataFrame:
+def _findings(docs: DataFrame, rules: Bootstrapping, with_secrets: bool = False) -> DataFrame:
     """``key``, ``copies`` and ``spans`` of each distinct text that holds personal data."""
     text = F.col("text")
+    is_suspect, base = whole_text().rlike("[0-9@_]"), _base_spans(text)
+    if with_secrets:
+        is_suspect |= holds_secret_form(whole_text())
+        base = F.concat(base, secret_form_spans(text))
     scanned = (
-        docs.where(whole_text().rlike("[0-9@_]"))
+        docs.where(is_suspect)
         .select(text_key(), whole_text().alias("text"))
-        .select("key", _base_spans(text).alias("base"), _mentions(text).alias("mentions"))
+        .select("key", base.alias("base"), _mentions(text).alias("mentions"))
     )
     firsts = (f"first({name}) AS {name}" for name in ("base", "mentions"))
     texts = materialize(aggregate(scanned, ["key"], "count(*) AS copies", *firsts))
@@ -197,14 +202,18 @@ def find_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping())
     return with_findings(docs, findings, spans=F.array().cast(SPANS))
 
 
-def redact_personal_data(docs: DataFrame, rules: Bootstrapping = Bootstrapping()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, rules: Bootstrapping = Bootstrapping(), with_secrets: bool = False
+) -> DataFrame:
     """The documents with labels such as ``<EMAIL>`` in place of their personal data.
 
+    ``with_secrets``, the same scan puts ``<SECRET>`` in place of credentials of a known form.
+
     All rows and columns stay, and rows without a finding stay as they are, null texts included. In
     the others a column ``n_chars``, if there is one, is brought up to date. Texts of any length
     count whole, repeated rows are redacted alike, and an empty table stays empty.
     """
-    findings = distill(docs.sparkSession, lambda: _findings(docs, rules))
+    findings = distill(docs.sparkSession, lambda: _findings(docs, rules, with_secrets))
     clear, marked = split_by_key(keyed(docs), findings)
     return clear.select("row").union(redacted_rows(marked)).select("row.*")
 

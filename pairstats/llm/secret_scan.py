@@ -4,15 +4,17 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import to_list
 from pairstats.llm.assignments import QUOTED, REFERENCE, assignments, may_assign
 from pairstats.llm.documents import SPANS, map_texts, packed, read_input, redacted_rows, span_report
-
+from pairstats.llm.spans import matches
 # The forms that are secrets anywhere. Each needs its last group to have the stated length.
 BASE_KINDS = {
     "assign": (
@@ -27,6 +29,15 @@ BASE_KINDS = {
 }
 LITERAL = "literal"
 
+# For the JVM, where there is no lexer: the base kinds with their lengths, and a quoted value that
+# follows a sensitive name at once and is no placeholder.
+_ASSIGNED_FORMS = (
+    r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?[A-Za-z0-9+/_.=-]{6,}+""",
+    r"""(?i)(?:pass(?:word|wd|phrase)|pwd|secret|token|(?:api|access|private|secret)[_-]?key)"""
+    r"""["']? *+[:=] *+(?:"[^"\x00-\x1F<${]{6,}+"|'[^'\x00-\x1F<${]{6,}+')""",
+)
+_FREE_FORMS = (r"AKIA[A-Z0-9]{16,}+", r"(?<![0-9a-f])[0-9a-f]{24,}+")
+
 # How surely a word of a name, or two adjacent words run together, announces a secret.
 _SENSITIVE_WORDS = {
     **dict.fromkeys(("password", "passwd", "passphrase", "secret"), 1.0),
@@ -156,6 +167,30 @@ def redact_secrets(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     return redacted_rows(marked.withColumn("spans", secrets)).select("row.*")
 
 
+def _holds(text: Column, form: str) -> Column:
+    may_hold = text.contains("=") | text.contains(":") if form in _ASSIGNED_FORMS else F.lit(True)
+    return may_hold & text.rlike(form)
+
+
+def holds_secret_form(text: Column) -> Column:
+    """True if :func:`secret_form_spans` finds anything."""
+    return reduce(or_, (_holds(text, form) for form in _ASSIGNED_FORMS + _FREE_FORMS))
+
+
+def secret_form_spans(text: Column) -> Column:
+    """The spans of the secrets that their form alone gives away, found without Python.
+
+    They include all base kinds, but no literal that reaches its name by way of other names.
+    """
+
+    def of_form(form: str) -> Column:
+        found = matches(text, form)
+        spans = F.transform(found, lambda match: F.struct(F.lit("secret"), match.start, match.end))
+        return F.when(_holds(text, form), spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
+
+    return F.concat(*map(of_form, _ASSIGNED_FORMS + _FREE_FORMS))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds passwords, tokens and keys."""
     docs = read_input(spark, data_dir).select("doc_id", "text")

@@ -39,7 +39,7 @@ def test_planted_cases(spark, tmp_path, monkeypatch):
     assert {row.doc_id: (row.lang, row.text) for row in found if row.source == "forum"} == {
         200: ("bb", clean),
         206: ("bb", f"{private} <EMAIL>"),
-        207: ("aa", f"{leaky} <SECRET> pwd = '<SECRET>' <SECRET>"),
+        207: ("aa", f"{leaky} <SECRET> <SECRET> <SECRET>"),
     }
     sources = Counter(row.source for row in found)
     assert 35 <= sources.pop("web") <= 40

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from pairstats.llm.pii import redact_personal_data
 from pairstats.llm.secret_scan import (
     find_secrets,
     redact_secrets,
@@ -16,7 +17,7 @@ from pairstats.llm.secret_scan import (
     sensitivity,
 )
 from tests.llm.support import documents, in_order, span_text, stored_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 
@@ -151,6 +152,17 @@ def test_redaction_changes_only_the_secrets_and_the_length(spark):
     assert redact_secrets(docs.limit(0)).isEmpty()
 
 
+def test_redaction_in_the_jvm_leaves_no_base_span_and_changes_no_clean_text(spark):
+    rng = random.Random(2)
+    pieces = [*"  ==:\n+é\U0001f600", "Token", "api_key", "AKIA", "QRSTUVWX", "abcdefabcdef"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(1500)]
+    redacted = redact_personal_data(documents(spark, texts), with_secrets=True)
+    assert "Python" not in physical_plan(redacted)
+    assert sum(map(bool, map(plain_spans, texts))) > 100
+    for text, left in zip(texts, in_order(redacted, "text")):
+        assert not plain_spans(left) and (left != text) == bool(plain_spans(text))
+
+
 def test_the_query_reports_the_base_spans(spark, sample_dir):
     data_dir = str(Path(sample_dir).with_name("sf0.01"))
     expected = {row["doc_id"]: plain_spans(row["text"]) for row in stored_rows(data_dir)}
