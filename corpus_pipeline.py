@@ -19,7 +19,6 @@ from pairstats.llm.language import LanguageModel, identify_languages
 from pairstats.llm.mixing import take_mixture, target_weights
 from pairstats.llm.near_duplicates import drop_near_duplicates
 from pairstats.llm.pii import redact_personal_data
-from pairstats.llm.secret_scan import redact_secrets
 from pairstats.session import get_session
 from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import write_table
@@ -53,12 +52,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace secrets and personal data by labels, and bring ``n_chars`` up to date.
+    """Replace personal data and secrets of a known form by labels, and update ``n_chars``.
 
-    Secrets go first, since a label for some digits within a key would hide the rest of it. All rows
-    stay, and those without a finding stay as they are, null and empty texts included.
+    All rows stay, and those without a finding stay as they are, null and empty texts included.
     """
-    return redact_personal_data(materialize(redact_secrets(docs)))
+    return redact_personal_data(docs, with_secrets=True)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
