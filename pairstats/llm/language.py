@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 # fewer buckets.
 _MAX_WEIGHTS = 1 << 25
 _BUCKET_BITS = 17
+_BLOCK_ROWS = 1024
 
 _ORDER = 4
 _WINDOW = 1 << 16
@@ -96,29 +97,31 @@ class LanguageModel:
     def train(cls, docs: DataFrame, smoothing: float = 0.1) -> "LanguageModel":
         """Count the n-grams of all documents whose ``lang`` is not null; repeated rows add up.
 
-        Tasks sum their own counts, so only tables of the model's size are shuffled, and each
-        language is collected as one array. There may be any number of languages.
+        Tasks sum their own counts, so only tables of the model's size are shuffled, and the sums
+        are collected as dense arrays. There may be any number of languages.
         """
         limit_batches(docs.sparkSession)
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
         sizes = dict(labelled.groupBy("lang").count().collect())
         languages, bits = sorted(sizes), _bucket_bits(len(sizes))
 
-        def as_array(own: pa.Table) -> pa.Table:
-            totals = np.bincount(own["row"], own["n"], _row_count(bits)).astype(np.float32)
-            return pa.table({"lang": own["lang"][:1], "totals": [totals.tobytes()]})
+        def as_array(block: pa.Table) -> pa.Table:
+            totals = np.bincount(block["place"], block["n"]).astype(np.float32).tobytes()
+            return block.select(["lang", "first"])[:1].append_column("totals", [[totals]])
 
         arrays = (
             labelled.mapInArrow(partial(_count_ngrams, bits=bits), "lang string, row long, n long")
             .where("row > 0")
-            .groupBy("lang", "row")
+            .selectExpr("lang", f"row % {_BLOCK_ROWS} AS place", "row - place AS first", "n")
+            .groupBy("lang", "first", "place")
             .agg(F.sum("n").alias("n"))
-            .groupBy("lang")
-            .applyInArrow(as_array, "lang string, totals binary")
+            .groupBy("lang", "first")
+            .applyInArrow(as_array, "lang string, first long, totals binary")
         )
         counts = np.zeros((_row_count(bits), len(languages)), np.float32)
-        for lang, totals in arrays.collect():
-            counts[:, bisect_left(languages, lang)] = np.frombuffer(totals, np.float32)
+        for lang, first, totals in arrays.collect():
+            block = np.frombuffer(totals, np.float32)
+            counts[first : first + len(block), bisect_left(languages, lang)] = block
 
         # A bucket that no language has filled would only favour the languages with least text.
         seen = counts.any(axis=1, keepdims=True)
