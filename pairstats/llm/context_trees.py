@@ -104,10 +104,11 @@ def _mixtures(grams: DataFrame, depth: int) -> DataFrame:
         for batch in whole_groups(batches, "subtree"):
             yield _weigh(batch, range(depth, top - 1, -1))
 
-    partitions = int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Near the root there are too few subtrees for many tasks.
+    tasks = min(int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16**top)
     tier = materialize(
         grams.selectExpr("*", f"shiftright(feature & {_mask(top)}L, {_BITS}) AS subtree")
-        .repartition(min(partitions, 16**top), "subtree")
+        .repartition(tasks, "subtree")
         .sortWithinPartitions("subtree")
         .mapInArrow(weigh, _TIER)
     )

@@ -119,9 +119,10 @@ def sum_values(
 
     def compute() -> DataFrame:
         in_place = partial(_sum_frequent, features=features, frequent=frequent)
-        texts = map_texts(docs.select(text_key(), "text"), in_place, schema)
-        texts = materialize(texts.drop("text"))
-        rare = texts.selectExpr("key", "explode(rare) AS feature", "xxhash64(key) AS lot")
+        # The lot tells copies apart, so that the join can spread the features of a frequent text.
+        texts = docs.select(text_key(), F.xxhash64("doc_id").alias("lot"), "text")
+        texts = materialize(map_texts(texts, in_place, schema).drop("text"))
+        rare = texts.selectExpr("key", "lot", "explode(rare) AS feature")
         whole_model = extend(rare.select("feature")) if extend else model
         valued = sliced_join(rare, whole_model.drop("count"), ["feature"])
         return aggregate(
