@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Tasks carry the code that they run, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,8 +1,8 @@
 """Counts laid out for the two joins, and those joins.
 
 Pairs are stored in buckets of their first word, and the totals of both words in buckets of the
-same hash. So the first join shuffles nothing and the second only the pairs. Each task looks its
-pairs up in the totals of one bucket, and nothing is sorted.
+same hash. So the totals of first words and the first join shuffle nothing, and the second join
+only the pairs. Each task looks its pairs up in the totals of one bucket, so no join sorts.
 
 A frequent word would overfill its bucket. Its total says into how many ``slices`` its pairs are
 dealt, and a pair's ``slice`` is part of the hash. Those few totals are looked up on their own.
@@ -14,36 +14,42 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pairstats.operators.columns import aggregate
-from pairstats.operators.skew import frequent_keys, lookup
+from pairstats.operators.skew import estimate_key_sizes, frequent_keys, lookup
 from pairstats.operators.stored_counts import BY_RUN
 from pairstats.session import rows_per_slice
 from pairstats.sources.scratch import materialize
 from pairstats.sources.stage_tables import Buckets, plan_spans
 from pairstats.sources.tables import literal_table
 
-BUCKET_KEYS = ("p1", "slice", "decade", "lang", "run_id")
-BUCKET_SCHEMA = (
-    "run_id string, lang string, decade bigint, p1 string, p2 string, count bigint, "
-    "slice int, slices int"
-)
+_OTHER_KEYS = ("slice", "decade", "lang", "run_id")
 
 # A bucket is one task's work: about this many slices, or down to a part of one if cores are idle.
 _SLICES_PER_BUCKET = 16
 _BUCKETS_PER_SLICE = 8
 
 
+def count_buckets(count: int) -> Buckets:
+    """So many buckets of tagged counts."""
+    schema = "run_id string, lang string, decade bigint, p1 string, p2 string, count bigint"
+    return Buckets(count, ("p1", *_OTHER_KEYS), f"{schema}, slice int, slices int")
+
+
 def _slice_sql(other_word: str) -> str:
     return f"int(pmod(xxhash64({other_word}), ifnull(slices, 1))) AS slice"
 
 
+def _totals(sums: DataFrame, tag: str) -> DataFrame:
+    columns = ("p1", "string(NULL) AS p2", "count", "0 AS slice", "int(slices) AS slices")
+    return sums.selectExpr(*BY_RUN, *columns, f"'{tag}' AS tag")
+
+
 @dataclass(frozen=True)
 class BucketedCounts:
-    """The tagged C12, C1 and C2 ``rows`` and the N rows of some runs, and how to store them."""
+    """A stored table of ``c12`` per run, language, decade and pair, and how to lay it out."""
 
-    rows: DataFrame
+    pairs: DataFrame
     decade_totals: DataFrame
     buckets: Buckets
     spans: list[int]
@@ -51,44 +57,45 @@ class BucketedCounts:
 
     @classmethod
     def of(cls, pairs: DataFrame) -> Self:
-        """Lay out a stored table of ``c12`` per run, language, decade of the calendar and pair."""
-        spark, word = pairs.sparkSession, [*BY_RUN, "tag", "p1"]
-        uses = pairs.selectExpr(*BY_RUN, "c12", "stack(2, 'C1', w1, 'C2', w2) AS (tag, p1)")
-        totals = materialize(aggregate(uses, word, "sum(c12) AS count", "count(*) AS key_rows"))
-        sums = ("sum(count) AS n", "sum(key_rows) AS pairs")
-        decades = aggregate(totals.where("tag = 'C1'"), BY_RUN, *sums).collect()
-        sizes, limit = Counter(), rows_per_slice(spark)
+        """Measure the decades, which the calendar bounds, and size buckets and spans by them."""
+        spark, sizes = pairs.sparkSession, Counter()
+        decades = aggregate(pairs, BY_RUN, "sum(c12) AS n", "count(*) AS pairs").collect()
         for row in decades:
             sizes[row.decade] += row.pairs
-
-        rows = totals.selectExpr(*word, "string(NULL) AS p2", "count").union(
-            pairs.selectExpr(*BY_RUN, "'C1'", "w1", "w2", "c12")
-        )
-        frequent = frequent_keys(totals, word) if max(sizes.values(), default=0) > limit else None
-        if frequent:
-            rows = rows.join(frequent, word, "left")
-        rows = rows.withColumn("slices", F.expr("int(_slices)" if frequent else "int(NULL)"))
-        rows = rows.selectExpr("*", _slice_sql("p2")).selectExpr(
-            *BY_RUN,
-            "if(p2 IS NULL, tag, 'C12') AS tag",
-            "p1",
-            "p2",
-            "count",
-            "if(p2 IS NULL, 0, slice) AS slice",
-            "if(p2 IS NULL, slices, NULL) AS slices",
-        )
-
+        limit = rows_per_slice(spark)
         slices = sizes.total() / limit
         busy = min(spark.sparkContext.defaultParallelism, slices * _BUCKETS_PER_SLICE)
         most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        count = min(math.ceil(max(slices / _SLICES_PER_BUCKET, busy, 1)), most)
-        n_rows = literal_table(
-            spark,
-            [(*row[:3], "N", None, None, row.n, 0, None) for row in decades],
-            rows.schema.toNullable().toDDL(),
+        buckets = count_buckets(min(math.ceil(max(slices / _SLICES_PER_BUCKET, busy, 1)), most))
+        totals = [(*row[:3], None, None, row.n, 0, None, "N") for row in decades]
+        return cls(
+            pairs,
+            literal_table(spark, totals, f"{buckets.schema}, tag string"),
+            buckets,
+            plan_spans(sizes, buckets.count * limit),
+            has_slices=max(sizes.values(), default=0) > limit,
         )
-        spans = plan_spans(sizes, count * limit)
-        return cls(rows, n_rows, Buckets(count, BUCKET_KEYS), spans, frequent is not None)
+
+    def pair_rows(self) -> DataFrame:
+        """The C12 rows, in one task per bucket."""
+        word, rows = [*BY_RUN, "w1"], self.pairs.selectExpr("*", "int(NULL) AS slices")
+        sizes = self.has_slices and estimate_key_sizes(self.pairs, word)
+        if frequent := sizes and frequent_keys(sizes, word):
+            rows = self.pairs.join(frequent, word, "left").selectExpr("*", "int(_slices) AS slices")
+        columns = ("w1 AS p1", "w2 AS p2", "c12 AS count", _slice_sql("w2"), "slices")
+        dealt = self.buckets.dealt(rows.selectExpr(*BY_RUN, *columns))
+        return dealt.selectExpr("*", "'C12' AS tag")
+
+    def total_rows(self, stored_pairs: DataFrame) -> DataFrame:
+        """The C1 and C2 rows. Those of unsliced first words are summed where their pairs lie."""
+        word, total = [*BY_RUN, "p1"], "sum(count) AS count"
+        in_place = aggregate(stored_pairs.where("slices IS NULL"), self.buckets.keys, total)
+        sliced = aggregate(stored_pairs.where("slices IS NOT NULL"), [*word, "slices"], total)
+        slices = f"nullif(ceil(count(*) / {rows_per_slice(self.pairs.sparkSession)}), 1) AS slices"
+        seconds = self.pairs.selectExpr(*BY_RUN, "w2 AS p1", "c12 AS count")
+        moved = _totals(sliced, "C1").union(_totals(aggregate(seconds, word, total, slices), "C2"))
+        firsts = _totals(in_place.selectExpr("*", "NULL AS slices"), "C1")
+        return firsts.union(self.buckets.dealt(moved))
 
 
 def _with_sliced_totals(pairs: DataFrame, totals: DataFrame, word: str) -> DataFrame:
@@ -99,7 +106,7 @@ def _with_sliced_totals(pairs: DataFrame, totals: DataFrame, word: str) -> DataF
 
 def _with_bucket_totals(pairs: DataFrame, totals: DataFrame, word: str) -> DataFrame:
     table = totals.selectExpr(*BY_RUN, f"p1 AS {word}", "slice", "count AS total")
-    return pairs.join(table.hint("shuffle_hash"), [word, *BUCKET_KEYS[1:]], "left")
+    return pairs.join(table.hint("shuffle_hash"), [word, *_OTHER_KEYS], "left")
 
 
 def attach_first_totals(pairs: DataFrame, totals: DataFrame, has_slices: bool) -> DataFrame:
@@ -111,11 +118,14 @@ def attach_first_totals(pairs: DataFrame, totals: DataFrame, has_slices: bool) -
     return rows.selectExpr(*BY_RUN, "w1", "w2", "c12", f"{total} AS c1").where("c1 >= 0")
 
 
-def attach_second_totals(pairs: DataFrame, totals: DataFrame, has_slices: bool) -> DataFrame:
-    """Any pairs, which are scanned once, with ``c2`` from the bucketed C2 rows."""
-    rows, total = pairs.selectExpr("*", "0 AS slice"), "total"
+def attach_second_totals(
+    pairs: DataFrame, totals: DataFrame, buckets: int, has_slices: bool
+) -> DataFrame:
+    """Any pairs, which are scanned once, with ``c2`` from the C2 rows in so many buckets."""
+    rows, total = pairs.selectExpr("*", "int(NULL) AS slices"), "total"
     if has_slices:
-        rows = _with_sliced_totals(pairs, totals, "w2").selectExpr("*", _slice_sql("w1"))
-        total = "ifnull(total, sliced_total)"
+        rows, total = _with_sliced_totals(pairs, totals, "w2"), "ifnull(total, sliced_total)"
+    rows = rows.selectExpr("*", _slice_sql("w1"))
+    rows = count_buckets(buckets).dealt(rows, ["w2", *_OTHER_KEYS])
     rows = _with_bucket_totals(rows, totals, "w2")
     return rows.selectExpr(*pairs.columns, f"{total} AS c2").where("c2 >= 0")

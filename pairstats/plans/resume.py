@@ -106,18 +106,19 @@ class RunFinisher:
 
     def _joined(self, stage: str, runs: list[Run], tables: ExitStack) -> DataFrame:
         """A join for runs whose counts have the same number of buckets, or all have none."""
-        is_bucketed = "buckets" in self._count_facts(runs[0])
+        buckets = self._count_facts(runs[0]).get("buckets")
         has_slices = any(self._count_facts(run).get("has_slices") for run in runs)
 
         def bucketed(tag: str) -> DataFrame:
             return tables.enter_context(self.store.buckets(runs, tag))
 
-        if stage == "join1" and is_bucketed:
+        if stage == "join1" and buckets:
             rows = attach_first_totals(bucketed("C12"), bucketed("C1"), has_slices)
         elif stage == "join1":
             rows = join_first_word(self._read("counts", runs))
-        elif is_bucketed:
-            rows = attach_second_totals(self._read("join1", runs), bucketed("C2"), has_slices)
+        elif buckets:
+            pairs = self._read("join1", runs)
+            rows = attach_second_totals(pairs, bucketed("C2"), buckets, has_slices)
         else:
             rows = join_second_word(self._read("join1", runs), self._read("counts", runs))
         return rows.select("run_id", *LAYOUTS[stage].columns)

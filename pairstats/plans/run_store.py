@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from functools import reduce
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
@@ -10,9 +10,9 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pairstats.operators.bucketed_counts import BUCKET_KEYS, BUCKET_SCHEMA, BucketedCounts
+from pairstats.operators.bucketed_counts import BucketedCounts, count_buckets
 from pairstats.operators.skew import BYTES_PER_FIELD, lookup
-from pairstats.session import broadcast_bytes
+from pairstats.session import broadcast_bytes, default_setting
 from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.manifests import MANIFEST, Output, publish, set_aside
 from pairstats.sources.reports import REPORT_NAME, write_report
@@ -23,14 +23,7 @@ from pairstats.sources.stage_files import (
     SCORE_LINES,
     write_result_files,
 )
-from pairstats.sources.stage_tables import (
-    SPAN,
-    Buckets,
-    Decades,
-    only_decades,
-    span_of,
-    spans_in,
-)
+from pairstats.sources.stage_tables import SPAN, Decades, only_decades, span_of, spans_in
 from pairstats.sources.tables import literal_table
 
 # The stages in order. All are typed Parquet tables but the last, which is the text file to publish.
@@ -47,6 +40,9 @@ _EMPTY_NAME = "%"
 # gather the rows of each run first.
 _FEW_RUNS = 4
 
+# A task that may keep so many files open need not sort its rows by their partition.
+_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "32")
+
 # Turns the written rows of a stage into a row of counters per run.
 Counters = Callable[[DataFrame], DataFrame]
 
@@ -146,7 +142,7 @@ class RunStore:
         """The counts of one tag as a bucketed table, for runs with the same number of buckets."""
         (count,) = {self.facts(run, "counts")["buckets"] for run in runs}
         files = [path for run in runs for path in self.output(run, "counts").files(f"tag={tag}")]
-        return Buckets(count, BUCKET_KEYS).table(self.spark, BUCKET_SCHEMA, files)
+        return count_buckets(count).table(self.spark, files)
 
     def require_settings(self, run: Run, settings: Mapping[str, object]) -> None:
         """Raise ``ValueError`` if the run was started with other values of these settings."""
@@ -165,13 +161,22 @@ class RunStore:
 
         Each run's N rows become one small file, the partition ``tag=N``, from which it is scored.
         """
-        runs, partition_by = list(settings), ["run_number", "tag", SPAN]
+        runs, partitions = list(settings), f"run_number int, tag string, {SPAN} int"
         facts = {"buckets": counts.buckets.count, "has_slices": counts.has_slices}
+
+        def placed(rows: DataFrame, spans: Sequence[int] = ()) -> DataFrame:
+            columns = [*rows.drop("tag").columns, "run_number", "tag", span_of(spans).alias(SPAN)]
+            return select_runs(rows, runs).select(*columns)
+
         with self._publishing(runs, "counts", **facts) as draft:
-            rows = select_runs(counts.rows, runs).withColumn(SPAN, span_of(counts.spans))
-            counts.buckets.write(rows, partition_by, draft)
-            totals = select_runs(counts.decade_totals, runs).withColumn(SPAN, span_of([]))
-            totals.coalesce(1).write.partitionBy(*partition_by).parquet(draft, mode="append")
+            with counts.buckets.declared(self.spark, draft, partitions) as table:
+                # Sorted pairs compress better, in these files and in the second join's shuffle.
+                pairs = placed(counts.pair_rows(), counts.spans)
+                pairs.sortWithinPartitions("p1", "decade").write.insertInto(table)
+                totals = counts.total_rows(self.spark.table(table).where("tag = 'C12'"))
+                placed(totals, counts.spans).write.insertInto(table)
+            writer = placed(counts.decade_totals).coalesce(1).write.mode("append")
+            writer.partitionBy("run_number", "tag", SPAN).parquet(draft)
             self._write_reports(runs, "counts", draft, counters)
             for number, values in enumerate(settings.values()):
                 self._files.write_text(f"{_part(draft, number)}/{_SETTINGS}", json.dumps(values))
@@ -230,7 +235,8 @@ class RunStore:
         facts["content"] = LAYOUTS.get(stage, SCORE_LINES).stage
         with self._files.staging_folder(self.base) as staging:
             draft = self._files.qualified(f"{staging}/output")
-            yield draft
+            with default_setting(self.spark, *_OPEN_FILES) if stage in LAYOUTS else nullcontext():
+                yield draft
             for number, run in enumerate(runs):
                 set_aside(self._files, self.folder(run, stage))
                 publish(self._files, _part(draft, number), self.folder(run, stage), facts)

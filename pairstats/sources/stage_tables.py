@@ -68,46 +68,45 @@ def only_decades(rows: DataFrame, output: Output | None, decades: Decades | None
     return rows
 
 
-@contextmanager
-def _table_name(spark: SparkSession) -> Iterator[str]:
-    """A fresh name in the session's catalog for an external table, whose files outlast it."""
-    name = f"spark_catalog.default.pairstats_{uuid.uuid4().hex}"
-    try:
-        yield name
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
 class Buckets(NamedTuple):
-    """Files that each hold one of ``count`` hash ranges of the ``keys``.
+    """Files of the ``schema`` that each hold one of ``count`` hash ranges of the ``keys``.
 
-    Spark joins such files without a shuffle, but only as a table. The manifest keeps their count,
-    so that table is needed just while it is used, and no metastore is.
+    Spark joins and groups such files without a shuffle, but only as a table. The manifest keeps
+    their count, so that table is needed just while it is used, and no metastore is.
     """
 
     count: int
     keys: Sequence[str]
+    schema: str
+
+    def dealt(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows in one task per bucket, by its keys or by those that stand for them."""
+        return rows.repartition(self.count, *(keys or self.keys))
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str], path: str) -> None:
-        """Write one file per bucket and partition."""
-        writer = rows.repartition(self.count, *self.keys).write.partitionBy(*partition_by)
-        with _table_name(rows.sparkSession) as name:
-            writer.bucketBy(self.count, *self.keys).saveAsTable(name, "parquet", path=path)
+    @contextmanager
+    def declared(self, spark: SparkSession, path: str, partitions: str) -> Iterator[str]:
+        """The name of an external table at the path, for the length of the block. Files stay."""
+        name = f"spark_catalog.default.pairstats_{uuid.uuid4().hex}"
+        spark.sql(
+            f"""CREATE TABLE {name} ({self.schema}) USING parquet PARTITIONED BY ({partitions})
+            CLUSTERED BY ({", ".join(self.keys)}) INTO {self.count} BUCKETS
+            LOCATION {_quoted(path)}"""
+        )
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")
 
     @contextmanager
-    def table(self, spark: SparkSession, schema: str, files: Iterable[str]) -> Iterator[DataFrame]:
+    def table(self, spark: SparkSession, files: Iterable[str]) -> Iterator[DataFrame]:
         """The folders of these files as one bucketed table, for the length of the block."""
-        folders = sorted(set(map(posixpath.dirname, files)))
-        quoted = (re.sub(r"['\\]", r"\\\g<0>", folder) for folder in folders)
-        places = (f"PARTITION (folder = {at}) LOCATION '{path}'" for at, path in enumerate(quoted))
-        with _table_name(spark) as name:
-            spark.sql(
-                f"""CREATE TABLE {name} ({schema}, folder int) USING parquet
-                PARTITIONED BY (folder)
-                CLUSTERED BY ({", ".join(self.keys)}) INTO {self.count} BUCKETS
-                LOCATION {{root}}""",
-                root=working_path(spark),
-            )
-            if folders:
+        folders = enumerate(sorted(set(map(posixpath.dirname, files))))
+        places = [f"PARTITION (folder = {at}) LOCATION {_quoted(path)}" for at, path in folders]
+        with self.declared(spark, working_path(spark), "folder int") as name:
+            if places:
                 spark.sql(f"ALTER TABLE {name} ADD {' '.join(places)}")
             yield spark.table(name).drop("folder")
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"

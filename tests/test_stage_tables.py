@@ -95,14 +95,17 @@ def test_the_joins_shuffle_no_stored_side_and_sort_nothing(spark, store):
     assert store.facts(RUNS[0], "counts") == {"content": "counts", "buckets": 4, "has_slices": True}
     counts, join1 = store.read(RUNS, "counts"), store.read(RUNS, "join1")
     with (
+        session_settings(spark, {"spark.sql.shuffle.partitions": 9}),
         store.buckets(RUNS, "C12") as pairs,
         store.buckets(RUNS, "C1") as firsts,
         store.buckets(RUNS, "C2") as seconds,
     ):
         first = attach_first_totals(pairs, firsts, has_slices=True)
-        second = attach_second_totals(join1, seconds, has_slices=True)
+        second = attach_second_totals(join1, seconds, 4, has_slices=True)
         assert shuffled_rows(spark, first.collect) == 0
         assert shuffled_rows(spark, second.collect) == PAIRS
+        unsliced = attach_second_totals(join1, seconds, 4, has_slices=False)
+        assert shuffled_rows(spark, unsliced.collect) == PAIRS
         assert "Sort" not in physical_plan(first) + physical_plan(second)
         assert_same_rows(first, join_first_word(counts).select(first.columns).collect())
         assert_same_rows(second, join_second_word(join1, counts).select(second.columns).collect())
@@ -121,9 +124,10 @@ def test_a_word_in_a_third_of_all_pairs_is_spread_over_the_buckets(spark):
     )
     with session_settings(spark, {ROWS_PER_SLICE: 100}):
         counts = BucketedCounts.of(pairs)
-    count, keys = counts.buckets
+        rows = counts.pair_rows()
+    count, keys, _ = counts.buckets
     bucket = f"pmod(hash({', '.join(keys)}), {count})"
-    sizes = Counter(counts.rows.where("tag = 'C12'").selectExpr(bucket).collect())
+    sizes = Counter(rows.selectExpr(bucket).collect())
     assert len(sizes) == count == 19 and max(sizes.values()) < 1.6 * 30_000 / count
 
 
