@@ -87,9 +87,11 @@ class RunFinisher:
         before = STAGES[STAGES.index(stage) - 1]
         spans = self.store.spans(self._having(before, runs), before)
         if stage in ("join1", "join2"):
+            # Buckets were sized for the languages that were counted together, and for no more.
             by_buckets = defaultdict(list)
             for run in runs:
-                by_buckets[self._count_facts(run).get("buckets")].append(run)
+                buckets = self._count_facts(run).get("buckets")
+                by_buckets[(run.run_id, buckets) if buckets else None].append(run)
             with ExitStack() as tables:
                 parts = [self._joined(stage, alike, tables) for alike in by_buckets.values()]
                 self.store.write(runs, stage, reduce(DataFrame.union, parts), spans)

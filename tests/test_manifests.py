@@ -8,6 +8,7 @@ import pytest
 
 from pairstats.audits.outputs import audit_outputs
 from pairstats.cli import main
+from pairstats.plans.resume import resume_from_paths
 from pairstats.plans.settings import RunSettings
 from pairstats.plans.stage_jobs import run_counts, run_join_first_word, run_scores
 from pairstats.plans.text_chain import run_text_stages
@@ -16,7 +17,7 @@ from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.manifests import MANIFEST, IncompleteOutputError, publishing, verified_inputs
 from pairstats.sources.stage_files import COUNT_LINES, read_decade_totals, read_stage
 from pairstats.sources.tables import SCHEMAS, literal_table, read_table, write_table
-from tests.brute_force import top_lists
+from tests.brute_force import g_squared, top_lists
 from tests.small_corpus import KEPT, fail
 from tests.support import assert_same_rows, scanned_rows, snapshot, write_lines
 
@@ -160,6 +161,17 @@ def test_scoring_reads_the_side_table_and_no_pair_count(spark, counting, tmp_pat
         assert scanned_rows(spark, lambda: run_scores(spark, *paths)) < lines / 5
 
 
+def test_a_resumed_run_is_scored_from_the_side_table(spark, tmp_path):
+    # The side table is given a total of its own, which shows where the score has come from.
+    parts = PARTS | {"_side/decade_totals/part-0": ["en\t1990\tN\t50"]}
+    left = {
+        "counts": publish_counts(spark, tmp_path / "counts", parts),
+        "join2": write_lines(tmp_path / "joined.txt", ["en\t1990\ta\tb\t2\t2\t2"]),
+    }
+    (row,) = resume_from_paths(spark, str(tmp_path / "base"), left).collect()
+    assert row.llr == pytest.approx(g_squared(2, 2, 2, 50))
+
+
 def test_a_pattern_that_picks_some_parts_gets_only_their_totals(spark, tmp_path):
     folder = publish_counts(spark, tmp_path / "counts")
     assert read_decade_totals(spark, f"{folder}/part-0").isEmpty()

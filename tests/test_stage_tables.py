@@ -32,6 +32,7 @@ from tests.support import (
     scanned_rows,
     session_settings,
     shuffled_rows,
+    write_lines,
 )
 
 RUNS = [Run("it's", "en"), Run("it's", "he")]
@@ -131,6 +132,16 @@ def test_a_word_in_a_third_of_all_pairs_is_spread_over_the_buckets(spark):
     assert len(sizes) == count == 19 and max(sizes.values()) < 1.6 * 30_000 / count
 
 
+@pytest.mark.parametrize("empty", [["he"], ["he", "en"]])
+def test_a_language_without_pairs_gets_empty_stages(spark, counting, tmp_path, empty):
+    for lang in empty:
+        write_lines(Path(counting.inputs[lang]), ["not a record"])
+    listed = run_all_stages(spark, RunSettings(counting, str(tmp_path / "base")))
+    assert_same_rows(listed, [entry for entry in top_lists(KEPT) if entry[0] not in empty])
+    totals = read_decade_totals(spark, f"{tmp_path}/base/*/*/counts")
+    assert totals.count() == sum(lang not in empty for lang, _ in DECADES)
+
+
 def copy_stages(store, base, stages):
     """A store with the rows of some stages, after passing each through its function."""
     copy = RunStore(store.spark, str(base))
