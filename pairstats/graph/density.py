@@ -43,16 +43,18 @@ def core_numbers(graph: WordGraph) -> DataFrame:
 def _lowered(graph: WordGraph, arcs: DataFrame, estimates: DataFrame) -> DataFrame:
     """Each estimate lowered to the h-index of its neighbours', from a histogram of them.
 
-    Where the arcs have to be shuffled, only those of the words beside one that ``fell`` are.
+    Where the arcs have to be shuffled, only the words beside one that ``fell`` take part.
     """
+    settled, unsettled = estimates.limit(0), estimates
     if not graph.is_small:
-        fallen = estimates.where("fell").selectExpr("id AS b")
-        _, arcs = screen(arcs, screen(arcs, fallen, ["b"])[1], ["a"])
+        _, affected = screen(arcs, estimates.where("fell").selectExpr("id AS b"), ["b"])
+        _, arcs = screen(arcs, affected, ["a"])
+        settled, unsettled = screen(estimates, affected.selectExpr("a AS id"), ["id"])
     levels = graph.attach(arcs, "b", estimates.drop("fell")).selectExpr(
         "a AS id", "least(core, degree_a) AS level", "1 AS neighbours", "bigint(NULL) AS before"
     )
     histogram = aggregate(
-        levels.union(estimates.selectExpr("id", "core", "0", "core")),
+        levels.union(unsettled.selectExpr("id", "core", "0", "core")),
         ["id", "level"],
         "sum(neighbours) AS neighbours",
         "max(before) AS before",
@@ -60,7 +62,8 @@ def _lowered(graph: WordGraph, arcs: DataFrame, estimates: DataFrame) -> DataFra
     support = "sum(neighbours) OVER (PARTITION BY id ORDER BY level DESC)"
     reached = histogram.selectExpr("id", "before", f"nullif(least(level, {support}), 0) AS level")
     core = "least(max(level), max(before))"
-    return aggregate(reached, ["id"], f"{core} AS core", f"{core} < max(before) AS fell")
+    lowered = aggregate(reached, ["id"], f"{core} AS core", f"{core} < max(before) AS fell")
+    return lowered.union(settled.selectExpr("id", "core", "false"))
 
 
 def _lowered_along_chains(graph: WordGraph, arcs: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -18,9 +18,9 @@ from pairstats.functions.vectors import elementwise_sql
 from pairstats.lexicon.spelling import word_frequencies
 from pairstats.operators.columns import aggregate
 from pairstats.operators.convergence import Convergence
-from pairstats.operators.counts import BY_LANG
+from pairstats.operators.counts import BY_LANG, PAIR
 from pairstats.operators.ranking import with_position
-from pairstats.operators.skew import fits_broadcast, lookup
+from pairstats.operators.skew import estimate_key_sizes, fits_broadcast, lookup
 from pairstats.sources.scratch import LoopState, output_path
 
 
@@ -37,11 +37,13 @@ def learn_classes(
     assignment = with_position(words, BY_LANG, [F.desc("frequency"), "word"]).selectExpr(
         "lang", "word", f"int((position - 1) % {classes}) AS word_class"
     )
-    is_small = fits_broadcast(assignment)
+    # Words that do not fit a broadcast are joined in every sweep, but measured only once.
+    uses = pooled.selectExpr("lang", *PAIR, "explode(array(w1, w2)) AS partner")
+    sizes = None if fits_broadcast(assignment) else estimate_key_sizes(uses, ["lang", "partner"])
     progress = progress or class_information()
     qualities, state, best_state, best = progress.history, LoopState(), LoopState(), None
     for sweep in count():
-        contexts = state.update(_class_contexts(pooled, assignment, classes, is_small))
+        contexts = state.update(_class_contexts(pooled, assignment, classes, sizes))
         tables = _class_tables(contexts, classes)
         settled = progress.has_settled({lang: mutual_information(tables[lang]) for lang in tables})
         worse = F.col("lang").isin([lang for lang, own in qualities.items() if own[-1] < max(own)])
@@ -63,7 +65,7 @@ def mutual_information(table: np.ndarray) -> float:
 
 
 def _class_contexts(
-    pooled: DataFrame, assignment: DataFrame, classes: int, is_small: bool
+    pooled: DataFrame, assignment: DataFrame, classes: int, sizes: DataFrame | None
 ) -> DataFrame:
     """Each word's class and ``context``: its counts before and after each class, and itself."""
     sides = pooled.selectExpr(
@@ -72,11 +74,10 @@ def _class_contexts(
     # Every word is also its own partner, without weight, which brings it its own class.
     sides = sides.union(assignment.selectExpr("lang", "0L", "word", "word", "0"))
     partners = assignment.withColumnRenamed("word", "partner")
-    slots = lookup(sides, partners, ["lang", "partner"], is_small=is_small).selectExpr(
-        "*", f"if(word = partner, {2 * classes}, offset + word_class) AS slot"
-    )
+    joined = lookup(sides, partners, ["lang", "partner"], is_small=sizes is None, key_sizes=sizes)
+    slot = f"if(word = partner, {2 * classes}, offset + word_class) AS slot"
     return aggregate(
-        slots,
+        joined.selectExpr("*", slot),
         ["lang", "word"],
         "sum(c12) AS frequency",
         f"max(if(slot = {2 * classes}, word_class, NULL)) AS word_class",

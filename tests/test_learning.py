@@ -26,7 +26,7 @@ from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import SCHEMAS, literal_table
 from tests.brute_force import decade_counts, roc_area
 from tests.odd_data import random_rows
-from tests.support import assert_same_rows, kept_table, read_report, session_settings
+from tests.support import TIGHT_LIMITS, assert_same_rows, kept_table, read_report, session_settings
 
 NOISE = random_rows(8, 150)
 
@@ -210,6 +210,17 @@ def test_word_classes_beat_dealing_by_frequency(spark, giant):
     assert quality(found) > 1.25 * quality(dealt)
 
 
+def test_word_classes_are_the_same_without_broadcasts(spark):
+    pooled = counts_of(spark, family_rows(14))
+
+    def after_one_sweep():
+        return learn_classes(pooled, 4, Convergence("mutual_information", 9)).collect()
+
+    with session_settings(spark, TIGHT_LIMITS):
+        joined = after_one_sweep()
+    assert_same_rows(joined, after_one_sweep())
+
+
 def test_histories_of_one_era_share_a_cluster(spark, tmp_path):
     rng = random.Random(15)
     rows = [
