@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from pairstats.operators.bucketed_counts import BucketedCounts, count_buckets
 from pairstats.operators.skew import BYTES_PER_FIELD, lookup
-from pairstats.session import broadcast_bytes, default_setting
+from pairstats.session import broadcast_bytes
 from pairstats.sources.filesystem import FileSystem
 from pairstats.sources.manifests import MANIFEST, Output, publish, set_aside
 from pairstats.sources.reports import REPORT_NAME, write_report
@@ -40,9 +40,6 @@ _EMPTY_NAME = "%"
 # gather the rows of each run first.
 _FEW_RUNS = 4
 
-# A task that may keep so many files open need not sort its rows by their partition.
-_OPEN_FILES = ("spark.sql.maxConcurrentOutputFileWriters", "32")
-
 # Turns the written rows of a stage into a row of counters per run.
 Counters = Callable[[DataFrame], DataFrame]
 
@@ -235,8 +232,7 @@ class RunStore:
         facts["content"] = LAYOUTS.get(stage, SCORE_LINES).stage
         with self._files.staging_folder(self.base) as staging:
             draft = self._files.qualified(f"{staging}/output")
-            with default_setting(self.spark, *_OPEN_FILES) if stage in LAYOUTS else nullcontext():
-                yield draft
+            yield draft
             for number, run in enumerate(runs):
                 set_aside(self._files, self.folder(run, stage))
                 publish(self._files, _part(draft, number), self.folder(run, stage), facts)

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.pairstats.broadcastBytes"
 ROWS_PER_SLICE = "spark.pairstats.rowsPerSlice"
 
+# A task that may keep several files open need not sort its rows by their partition.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def get_session(app_name: str = "pairstats") -> SparkSession:
     """Return a session with the settings that results depend on.
@@ -15,12 +18,14 @@ def get_session(app_name: str = "pairstats") -> SparkSession:
     ANSI mode turns a sum beyond 64 bits into an error instead of a wrong total. Cluster size,
     memory and shuffle partitions are left to ``spark-submit``.
     """
-    return (
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
+    spark.conf.set(OPEN_FILES, spark.conf.get(OPEN_FILES, "32"))
+    return spark
 
 
 @contextmanager

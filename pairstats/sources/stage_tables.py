@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairstats.session import OPEN_FILES
 from pairstats.sources.manifests import Output
 from pairstats.sources.scratch import working_path
 
@@ -87,9 +88,11 @@ class Buckets(NamedTuple):
     def declared(self, spark: SparkSession, path: str, partitions: str) -> Iterator[str]:
         """The name of an external table at the path, for the length of the block. Files stay."""
         name = f"spark_catalog.default.pairstats_{uuid.uuid4().hex}"
+        # A writer of one file at a time sorts the rows, and would undo the order of the caller.
+        order = "" if int(spark.conf.get(OPEN_FILES)) else f"SORTED BY ({self.keys[0]})"
         spark.sql(
             f"""CREATE TABLE {name} ({self.schema}) USING parquet PARTITIONED BY ({partitions})
-            CLUSTERED BY ({", ".join(self.keys)}) INTO {self.count} BUCKETS
+            CLUSTERED BY ({", ".join(self.keys)}) {order} INTO {self.count} BUCKETS
             LOCATION {_quoted(path)}"""
         )
         try:
