@@ -54,6 +54,9 @@ def _count(batches: Iterator[pa.RecordBatch], features: Features) -> Iterator[pa
             held = []
     if held:
         yield from _added_up(held).to_batches()
+    # The worker stays alive beside those of later steps, so it should not sit on freed memory.
+    held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def count_features(docs: DataFrame, features: Features) -> DataFrame:
@@ -97,6 +100,7 @@ def _sum_frequent(
             **{name: per_text(owners, values[name].take(places)) for name in names},
         }
         yield pa.record_batch(columns).to_struct_array()
+    pa.default_memory_pool().release_unused()
 
 
 def sum_values(
