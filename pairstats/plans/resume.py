@@ -1,8 +1,8 @@
 """Take runs from their last finished stage to the end, without the raw corpus."""
 
 import logging
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import reduce
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
+from pairstats.functions.periods import FIRST_YEAR, LAST_YEAR
 from pairstats.operators.bucketed_counts import attach_first_totals, attach_second_totals
 from pairstats.operators.ranking import LIST_LENGTH, top_pairs
 from pairstats.operators.stored_counts import (
@@ -25,8 +26,10 @@ from pairstats.operators.stored_counts import (
     stored_decade_totals,
 )
 from pairstats.plans.run_store import LAYOUTS, STAGES, Run, RunStore, select_runs
+from pairstats.session import rows_per_slice
 from pairstats.sources.scratch import output_path
 from pairstats.sources.stage_files import read_decade_totals, read_stage_lines
+from pairstats.sources.stage_tables import plan_spans
 from pairstats.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -38,7 +41,8 @@ class RunFinisher:
 
     ``stored`` gives the stages that each run has in the store. A run may also start from stages
     kept elsewhere: ``left_rows`` has their rows, and ``origins`` the last such stage of each run.
-    ``left_totals`` may give the N rows of those counts at less cost.
+    ``left_totals`` may give the N rows of those counts at less cost, and ``left_spans`` the spans
+    of decades in which to store what is made from them.
     """
 
     store: RunStore
@@ -47,6 +51,7 @@ class RunFinisher:
     origins: Mapping[Run, str] = field(default_factory=dict)
     left_rows: Mapping[str, DataFrame] = field(default_factory=dict)
     left_totals: DataFrame | None = None
+    left_spans: Sequence[int] = ()
 
     def finish(self) -> None:
         """Take all runs to the end. A failed stage ends its run; its error is raised last."""
@@ -86,6 +91,8 @@ class RunFinisher:
     def _write(self, stage: str, runs: list[Run]) -> None:
         before = STAGES[STAGES.index(stage) - 1]
         spans = self.store.spans(self._having(before, runs), before)
+        if self._having(before, runs) != runs:
+            spans = sorted({*spans, *self.left_spans})
         if stage in ("join1", "join2"):
             # Buckets were sized for the languages that were counted together, and for no more.
             by_buckets = defaultdict(list)
@@ -148,22 +155,30 @@ class RunFinisher:
         return reduce(DataFrame.unionByName, parts)
 
 
-def find_origins(left_lines: Mapping[str, DataFrame]) -> dict[Run, str]:
-    """The latest stage in which each run has any line, for each language it has there."""
+def measure_lines(left_lines: Mapping[str, DataFrame]) -> tuple[dict[Run, str], Counter]:
+    """Where each run stopped, and how many lines each decade has in its largest stage.
+
+    A run stopped at the latest stage in which it has any line, in each language it has there. A
+    decade beyond the calendar counts with the nearest one in it, so dirty lines cannot add any.
+    """
+    language = "if(well_formed, lang, NULL) AS lang"
+    decade = f"least(greatest(decade, {FIRST_YEAR}), {LAST_YEAR}) DIV 10 * 10 AS decade"
     parts = []
     for stage, lines in left_lines.items():
-        judged = LAYOUTS[stage].parse_all(lines)
-        language = "if(well_formed, lang, NULL) AS lang"
-        parts.append(judged.selectExpr("run_id", language, f"{STAGES.index(stage)} AS place"))
+        judged, place = LAYOUTS[stage].parse_all(lines), f"{STAGES.index(stage)} AS place"
+        parts.append(judged.selectExpr("run_id", language, place, decade))
     if not parts:
-        return {}
-    found = reduce(DataFrame.union, parts).distinct().collect()
+        return {}, Counter()
+    lines, sets = reduce(DataFrame.union, parts), [("run_id", "lang", "place"), ("place", "decade")]
+    sizes, found = Counter(), []
+    for row in lines.groupingSets(sets, *lines.columns).count().collect():
+        if row.decade is None:
+            found.append(row)
+        else:
+            sizes[row.decade] = max(sizes[row.decade], row["count"])
     latest = {row.run_id: row.place for row in sorted(found, key=lambda row: row.place)}
-    return {
-        Run(run_id, lang): STAGES[place]
-        for run_id, lang, place in found
-        if lang is not None and place == latest[run_id]
-    }
+    last = (row for row in found if row.lang is not None and row.place == latest[row.run_id])
+    return {Run(row.run_id, row.lang): STAGES[row.place] for row in last}, sizes
 
 
 def resume_runs(
@@ -182,9 +197,13 @@ def resume_runs(
     """
     left_lines = left_lines or {}
     store = RunStore(spark, base)
-    origins = find_origins(left_lines)
+    origins, sizes = measure_lines(left_lines)
+    # Each task of a join writes one file per run and span, which should hold about a slice.
+    files = int(spark.conf.get("spark.sql.shuffle.partitions")) * len(origins)
+    spans = plan_spans(sizes, files * rows_per_slice(spark))
     left_rows = {stage: LAYOUTS[stage].parse(lines) for stage, lines in left_lines.items()}
-    finisher = RunFinisher(store, store.finished_stages(), k, origins, left_rows, left_totals)
+    stored = store.finished_stages()
+    finisher = RunFinisher(store, stored, k, origins, left_rows, left_totals, spans)
     for run, stages in finisher.stored.items():
         if "top" not in stages:
             store.require_settings(run, {"k": k})

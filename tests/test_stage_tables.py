@@ -18,7 +18,7 @@ from pairstats.operators.bucketed_counts import (
 from pairstats.operators.stored_counts import join_first_word, join_second_word
 from pairstats.plans.full_run import LIST_COLUMNS, run_all_stages
 from pairstats.plans.resume import resume_runs
-from pairstats.plans.run_store import Run, RunStore
+from pairstats.plans.run_store import LAYOUTS, Run, RunStore
 from pairstats.plans.settings import RunSettings
 from pairstats.session import ROWS_PER_SLICE
 from pairstats.sources.manifests import IncompleteOutputError
@@ -160,6 +160,23 @@ def test_counts_without_buckets_are_resumed_unless_a_part_is_missing(spark, stor
     assert copy.finished_stages() == dict.fromkeys(RUNS, {"counts"})
 
 
+def test_a_run_that_is_resumed_from_text_is_stored_in_spans(spark, store, tmp_path):
+    def lines_of(stage):
+        rows = store.read(RUNS, stage).replace(1400, -(2**62), "decade")
+        return LAYOUTS[stage].format(rows, "0L AS line_id", "run_id")
+
+    with session_settings(spark, {ROWS_PER_SLICE: 5}):
+        left = {stage: lines_of(stage) for stage in ("counts", "join1")}
+        listed = resume_runs(spark, str(tmp_path), left).replace(-(2**62), 1400, "decade")
+    assert_same_rows(listed.select(*LIST_COLUMNS), top_lists(KEPT))
+    resumed = RunStore(spark, str(tmp_path))
+    for stage in ("join2", "scores"):
+        assert resumed.spans(RUNS, stage) == [0, 1990, 2000]
+        some = resumed.read(RUNS, stage, decades=(1990, 1990))
+        assert scanned_rows(spark, some.collect) == some.count() < PAIRS
+        assert resumed.read(RUNS, stage, decades=(-(2**62), 0)).count() == 1
+
+
 def test_the_audit_finds_the_decades_whose_stages_disagree(store, tmp_path):
     changes = dict.fromkeys(["counts", "join2", "top"], lambda rows: rows)
     changes["join1"] = lambda rows: rows.where("decade != 1400")
