@@ -4,6 +4,9 @@ Each batch adds one new folder, which counts only once it is complete and is not
 folder names are the record of applied batches, so data and record cannot disagree: a stopped write
 leaves the previous state readable, and a batch that is offered again is skipped. A table has one
 writer at a time, which empties the folders that it wrote once two complete ones supersede them.
+
+A writer leaves a note in the latest folder before it adds the next. So whoever has listed the table
+once can tell from that folder alone that nothing was added since, however long the history is.
 """
 
 import re
@@ -17,9 +20,11 @@ from pyspark.sql.types import StructType
 
 from pairstats.operators.screening import screen
 from pairstats.sources.filesystem import FileSystem
-from pairstats.sources.manifests import set_aside, unfinished_in
+from pairstats.sources.manifests import MANIFEST, set_aside, unfinished_in
 from pairstats.sources.tables import literal_table, write_table
 
+_FOLLOWED = "_followed"
+
 
 class Commit(NamedTuple):
     """One applied batch. A complete commit holds the whole table and supersedes earlier ones."""
@@ -49,9 +54,20 @@ class BatchTable:
         self.columns = StructType.fromDDL(schema).names
         self._files = FileSystem(spark, path)
         self._own_commits: dict[int, Callable[[], None]] = {}
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
         """The applied batches, oldest first."""
+        if not self._known or not self._is_latest(self._known[-1].folder):
+            self._known = self._listed()
+        return list(self._known)
+
+    def _is_latest(self, folder: str) -> bool:
+        """A folder that was emptied may have lost its note, but then its manifest is gone too."""
+        exists = self._files.exists
+        return not exists(f"{folder}/{_FOLLOWED}") and exists(f"{folder}/{MANIFEST}")
+
+    def _listed(self) -> list[Commit]:
         found = self._files.glob(f"{self.path}/[0-9]*-batch*")
         folders = sorted(set(found) - unfinished_in(self._files, self.path))
         names = (re.search(r"-batch(-?\d+)(-complete)?$", folder) for folder in folders)
@@ -79,9 +95,12 @@ class BatchTable:
         if any(commit.batch == batch for commit in commits):
             return
         folder = f"{self.path}/{len(commits):09d}-batch{batch}{'-complete' * is_complete}"
+        if commits:
+            self._files.leave_note(f"{commits[-1].folder}/{_FOLLOWED}")
         set_aside(self._files, folder)
         write = partial(write_table, rows.selectExpr(*self.columns), partition_by=self.partition_by)
         self._own_commits[len(commits)] = self._files.fill_new_folder(folder, write)
+        self._known = [*commits, Commit(batch, is_complete, self._files.qualified(folder))]
         if is_complete:
             for place in [place for place in self._own_commits if place < _current_start(commits)]:
                 self._own_commits.pop(place)()

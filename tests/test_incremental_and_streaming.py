@@ -76,6 +76,28 @@ def test_a_writer_frees_its_own_superseded_commits_but_remembers_their_batches(s
     assert table.read().count() == 4
 
 
+def test_the_history_is_listed_again_only_after_another_writer_came(spark, tmp_path, monkeypatch):
+    glob, listings = FileSystem.glob, []
+
+    def noted_glob(files, pattern):
+        listings.append(pattern)
+        return glob(files, pattern)
+
+    monkeypatch.setattr(FileSystem, "glob", noted_glob)
+    open_table = partial(CountTable, spark, str(tmp_path), "key bigint, n bigint", {"n": "sum"})
+    first, second, batch = open_table(), open_table(), spark.sql("SELECT 0L AS key, 1L AS n")
+    first.merge(0, batch)
+    listings.clear()
+    for number in (1, 2, 1, 3):
+        first.merge(number, batch)
+    assert first.has(2) and first.read().collect() == [(0, 4)] and not listings
+
+    for number, writer in [(4, second), (4, first), (5, first), (6, second), (7, second)]:
+        writer.merge(number, batch)
+    assert first.read().collect() == [(0, 8)] and listings
+    assert first.commits() == second.commits() == open_table().commits()
+
+
 def test_a_refresh_rewrites_only_touched_decades_and_survives_a_stop(spark, tmp_path, stop_before):
     published = PublishedLists(spark, str(tmp_path), k=5)
     published.refresh(1, kept_table(spark, ROWS))
