@@ -18,8 +18,14 @@ from pairstats.plans.incremental import DeliveredCounts, PublishedLists
 from pairstats.plans.ingest import ingest_records
 from pairstats.plans.resume import resume_from_paths
 from pairstats.plans.reuse_counts import import_counts, merge_runs
-from pairstats.plans.run_store import LAYOUTS
-from pairstats.plans.settings import CountSettings, RunSettings, clean_setting, select_languages
+from pairstats.plans.run_store import LAYOUTS, RunStore
+from pairstats.plans.settings import (
+    CountSettings,
+    RunSettings,
+    clean_setting,
+    new_run_id,
+    select_languages,
+)
 from pairstats.plans.stage_jobs import (
     run_counts,
     run_join_first_word,
@@ -27,6 +33,7 @@ from pairstats.plans.stage_jobs import (
     run_scores,
     run_top_pairs,
 )
+from pairstats.plans.stored_runs import derive_run, rerank_run
 from pairstats.plans.text_chain import run_text_stages
 from pairstats.session import get_session
 from pairstats.sources.manifests import FINISHED, IncompleteOutputError
@@ -55,11 +62,16 @@ _OPTIONS = {
         "help": "line table, or per language a file or one of Spark's lists, as in spark:english",
     },
     "--custom-stopwords": {**_PER_LANGUAGE, "help": "lists that replace the standard ones"},
+    "--more-stopwords": {**_PER_LANGUAGE, "help": "lists that add to those of the stored run"},
     "--format": {"choices": FILE_FORMATS, "default": "sequence", "help": "of input files"},
     "--include-key": {"action": "store_true", "help": "parse record keys too"},
     "--languages": {"default": "", "help": "some of he,en; by default both"},
     "--language": {"action": "append", "required": True, "help": "any code; may be repeated"},
     "--run-id": {"help": "by default the start time; give an earlier one to go on with it"},
+    "--runs": {"required": True, "help": "the output base of whole runs"},
+    "--from-run": {"required": True, "help": "the id of a stored run"},
+    "--measure": {"action": "append", "required": True, "help": "such as pmi; may be repeated"},
+    "--min-count": {"type": int, "default": 1, "help": "the fewest occurrences of a listed pair"},
     "--counts": {"required": True, "help": "stored counts: a folder, pattern or table"},
     "--pairs": {"required": True, "help": "the output of the stage before"},
     "--left": {"action": "append", "metavar": "STAGE=PATH", "help": "lines of stopped runs"},
@@ -115,6 +127,20 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     (run_text_stages if args.text_stages else run_all_stages)(spark, settings)
 
 
+def _derive(spark: SparkSession, args: Arguments) -> None:
+    """Make a new run under the output base from the counts of one that is stored there."""
+    lists, run_id = _source(args.more_stopwords), args.run_id or new_run_id()
+    more = Stopwords.from_lines(read_stopword_lines(spark, lists)) if lists else None
+    print(f"run id: {run_id}")
+    derive_run(RunStore(spark, args.output), args.from_run, run_id, more, args.decades, args.k)
+
+
+def _rerank(spark: SparkSession, args: Arguments) -> None:
+    """Store the top lists of a stored run under other association measures."""
+    options = (args.measure, args.min_count, args.decades, args.k)
+    write_table(rerank_run(RunStore(spark, args.runs), args.from_run, *options), args.output)
+
+
 def _count(spark: SparkSession, args: Arguments) -> None:
     """Stage 1: count raw records."""
     run_counts(spark, _count_settings(args, args.language), args.output)
@@ -217,6 +243,8 @@ _COMMANDS = {
     "score": (_score, "--pairs --counts"),
     "top": (_top, "--pairs --k --decades"),
     "resume": (_resume, "--left --k"),
+    "derive": (_derive, "--from-run --run-id --more-stopwords --decades --k"),
+    "rerank": (_rerank, "--runs --from-run --measure --min-count --decades --k"),
     "verify": (_verify, ""),
     "merge": (_merge, "--counts"),
     "import-counts": (_import_counts, "--counts"),

@@ -1,5 +1,6 @@
 """The whole job: from raw records to the top lists, with every stage stored."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from pairstats.sources.scratch import materialize, output_path
 
 LIST_COLUMNS = ("lang", "decade", "rank", "w1", "w2", "llr")
 
+# The languages of one run, each with all that decides its results.
+Described = Mapping[Run, Mapping[str, object]]
+
 
 def tally(
     spark: SparkSession, settings: CountSettings, stopwords: Stopwords | None = None
@@ -33,6 +37,23 @@ def rank_records(spark: SparkSession, settings: CountSettings, k: int = LIST_LEN
     return rank_counts(kept_pairs(tally(spark, settings)), BY_DECADE, k).selectExpr(*LIST_COLUMNS)
 
 
+def complete_run(
+    store: RunStore, runs: Described, count: Callable[[Described], None], k: int
+) -> DataFrame:
+    """Take one run to its top lists. ``count`` stores the counts of the languages that lack them.
+
+    Finished stages are reused. If they were described otherwise, that is an error.
+    """
+    (run_id,) = {run.run_id for run in runs}
+    finished = store.finished_stages(run_id)
+    for run in runs.keys() & finished.keys():
+        store.require_settings(run, runs[run])
+    if new_runs := {run: described for run, described in runs.items() if run not in finished}:
+        count(new_runs)
+    RunFinisher(store, {run: finished.get(run, {"counts"}) for run in runs}, k).finish()
+    return store.read(list(runs), "top").selectExpr(*LIST_COLUMNS)
+
+
 def run_all_stages(spark: SparkSession, settings: RunSettings) -> DataFrame:
     """Count, join, score and rank under ``base/lang/run id/stage``, and return the top lists.
 
@@ -46,10 +67,8 @@ def run_all_stages(spark: SparkSession, settings: RunSettings) -> DataFrame:
         Run(settings.run_id, lang): described
         for lang, described in settings.describe(stopwords).items()
     }
-    finished = store.finished_stages(settings.run_id)
-    for run in runs.keys() & finished.keys():
-        store.require_settings(run, runs[run])
-    if new_runs := {run: described for run, described in runs.items() if run not in finished}:
+
+    def count(new_runs: Described) -> None:
         counting = replace(settings.counting, languages=tuple(run.lang for run in new_runs))
         tallied, run_id = tally(spark, counting, stopwords), F.lit(settings.run_id)
         store.write_counts(
@@ -57,8 +76,8 @@ def run_all_stages(spark: SparkSession, settings: RunSettings) -> DataFrame:
             BucketedCounts.of(kept_pairs(tallied).withColumn("run_id", run_id)),
             lambda counts: run_counters(tallied, counts).withColumn("run_id", run_id),
         )
-    RunFinisher(store, {run: finished.get(run, {"counts"}) for run in runs}, settings.k).finish()
-    return store.read(list(runs), "top").selectExpr(*LIST_COLUMNS)
+
+    return complete_run(store, runs, count, settings.k)
 
 
 def standard_settings(corpus: Corpus, **changes: object) -> CountSettings:

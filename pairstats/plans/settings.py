@@ -32,6 +32,11 @@ def select_languages(setting: str) -> tuple[str, ...]:
     return tuple(lang for lang in LANGUAGES if lang in codes) or LANGUAGES
 
 
+def new_run_id() -> str:
+    """The id of a run that starts now."""
+    return datetime.now().strftime("%Y%m%d%H%M%S")
+
+
 @dataclass
 class CountSettings:
     """What to count.
@@ -77,7 +82,7 @@ class RunSettings:
 
     counting: CountSettings
     output_base: str
-    run_id: str = field(default_factory=lambda: datetime.now().strftime("%Y%m%d%H%M%S"))
+    run_id: str = field(default_factory=new_run_id)
     k: int = LIST_LENGTH
 
     def __post_init__(self) -> None:
