@@ -6,6 +6,9 @@ opposite, is the longest Lyndon word at its place (Bannai et al. 2017). So a tex
 left with that of its reversal, in constant time and for periods of any length.
 """
 
+import re
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import dense_ids, offsets_of, split_words
-from pairstats.llm.documents import map_texts, read_input
+from pairstats.llm.documents import map_texts, packed, read_input, unpacked
 from pairstats.llm.suffix_trees import Extensions
 
 MIN_LENGTH = 24
@@ -22,6 +25,7 @@ MIN_PERIODS = 3
 _FIELDS = ["start", "length", "period"]
 _RUN = "struct<start: bigint, length: bigint, period: bigint>"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_WORD_END = re.compile(rb"(?<=\S)(?=\s)")
 
 
 def _lyndon_words(ranks: list[int]) -> list[tuple[int, int]]:
@@ -82,6 +86,24 @@ def _collapse(texts: pa.Array, min_length: int, min_periods: int) -> pa.StructAr
     return pa.record_batch(columns).to_struct_array()
 
 
+def _cut(texts: pa.Array, min_length: int, min_periods: int) -> pa.StructArray:
+    """What is left of each text that has a run, or else null, and the number of words dropped."""
+    runs = _collapse(texts, min_length, min_periods).field("runs")
+    left, dropped = [None] * len(texts), np.zeros(len(texts), np.int64)
+    for at in np.flatnonzero(runs.value_lengths().to_numpy()):
+        pieces = _WORD_END.split(texts[at].as_py().encode())
+        kept = np.ones(len(pieces), bool)
+        for run in runs[at].as_py():
+            kept[run["start"] :][run["period"] : run["length"]] = False
+        left[at], dropped[at] = b"".join(compress(pieces, kept)), np.count_nonzero(~kept)
+    return pa.StructArray.from_arrays([pa.array(left, texts.type), dropped], ["cut", "n_dropped"])
+
+
+def _require_usable(min_length: int, min_periods: int) -> None:
+    if min_periods < 2 or min_length < min_periods:
+        raise ValueError("a run needs at least two periods, and a word for each")
+
+
 def collapse_runs(
     docs: DataFrame, min_length: int = MIN_LENGTH, min_periods: int = MIN_PERIODS
 ) -> DataFrame:
@@ -97,8 +119,7 @@ def collapse_runs(
     whole, in time close to linear. An empty table stays empty, and columns named like a result are
     replaced.
     """
-    if min_periods < 2 or min_length < min_periods:
-        raise ValueError("a run needs at least two periods, and a word for each")
+    _require_usable(min_length, min_periods)
     return map_texts(
         docs,
         lambda portions: (_collapse(texts, min_length, min_periods) for texts in portions),
@@ -106,6 +127,27 @@ def collapse_runs(
     )
 
 
+def cut_runs(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_periods: int = MIN_PERIODS
+) -> DataFrame:
+    """Cut the words that :func:`collapse_runs` drops out of ``text``, and keep its layout.
+
+    Each word goes with the white space before it, so all other lines and indents stay as they are.
+    ``n_dropped`` counts those words, and ``n_chars`` is brought up to date if there is one. A text
+    without a run stays exactly as it is, null included. Other odd cases are as in that function.
+    """
+    _require_usable(min_length, min_periods)
+    rows = map_texts(
+        docs.select(packed(docs), "text"),
+        lambda portions: (_cut(texts, min_length, min_periods) for texts in portions),
+        "cut string, n_dropped bigint",
+    )
+    changes = {"text": F.coalesce("cut", "row.text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.coalesce(F.length("cut"), "row.n_chars")
+    return unpacked(rows.withColumns(changes), *changes, "n_dropped")
+
+
 def run_report(collapsed: DataFrame) -> DataFrame:
     """Per row of :func:`collapse_runs`: its run of the most periods, and digests of the rest.
 

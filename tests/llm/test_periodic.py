@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairstats.llm.periodic import collapse_runs, periodic_runs, run_report, runs_in
+from pairstats.llm.periodic import collapse_runs, cut_runs, periodic_runs, run_report, runs_in
 from pairstats.llm.suffix_trees import Extensions, euler_tour, suffix_tree
 from tests.llm.support import documents, in_order, prose, stored_rows, words
 from tests.support import physical_plan
@@ -106,6 +106,28 @@ def test_the_report_takes_the_first_run_of_the_most_periods(spark):
     ]
 
 
+def test_cutting_runs_keeps_the_layout_and_leaves_other_texts_alone(spark):
+    cut = {
+        " Title\n\n" + "buy\tnow\x1c " * 20 + "\n\n  é\n": " Title\n\nbuy\tnow\x1c \n\n  é\n",
+        ("x " * 30 + "y\n") * 4 + "z": "x y\nz",
+        "x " * 100_000 + " " * 500_000: "x" + " " * 500_001,
+    }
+    texts = [*cut, *cut, None, "", " \t\n", "a  clean\r\n\ttext ", "x " * 23]
+    docs = documents(spark, texts).selectExpr("*", "7 AS row", "8 AS cut", "9 AS n_dropped")
+    found = sorted(cut_runs(docs).collect())
+    assert [row.text for row in found] == [cut.get(text, text) for text in texts]
+    assert [row.n_dropped for row in found] == [38, 122, 99_999] * 2 + [0] * 5
+    assert all((row.n_chars, row.row, row.cut) == (len(row.text or ""), 7, 8) for row in found)
+    assert cut_runs(docs).columns == docs.columns and cut_runs(docs.limit(0)).collect() == []
+
+
+def test_cutting_drops_the_words_that_a_plain_search_does(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(["a ", "b\n", "a\t ", " "], k=40)) for _ in range(200)]
+    found = in_order(cut_runs(documents(spark, texts), 5, 2), "text")
+    assert [" ".join(text.split()) for text in found] == [plain_collapse(t, 5, 2)[2] for t in texts]
+
+
 def test_unusable_limits_are_refused(spark):
     with pytest.raises(ValueError, match="two periods"):
         collapse_runs(documents(spark, []), min_periods=1)
