@@ -223,6 +223,26 @@ def repair_conversations(rows: DataFrame, block_turns: int = BLOCK_TURNS) -> Dat
     return short.union(long)
 
 
+def repaired_turns(rows: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
+    """The conversations after :func:`repair_conversations`, ready to be stored for training.
+
+    Deleted rows are gone, and ``turn`` runs from 0 without a gap, in place of ``block`` and
+    ``step``. ``old_turn`` is null for an inserted row. A conversation that loses all its rows is
+    absent. Long conversations are numbered in ranges, and other odd cases are as in that function.
+    """
+    short, long = (
+        _turns(edits.where(f"edit != '{DELETE}'")).select("row", "chat", "row.block", "row.step")
+        for edits in _short_and_long(rows, block_turns)
+    )
+    short = short.selectExpr("row", "row_number() OVER (PARTITION BY chat ORDER BY step) - 1L")
+    long = materialize(long.selectExpr("*", "0 AS whole"))
+    placed = with_position(long, ["whole"], ["chat", "block", "step"])
+    chats = materialize(aggregate(placed, ["chat"], "min(position) AS first", "count(*) key_rows"))
+    long = lookup(placed, chats, ["chat"], key_sizes=chats).selectExpr("row", "position - first")
+    numbered = short.union(long).toDF("row", "turn").withColumn("old_turn", F.col("row.turn"))
+    return unpacked(numbered, "turn", "old_turn").drop("block", "step")
+
+
 def _summary(edits: Iterable[tuple]) -> dict[str, object]:
     """Fold one conversation's edits as they stream by; only its audit is kept."""
     counters, audit, digest = Counter(dict.fromkeys(COUNTERS, 0)), bytearray(), hashlib.sha256()

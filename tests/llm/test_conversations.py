@@ -13,7 +13,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairstats.llm.alignment import END, START, Aligner, best_alignment
-from pairstats.llm.conversations import conversation_repairs, repair_conversations, repair_report
+from pairstats.llm.conversations import (
+    conversation_repairs,
+    repair_conversations,
+    repair_report,
+    repaired_turns,
+)
 from pairstats.sources.tables import literal_table
 from tests.llm.support import stored_rows
 from tests.support import assert_same_rows, physical_plan
@@ -160,9 +165,24 @@ def test_a_huge_conversation_is_never_gathered(spark):
     assert audit == plain_report(rows)[0][-2]
 
 
+def test_repaired_turns_are_numbered_without_gaps_in_the_order_of_the_plain_repair(spark):
+    rng = random.Random(3)
+    rows = [row for conv_id in range(40) for row in odd_chat(rng, conv_id, rng.randint(1, 9))]
+    rows += odd_chat(rng, None, 30) + odd_chat(rng, -1, 90) + [(-2, 0, "user", " ")]
+    turns = literal_table(spark, rows, TURNS).selectExpr("*", "turn AS position", "1 AS chat")
+    chats = defaultdict(list)
+    for row in sorted(repaired_turns(turns, 12).collect(), key=lambda row: row.turn):
+        assert row.turn == len(chats[row.conv_id]) and row.old_turn == row.position
+        chats[row.conv_id].append(f"{row.role}:{row.text}")
+    assert -2 not in chats
+    for conv_id, *_, digest in plain_report(rows):
+        assert hashlib.sha256("\n".join(chats[conv_id]).encode()).hexdigest() == digest
+
+
 def test_an_empty_table_stays_empty(spark):
     empty = literal_table(spark, [], TURNS)
     assert repair_conversations(empty).collect() == repair_report(empty).collect() == []
+    assert repaired_turns(empty).collect() == []
 
 
 def test_the_query_agrees_with_the_plain_search_and_shuffles_once(spark, sample_dir):
