@@ -9,12 +9,15 @@ The estimates do not depend on the order of the bits, so training is counting *g
 the bytes before it, as one number whose lowest byte is the latest. The trees are then weighed from
 the leaves up, two depths per shuffle. Such a *tier* falls into subtrees of at most 65,536 grams,
 however large or skewed the corpus is, and no machine ever holds the model.
+
+The model keeps what each tier was handed from below. So a gram that training never saw is priced
+by weighing only the one subtree of each tier that it falls in.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -26,6 +29,7 @@ from pairstats.functions.vectors import elementwise_sql
 from pairstats.llm.arrays import dense_ids, ranges, to_list, whole_groups
 from pairstats.llm.features import Features, count_features, sum_values
 from pairstats.operators.columns import aggregate
+from pairstats.operators.skew import fits_broadcast, lookup
 from pairstats.sources.scratch import distill, materialize
 
 DEPTH = 4
@@ -96,8 +100,18 @@ def _weigh(batch: pa.RecordBatch, depths: range) -> pa.RecordBatch:
     return pa.record_batch([grams, counts, *lists], ["feature", "count", "mixed", "rest", "part"])
 
 
-def _mixtures(grams: DataFrame, depth: int) -> DataFrame:
-    """The grams with their ``mixed`` and ``rest`` over all depths from ``depth`` to the root."""
+def _tier_depths(depth: int) -> range:
+    """The greatest depth of each tier, from the leaves to the root."""
+    return range(depth, -1, -2)
+
+
+def _with_subtree(grams: DataFrame, depth: int) -> DataFrame:
+    context = _mask(max(depth - 1, 0))
+    return grams.selectExpr("*", f"shiftright(feature & {context}L, {_BITS}) AS subtree")
+
+
+def _weighed(subtrees: DataFrame, depth: int) -> DataFrame:
+    """:func:`_weigh` whole subtrees of one tier. ``shorter`` is the gram in the tier above."""
     top = max(depth - 1, 0)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,19 +119,23 @@ def _mixtures(grams: DataFrame, depth: int) -> DataFrame:
             yield _weigh(batch, range(depth, top - 1, -1))
 
     # Near the root there are too few subtrees for many tasks.
-    tasks = min(int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16**top)
-    tier = materialize(
-        grams.selectExpr("*", f"shiftright(feature & {_mask(top)}L, {_BITS}) AS subtree")
-        .repartition(tasks, "subtree")
+    tasks = min(int(subtrees.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16**top)
+    return (
+        subtrees.repartition(tasks, "subtree")
         .sortWithinPartitions("subtree")
         .mapInArrow(weigh, _TIER)
+        .selectExpr("*", f"feature & {_mask(top - 1)}L AS shorter")
     )
-    if not top:
-        return tier
-    tier = tier.selectExpr("*", f"feature & {_mask(top - 1)}L AS shorter")
+
+
+def _handed_up(tier: DataFrame) -> DataFrame:
+    """The grams of the tier above, with the ``count`` and ``part`` of all that end in each."""
     parts = f"{elementwise_sql('sum(part[{i}])', _BITS)} AS part"
-    shorter = aggregate(tier, ["shorter"], "sum(count) AS count", parts)
-    above = _mixtures(shorter.withColumnRenamed("shorter", "feature"), top - 1)
+    sums = aggregate(tier, ["shorter"], "sum(count) AS count", parts)
+    return sums.withColumnRenamed("shorter", "feature")
+
+
+def _mixed_in(above: DataFrame, tier: DataFrame) -> DataFrame:
     above = above.selectExpr("feature AS shorter", "mixed AS mixed_above", "rest AS rest_above")
     return tier.join(above, "shorter").selectExpr(
         "feature",
@@ -127,11 +145,21 @@ def _mixtures(grams: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _code_lengths(grams: DataFrame, depth: int) -> DataFrame:
-    """A stored table of the counted grams, with the ``bits`` that each one's byte costs."""
+def _code_lengths(tiers: Sequence[DataFrame]) -> DataFrame:
+    """The grams of the first and deepest tier, with the ``bits`` that each one's byte costs."""
     probability = " * ".join(f"mixed[{bit}]" for bit in range(_BITS))
-    columns = ("feature", "count", f"-log2({probability}) AS bits")
-    return distill(grams.sparkSession, lambda: _mixtures(grams, depth).selectExpr(*columns))
+    mixtures = reduce(_mixed_in, reversed(tiers))
+    return mixtures.selectExpr("feature", "count", f"-log2({probability}) AS bits")
+
+
+def _fit(grams: DataFrame, depth: int) -> DataFrame:
+    tiers, inner = [_weighed(_with_subtree(grams, depth), depth)], []
+    for above in _tier_depths(depth)[1:]:
+        tiers[-1] = materialize(tiers[-1])
+        inner.append(_handed_up(tiers[-1]).selectExpr("*", f"{above} AS depth"))
+        tiers.append(_weighed(_with_subtree(inner[-1], above), above))
+    leaves = _code_lengths(tiers).selectExpr("*", f"{depth} AS depth")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), inner, leaves)
 
 
 def _gram_features(depth: int) -> Features:
@@ -140,9 +168,12 @@ def _gram_features(depth: int) -> Features:
 
 @dataclass(frozen=True)
 class ContextTreeModel:
-    """``grams`` is a stored table of ``feature``, ``count`` and ``bits``, and may be kept."""
+    """``tiers`` is a stored table of each tier's grams, as ``depth``, ``feature`` and ``count``.
 
-    grams: DataFrame
+    Those of the deepest tier have their cost in ``bits``, and the others the ``part`` from below.
+    """
+
+    tiers: DataFrame
     depth: int = DEPTH
 
     @classmethod
@@ -154,19 +185,39 @@ class ContextTreeModel:
         """
         if not 0 <= depth <= MAX_DEPTH:
             raise ValueError(f"depth must be from 0 to {MAX_DEPTH}, not {depth}")
-        return cls(_code_lengths(count_features(docs, _gram_features(depth)), depth), depth)
+        grams = count_features(docs, _gram_features(depth))
+        return cls(distill(docs.sparkSession, lambda: _fit(grams, depth)), depth)
 
     def text_scores(self, docs: DataFrame) -> DataFrame:
         """Each distinct text's log10 probability as ``score``, and its ``bits_per_byte``.
 
         The end of a text counts as one more byte. Scoring teaches the model nothing.
         """
-        sums = sum_values(docs, _gram_features(self.depth), self.grams, self._with_unseen)
+        grams = self._grams(self.depth, "bits")
+        sums = sum_values(docs, _gram_features(self.depth), grams, self._with_unseen)
         return sums.selectExpr(
             "key", "copies", "-bits * log10(2) AS score", "bits / n_features AS bits_per_byte"
         )
 
+    def _grams(self, depth: int, *values: str) -> DataFrame:
+        return self.tiers.where(f"depth = {depth}").select("feature", "count", *values)
+
     def _with_unseen(self, asked: DataFrame) -> DataFrame:
-        """Grams with the count 0 change no estimate, so the trees can be weighed with them in."""
-        both = self.grams.select("feature", "count").union(asked.selectExpr("feature", "0L"))
-        return _code_lengths(aggregate(both, ["feature"], "sum(count) AS count"), self.depth)
+        known = self._grams(self.depth, "bits")
+        unseen = materialize(asked.distinct().join(known, "feature", "left_anti"))
+        is_small = fits_broadcast(unseen)
+        tiers = [
+            _weighed(self._around(unseen, depth, is_small), depth).where("count = 0")
+            for depth in _tier_depths(self.depth)
+        ]
+        return known.union(materialize(_code_lengths(tiers)))
+
+    def _around(self, unseen: DataFrame, depth: int, is_small: bool) -> DataFrame:
+        """A tier's subtrees with the unseen grams in them, whose count of 0 changes no estimate."""
+        grams = unseen.selectExpr(f"feature & {_mask(depth)}L AS feature", "0L AS count").distinct()
+        if depth < self.depth:
+            grams = grams.selectExpr("*", f"array_repeat(0D, {_BITS}) AS part")
+        stored = _with_subtree(self._grams(depth, *grams.columns[2:]), depth)
+        grams = _with_subtree(grams, depth)
+        touched = grams.select("subtree").distinct()
+        return grams.unionByName(lookup(stored, touched, ["subtree"], "left_semi", is_small))

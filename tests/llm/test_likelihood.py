@@ -9,6 +9,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from pairstats.llm import context_trees
 from pairstats.llm.context_trees import ContextTreeModel
 from pairstats.llm.likelihood import UnigramModel, language_model_scores, score_documents
 from pairstats.session import BROADCAST_BYTES
@@ -104,6 +105,20 @@ def test_unseen_prose_is_cheaper_than_foreign_text_and_long_texts_count_whole(sp
     assert bits[2] == pytest.approx(np.average(bits[:2], weights=sizes[:2]), rel=1e-4)
 
 
+def test_scoring_weighs_only_the_subtrees_of_unseen_grams(spark, monkeypatch):
+    rng, weighed, sizes = random.Random(3), context_trees._weighed, []
+    texts = [prose(rng, 500, lang) for lang in ("aa", "bb", "cc")]
+    model = ContextTreeModel.train(documents(spark, texts))
+
+    def counted(subtrees, depth):
+        sizes.append(subtrees.count())
+        return weighed(subtrees, depth)
+
+    monkeypatch.setattr(context_trees, "_weighed", counted)
+    model.text_scores(documents(spark, [f"{texts[0]}?"]))
+    assert len(sizes) == 3 and 0 < sum(sizes) < model.tiers.count() / 10
+
+
 def test_a_depth_beyond_a_machine_word_is_refused(spark):
     with pytest.raises(ValueError, match="depth"):
         ContextTreeModel.train(documents(spark, []), depth=7)
