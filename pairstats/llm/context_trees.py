@@ -23,11 +23,11 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.functions.vectors import elementwise_sql
 from pairstats.llm.arrays import dense_ids, ranges, to_list, whole_groups
-from pairstats.llm.features import Features, count_features, sum_values
+from pairstats.llm.features import Features, count_features, load_model, save_model, sum_values
 from pairstats.operators.columns import aggregate
 from pairstats.operators.skew import fits_broadcast, lookup
 from pairstats.sources.scratch import distill, materialize
@@ -40,6 +40,7 @@ MAX_DEPTH = 6
 # No UTF-8 text holds this byte. It is the context before a text, and the symbol that ends one.
 _BORDER = b"\xff"
 _BITS = 8
+_CONTENT = "context trees"
 _TIER = "feature bigint, count bigint, mixed array<double>, rest array<double>, part array<double>"
 
 
@@ -188,6 +189,16 @@ class ContextTreeModel:
         grams = count_features(docs, _gram_features(depth))
         return cls(distill(docs.sparkSession, lambda: _fit(grams, depth)), depth)
 
+    def save(self, path: str) -> None:
+        """Publish the model in a new folder, where it outlasts the session."""
+        save_model(self.tiers, path, _CONTENT, depth=self.depth)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that :meth:`save` left; anything else, or a part of it, is refused."""
+        tiers, facts = load_model(spark, path, _CONTENT)
+        return cls(tiers, facts["depth"])
+
     def text_scores(self, docs: DataFrame) -> DataFrame:
         """Each distinct text's log10 probability as ``score``, and its ``bits_per_byte``.
 

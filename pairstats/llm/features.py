@@ -5,16 +5,17 @@ executors, up to a fixed number of bytes; they answer for most of any text where
 features are looked up by a join. So the limit moves work, but never changes a sum.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import offsets_of
@@ -22,6 +23,8 @@ from pairstats.llm.documents import limit_batches, map_texts, text_key, text_por
 from pairstats.operators.columns import aggregate
 from pairstats.operators.skew import BYTES_PER_FIELD, sliced_join
 from pairstats.session import broadcast_bytes
+from pairstats.sources.filesystem import FileSystem, literally
+from pairstats.sources.manifests import Output, publishing
 from pairstats.sources.scratch import distill, materialize
 
 # A task adds up its own counts until it holds about this many rows.
@@ -68,6 +71,22 @@ def count_features(docs: DataFrame, features: Features) -> DataFrame:
     return aggregate(partial_counts, ["feature"], "sum(count) AS count")
 
 
+def save_model(table: DataFrame, path: str, content: str, **facts: object) -> None:
+    """Publish a model's table, with its kind and the ``facts`` in the manifest."""
+    with publishing(table.sparkSession, path, content=content, **facts) as draft:
+        table.write.parquet(draft)
+
+
+def load_model(spark: SparkSession, path: str, content: str) -> tuple[DataFrame, Mapping[str, Any]]:
+    """The table and facts of :func:`save_model`. With a part missing, it would score wrongly."""
+    output = Output.at(FileSystem(spark, path), path)
+    if output:
+        output.require_whole()
+    if not output or output.facts.get("content") != content:
+        raise ValueError(f"{path} holds no saved {content}")
+    return spark.read.parquet(literally(path)), output.facts
+
+
 def _most_frequent(model: DataFrame) -> pa.Table:
     """As many of the rows with the highest ``count`` as are measured to fit a broadcast."""
     # Counts of 64 bits fall into 512 levels.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pairstats.llm.arrays import split_words
 from pairstats.llm.context_trees import ContextTreeModel
 from pairstats.llm.documents import read_input, unpacked
-from pairstats.llm.features import Features, count_features, sum_values
+from pairstats.llm.features import Features, count_features, load_model, save_model, sum_values
 from pairstats.llm.findings import keyed
 from pairstats.operators.skew import sliced_join
 from pairstats.sources.scratch import materialize
@@ -27,6 +27,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 _TOKENS = Features("string", _tokens)
+_CONTENT = "token counts"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,15 @@ class UnigramModel:
         """Count the words between ASCII white space, with A to Z in lower case, and the ends."""
         return cls(materialize(count_features(docs, _TOKENS)))
 
+    def save(self, path: str) -> None:
+        """Publish the model in a new folder, where it outlasts the session."""
+        save_model(self.tokens, path, _CONTENT)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that :meth:`save` left; anything else, or a part of it, is refused."""
+        return cls(load_model(spark, path, _CONTENT)[0])
+
     def text_scores(self, docs: DataFrame) -> DataFrame:
         """Each distinct text's ``n_tokens``, ``n_known`` ones, and log10 probability.
 

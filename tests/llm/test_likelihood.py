@@ -13,6 +13,7 @@ from pairstats.llm import context_trees
 from pairstats.llm.context_trees import ContextTreeModel
 from pairstats.llm.likelihood import UnigramModel, language_model_scores, score_documents
 from pairstats.session import BROADCAST_BYTES
+from pairstats.sources.manifests import IncompleteOutputError
 from tests.llm.support import documents, in_order, prose, stored_rows
 from tests.support import assert_same_rows, physical_plan, session_settings
 
@@ -105,6 +106,24 @@ def test_unseen_prose_is_cheaper_than_foreign_text_and_long_texts_count_whole(sp
     assert bits[2] == pytest.approx(np.average(bits[:2], weights=sizes[:2]), rel=1e-4)
 
 
+def test_saved_models_score_alike_unless_they_are_damaged_or_mistaken(spark, tmp_path):
+    trees, counts = str(tmp_path / "trees"), str(tmp_path / "counts")
+    ContextTreeModel.train(documents(spark, TRAINING), depth=5).save(trees)
+    UnigramModel.train(documents(spark, TRAINING)).save(counts)
+    models = UnigramModel.load(spark, counts), ContextTreeModel.load(spark, trees)
+    found = score_documents(documents(spark, ASKED), *models)
+    expected = zip(plain_base_scores(TRAINING, ASKED), plain_tree_scores(TRAINING, ASKED, 5))
+    rows = [(number, base[-1], score) for number, (base, score) in enumerate(expected)]
+    assert_same_rows(found.select("doc_id", "base_score", "score"), rows)
+
+    for path in (counts, str(tmp_path / "absent")):
+        with pytest.raises(ValueError, match="no saved context trees"):
+            ContextTreeModel.load(spark, path)
+    next(tmp_path.glob("trees/part-*")).unlink()
+    with pytest.raises(IncompleteOutputError, match="is missing"):
+        ContextTreeModel.load(spark, trees)
+
+
 def test_scoring_weighs_only_the_subtrees_of_unseen_grams(spark, monkeypatch):
     rng, weighed, sizes = random.Random(3), context_trees._weighed, []
     texts = [prose(rng, 500, lang) for lang in ("aa", "bb", "cc")]
