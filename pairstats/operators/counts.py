@@ -31,14 +31,14 @@ def group_totals(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def word_totals(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
     """One row per group and ``word``: ``c1``, ``c2`` and its distinct partners on each side."""
-    sides = pairs.selectExpr(*group, "c12", "posexplode(array(w1, w2)) AS (side, word)")
+    sides = pairs.selectExpr(*group, "c12", "posexplode(array(w1, w2)) AS (_side, word)")
     return aggregate(
         sides,
         [*group, "word"],
-        "sum(if(side = 0, c12, 0)) AS c1",
-        "sum(if(side = 1, c12, 0)) AS c2",
-        "count_if(side = 0) AS followers",
-        "count_if(side = 1) AS leaders",
+        "sum(if(_side = 0, c12, 0)) AS c1",
+        "sum(if(_side = 1, c12, 0)) AS c2",
+        "count_if(_side = 0) AS followers",
+        "count_if(_side = 1) AS leaders",
     )
 
 

@@ -48,10 +48,11 @@ def with_totals(
         for word, total in _SIDES.items():
             rows = with_window_sums(rows, [*group, word], {total: "c12"})
     else:
-        uses = pairs.selectExpr(*group, *_SIDES, "stack(2, 'w1', w1, 'w2', w2) AS (side, word)")
-        frequent = estimate_key_sizes(uses, [*group, "side", "word"], row_id="concat(w1, ' ', w2)")
+        uses = pairs.selectExpr(*group, *_SIDES, "stack(2, 'w1', w1, 'w2', w2) AS (_side, _word)")
+        keys = [*group, "_side", "_word"]
+        frequent = estimate_key_sizes(uses, keys, row_id="concat(w1, ' ', w2)")
         for word, total in _SIDES.items():
-            of_side = frequent.where(f"side = '{word}'").withColumnRenamed("word", word)
+            of_side = frequent.where(f"_side = '{word}'").withColumnRenamed("_word", word)
             rows = with_key_sums(rows, [*group, word], {total: "c12"}, pairs, of_side)
     totals = aggregate(pairs, group, "sum(c12) AS n")
     joined = lookup(rows, totals, group, is_small=sizes.are_few, stored=pairs)
