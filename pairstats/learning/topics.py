@@ -2,23 +2,29 @@
 
 Each occurrence of a pair comes from one topic, which draws both its words. The model is a table
 with one row per word: its ``mass`` in each topic. So it is spread over the cluster like the pairs.
+These stay in their tiles, and a step moves only the words.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.functions.association import comparable
 from pairstats.functions.vectors import elementwise_sql, summed_sql
-from pairstats.lexicon.spelling import word_frequencies
 from pairstats.operators.columns import aggregate
 from pairstats.operators.convergence import Convergence
 from pairstats.operators.counts import BY_DECADE, BY_LANG, PAIR, count_pairs
 from pairstats.operators.ranking import top_k
 from pairstats.operators.skew import fits_broadcast, join_summary, lookup
+from pairstats.operators.tiles import SIDES, Sums, Tile, Tiles
 from pairstats.sources.scratch import LoopState, materialize, output_path
 
 # The mass that every word has in every topic, so that no topic rules a pair out.
@@ -30,6 +36,61 @@ def pair_likelihood() -> Convergence:
     return Convergence("log_likelihood", 0.002, patience=2)
 
 
+def _damped(tile: Tile, _: pa.Table) -> Tile:
+    return replace(tile, values=np.log1p(tile.values))
+
+
+def _frequencies(tile: Tile, _: pa.Table) -> Iterator[Sums]:
+    for words, places in zip(tile.words, tile.places):
+        yield Sums(words, np.bincount(places, tile.values)[:, None])
+
+
+def _shared_out(
+    tile: Tile, given: pa.Table, total: np.ndarray
+) -> Iterator[tuple[Tile, np.ndarray, np.ndarray]]:
+    """Portions of the pairs, each with every topic's part of their values and their probability."""
+    firsts, seconds = (tile.vectors(side, given, len(total)) for side in SIDES)
+    seconds /= total
+    for pairs in tile.portions():
+        odds = firsts.take(pairs.places[0], axis=0)
+        odds *= seconds.take(pairs.places[1], axis=0)
+        parts = np.ascontiguousarray(odds.T)
+        all_odds = parts.sum(axis=0)
+        parts *= pairs.values / all_odds
+        yield pairs, parts, all_odds / total.sum()
+
+
+def _masses(totals: dict[str, np.ndarray], tile: Tile, given: pa.Table) -> Iterator[Sums]:
+    """The words' new masses. The language gets its log-likelihood (label 0) and its weight (1)."""
+    total, fit = totals[tile.lang], 0.0
+    masses = [np.zeros((len(total), len(words))) for words in tile.words]
+    for pairs, parts, probability in _shared_out(tile, given, total):
+        fit += (pairs.values * np.log(probability)).sum()
+        for of_side, places in zip(masses, pairs.places):
+            for mass, part in zip(of_side, parts):
+                np.add.at(mass, places, part)
+    yield from (Sums(words, mass.T) for words, mass in zip(tile.words, masses))
+    yield Sums(None, np.outer([fit, tile.values.sum()], np.ones(len(total))), np.arange(2))
+
+
+def _occurrences(totals: dict[str, np.ndarray], tile: Tile, given: pa.Table) -> Iterator[Sums]:
+    """Each topic's part of the values of every label, over the pairs of known words."""
+    if not len(given):
+        return
+    firsts, seconds = (np.asarray(pc.is_in(words, given["word"])) for words in tile.words)
+    known = tile.only(firsts[tile.places[0]] & seconds[tile.places[1]])
+    for pairs, parts, _ in _shared_out(known, given, totals[tile.lang]):
+        labels = np.unique(pairs.labels)
+        sums = [np.bincount(pairs.labels, part)[labels] for part in parts]
+        yield Sums(None, np.column_stack(sums), labels)
+
+
+def _totals(words: DataFrame, topics: int) -> dict[str, np.ndarray]:
+    """Per language, the mass of each topic."""
+    totals = aggregate(words, BY_LANG, elementwise_sql("sum(vector[{i}])", topics))
+    return {lang: np.array(total) for lang, total in totals.collect()}
+
+
 @dataclass(frozen=True)
 class TopicModel:
     """The topics of each language. ``words`` is a stored table of ``lang``, ``word``, ``mass``."""
@@ -40,23 +101,31 @@ class TopicModel:
 
     @classmethod
     def fit(cls, pooled: DataFrame, topics: int = 8, progress: Convergence | None = None) -> Self:
-        """Learn from stored pair counts. They are damped, so that no single pair takes a topic."""
+        """Learn from stored pair counts, of which those of one pair add up.
+
+        The sums are damped, so that no single pair takes a topic.
+        """
         progress, state = progress or pair_likelihood(), LoopState()
-        pairs = pooled.selectExpr("lang", *PAIR, "log1p(c12) AS occurrences")
-        lot = "pow(pmod(xxhash64(word, {i}), 1000) / 1000, 4)"
-        start = elementwise_sql(f"frequency * {lot} + {_SMOOTHING}D", topics)
-        words = state.update(word_frequencies(pairs).selectExpr("lang", "word", f"{start} AS mass"))
-        model = cls(words, topics, fits_broadcast(words))
-        mass = elementwise_sql(f"sum(occurrences * shares[{{i}}]) + {_SMOOTHING}D", topics)
-        fit = "sum(occurrences * ln(probability)) AS fit"
-        while True:
-            uses = model.assign(pairs).selectExpr("*", "explode(array(w1, w2)) AS word")
-            words = state.update(
-                aggregate(uses, ["lang", "word"], f"{mass} AS mass", fit, "sum(occurrences) AS n")
-            )
-            model = cls(words.select("lang", "word", "mass"), topics, model.is_small)
-            if progress.has_settled(dict(aggregate(words, BY_LANG, "sum(fit) / sum(n)").collect())):
-                return model
+
+        def smoothed(sums: DataFrame, mass: str) -> DataFrame:
+            vector = f"{elementwise_sql(f'{mass} + {_SMOOTHING}D', topics)} AS vector"
+            return sums.where("word IS NOT NULL").selectExpr("lang", "word", vector, "tiles")
+
+        with Tiles.of(pooled, "double(c12)") as counts, counts.changed(_damped, None) as tiles:
+            start = "vector[0] * pow(pmod(xxhash64(word, {i}), 1000) / 1000, 4)"
+            words = smoothed(state.update(tiles.sums(_frequencies, None, 1)), start)
+            totals = _totals(words, topics)
+            mass = f"sum(if(word IS NULL, 0, vector[{{i}}] + {_SMOOTHING}D))"
+            fit, weight = (f"sum(if(word IS NULL AND label = {n}, vector[0], 0))" for n in (0, 1))
+            measures = f"{elementwise_sql(mass, topics)} AS total", f"{fit} / {weight} AS fit"
+            while True:
+                sums = state.update(tiles.sums(partial(_masses, totals), words, topics))
+                words = smoothed(sums, "vector[{i}]")
+                languages = aggregate(sums, BY_LANG, *measures).collect()
+                totals = {row.lang: np.array(row.total) for row in languages}
+                if progress.has_settled({row.lang: row.fit for row in languages}):
+                    words = words.selectExpr("lang", "word", "vector AS mass")
+                    return cls(words, topics, fits_broadcast(words))
 
     def assign(self, pairs: DataFrame) -> DataFrame:
         """Append to the pairs of known words their ``probability`` and ``shares`` in the topics."""
@@ -82,9 +151,13 @@ class TopicModel:
         return aggregate(best, ["lang", "topic"], in_order)
 
     def weights_by_decade(self, pairs: DataFrame) -> DataFrame:
-        """Each topic's share of the occurrences of every decade, with the topic's top words."""
-        weights = self._each("sum(c12 * shares[{i}]) / sum(c12)")
-        decades = aggregate(self.assign(pairs), BY_DECADE, f"{weights} AS weights")
+        """Each topic's share of every decade of stored counts, with the topic's top words."""
+        words = self.words.withColumnRenamed("mass", "vector")
+        add = partial(_occurrences, _totals(words, self.topics))
+        with Tiles.of(pairs, "double(c12)", "decade") as tiles:
+            parts = materialize(tiles.sums(add, words, self.topics))
+        weights = self._each(f"vector[{{i}}] / {summed_sql('vector[{i}]', self.topics)}")
+        decades = parts.selectExpr("lang", "bigint(label) AS decade", f"{weights} AS weights")
         return (
             decades.selectExpr(*BY_DECADE, "posexplode(weights) AS (topic, weight)")
             .join(self.describe(), ["lang", "topic"])
@@ -99,8 +172,7 @@ class TopicModel:
 def period_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight topics per language of the periodicals, and each topic's weight through the decades."""
     pairs = materialize(count_pairs(Corpus(spark, data_dir).kept_periodicals(), BY_DECADE))
-    pooled = materialize(aggregate(pairs, [*BY_LANG, *PAIR], "sum(c12) AS c12"))
     progress = pair_likelihood()
-    model = TopicModel.fit(pooled, progress=progress)
+    model = TopicModel.fit(pairs, progress=progress)
     progress.report(spark, output_path(spark, "topics"))
     return model.weights_by_decade(pairs)

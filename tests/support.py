@@ -18,9 +18,11 @@ from pyspark.sql.types import StructType
 from pairstats.operators.records import valid_rows
 from pairstats.operators.stopwords import Stopwords
 from pairstats.session import BROADCAST_BYTES, ROWS_PER_SLICE
+from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import SCHEMAS, literal_table, table_path
 
 TIGHT_LIMITS = {BROADCAST_BYTES: 0, ROWS_PER_SLICE: 10, "spark.sql.autoBroadcastJoinThreshold": -1}
+NO_BROADCASTS = {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -160,3 +162,20 @@ def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the tasks of the action write to shuffles."""
+    return task_total(spark, action, "Shuffle Bytes Written")
+
+
+def dense_counts(spark: SparkSession, words: int) -> DataFrame:
+    """Stored counts of every pair of so many words, each in one of two decades."""
+    pairs = spark.range(words * words).selectExpr(
+        "'en' AS lang",
+        "1980 + 10 * pmod(xxhash64(id), 2) AS decade",
+        f"concat('w', id DIV {words}) AS w1",
+        f"concat('w', id % {words}) AS w2",
+        "1 + pmod(xxhash64(id, 1), 9) AS c12",
+    )
+    return materialize(pairs)
