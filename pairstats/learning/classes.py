@@ -5,22 +5,26 @@ share of the words moves at once, each to the class that would be best if it mov
 moved at once, they would chase each other (Uszkoreit and Brants 2008).
 """
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
-from pairstats.functions.vectors import elementwise_sql
+from pairstats.functions.vectors import elementwise_sql, summed_sql
 from pairstats.lexicon.spelling import word_frequencies
 from pairstats.operators.columns import aggregate
 from pairstats.operators.convergence import Convergence
-from pairstats.operators.counts import BY_LANG, PAIR
+from pairstats.operators.counts import BY_LANG
 from pairstats.operators.ranking import with_position
-from pairstats.operators.skew import estimate_key_sizes, fits_broadcast, lookup
+from pairstats.operators.tiles import FIRST, SECOND, SIDES, Sums, Tile, Tiles
 from pairstats.sources.scratch import LoopState, output_path
 
 
@@ -37,17 +41,20 @@ def learn_classes(
     assignment = with_position(words, BY_LANG, [F.desc("frequency"), "word"]).selectExpr(
         "lang", "word", f"int((position - 1) % {classes}) AS word_class"
     )
-    # Words that do not fit a broadcast are joined in every sweep, but measured only once.
-    uses = pooled.selectExpr("lang", *PAIR, "explode(array(w1, w2)) AS partner")
-    sizes = None if fits_broadcast(assignment) else estimate_key_sizes(uses, ["lang", "partner"])
-    progress = progress or class_information()
+    with Tiles.of(pooled, "bigint(c12)") as tiles:
+        return _best_sweep(tiles, assignment, classes, progress or class_information())
+
+
+def _best_sweep(
+    tiles: Tiles, assignment: DataFrame, classes: int, progress: Convergence
+) -> DataFrame:
     qualities, state, best_state, best = progress.history, LoopState(), LoopState(), None
     for sweep in count():
-        contexts = state.update(_class_contexts(pooled, assignment, classes, sizes))
+        contexts = state.update(_class_contexts(tiles, assignment, classes))
         tables = _class_tables(contexts, classes)
         settled = progress.has_settled({lang: mutual_information(tables[lang]) for lang in tables})
         worse = F.col("lang").isin([lang for lang, own in qualities.items() if own[-1] < max(own)])
-        improved = contexts.drop("context").where(~worse)
+        improved = contexts.drop("context", "tiles").where(~worse)
         best = best_state.update(improved.union(best.where(worse)) if best else improved)
         if settled:
             return best
@@ -64,24 +71,31 @@ def mutual_information(table: np.ndarray) -> float:
     return float((joint[seen] * np.log(joint[seen] / independent[seen])).sum())
 
 
-def _class_contexts(
-    pooled: DataFrame, assignment: DataFrame, classes: int, sizes: DataFrame | None
-) -> DataFrame:
+def _tile_contexts(classes: int, tile: Tile, given: pa.Table) -> Iterator[Sums]:
+    """A tile's part of the contexts, labelled with each word's own class."""
+    own = [tile.vectors(side, given, 1)[:, 0].astype(np.int64) for side in SIDES]
+    itself = pc.index_in(*tile.words).fill_null(-1).to_numpy()
+    width = 2 * classes + 1
+    for side in SIDES:
+        counts = np.zeros(len(own[side]) * width, np.int64)
+        for pairs in tile.portions():
+            slots = own[1 - side][pairs.places[1 - side]] + side * classes
+            slots[itself[pairs.places[FIRST]] == pairs.places[SECOND]] = width - 1
+            np.add.at(counts, pairs.places[side] * np.int64(width) + slots, pairs.values)
+        yield Sums(tile.words[side], counts.reshape(-1, width), own[side])
+
+
+def _class_contexts(tiles: Tiles, assignment: DataFrame, classes: int) -> DataFrame:
     """Each word's class and ``context``: its counts before and after each class, and itself."""
-    sides = pooled.selectExpr(
-        "lang", "c12", f"stack(2, w1, w2, 0, w2, w1, {classes}) AS (word, partner, offset)"
-    )
-    # Every word is also its own partner, without weight, which brings it its own class.
-    sides = sides.union(assignment.selectExpr("lang", "0L", "word", "word", "0"))
-    partners = assignment.withColumnRenamed("word", "partner")
-    joined = lookup(sides, partners, ["lang", "partner"], is_small=sizes is None, key_sizes=sizes)
-    slot = f"if(word = partner, {2 * classes}, offset + word_class) AS slot"
-    return aggregate(
-        joined.selectExpr("*", slot),
-        ["lang", "word"],
-        "sum(c12) AS frequency",
-        f"max(if(slot = {2 * classes}, word_class, NULL)) AS word_class",
-        f"{elementwise_sql('sum(if(slot = {i}, c12, 0))', 2 * classes + 1)} AS context",
+    given = assignment.withColumn("vector", F.array("word_class"))
+    width = 2 * classes + 1
+    return tiles.sums(partial(_tile_contexts, classes), given, width, "bigint").selectExpr(
+        "lang",
+        "word",
+        f"{summed_sql('vector[{i}]', width)} AS frequency",
+        "label AS word_class",
+        "vector AS context",
+        "tiles",
     )
 
 
@@ -133,7 +147,7 @@ def _exchange(
 
     lot = F.expr(f"xxhash64(word, {sweep // 2})")
     word_class = moved("lang", lot, "word_class", "context").alias("word_class")
-    return contexts.select("lang", "word", word_class)
+    return contexts.select("lang", "word", word_class, "tiles")
 
 
 @query
