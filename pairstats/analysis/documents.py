@@ -8,6 +8,7 @@ from pairstats.corpus import Corpus
 from pairstats.functions.text import letter_tokens
 from pairstats.operators.columns import aggregate, with_fields
 from pairstats.operators.counts import BY_LANG, PAIR
+from pairstats.operators.nearby_counts import count_nearby
 from pairstats.operators.ranking import LIST_LENGTH, top_k
 from pairstats.operators.scoring import score_pairs, strong_pairs
 from pairstats.operators.skew import lookup, spread_out
@@ -30,10 +31,14 @@ def tokenize(documents: DataFrame) -> DataFrame:
     return tokenized.select("doc_id", "lang", "tokens")
 
 
-def commonest_words(tokenized: DataFrame, count: int = STOPWORDS_PER_LANGUAGE) -> Stopwords:
-    """Take each language's most frequent tokens as its stopwords."""
+def word_uses(tokenized: DataFrame) -> DataFrame:
+    """Each language's words with their number of ``uses``."""
     words = tokenized.selectExpr("lang", "explode(tokens) AS word")
-    uses = aggregate(words, ["lang", "word"], "count(*) AS uses")
+    return aggregate(words, ["lang", "word"], "count(*) AS uses")
+
+
+def commonest_words(uses: DataFrame, count: int = STOPWORDS_PER_LANGUAGE) -> Stopwords:
+    """Take each language's most frequent tokens, by :func:`word_uses`, as its stopwords."""
     return Stopwords(materialize(top_k(uses, BY_LANG, [F.desc("uses"), "word"], count)))
 
 
@@ -47,33 +52,25 @@ def token_pairs(tokenized: DataFrame, reach: int = 1) -> DataFrame:
     )
 
 
+def _nearby_counts(tokenized: DataFrame, reach: int, measure: str) -> DataFrame:
+    """A stored table of the pairs without a stopword, with their ``c12`` and one more measure."""
+    uses = materialize(word_uses(tokenized))
+    stopwords = aggregate(commonest_words(uses).words, BY_LANG, "collect_list(word)")
+    sizes = aggregate(uses, BY_LANG, "sum(uses)")
+    pairs = count_nearby(tokenized, reach, dict(stopwords.collect()), dict(sizes.collect()))
+    return materialize(pairs.selectExpr("lang", *PAIR, "c12", measure))
+
+
 def rank_nearby_words(tokenized: DataFrame, reach: int = 1, k: int = LIST_LENGTH) -> DataFrame:
     """Each language's best pairs of tokens at most ``reach`` apart; stopwords keep their place."""
-    occurrences = commonest_words(tokenized).drop(token_pairs(tokenized, reach))
-    pairs = materialize(
-        aggregate(
-            occurrences, [*BY_LANG, *PAIR], "count(*) AS c12", "avg(distance) AS mean_distance"
-        )
-    )
+    pairs = _nearby_counts(tokenized, reach, "distances / c12 AS mean_distance")
     ranked = rank_counts(pairs, BY_LANG, k)
     return ranked.selectExpr("lang", "rank", *PAIR, "c12", "mean_distance", "llr")
 
 
 def count_adjacent_words(tokenized: DataFrame) -> DataFrame:
-    """A stored table of each adjacent pair without a stopword, with its ``c12`` and ``docs``.
-
-    Sorting a document's pairs shows the first use of each, so no shuffle has to keep them apart.
-    """
-    pairs = "arrays_zip(tokens, slice(tokens, 2, size(tokens)))"
-    named = f"CAST({pairs} AS array<struct<w1: string, w2: string>>)"
-    uses = (
-        with_fields(tokenized, F.expr(f"struct(sort_array({named}) AS pairs)"))
-        .selectExpr("lang", "pairs", "posexplode(pairs) AS (at, pair)")
-        .selectExpr("lang", "pair.*", "NOT pair <=> get(pairs, at - 1) AS is_first")
-    )
-    kept = commonest_words(tokenized).drop(uses.where("w2 IS NOT NULL"))
-    measures = ("count(*) AS c12", "count_if(is_first) AS docs")
-    return materialize(aggregate(kept, [*BY_LANG, *PAIR], *measures))
+    """A stored table of each adjacent pair without a stopword, with its ``c12`` and ``docs``."""
+    return _nearby_counts(tokenized, 1, "docs")
 
 
 def rank_adjacent_words(tokenized: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
