@@ -2,7 +2,8 @@
 
 A resample replaces every pair's count by a Poisson draw with that mean, and ranks all pairs again.
 A pair's draws follow from its key, so they are made where they are needed and never stored. Only
-the totals travel, as one short row of all resamples per word.
+the totals travel, as one short row of all resamples per word. The least and greatest draws bound
+every score, so those rows are needed only for the words of pairs that can make a list.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,21 +14,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairstats.analysis.poisson import pack_counts, poisson_draws, unpack_counts
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
 from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR
-from pairstats.operators.ranking import LIST_LENGTH, top_pairs
-from pairstats.operators.skew import join_summary, sliced_join
+from pairstats.operators.ranking import LIST_LENGTH, top_k, top_pairs
+from pairstats.operators.skew import join_summary, lookup, sliced_join, with_key_sums
 from pairstats.operators.top_lists import rank_counts
 from pairstats.session import rows_per_slice
 from pairstats.sources.scratch import materialize
+from pairstats.sources.tables import PAIR_COUNTS
 
 _KEYS = [*BY_DECADE, *PAIR]
 _TOTAL_KEYS = [*BY_DECADE, "side", "word"]
 _TOTALS = "lang string, decade bigint, side string, word string, totals binary"
+_RANGES = f"{PAIR_COUNTS}, low bigint, high bigint"
+_BOUNDS = f"{PAIR_COUNTS}, sure double, most double"
 _LEADERS = "lang string, decade bigint, w1 string, w2 string, resample bigint, llr double"
 _ROWS_AT_A_TIME = 2000
 
@@ -42,15 +47,15 @@ def list_stability(pairs: DataFrame, k: int = LIST_LENGTH, resamples: int = 200)
 
     The result depends on the stored counts alone, not on how they are partitioned.
     """
-    rows = pairs.selectExpr(*_KEYS, "c12", f"xxhash64({', '.join(_KEYS)}) AS seed")
-    totals = materialize(_drawn_totals(rows, resamples))
+    rows = contenders = _seeded(_contenders(pairs, k, resamples))
+    totals = materialize(_drawn_totals(_seeded(pairs), contenders, resamples))
     for word, total in (("w1", "c1"), ("w2", "c2")):
         of_side = totals.where(f"side = '{word}'").drop("side").toDF(*BY_DECADE, word, total)
         rows = sliced_join(rows, of_side, [*BY_DECADE, word])
 
     parts = f"ceil({_ROW_COST} * count(*) / {rows_per_slice(pairs.sparkSession)}) AS parts"
     decades = totals.where("side = 'all'").selectExpr(*BY_DECADE, "totals AS n")
-    decades = decades.join(aggregate(pairs, BY_DECADE, parts), list(BY_DECADE))
+    decades = decades.join(aggregate(contenders, BY_DECADE, parts), list(BY_DECADE))
     rows = join_summary(rows, decades, BY_DECADE).selectExpr("*", "pmod(seed, parts) AS part")
     ordered = _spread(rows, [*BY_DECADE, "part"]).sortWithinPartitions(*_KEYS)
     leaders = ordered.mapInArrow(partial(_leaders, k=k, resamples=resamples), _LEADERS)
@@ -60,6 +65,56 @@ def list_stability(pairs: DataFrame, k: int = LIST_LENGTH, resamples: int = 200)
     return listed.selectExpr(*BY_DECADE, "rank", *PAIR, probability)
 
 
+def _seeded(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr(*_KEYS, "c12", f"xxhash64({', '.join(_KEYS)}) AS seed")
+
+
+def _score_bounds(batches: Batches) -> Batches:
+    """The score that each pair has for ``sure``, unless it can draw 0, and has at ``most``.
+
+    Taken as negative for a pair that is rarer than chance, the score rises with the pair's count
+    and with that of unrelated pairs, and falls with those of its words' other pairs. So two tables
+    of extreme draws bound it.
+    """
+
+    def extreme(rows: pa.RecordBatch, end: str, other: str) -> np.ndarray:
+        both, *own, n = (rows[f"{of}{end}"].to_numpy() for of in ("", "w1_", "w2_", "all_"))
+        first, second = (np.subtract(rows[f"{word}_{other}"], rows[other]) for word in PAIR)
+        unrelated = n - own[0] - (own[1] - both)
+        sign = np.sign(both.astype(float) * unrelated - first.astype(float) * second)
+        return sign * _ratios(both, both + first, both + second, both + first + second + unrelated)
+
+    for rows in batches:
+        low, high = extreme(rows, "low", "high"), extreme(rows, "high", "low")
+        # Lowered by more than any rounding error.
+        sure = np.maximum(low, -high).clip(0) - 0.001 - 1e-12 * rows["all_high"].to_numpy()
+        found = rows.select([*_KEYS, "c12"])
+        found = found.append_column("sure", pa.array(sure, mask=rows["low"].to_numpy() == 0))
+        yield found.append_column("most", pa.array(np.maximum(high, -low)))
+
+
+def _contenders(pairs: DataFrame, k: int, resamples: int) -> DataFrame:
+    """A stored table of the pairs, without those that ``k`` others beat in every resample."""
+
+    def with_extremes(batches: Batches) -> Batches:
+        for rows, _ in _portions(batches, BY_DECADE):
+            draws = _drawn(rows, resamples)
+            rows = rows.drop_columns("seed").append_column("low", pa.array(draws.min(axis=1)))
+            yield rows.append_column("high", pa.array(draws.max(axis=1)))
+
+    rows = ranges = materialize(_seeded(pairs).mapInArrow(with_extremes, _RANGES))
+    for word in PAIR:
+        sums = {f"{word}_{end}": end for end in ("low", "high")}
+        rows = with_key_sums(rows, [*BY_DECADE, word], sums, ranges)
+    decades = aggregate(ranges, BY_DECADE, "sum(low) AS all_low", "sum(high) AS all_high")
+    rows = join_summary(rows, decades, BY_DECADE)
+    bounds = materialize(rows.mapInArrow(_score_bounds, _BOUNDS))
+    safest = top_k(bounds.where("sure IS NOT NULL"), BY_DECADE, [F.desc("sure")], k)
+    bars = safest.where(f"rank = {k}").selectExpr(*BY_DECADE, "sure AS bar")
+    able = join_summary(bounds, bars, BY_DECADE, "left").where("bar IS NULL OR most >= bar")
+    return materialize(able.select(*_KEYS, "c12"))
+
+
 def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle to a fixed number of tasks, since few bytes mean much work here."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -79,8 +134,8 @@ def _drawn(rows: pa.RecordBatch, resamples: int) -> np.ndarray:
     return poisson_draws(rows["seed"].to_numpy(), rows["c12"].to_numpy(), resamples)
 
 
-def _drawn_totals(pairs: DataFrame, resamples: int) -> DataFrame:
-    """The ``totals`` in all resamples of each word on each side, and of each decade."""
+def _drawn_totals(pairs: DataFrame, wanted: DataFrame, resamples: int) -> DataFrame:
+    """The ``totals`` over all pairs in all resamples, for the words and decades of the wanted."""
 
     def summed(batches: Batches) -> Batches:
         open_key = open_sums = None
@@ -101,21 +156,27 @@ def _drawn_totals(pairs: DataFrame, resamples: int) -> DataFrame:
 
     # Each task first sums its own pairs, so a frequent word sends only one row per task.
     sides = "stack(3, 'w1', w1, 'w2', w2, 'all', '') AS (side, word)"
-    uses = _spread(pairs, ["seed"]).selectExpr(*BY_DECADE, sides, "seed", "c12")
+    keys = materialize(wanted.selectExpr(*BY_DECADE, sides).distinct())
+    uses = pairs.selectExpr(*BY_DECADE, sides, "seed", "c12")
+    uses = _spread(lookup(uses, keys, _TOTAL_KEYS, "left_semi"), ["seed"])
     partial_sums = uses.sortWithinPartitions(*_TOTAL_KEYS).mapInArrow(summed, _TOTALS)
     gathered = _spread(partial_sums, _TOTAL_KEYS)
     return gathered.sortWithinPartitions(*_TOTAL_KEYS).mapInArrow(summed, _TOTALS)
 
 
-def _scores(c12: np.ndarray, c1: np.ndarray, c2: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """The log-likelihood ratio of each draw to six decimals; minus infinity where it is 0."""
+def _ratios(c12: np.ndarray, c1: np.ndarray, c2: np.ndarray, n: np.ndarray) -> np.ndarray:
     half = np.zeros(c12.shape)
     for in_row, with_second in ((c1, c12), (n - c1, c2 - c12)):
         for observed, in_column in ((with_second, c2), (in_row - with_second, n - c2)):
             expected = in_row / np.maximum(n, 1) * in_column
             ratio = np.divide(observed, expected, out=np.ones(c12.shape), where=observed > 0)
             half += observed * np.log(ratio)
-    return np.where(c12 > 0, np.round(2 * half, 6), -np.inf)
+    return 2 * half
+
+
+def _scores(c12: np.ndarray, c1: np.ndarray, c2: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio of each draw to six decimals; minus infinity where it is 0."""
+    return np.where(c12 > 0, np.round(_ratios(c12, c1, c2, n), 6), -np.inf)
 
 
 def _leaders(batches: Batches, k: int, resamples: int) -> Batches:
