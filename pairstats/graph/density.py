@@ -1,5 +1,6 @@
 """How densely the network is linked around each word: core numbers and triangles."""
 
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,8 @@ from pairstats.corpus import Corpus
 from pairstats.graph.components import label_components
 from pairstats.graph.network import WordGraph, both_ways
 from pairstats.operators.columns import aggregate
-from pairstats.operators.screening import screen
-from pairstats.operators.skew import sliced_join
+from pairstats.operators.skew import BYTES_PER_FIELD, fits_broadcast, sliced_join
+from pairstats.session import broadcast_bytes
 from pairstats.sources.scratch import LoopState, materialize
 
 # Settling chains costs as much as several steps, so it is tried only once in this many.
@@ -20,71 +21,73 @@ _STEPS_PER_CHAIN_SEARCH = 10
 def core_numbers(graph: WordGraph) -> DataFrame:
     """For each word, the largest k for which it lies among words that all have k links inside.
 
-    Estimates start at the degree. Each step lowers a word's estimate to the largest k for which k
-    neighbours have an estimate of at least k, until nothing changes (Montresor, De Pellegrini and
+    Estimates start from the degrees. Each step lowers a word's estimate to the largest k for which
+    k neighbours have an estimate of at least k, until nothing changes (Montresor, De Pellegrini and
     Miorandi 2013). Words with one link hold up no core beyond the first, so they are left out.
+
+    A word keeps its ``support``: for each k up to its estimate, the neighbours that have told it of
+    at least k. So only the words that fell below what they last ``told`` send anything.
     """
     inner = graph.edges.where("degree_a > 1 AND degree_b > 1")
     arcs = both_ways(inner.select("a", "b", "degree_a", "degree_b"))
     state = LoopState()
-    degrees = aggregate(arcs, ["a"], "count(*) AS core", "true AS fell")
-    estimates = state.update(degrees.withColumnRenamed("a", "id"))
+    estimates = state.update(_first_estimates(arcs))
+    arcs = materialize(arcs.select("a", "b"))
+    few = broadcast_bytes(arcs.sparkSession) / (3 * BYTES_PER_FIELD)
     for step in count(1):
-        estimates = state.update(_lowered(graph, arcs, estimates))
-        if estimates.where("fell").isEmpty():
+        fallen = estimates.where("core != told")
+        words, links = fallen.selectExpr("count(*)", "sum(links)").first()
+        if not words:
             break
+        news = replace(graph, is_small=words <= few).attach(arcs, "b", fallen["id", "core", "told"])
+        estimates = _informed(estimates, news, is_small=links <= few)
         if step % _STEPS_PER_CHAIN_SEARCH == 0:
-            estimates = state.update(_lowered_along_chains(graph, arcs, estimates))
+            estimates = _lowered_along_chains(graph, inner, state.update(estimates))
+        held = "filter(support, (others, i) -> i < least(others, core)) AS support"
+        lowered = estimates.selectExpr("id", "links", "told", held)
+        estimates = state.update(lowered.selectExpr("*", "size(support) AS core"))
     return graph.words.join(estimates, "id", "left").selectExpr(
         "lang", "word", "degree", "int(ifnull(core, 1)) AS core_number"
     )
 
 
-def _lowered(graph: WordGraph, arcs: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Each estimate lowered to the h-index of its neighbours', from a histogram of them.
+def _first_estimates(arcs: DataFrame) -> DataFrame:
+    """Each word's number of ``links``, and the h-index of its neighbours' degrees as ``core``."""
+    levels = arcs.selectExpr("a AS id", "least(degree_a, degree_b) AS level")
+    histogram = aggregate(levels, ["id", "level"], "count(*) AS links")
+    reached = "least(level, sum(links) OVER (PARTITION BY id ORDER BY level DESC)) AS reached"
+    measures = "sum(links) AS links", "int(max(reached)) AS core"
+    words = aggregate(histogram.selectExpr("*", reached), ["id"], *measures)
+    return words.selectExpr("*", "0 AS told", "array_repeat(0L, core) AS support")
 
-    Where the arcs have to be shuffled, only the words beside one that ``fell`` take part.
-    """
-    settled, unsettled = estimates.limit(0), estimates
-    if not graph.is_small:
-        _, affected = screen(arcs, estimates.where("fell").selectExpr("id AS b"), ["b"])
-        _, arcs = screen(arcs, affected, ["a"])
-        settled, unsettled = screen(estimates, affected.selectExpr("a AS id"), ["id"])
-    levels = graph.attach(arcs, "b", estimates.drop("fell")).selectExpr(
-        "a AS id", "least(core, degree_a) AS level", "1 AS neighbours", "bigint(NULL) AS before"
-    )
-    histogram = aggregate(
-        levels.union(unsettled.selectExpr("id", "core", "0", "core")),
-        ["id", "level"],
-        "sum(neighbours) AS neighbours",
-        "max(before) AS before",
-    )
-    support = "sum(neighbours) OVER (PARTITION BY id ORDER BY level DESC)"
-    reached = histogram.selectExpr("id", "before", f"nullif(least(level, {support}), 0) AS level")
-    core = "least(max(level), max(before))"
-    lowered = aggregate(reached, ["id"], f"{core} AS core", f"{core} < max(before) AS fell")
-    return lowered.union(settled.selectExpr("id", "core", "false"))
+
+def _informed(estimates: DataFrame, news: DataFrame, is_small: bool) -> DataFrame:
+    """The estimates with the support that each word ``a`` has after the news of its neighbours."""
+    moves = news.selectExpr("a AS id", "stack(2, core, 1, told, -1) AS (level, change)")
+    levels = aggregate(moves, ["id", "level"], "sum(change) AS change")
+    changes = aggregate(levels, ["id"], "collect_list(struct(level, change)) AS changes")
+    after = "aggregate(changes, others, (total, c) -> total + if(c.level > i, c.change, 0))"
+    support = f"if(changes IS NULL, support, transform(support, (others, i) -> {after})) AS support"
+    joined = estimates.join(changes.hint("broadcast" if is_small else "merge"), "id", "left")
+    return joined.selectExpr("id", "links", "core", "core AS told", support)
 
 
-def _lowered_along_chains(graph: WordGraph, arcs: DataFrame, estimates: DataFrame) -> DataFrame:
-    """The estimates after every chain of words that would fall one by one has fallen.
+def _lowered_along_chains(graph: WordGraph, edges: DataFrame, estimates: DataFrame) -> DataFrame:
+    """The informed estimates after every chain of words that would fall one by one has fallen.
 
     A word with the estimate k needs k neighbours of at least k. Linked words of the same estimate
     that have none to spare hold each other up, so all of them fall if one has too few.
     """
+    spare = estimates.selectExpr("id", "core", "support[core - 1] - core AS spare")
+    tight = materialize(spare.where("core > 1 AND spare <= 0"))
+    graph = replace(graph, is_small=fits_broadcast(tight))
     for end in "ab":
-        arcs = graph.attach(arcs, end, estimates.selectExpr("id", f"core AS core_{end}"))
-    spare = "count_if(core_b >= core_a) - max(core_a) AS spare"
-    tight = aggregate(arcs.where("core_a > 1"), ["a"], spare).where("spare <= 0")
-    tight = materialize(tight.toDF("id", "spare"))
-    links = arcs.where("a < b AND core_a = core_b")
-    for end in "ab":
-        links = graph.attach(links, end, tight, "left_semi")
-    chains = label_components(graph, links)
+        edges = graph.attach(edges, end, tight.selectExpr("id", f"core AS core_{end}"))
+    chains = label_components(graph, edges.where("core_a = core_b"))
     broken = chains.join(tight.where("spare < 0"), "id").selectExpr("label AS id").distinct()
     falling = graph.attach_to_groups(chains, "label", broken, "left_semi")
     return estimates.join(falling, "id", "left").selectExpr(
-        "id", "if(label IS NULL, core, core - 1) AS core", "fell OR label IS NOT NULL AS fell"
+        "id", "links", "if(label IS NULL, core, core - 1) AS core", "told", "support"
     )
 
 

@@ -24,7 +24,7 @@ from tests.brute_force import (
     peel_cores,
 )
 from tests.odd_data import zipf_word
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, shuffled_rows
 
 
 def build_edges():
@@ -109,3 +109,13 @@ def test_communities_are_connected_and_cannot_be_merged_with_gain(any_size, grap
     assert progress.history["en"][0] == pytest.approx(baseline)
     assert reached >= progress.history["en"][-1] - 1e-9 > baseline
     assert best_gain <= 0.001
+
+
+def test_words_that_keep_their_core_estimate_send_nothing(spark):
+    clique = {("en", a, b): 11.0 for a, b in combinations([f"c{n:02}" for n in range(60)], 2)}
+    tail = {("en", f"t{n}", f"t{n + 1}"): 11.0 for n in range(6)}
+    spokes = {("en", f"c{n:02}", f"t{n}"): 11.0 for n in range(6)}
+    edges, found = clique | tail | spokes, []
+    graph = replace(graph_of(spark, edges), is_small=False)
+    assert shuffled_rows(spark, lambda: found.extend(core_numbers(graph).collect())) < len(edges)
+    assert_same_rows(found, peel_cores(edges))
