@@ -10,6 +10,7 @@ from pairstats.operators.columns import aggregate
 from pairstats.operators.counts import BY_DECADE, PAIR, tally_records
 from pairstats.operators.ranking import LIST_LENGTH
 from pairstats.operators.records import reject, valid_rows
+from pairstats.operators.screening import screen
 from pairstats.operators.stopwords import Stopwords
 from pairstats.operators.top_lists import rank_counts
 from pairstats.plans.settings import LANGUAGES
@@ -91,6 +92,7 @@ class DeduplicatedCounts(FeedJob):
 
     Seen ids are kept as one bit each, in blocks of 64, so consecutive ids take little room. Ranges
     of 67 million ids take turns in 256 partitions, of which a batch opens only those it touches.
+    Only the rows whose id may have another copy are shuffled to find the first.
     """
 
     needs_whole_deliveries = True
@@ -113,17 +115,38 @@ class DeduplicatedCounts(FeedJob):
         return arrivals.selectExpr(part, block, "row_id", "batch_no", content)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        keys = self.seen.keys
-        parts = [row.part for row in rows.select("part").distinct().collect()]
-        seen = self.seen.read(F.col("part").isin(parts), near=rows)
-        first_copies = aggregate(rows, ["row_id", *keys], "min_by(content, batch_no) AS content")
-        bit = "shiftleft(1L, int(row_id & 63)) AS bit"
-        located = first_copies.selectExpr("content.*", *keys, bit)
-        new_rows = materialize(located.join(seen, keys, "left").where("ifnull(bits, 0) & bit = 0"))
+        rows = rows.where("row_id IS NOT NULL")
+        blocks = self._blocks(rows)
+        offsets = "explode(filter(sequence(0, 63), i -> getbit(doubtful, i) = 1)) AS i"
+        doubtful = blocks.where("doubtful != 0").selectExpr("*", offsets)
+        ids = doubtful.selectExpr("shiftleft(block, 6) + i AS row_id", "getbit(seen, i) AS seen")
+        single, contested = screen(rows, ids, ["row_id"])
+        unseen = contested.join(ids.where("seen = 1").hint("merge"), "row_id", "left_anti")
+        first_copies = aggregate(unseen, ["row_id"], "min_by(content, batch_no) AS content")
+        delivered = single.where("batch_no IS NOT NULL")
+        new_rows = delivered.select("content.*").union(first_copies.select("content.*"))
         kept = self.stopwords.drop(valid_rows(new_rows))
         counted = kept.selectExpr("*", "occurrences AS c12", "1L AS rows_counted")
         self.counts.merge(batch_id, counted)
-        self.seen.merge(batch_id, new_rows.selectExpr(*keys, "bit AS bits"))
+        self.seen.merge(batch_id, blocks.where("bits != seen"))
+
+    def _blocks(self, rows: DataFrame) -> DataFrame:
+        """A stored table of the arriving ids as ``bits``, and of the ``seen`` and ``doubtful``.
+
+        Ids that come twice cancel out of an exclusive or. Where that does not account for all the
+        rows of a block, some id comes more often, and all its ids are doubtful.
+        """
+        keys, bit = self.seen.keys, "shiftleft(1L, int(row_id & 63))"
+        measures = f"bit_or({bit}) AS bits", f"bit_or({bit}) ^ bit_xor({bit}) AS twice"
+        blocks = materialize(aggregate(rows, keys, *measures, "count(*) AS copies"))
+        parts = [row.part for row in blocks.select("part").distinct().collect()]
+        earlier = self.seen.read(F.col("part").isin(parts), near=blocks)
+        joined = blocks.join(earlier.withColumnRenamed("bits", "earlier"), keys, "left")
+        repeated = "if(copies = bit_count(bits) + bit_count(twice), twice, bits)"
+        seen = "(bits & ifnull(earlier, 0))"
+        return materialize(
+            joined.selectExpr(*keys, "bits", f"{seen} AS seen", f"{seen} | {repeated} AS doubtful")
+        )
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -248,3 +248,14 @@ def test_each_alert_is_stored_exactly_once(stream, monkeypatch, is_stored, reque
     ]
     job = stream(SupportAlerts, deliveries, "notes" if is_stored else "alerts")
     assert_same_rows(job.result(), [("en", 1990, "a", "b", 2, 105), ("en", 1990, "c", "b", 1, 100)])
+
+
+def test_only_ids_that_may_have_a_copy_are_shuffled(spark, tmp_path):
+    job = DeduplicatedCounts(spark, str(tmp_path / "job"), stopwords_of(spark))
+    ids = [*range(-2500, 2500), -(2**63), 2**63 - 1]
+    again = {-(2**63): 1, 2**63 - 1: 1, -1: 1, 7: 1, 100: 2, 200: 3, 300: 1, 301: 2}
+    copies = [feed_row(row_id, 2, count=1000) for row_id in again for _ in range(again[row_id])]
+    rows = copies + [feed_row(row_id, 1) for row_id in ids]
+    write_parquet(tmp_path / "in" / "1.parquet", "pair_years", rows)
+    assert shuffled_rows(spark, lambda: job.catch_up(str(tmp_path / "in"))) < len(ids) / 4
+    assert_same_rows(job.result(), [("en", 1990, "a", "b", len(ids), len(ids))])
