@@ -1,12 +1,33 @@
 """Split a table of past deliveries, for jobs that take one delivery at a time."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from pairstats.session import OPEN_FILES
 from pairstats.sources.filesystem import FileSystem
 
 
+def _write_unsorted(rows: DataFrame, partition_by: str, folder: str) -> None:
+    """Write with a file open per partition, so that no task holds its whole split to sort it.
+
+    That is a setting of the session, which other jobs may be using. So the write gets its own.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    writer = spark.newSession()
+    for name, value in spark.conf.getAll.items() - writer.conf.getAll.items():
+        writer.conf.set(name, value)
+    writer.conf.set(OPEN_FILES, spark.conf.get(OPEN_FILES, "32"))
+    rows.createGlobalTempView(view)
+    try:
+        shared = writer.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        shared.write.partitionBy(partition_by).parquet(folder)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def split_deliveries(history: DataFrame, folder: str) -> dict[int, str]:
     """Write each ``batch_no`` to a folder of its own, in one pass, and return these in order."""
-    history.selectExpr("*", "batch_no AS delivery").write.partitionBy("delivery").parquet(folder)
+    _write_unsorted(history.selectExpr("*", "batch_no AS delivery"), "delivery", folder)
     paths = FileSystem(history.sparkSession, folder).glob(f"{folder}/delivery=*")
     return dict(sorted((int(path.rsplit("=", 1)[1]), path) for path in paths))
