@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from pairstats.catalog import query
 from pairstats.corpus import Corpus
+from pairstats.functions.association import log_likelihood
 from pairstats.functions.text import letter_tokens
 from pairstats.operators.columns import aggregate, with_fields
-from pairstats.operators.counts import BY_LANG, PAIR
+from pairstats.operators.counts import BY_LANG, PAIR, word_totals
 from pairstats.operators.nearby_counts import count_nearby
 from pairstats.operators.ranking import LIST_LENGTH, top_k
-from pairstats.operators.scoring import score_pairs, strong_pairs
-from pairstats.operators.skew import lookup, spread_out
+from pairstats.operators.scoring import strong_pairs
+from pairstats.operators.screening import screen
+from pairstats.operators.skew import fits_broadcast, join_summary, lookup, spread_out
 from pairstats.operators.stopwords import Stopwords
 from pairstats.operators.top_lists import rank_counts
 from pairstats.sources.scratch import materialize
@@ -79,6 +81,18 @@ def rank_adjacent_words(tokenized: DataFrame, k: int = LIST_LENGTH) -> DataFrame
     return ranked.selectExpr("lang", "rank", *PAIR, "c12", "docs", "llr")
 
 
+def _find_phrases(pairs: DataFrame, min_count: int) -> DataFrame:
+    """A stored table of the strong pairs with that count. Rarer ones only add to the totals."""
+    words = materialize(word_totals(pairs, BY_LANG).select("lang", "word", "c1", "c2"))
+    rows = frequent = materialize(pairs.where(f"c12 >= {min_count}").select("lang", *PAIR, "c12"))
+    for word, total in zip(PAIR, ("c1", "c2")):
+        totals = words.where(f"{total} >= {min_count}").selectExpr("lang", f"word AS {word}", total)
+        rows = lookup(rows, totals, ["lang", word], stored=frequent)
+    rows = join_summary(rows, aggregate(words, BY_LANG, "sum(c1) AS n"), BY_LANG)
+    strong = strong_pairs(rows.withColumn("llr", log_likelihood()))
+    return materialize(strong.select(frequent.columns))
+
+
 def mark_phrases(tokenized: DataFrame, min_count: int = 5) -> DataFrame:
     """Each document's tokens as ``marked_text``, with ``_`` between the two words of a phrase.
 
@@ -86,9 +100,14 @@ def mark_phrases(tokenized: DataFrame, min_count: int = 5) -> DataFrame:
     made from the left, and no token is in two: of overlapping phrases, every other one is joined.
     """
     keys = [*BY_LANG, *PAIR]
-    scored = score_pairs(count_adjacent_words(tokenized), BY_LANG)
-    phrases = materialize(strong_pairs(scored).where(f"c12 >= {min_count}").select(keys))
-    uses = lookup(token_pairs(tokenized).select("doc_id", "place", *keys), phrases, keys)
+    tokenized = materialize(tokenized)
+    phrases = _find_phrases(count_adjacent_words(tokenized), min_count)
+    uses = token_pairs(tokenized).select("doc_id", "place", *keys)
+    is_small = fits_broadcast(phrases.select(keys))
+    if not is_small:
+        _, uses = screen(uses, phrases, keys)
+    sizes = phrases.withColumnRenamed("c12", "key_rows")
+    uses = lookup(uses, phrases.select(keys), keys, is_small=is_small, key_sizes=sizes)
     # Within a run of overlapping phrases the place and the row number rise in step.
     run = "place - row_number() OVER (PARTITION BY doc_id ORDER BY place) AS run"
     into_run = "place - min(place) OVER (PARTITION BY doc_id, run) AS into_run"
@@ -99,11 +118,16 @@ def mark_phrases(tokenized: DataFrame, min_count: int = 5) -> DataFrame:
     )
     blanks = "array_repeat(' ', place - ifnull(get(joins, i - 1) + 1, 0))"
     gaps = f"ifnull(flatten(transform(joins, (place, i) -> array_append({blanks}, '_'))), array())"
-    pieces = f"zip_with(tokens, {gaps}, (token, gap) -> token || ifnull(gap, ' '))"
-    return tokenized.join(joins, "doc_id", "left").selectExpr(
+    # As one text, the tokens take much less room in the shuffle than as an array.
+    texts = tokenized.selectExpr(
+        "doc_id", "lang", "size(tokens) AS tokens", "array_join(tokens, ' ') AS text"
+    )
+    words = "slice(split(text, ' '), 1, tokens)"
+    pieces = f"zip_with({words}, {gaps}, (token, gap) -> token || ifnull(gap, ' '))"
+    return texts.join(joins, "doc_id", "left").selectExpr(
         "doc_id",
         "lang",
-        "size(tokens) AS tokens",
+        "tokens",
         "ifnull(array_size(joins), 0) AS phrases",
         f"rtrim(array_join({pieces}, '')) AS marked_text",
     )
