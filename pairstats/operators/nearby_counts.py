document_window_pairs: stop rereading the pair counts

Symptom: Ranking read the stored pair counts in full five times: for group sizes, word totals, frequency floors, the most frequent pairs, and then all pairs again.
Evidence: On 0.10 GB of documents, five scans of 30.8 million pairs made up 154 million of the 159.9 million rows read.
Fix: Sizes, totals and floors come from one pass, for every scored table. Frequent pairs are stored first, so their scan skips pages. Rarer pairs are searched only in languages where a bound says one could be listed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2032 -> 1466 s, shuffle 6.54 -> 6.54 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 3.14 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8065 -> 6729 s, shuffle 31.94 -> 31.90 GB, spill 26.45 -> 24.62 GB, read 23.78 -> 16.48 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 596 -> 583 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.70 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -67,6 +67,12 @@ def _starts(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
 
 
+def _sorted_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and where each comes first in it."""
+    order = np.argsort(keys)
+    return order, _starts(keys[order])
+
+
 def _cut_up(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The numbers between each two bounds as bytes, in the narrowest type that holds them all."""
     narrow = numbers.astype(np.min_scalar_type(numbers.max()))
@@ -122,7 +128,10 @@ def _pieces(
 
 
 def _summed(pieces: pa.Table) -> pa.Table:
-    """The pairs of one cell, from all its pieces."""
+    """The pairs of one cell, from all its pieces.
+
+    The most frequent come first, so that a scan for them skips most pages of a stored table.
+    """
     sizes = pieces["pairs"].to_numpy()
 
     def joined(name: str) -> np.ndarray:
@@ -138,10 +147,11 @@ def _summed(pieces: pa.Table) -> pa.Table:
         places = joined(f"{name}_places") + np.repeat(offsets[:-1] - offsets[0], sizes)
         words.append(coded.dictionary)
         ends.append(coded.indices.to_numpy()[places])
-    pairs = np.ravel_multi_index(ends, tuple(map(len, words)))
-    order = np.argsort(pairs)
-    starts = _starts(pairs[order])
-    counts = {"lang": pa.repeat(pieces["lang"][0], len(starts))}
-    counts |= {name: own.take(end[order[starts]]) for name, own, end in zip(PAIR, words, ends)}
-    counts |= {name: np.add.reduceat(joined(name)[order], starts) for name in _MEASURES}
+    order, starts = _sorted_runs(np.ravel_multi_index(ends, tuple(map(len, words))))
+    ends = [end[order[starts]] for end in ends]
+    sums = {name: np.add.reduceat(joined(name)[order], starts) for name in _MEASURES}
+    order = np.argsort(-sums["c12"], kind="stable")
+    counts = {"lang": pa.repeat(pieces["lang"][0], len(order))}
+    counts |= {name: own.take(end[order]) for name, own, end in zip(PAIR, words, ends)}
+    counts |= {name: sums.pop(name)[order] for name in _MEASURES}
     return pa.table(counts)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pairstats.functions.association import is_strong, log_likelihood
-from pairstats.operators.columns import aggregate
+from pairstats.operators.counts import group_totals
 from pairstats.operators.skew import (
     BYTES_PER_FIELD,
     estimate_key_sizes,
@@ -15,24 +15,26 @@ from pairstats.operators.skew import (
     with_window_sums,
 )
 from pairstats.session import broadcast_bytes, rows_per_slice
+from pairstats.sources.scratch import materialize
 
 _SIDES = {"w1": "c1", "w2": "c2"}
 
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """Whether a row per group can be broadcast, and the number of pairs in the largest group."""
+    """The groups' ``totals``, whether those can be broadcast, and the most pairs in a group."""
 
+    totals: DataFrame
     are_few: bool
     largest: int
 
     @classmethod
-    def measure(cls, pairs: DataFrame, group: Sequence[str]) -> "GroupSizes":
-        """Measure stored pair counts, which reads only their group columns."""
-        sizes = aggregate(pairs, group, "count(*) AS pairs")
-        groups, largest = sizes.selectExpr("count(*)", "ifnull(max(pairs), 0)").first()
-        row_bytes = BYTES_PER_FIELD * len(sizes.columns)
-        return cls(groups * row_bytes <= broadcast_bytes(pairs.sparkSession), largest)
+    def measure(cls, totals: DataFrame) -> "GroupSizes":
+        """Store and measure a table with each group's ``n`` and number of ``pairs``."""
+        stored = materialize(totals)
+        groups, largest = stored.selectExpr("count(*)", "ifnull(max(pairs), 0)").first()
+        row_bytes = BYTES_PER_FIELD * len(stored.columns)
+        return cls(stored, groups * row_bytes <= broadcast_bytes(stored.sparkSession), largest)
 
 
 def with_totals(
@@ -42,7 +44,7 @@ def with_totals(
 
     ``pairs`` is read several times, so it should be a stored table; it is shuffled twice.
     """
-    sizes = sizes or GroupSizes.measure(pairs, group)
+    sizes = sizes or GroupSizes.measure(group_totals(pairs, group))
     rows = pairs
     if sizes.largest <= rows_per_slice(pairs.sparkSession):
         for word, total in _SIDES.items():
@@ -54,7 +56,7 @@ def with_totals(
         for word, total in _SIDES.items():
             of_side = frequent.where(f"_side = '{word}'").withColumnRenamed("_word", word)
             rows = with_key_sums(rows, [*group, word], {total: "c12"}, pairs, of_side)
-    totals = aggregate(pairs, group, "sum(c12) AS n")
+    totals = sizes.totals.select(*group, "n")
     joined = lookup(rows, totals, group, is_small=sizes.are_few, stored=pairs)
     return joined.selectExpr(*rows.columns, "n")
 

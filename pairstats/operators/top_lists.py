@@ -1,14 +1,17 @@
 """Exact top lists straight from pair counts, without shuffling the pairs of large groups.
 
 Scoring every pair takes two shuffles, yet nearly all pairs of a large group are far from its list.
-The k-th best score among the most frequent pairs is a *bar* that every listed pair reaches. A pair
+The k-th best score among the most frequent pairs is a *bar* that every listed pair reaches. Often
+no rarer pair can reach it, and the list is settled. Otherwise the rarer pairs are searched. A pair
 scores highest if its words occur only together, so the total of a word caps the score of all its
 pairs. Few words have a cap above the bar, and only their pairs are scored, where they lie.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pairstats.functions.association import log_likelihood
@@ -19,6 +22,7 @@ from pairstats.operators.scoring import GroupSizes, score_pairs
 from pairstats.operators.skew import fits_broadcast, lookup
 from pairstats.session import rows_per_slice
 from pairstats.sources.scratch import materialize
+from pairstats.sources.tables import literal_table
 
 # Finding the bars takes several small jobs, which pays only for groups of this many slices.
 _SLICES_WORTH_PRUNING = 8
@@ -26,30 +30,77 @@ _SLICES_WORTH_PRUNING = 8
 
 def rank_counts(pairs: DataFrame, group: Sequence[str], k: int = LIST_LENGTH) -> DataFrame:
     """The ``k`` best pairs of each group of a stored count table, with totals, score and rank."""
-    sizes = GroupSizes.measure(pairs, group)
+    sizes = GroupSizes.measure(_frequency_floors(pairs, list(group), k))
     is_large = sizes.largest > _SLICES_WORTH_PRUNING * rows_per_slice(pairs.sparkSession)
     if is_large and sizes.are_few:
-        return top_pairs(contenders(pairs, list(group), k), group, k)
+        return top_pairs(contenders(pairs, list(group), k, sizes.totals), group, k)
     return top_pairs(score_pairs(pairs, group, sizes), group, k)
 
 
-def contenders(pairs: DataFrame, group: list[str], k: int) -> DataFrame:
-    """The scored pairs that reach their group's bar, for groups that are known to be few."""
+def contenders(
+    pairs: DataFrame, group: list[str], k: int, floors: DataFrame | None = None
+) -> DataFrame:
+    """Scored pairs among which are each group's ``k`` best, for groups known to be few.
+
+    ``floors``, the stored :func:`_frequency_floors`, saves a pass over the pairs.
+    """
+    columns = [*pairs.columns, "n", "c1", "c2", "llr"]
     words = materialize(word_totals(pairs, group).select(*group, "word", "c1", "c2"))
-    floors = F.broadcast(materialize(_frequency_floors(pairs, group, k)))
+    floors = floors or materialize(_frequency_floors(pairs, group, k))
+    floors, all_groups = _in_plan(floors.select(*group, "n", "floor", "rarest"))
     seeds = _scored(
-        pairs.join(floors, group).where("c12 >= floor"),
+        pairs.where(_may_be_seed(all_groups, group)).join(floors, group).where("c12 >= floor"),
         words.join(floors, group).where("greatest(c1, c2) >= floor"),
         group,
     )
-    # The bar is lowered by more than any rounding error. A group with too few pairs has none.
-    bar = f"if(count(*) = {k}, min(llr) - 0.001 - 1e-12 * max(n), double('-inf')) AS bar"
-    best_seeds = top_pairs(seeds, group, k)
-    bars = F.broadcast(materialize(aggregate(best_seeds, group, "max(n) AS n", bar)))
+    best_seeds = materialize(top_pairs(seeds, group, k))
+    bars, open_groups = _in_plan(_unsettled_groups(best_seeds, words, group, k))
+    if not open_groups:
+        return best_seeds.select(columns)
 
     cap = F.greatest(*(log_likelihood(total, total, total) for total in ("c1", "c2")))
     able_words = materialize(words.join(bars, group).where(cap >= F.col("bar")))
-    return _scored(pairs.join(bars, group), able_words, group).where("llr >= bar").drop("bar")
+    rare = pairs.where(_may_be_in(open_groups, group)).join(bars, group).where("c12 < floor")
+    others = _scored(rare, able_words, group).where("llr >= bar")
+    return best_seeds.select(columns).union(others.select(columns))
+
+
+def _in_plan(per_group: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """A table with a row per group, to be broadcast without another scan, and its rows."""
+    rows = per_group.collect()
+    return F.broadcast(literal_table(per_group.sparkSession, rows, per_group.schema.toDDL())), rows
+
+
+def _may_be_in(groups: Sequence[Row], group: list[str]) -> Column:
+    """True at least for the rows of these groups. Unlike a join, this filter reaches the scan."""
+    return reduce(and_, (F.col(name).isin({row[name] for row in groups}) for name in group))
+
+
+def _may_be_seed(floors: Sequence[Row], group: list[str]) -> Column:
+    """True at least for the pairs that reach their group's floor, likewise for the scan."""
+    matches = F.lit(False)
+    for floor in sorted({row.floor for row in floors}):
+        groups = [row for row in floors if row.floor == floor]
+        matches |= (F.col("c12") >= floor) & _may_be_in(groups, group)
+    return matches
+
+
+def _unsettled_groups(
+    best_seeds: DataFrame, words: DataFrame, group: list[str], k: int
+) -> DataFrame:
+    """The groups in which a pair below the ``floor`` might reach the ``bar``, with their ``n``.
+
+    If such a pair is more frequent than chance, it scores less than two words that occur ``floor``
+    times and only together. If it is rarer, it scores at most as much as the commonest first and
+    second word would if they never met. Both hold only if those two totals fit into ``n``.
+    """
+    # The bar is lowered by more than any rounding error. A group with too few pairs has none.
+    bar = f"if(count(*) = {k}, min(llr) - 0.001 - 1e-12 * max(n), double('-inf')) AS bar"
+    bars = aggregate(best_seeds, [*group, "n", "floor", "rarest"], bar).where("rarest < floor")
+    commonest = aggregate(words, group, "max(c1) AS c1", "max(c2) AS c2")
+    highest = F.greatest(log_likelihood("floor", "floor", "floor"), log_likelihood(c12="0"))
+    is_open = F.expr("c1 > n - c2") | (highest >= F.col("bar"))
+    return bars.join(commonest, group).where(is_open).select(*group, "n", "floor", "bar")
 
 
 def _scored(pairs: DataFrame, words: DataFrame, group: list[str]) -> DataFrame:
@@ -63,15 +114,25 @@ def _scored(pairs: DataFrame, words: DataFrame, group: list[str]) -> DataFrame:
 
 
 def _frequency_floors(pairs: DataFrame, group: list[str], k: int) -> DataFrame:
-    """Each group's ``n``, and a power of two (``floor``) that its most frequent pairs reach.
+    """Each group's ``n``, ``pairs``, ``rarest`` count and the ``floor`` of its most frequent pairs.
 
-    Those are a hundredth of its pairs, but no fewer than ``k``, and 100 * ``k`` are enough.
+    Those are a hundredth of its pairs, but no fewer than ``k``, and 100 * ``k`` are enough. The
+    floor is a power of two that they all reach.
     """
     levels = pairs.selectExpr(*group, "c12", "shiftleft(1L, length(bin(c12)) - 1) AS level")
     whole = f"PARTITION BY {', '.join(group)}"
-    spectrum = aggregate(levels, [*group, "level"], "count(*) AS pairs", "sum(c12) AS c12")
+    spectrum = aggregate(
+        levels, [*group, "level"], "count(*) AS pairs", "sum(c12) AS n", "min(c12) AS rarest"
+    )
     enough = f"greatest({k}, least({100 * k}, sum(pairs) OVER ({whole}) / 100))"
     judged = spectrum.selectExpr(
         "*", f"sum(pairs) OVER ({whole} ORDER BY level DESC) >= {enough} AS is_enough"
     )
-    return aggregate(judged, group, "sum(c12) AS n", "max(if(is_enough, level, 1)) AS floor")
+    return aggregate(
+        judged,
+        group,
+        "sum(n) AS n",
+        "sum(pairs) AS pairs",
+        "min(rarest) AS rarest",
+        "max(if(is_enough, level, 1)) AS floor",
+    )

@@ -6,8 +6,9 @@ from collections import defaultdict
 from pairstats.analysis.documents import rank_nearby_words
 from pairstats.operators.nearby_counts import count_nearby
 from pairstats.session import ROWS_PER_SLICE
+from pairstats.sources.scratch import materialize
 from pairstats.sources.tables import literal_table
-from tests.support import assert_same_rows, session_settings, shuffled_rows
+from tests.support import assert_same_rows, scanned_rows, session_settings, shuffled_rows
 
 TOKENIZED = "doc_id bigint, lang string, tokens array<string>"
 
@@ -37,3 +38,14 @@ def test_ranking_nearby_words_shuffles_fewer_rows_than_there_are_tokens(spark):
     docs = literal_table(spark, rows, TOKENIZED)
     with session_settings(spark, {ROWS_PER_SLICE: 2000}):
         assert shuffled_rows(spark, lambda: rank_nearby_words(docs, 4, k=5).collect()) < 100 * 200
+
+
+def test_a_scan_for_frequent_pairs_skips_the_rare_ones(spark):
+    rng, words = random.Random(4), [f"w{n}" for n in range(600)]
+    texts = [rng.choices(words, k=1000) for _ in range(100)]
+    texts += [[word, word] for word in words] * 20
+    docs = literal_table(spark, [(n, "en", tokens) for n, tokens in enumerate(texts)], TOKENIZED)
+    pairs = materialize(count_nearby(docs, 4, {}, {"en": 1}))
+    frequent = pairs.where("c12 >= 20")
+    assert frequent.count() == len(words)
+    assert scanned_rows(spark, frequent.collect) < pairs.count() / 5
