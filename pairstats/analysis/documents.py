document_phrase_marking: stop storing and rereading rare pairs

Symptom: Every adjacent pair was stored and then read twice, although pairs below the least count can never be phrases and only add to the word totals.
Evidence: On 0.51 GB of documents, two scans of 37.1 million stored pairs made up 74 million of the 95.6 million rows read; 1.4 million of those pairs were frequent enough to be scored.
Fix: Rare pairs are summed by word where they are counted, so totals and scores stay exact. Only words that can be in a phrase keep a stored total, and the frequent pairs are no longer copied to a second table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1238 -> 1543 s, shuffle 3.77 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 5.91 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 9010 -> 6063 s, shuffle 28.69 -> 28.62 GB, spill 0.00 -> 0.00 GB, read 37.25 -> 36.03 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 786 -> 574 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.13 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -54,12 +54,14 @@ def token_pairs(tokenized: DataFrame, reach: int = 1) -> DataFrame:
     )
 
 
-def _nearby_counts(tokenized: DataFrame, reach: int, measure: str) -> DataFrame:
+def _nearby_counts(tokenized: DataFrame, reach: int, measure: str, min_count: int = 1) -> DataFrame:
     """A stored table of the pairs without a stopword, with their ``c12`` and one more measure."""
     uses = materialize(word_uses(tokenized))
     stopwords = aggregate(commonest_words(uses).words, BY_LANG, "collect_list(word)")
     sizes = aggregate(uses, BY_LANG, "sum(uses)")
-    pairs = count_nearby(tokenized, reach, dict(stopwords.collect()), dict(sizes.collect()))
+    pairs = count_nearby(
+        tokenized, reach, dict(stopwords.collect()), dict(sizes.collect()), min_count
+    )
     return materialize(pairs.selectExpr("lang", *PAIR, "c12", measure))
 
 
@@ -70,9 +72,12 @@ def rank_nearby_words(tokenized: DataFrame, reach: int = 1, k: int = LIST_LENGTH
     return ranked.selectExpr("lang", "rank", *PAIR, "c12", "mean_distance", "llr")
 
 
-def count_adjacent_words(tokenized: DataFrame) -> DataFrame:
-    """A stored table of each adjacent pair without a stopword, with its ``c12`` and ``docs``."""
-    return _nearby_counts(tokenized, 1, "docs")
+def count_adjacent_words(tokenized: DataFrame, min_count: int = 1) -> DataFrame:
+    """A stored table of each adjacent pair without a stopword, with its ``c12`` and ``docs``.
+
+    Pairs rarer than ``min_count`` are summed by word, as :func:`count_nearby` describes.
+    """
+    return _nearby_counts(tokenized, 1, "docs", min_count)
 
 
 def rank_adjacent_words(tokenized: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -83,12 +88,15 @@ def rank_adjacent_words(tokenized: DataFrame, k: int = LIST_LENGTH) -> DataFrame
 
 def _find_phrases(pairs: DataFrame, min_count: int) -> DataFrame:
     """A stored table of the strong pairs with that count. Rarer ones only add to the totals."""
-    words = materialize(word_totals(pairs, BY_LANG).select("lang", "word", "c1", "c2"))
-    rows = frequent = materialize(pairs.where(f"c12 >= {min_count}").select("lang", *PAIR, "c12"))
+    words = word_totals(pairs, BY_LANG).select("lang", "word", "c1", "c2")
+    words = materialize(words.where(f"word IS NOT NULL AND greatest(c1, c2) >= {min_count}"))
+    # A rare pair is summed under both its words, so only first words add up to n.
+    counted = pairs.where("w1 IS NOT NULL").select("lang", *PAIR, "c12")
+    rows = frequent = counted.where(f"w2 IS NOT NULL AND c12 >= {min_count}")
     for word, total in zip(PAIR, ("c1", "c2")):
         totals = words.where(f"{total} >= {min_count}").selectExpr("lang", f"word AS {word}", total)
         rows = lookup(rows, totals, ["lang", word], stored=frequent)
-    rows = join_summary(rows, aggregate(words, BY_LANG, "sum(c1) AS n"), BY_LANG)
+    rows = join_summary(rows, aggregate(counted, BY_LANG, "sum(c12) AS n"), BY_LANG)
     strong = strong_pairs(rows.withColumn("llr", log_likelihood()))
     return materialize(strong.select(frequent.columns))
 
@@ -101,7 +109,7 @@ def mark_phrases(tokenized: DataFrame, min_count: int = 5) -> DataFrame:
     """
     keys = [*BY_LANG, *PAIR]
     tokenized = materialize(tokenized)
-    phrases = _find_phrases(count_adjacent_words(tokenized), min_count)
+    phrases = _find_phrases(count_adjacent_words(tokenized, min_count), min_count)
     uses = token_pairs(tokenized).select("doc_id", "place", *keys)
     is_small = fits_broadcast(phrases.select(keys))
     if not is_small:

@@ -34,11 +34,14 @@ def count_nearby(
     reach: int,
     stopwords: Mapping[str, Sequence[str]],
     sizes: Mapping[str, int],
+    min_count: int = 1,
 ) -> DataFrame:
     """Each pair at most ``reach`` apart, with its ``c12``, ``docs`` and summed ``distances``.
 
     Per language, ``stopwords`` is a short list of tokens that keep their place but form no pair,
-    and ``sizes`` is the number of tokens.
+    and ``sizes`` is the number of tokens. Pairs rarer than ``min_count`` get no row of their own.
+    Their ``c12`` is summed for each of their words, in rows whose other word is null, so that the
+    totals of all words stay whole.
     """
     spark, grids, cells = tokenized.sparkSession, {}, 0
     for lang, tokens in sorted(sizes.items()):
@@ -59,7 +62,7 @@ def count_nearby(
 
     pieces = tokenized.select("lang", "tokens").mapInArrow(cut, _PIECES)
     gathered = pieces.repartitionById(max(cells, 1), "cell")
-    return gathered.groupBy("cell").applyInArrow(_summed, _COUNTS)
+    return gathered.groupBy("cell").applyInArrow(lambda cell: _summed(cell, min_count), _COUNTS)
 
 
 def _starts(keys: np.ndarray) -> np.ndarray:
@@ -127,7 +130,7 @@ def _pieces(
     yield pa.record_batch(pieces | {"pairs": pa.array(np.diff(bounds), pa.int32())})
 
 
-def _summed(pieces: pa.Table) -> pa.Table:
+def _summed(pieces: pa.Table, min_count: int) -> pa.Table:
     """The pairs of one cell, from all its pieces.
 
     The most frequent come first, so that a scan for them skips most pages of a stored table.
@@ -150,8 +153,13 @@ def _summed(pieces: pa.Table) -> pa.Table:
     order, starts = _sorted_runs(np.ravel_multi_index(ends, tuple(map(len, words))))
     ends = [end[order[starts]] for end in ends]
     sums = {name: np.add.reduceat(joined(name)[order], starts) for name in _MEASURES}
-    order = np.argsort(-sums["c12"], kind="stable")
-    counts = {"lang": pa.repeat(pieces["lang"][0], len(order))}
-    counts |= {name: own.take(end[order]) for name, own, end in zip(PAIR, words, ends)}
+    is_rare = sums["c12"] < min_count
+    rests = []
+    for name, own, end in zip(PAIR, words, ends):
+        rest = np.bincount(end[is_rare], sums["c12"][is_rare]).astype(np.int64)
+        rests.append(pa.table({name: own.take(np.flatnonzero(rest)), "c12": rest[rest > 0]}))
+    order = np.argsort(-sums["c12"], kind="stable")[: np.count_nonzero(~is_rare)]
+    counts = {name: own.take(end[order]) for name, own, end in zip(PAIR, words, ends)}
     counts |= {name: sums.pop(name)[order] for name in _MEASURES}
-    return pa.table(counts)
+    rows = pa.concat_tables([pa.table(counts), *rests], promote_options="default")
+    return rows.add_column(0, "lang", pa.repeat(pieces["lang"][0], len(rows)))

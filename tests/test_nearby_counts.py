@@ -49,3 +49,19 @@ def test_a_scan_for_frequent_pairs_skips_the_rare_ones(spark):
     frequent = pairs.where("c12 >= 20")
     assert frequent.count() == len(words)
     assert scanned_rows(spark, frequent.collect) < pairs.count() / 5
+
+
+def test_pairs_below_the_least_count_are_summed_under_each_of_their_words(spark):
+    texts = [["a", "b"]] * 3 + [["a", "c"], ["a", "c"], ["a", "d"], ["d", "c"]]
+    rows = [(n, "en", tokens) for n, tokens in enumerate(texts)] + [(7, "he", ["x", "y"])]
+    docs = literal_table(spark, rows, TOKENIZED)
+    counts = count_nearby(docs, 1, {}, {"en": 14, "he": 2}, min_count=3)
+    assert set(counts.select("lang", "w1", "w2", "c12").collect()) == {
+        ("en", "a", "b", 3),
+        ("en", "a", None, 3),
+        ("en", "d", None, 1),
+        ("en", None, "c", 3),
+        ("en", None, "d", 1),
+        ("he", "x", None, 1),
+        ("he", None, "y", 1),
+    }

@@ -1,10 +1,22 @@
-"""Marking shuffles the uses of phrases, and not every pair of tokens."""
+"""Marking shuffles the uses of phrases, and neither shuffles nor stores every pair of tokens."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
-from pairstats.analysis.documents import mark_phrases
-from pairstats.sources.tables import literal_table
-from tests.support import NO_BROADCASTS, assert_same_rows, session_settings, shuffled_rows
+from pairstats.analysis.documents import mark_phrases, tokenize
+from pairstats.sources.tables import SCHEMAS, literal_table
+from tests.brute_force import scores_of
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    scanned_rows,
+    session_settings,
+    shuffled_rows,
+)
+
+# Documents that hold these often enough make them the stopwords of their language.
+COMMON = [f"z{letter}" for letter in "abcdefghijklmnopqrstuvwxy"]
 
 
 def test_phrases_beyond_the_broadcast_limit_leave_other_pairs_where_they_are(spark):
@@ -17,3 +29,42 @@ def test_phrases_beyond_the_broadcast_limit_leave_other_pairs_where_they_are(spa
         assert shuffled_rows(spark, lambda: marked.extend(mark_phrases(docs).collect())) < 10_000
     assert sorted(row.doc_id for row in marked if "ad_hoc" in row.marked_text) == list(range(20))
     assert_same_rows(mark_phrases(docs), marked)
+
+
+def test_rare_pairs_are_not_read_back_but_count_in_every_score(spark):
+    rng, words = random.Random(5), [f"w{n}" for n in range(200)]
+    texts = [rng.choices(words, k=200) for _ in range(150)]
+    counts = Counter(pair for tokens in texts for pair in pairwise(tokens))
+    firsts, seconds = Counter(), Counter()
+    for (w1, w2), count in counts.items():
+        firsts[w1] += count
+        seconds[w2] += count
+    phrases = {
+        (w1, w2)
+        for (w1, w2), llr in scores_of(counts).items()
+        if counts[w1, w2] >= 5
+        and llr >= 10.83
+        and counts[w1, w2] * counts.total() > firsts[w1] * seconds[w2]
+    }
+    assert 0 < len(phrases) < sum(count >= 5 for count in counts.values())
+
+    rows = [(n, "en", tokens) for n, tokens in enumerate([*texts, COMMON * 500])]
+    docs = literal_table(spark, rows, "doc_id bigint, lang string, tokens array<string>")
+    marked = []
+    assert scanned_rows(spark, lambda: marked.extend(mark_phrases(docs).collect())) < len(counts)
+    joined = {word for row in marked for word in row.marked_text.split() if "_" in word}
+    assert joined == {"_".join(pair) for pair in phrases}
+
+
+def test_documents_with_nulls_no_tokens_or_a_repeated_id(spark, any_size):
+    rows = [(n, "Ad hoc", "en") for n in range(5)] + [(5, " ".join(COMMON * 40), "en")]
+    rows += [(6, "rare words " + "and more za " * 4, "en")] + [(7, "za ad hoc", "en")] * 2
+    rows += [(8, None, "en"), (9, "ad hoc", None), (10, "", "en"), (11, "ad hoc", "la")]
+    marked = mark_phrases(tokenize(literal_table(spark, rows, SCHEMAS["documents"])))
+    assert_same_rows(
+        marked.where("doc_id != 5").select("doc_id", "marked_text"),
+        [(n, "ad_hoc") for n in range(5)]
+        + [(6, "rare words" + " and more za" * 4), (10, ""), (11, "ad hoc")]
+        # Rows that share an id pool their joins, so each gets the mark of both.
+        + [(7, "za ad_hoc_")] * 2,
+    )
