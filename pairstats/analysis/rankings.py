top_pairs_by_period: rank the years apart from longer periods

Symptom: One large century or all-time group made ranking take further passes over all yearly counts, although the groups of the years are small.
Evidence: On 5.1 million input rows, the search for frequent words read 5.7 million counts, 4.2 million of them from years too small to hold such a word.
Fix: The years and the longer periods are ranked separately, so each table is read only as often as its own largest group requires. The lists are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1939 -> 1251 s, shuffle 8.56 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 3.62 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8204 -> 6412 s, shuffle 44.33 -> 37.51 GB, spill 13.29 -> 7.45 GB, read 54.14 -> 22.10 GB, longest task 58 -> 68 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1832 -> 1290 s, shuffle 8.39 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 3.56 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -18,14 +18,18 @@ from pairstats.sources.scratch import materialize
 
 
 def rank_by_period(yearly: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Top lists per year, per century and over all time, from stored yearly pair counts."""
+    """Top lists per year, per century and over all time, from stored yearly pair counts.
+
+    The largest group decides how often a table is read to be ranked. The years have most of the
+    rows but far smaller groups, so they are ranked apart from the longer periods.
+    """
     group = ["lang", "grain", "period_start"]
     years = yearly.selectExpr("lang", "'year' AS grain", "pub_year AS period_start", *PAIR, "c12")
     longer = yearly.selectExpr(
         "*", "stack(2, 'century', pub_year - pub_year % 100, 'all', 0) AS (grain, period_start)"
     )
-    pairs = years.union(materialize(aggregate(longer, [*group, *PAIR], "sum(c12) AS c12")))
-    ranked = rank_counts(pairs, group, k)
+    summed = materialize(aggregate(longer, [*group, *PAIR], "sum(c12) AS c12"))
+    ranked = rank_counts(years, group, k).unionByName(rank_counts(summed, group, k))
     return ranked.selectExpr(*group, "rank", *PAIR, "c12", "llr")
 
 
